@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.money import TOTAL, total
+from tallyveil.models.project import DIMENSION, ORDER_TOTALS, ComputedModels
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.storage.scratch import materialize
 
 
 def sales_per_customer(order_totals: DataFrame, period: str) -> DataFrame:
@@ -44,10 +47,17 @@ def regional_activity(order_totals: DataFrame, dimension: DataFrame) -> DataFram
     )
 
 
+def read_activity(sources: Sources) -> DataFrame:
+    """``regional_activity`` straight from the sources."""
+    models = ComputedModels(sources.require(*SALES_SOURCE_KEYS))
+    return regional_activity(models[ORDER_TOTALS.name], models[DIMENSION.name])
+
+
 def monthly_sales(activity: DataFrame) -> DataFrame:
-    """Net sales per region and dated month, from ``regional_activity``."""
-    return (
+    """Net sales per region and dated month, computed once so that they are cheap to read again."""
+    monthly = (
         activity.where("order_month IS NOT NULL")
         .groupBy("region_name", "order_month")
         .agg(total("net_sales_amount").alias("net_sales_amount"))
     )
+    return materialize(monthly, "monthly")

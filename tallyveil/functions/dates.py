@@ -23,4 +23,5 @@ def moment(text: str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """Microseconds from 1970-01-01 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", moment("1970-01-01"), F.col(column))
+    seconds = (F.col(column) - moment("1970-01-01")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyveil.governance import roles
+from tallyveil.governance import lineage, past_reads, roles
 from tallyveil.governance.accounts import account_groups
-from tallyveil.governance.lineage import tag_gaps
-from tallyveil.governance.past_reads import audit_reads
 from tallyveil.masking.reads import mask_by_clearance
 from tallyveil.models.address import address_table
 from tallyveil.operators.joins import skew_join
@@ -39,12 +37,34 @@ def masked_read_inherited(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_clearance_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit past reads: what each session could see then, and whether its user held the role."""
     sources = Sources(spark, source_dir)
-    return audit_reads(sources.read("address_reads"), sources.read("role_grants"))
+    return past_reads.audit_reads(sources.read("address_reads"), sources.read("role_grants"))
+
+
+def account_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show for each account how often its address was seen in plaintext, properly or not."""
+    sources = Sources(spark, source_dir)
+    return past_reads.plaintext_exposures(sources.read("address_reads"), sources.read("role_grants"))
+
+
+def unused_clearance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List users who hold more clearance than their recent reads have used."""
+    sources = Sources(spark, source_dir)
+    return past_reads.unused_clearances(sources.read("address_reads"), sources.read("role_grants"))
 
 
 def tag_lineage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find columns that feed or copy protected data but carry a weaker tag or none."""
-    return tag_gaps(Sources(spark, source_dir).read("model_columns"))
+    return lineage.tag_gaps(Sources(spark, source_dir).read("model_columns"))
+
+
+def model_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count for each model the models that it is built from and those that must follow it."""
+    return lineage.model_reach(Sources(spark, source_dir).read("model_columns"))
+
+
+def documentation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each model's described and tagged columns, and its lineage links that lead nowhere."""
+    return lineage.documentation_gaps(Sources(spark, source_dir).read("model_columns"))
 
 
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

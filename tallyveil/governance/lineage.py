@@ -1,4 +1,4 @@
-"""Following column lineage to find protected data under too weak a tag."""
+"""Following column lineage: protected data under too weak a tag, and what depends on a model."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyveil.masking.declared import masking_tags
 from tallyveil.masking.policies import STANDARD_POLICIES, Policies
-from tallyveil.operators.graph import spread_labels
-from tallyveil.operators.joins import skew_join
+from tallyveil.operators.graph import spread_labels, transitive_closure
+from tallyveil.operators.joins import flag_matches, skew_join
+from tallyveil.storage.scratch import materialize
 
 COLUMN_KEY = ["model_name", "column_name"]
 
@@ -20,37 +21,72 @@ def declared_level(policies: Policies = STANDARD_POLICIES) -> Column:
     return F.greatest(F.lit(0), *levels)
 
 
-def lineage_edges(model_columns: DataFrame) -> DataFrame:
-    """Edges from each column to those computed from it. An undeclared source links nothing."""
-    derivations = model_columns.select(F.inline("derived_from"), F.struct(*COLUMN_KEY).alias("sink"))
-    known = skew_join(derivations, model_columns.select(COLUMN_KEY), COLUMN_KEY, "left_semi")
-    return known.select(F.struct(*COLUMN_KEY).alias("source"), "sink")
-
-
 def tag_gaps(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -> DataFrame:
     """Columns tagged lower than a column that they copy (downstream) or feed (upstream).
 
     ``required_level`` is the highest level found in that direction and ``distance`` the fewest
-    links to it. Both directions are searched at once, as two separate copies of the graph.
+    links to it. Both directions are searched at once: columns are numbered, and the negated
+    numbers form a second copy of the graph with its edges reversed.
     """
-    columns = model_columns.select(*COLUMN_KEY, declared_level(policies).alias("declared_level"))
-    edges = lineage_edges(model_columns).selectExpr(
-        "stack(2, 'downstream', source, sink, 'upstream', sink, source) AS (direction, a, b)"
+    numbered = model_columns.select(
+        *COLUMN_KEY,
+        "derived_from",
+        declared_level(policies).alias("declared_level"),
+        (F.monotonically_increasing_id() + 1).alias("id"),
     )
-    seeds = columns.where("declared_level > 0").withColumn(
-        "direction", F.explode(F.lit(["downstream", "upstream"]))
+    columns = materialize(numbered, "columns")
+    derivations = columns.select(F.inline("derived_from"), F.col("id").alias("derived"))
+    edges = skew_join(derivations, columns.select(*COLUMN_KEY, "id"), COLUMN_KEY).selectExpr(
+        "stack(2, id, derived, -derived, -id) AS (source, sink)"
     )
-    reached = spread_labels(
-        seeds.select(F.struct("direction", *COLUMN_KEY), "declared_level").toDF("node", "label"),
-        edges.selectExpr("struct(direction, a.*) AS source", "struct(direction, b.*) AS sink"),
-    )
-    required = (
-        reached.select("node.*", "label", "hops")
-        .groupBy(*COLUMN_KEY, "direction")
-        .agg(F.max("label").alias("required_level"), F.max_by("hops", "label").alias("distance"))
+    seeds = columns.where("declared_level > 0").selectExpr(
+        "explode(array(id, -id)) AS node", "declared_level AS label"
     )
+    direction = F.when(F.col("node") > 0, "downstream").otherwise("upstream").alias("direction")
     return (
-        required.join(columns, COLUMN_KEY)
+        spread_labels(seeds, edges)
+        .groupBy(F.abs("node").alias("id"), direction)
+        .agg(F.max("label").alias("required_level"), F.max_by("hops", "label").alias("distance"))
+        .join(columns, "id")
         .where("required_level > declared_level")
         .select(*COLUMN_KEY, "direction", "declared_level", "required_level", "distance")
     )
+
+
+def model_reach(model_columns: DataFrame) -> DataFrame:
+    """For each model, how many models it is built from and how many a change to it would reach.
+
+    A model depends on another if one of its columns is derived from a declared column of it.
+    ``furthest_dependant`` is the most links that any dependant is away.
+    """
+    derivations = model_columns.select(F.inline("derived_from"), F.col("model_name").alias("sink"))
+    declared = skew_join(derivations, model_columns.select(COLUMN_KEY), COLUMN_KEY, "left_semi")
+    paths = transitive_closure(declared.withColumnRenamed("model_name", "source"))
+    ends = paths.selectExpr("stack(2, source, hops, sink, -hops) AS (model_name, hops)")
+    hops = F.col("hops")
+    return (
+        ends.union(model_columns.selectExpr("model_name", "0"))
+        .groupBy("model_name")
+        .agg(
+            F.count_if(hops < 0).alias("upstream_models"),
+            F.count_if(hops == 1).alias("direct_dependants"),
+            F.count_if(hops > 0).alias("all_dependants"),
+            F.max(hops).alias("furthest_dependant"),
+        )
+    )
+
+
+def documentation_gaps(model_columns: DataFrame) -> DataFrame:
+    """Per model: columns, those described, those tagged, and lineage entries that lead nowhere."""
+    declared = model_columns.groupBy("model_name").agg(
+        F.count("*").alias("column_count"),
+        F.count_if(F.trim("description") != "").alias("described_columns"),
+        F.count_if(F.size(masking_tags()) > 0).alias("tagged_columns"),
+    )
+    entries = model_columns.select(F.inline("derived_from"), F.col("model_name").alias("owner"))
+    broken = (
+        flag_matches(entries, model_columns, COLUMN_KEY, "known")
+        .groupBy(F.col("owner").alias("model_name"))
+        .agg(F.count("*").alias("lineage_links"), F.count_if(~F.col("known")).alias("broken_links"))
+    )
+    return declared.join(broken, "model_name", "left").fillna(0)

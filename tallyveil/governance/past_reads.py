@@ -2,66 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.text import ascii_upper
-from tallyveil.governance.roles import grant_edges, level_of
-from tallyveil.masking.policies import NO_CLEARANCE
+from tallyveil.governance.roles import grant_edges, level_of, role_clearances
+from tallyveil.masking.policies import CLEARANCE_ROLES, NO_CLEARANCE
 from tallyveil.operators.graph import timed_closure
+from tallyveil.operators.history import count_open_periods
 from tallyveil.operators.joins import skew_join
 
-_READ = ("read_id", "user", "role", "read_at")
-
 
 def audit_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
     """(read_id, clearance, user_held_role) at each read's own moment.
 
-    The hierarchy is expanded once, into periods during which a whole chain of grants held, so the
-    cost per read is a lookup and not a search.
+    The hierarchy is expanded once, into periods during which a whole chain of grants held. Each
+    read then asks two questions of those periods: what its role held, and whether its user held
+    its role. The first is told from the second by a null user.
     """
     inherited = timed_closure(grant_edges(grants, "ROLE"))
-    sessions = reads.select(
+    levels = inherited.select(
+        F.col("source").alias("role"), level_of("sink").alias("level"), "valid_from", "valid_to"
+    ).where("level IS NOT NULL")
+    periods = _user_holdings(grants, inherited).unionByName(levels, allowMissingColumns=True)
+    questions = reads.select(
         "read_id",
-        ascii_upper("user_name").alias("user"),
+        F.explode(F.array(F.lit(None), ascii_upper("user_name"))).alias("user_name"),
         ascii_upper("role_name").alias("role"),
         "read_at",
     )
-    levels = inherited.select(
-        F.col("source").alias("role"), level_of("sink").alias("level"), "valid_from", "valid_to"
-    ).where("level IS NOT NULL")
+    counters = {f"level_{level}": F.col("level") == level for level in CLEARANCE_ROLES.values()}
+    counters["holdings"] = F.col("level").isNull()
+    answers = count_open_periods(questions, periods, ["user_name", "role"], "read_at", counters)
+    held = [F.when(F.col(f"level_{level}") > 0, level) for level in CLEARANCE_ROLES.values()]
+    return answers.groupBy("read_id").agg(
+        F.max(F.greatest(F.lit(NO_CLEARANCE), level_of("role"), *held)).alias("clearance"),
+        (F.max("holdings") > 0).alias("user_held_role"),
+    )
+
+
+def plaintext_exposures(reads: DataFrame, grants: DataFrame) -> DataFrame:
+    """For each account that was asked for: how often, and by how many users, it was seen unmasked.
+
+    ``place_reads`` showed prefecture and city, ``contact_reads`` the whole address. An
+    ``improper_read`` showed plaintext under a role that its user did not hold at the time.
+    """
+    saw_place = F.col("clearance") >= 1
+    improper = saw_place & ~F.col("user_held_role")
+    return (
+        reads.where("account_id IS NOT NULL")
+        .join(audit_reads(reads, grants), "read_id")
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("read_count"),
+            F.count_if(saw_place).alias("place_reads"),
+            F.count_if(F.col("clearance") >= 2).alias("contact_reads"),
+            F.count_distinct(F.when(saw_place, ascii_upper("user_name"))).alias("plaintext_users"),
+            F.count_if(improper).alias("improper_reads"),
+            F.max(F.when(improper, F.col("read_at"))).alias("last_improper_read_at"),
+        )
+    )
+
+
+def unused_clearances(reads: DataFrame, grants: DataFrame, days: int = 180) -> DataFrame:
+    """Users cleared for more plaintext than they have used in the last ``days`` of the read log."""
+    direct = grant_edges(grants, "USER").where("valid_to IS NULL")
     cleared = (
-        _in_force(sessions, levels, ["role"])
-        .groupBy(*_READ)
-        .agg(F.greatest(F.max("level"), level_of("role"), F.lit(NO_CLEARANCE)).alias("clearance"))
+        skew_join(direct.withColumnRenamed("sink", "role"), role_clearances(grants), "role")
+        .groupBy(F.col("source").alias("user_name"))
+        .agg(F.max("clearance").alias("clearance"))
+    )
+    last_day = reads.agg(F.max("read_at").cast("date")).scalar()
+    recent = reads.where(F.datediff(last_day, F.col("read_at").cast("date")) < days)
+    used = (
+        recent.join(audit_reads(recent, grants), "read_id")
+        .groupBy(ascii_upper("user_name").alias("user_name"))
+        .agg(F.max("clearance").alias("used_clearance"), F.count("*").alias("recent_reads"))
     )
     return (
-        _in_force(cleared, _user_holdings(grants, inherited), ["user", "role"])
-        .groupBy("read_id", "clearance")
-        .agg((F.count("valid_from") > 0).alias("user_held_role"))
+        cleared.join(used, "user_name", "left")
+        .fillna({"used_clearance": NO_CLEARANCE, "recent_reads": 0})
+        .where("clearance > greatest(used_clearance, 0)")
     )
 
 
 def _user_holdings(grants: DataFrame, inherited: DataFrame) -> DataFrame:
-    """(user, role, valid_to, valid_from): when each user held each role, directly or not."""
-    direct = grant_edges(grants, "USER").toDF("user", "role", "valid_from", "valid_to")
-    direct = _longest_periods(direct)
+    """(user_name, role, valid_from, valid_to): when each user held each role, directly or not."""
+    direct = (
+        grant_edges(grants, "USER")
+        .groupBy(F.col("source").alias("user_name"), F.col("sink").alias("role"), "valid_to")
+        .agg(F.min("valid_from").alias("valid_from"))
+    )
     chains = inherited.toDF("role", "held", "chain_from", "chain_to")
     indirect = skew_join(direct, chains, "role").selectExpr(
-        "user",
+        "user_name",
         "held AS role",
         "greatest(valid_from, chain_from) AS valid_from",
         "least(valid_to, chain_to) AS valid_to",
     )
-    return _longest_periods(direct.unionByName(indirect))
-
-
-def _longest_periods(periods: DataFrame) -> DataFrame:
-    return periods.groupBy("user", "role", "valid_to").agg(F.min("valid_from").alias("valid_from"))
-
-
-def _in_force(sessions: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    covers = F.expr("valid_from <= read_at AND (valid_to IS NULL OR read_at < valid_to)")
-    return skew_join(sessions, periods, keys, "left", covers)
+    return direct.unionByName(indirect)

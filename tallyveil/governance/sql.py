@@ -89,6 +89,30 @@ FROM reads JOIN held USING (read_id)
 GROUP BY ALL
 """
 
+ACCOUNT_EXPOSURE_SQL = f"""
+SELECT account_id, count(*) AS read_count, count(*) FILTER (clearance >= 1) AS place_reads,
+       count(*) FILTER (clearance >= 2) AS contact_reads,
+       count(DISTINCT {_upper("user_name")}) FILTER (clearance >= 1) AS plaintext_users,
+       count(*) FILTER (clearance >= 1 AND NOT user_held_role) AS improper_reads,
+       max(read_at) FILTER (clearance >= 1 AND NOT user_held_role) AS last_improper_read_at
+FROM address_reads JOIN ({PAST_READS_SQL}) USING (read_id)
+WHERE account_id IS NOT NULL
+GROUP BY ALL
+"""
+
+UNUSED_CLEARANCE_SQL = f"""
+WITH recent AS (
+    SELECT {_upper("user_name")} AS user_name, clearance AS used
+    FROM address_reads JOIN ({PAST_READS_SQL}) USING (read_id)
+    WHERE (SELECT max(read_at)::DATE FROM address_reads) - read_at::DATE < 180
+)
+SELECT user_name, clearance, coalesce(max(used), -1) AS used_clearance, count(used) AS recent_reads
+FROM ({USER_CLEARANCE_SQL}) LEFT JOIN recent USING (user_name)
+WHERE clearance > 0
+GROUP BY ALL
+HAVING clearance > used_clearance
+"""
+
 TAG_GAPS_SQL = f"""
 WITH RECURSIVE nodes AS (
     SELECT [model_name, column_name] AS node, derived_from, CASE
@@ -122,6 +146,43 @@ GROUP BY ALL
 HAVING max(level) > declared_level
 """
 
+_LINEAGE_LINKS = """
+links AS (
+    SELECT owner, model_columns.model_name AS parent
+    FROM (SELECT model_name AS owner, unnest(derived_from) AS origin FROM model_columns)
+    LEFT JOIN model_columns ON origin.model_name = model_name AND origin.column_name = column_name
+)
+"""
+
+MODEL_IMPACT_SQL = f"""
+WITH RECURSIVE {_LINEAGE_LINKS},
+paths(ancestor, model, hops) USING KEY (ancestor, model) AS (
+    SELECT DISTINCT model_name, model_name, 0 FROM model_columns
+    UNION ALL
+    SELECT DISTINCT paths.ancestor, owner, paths.hops + 1
+    FROM paths
+    JOIN links ON parent = paths.model
+    ANTI JOIN recurring.paths AS known ON known.ancestor = paths.ancestor AND known.model = owner
+)
+SELECT ancestor AS model_name, any_value(ancestors) - 1 AS upstream_models,
+       count(*) FILTER (hops = 1) AS direct_dependants, count(*) - 1 AS all_dependants,
+       max(hops) AS furthest_dependant
+FROM paths JOIN (SELECT model AS ancestor, count(*) AS ancestors FROM paths GROUP BY model)
+    USING (ancestor)
+GROUP BY ALL
+"""
+
+DOCUMENTATION_COVERAGE_SQL = f"""
+WITH {_LINEAGE_LINKS}
+SELECT model_name, count(*) AS column_count,
+       count(*) FILTER (trim(description, ' ') <> '') AS described_columns,
+       count(*) FILTER (len(tags) > 0) AS tagged_columns,
+       (SELECT count(*) FROM links WHERE owner = model_name) AS lineage_links,
+       (SELECT count(*) FROM links WHERE owner = model_name AND parent IS NULL) AS broken_links
+FROM ({DECLARED_TAGS_SQL})
+GROUP BY model_name
+"""
+
 ACCOUNT_GROUPS_SQL = """
 WITH RECURSIVE numbers AS (
     SELECT DISTINCT account_id, number

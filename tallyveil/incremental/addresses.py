@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyveil.incremental.tables import BUCKET, with_bucket
-from tallyveil.models.address import ADDRESS
+from tallyveil.incremental.tables import BUCKET, DEFAULT_BUCKETS, create_bucketed, with_bucket
+from tallyveil.models.address import ADDRESS, ADDRESS_COLUMNS
 from tallyveil.operators.latest import latest_per_key
 from tallyveil.sources.tables import LOADED_AT
 from tallyveil.storage.annotations import Annotations
@@ -16,35 +17,43 @@ from tallyveil.storage.versions import partition_values
 
 TABLE = "current_address"
 REJECTS = "address_without_account"
+KEY = "account_id"
 
 _CURRENT = Annotations(
     "The latest address of each account, in plaintext and tagged for masking.",
     {**ADDRESS.columns, LOADED_AT: "The load that brought the address."},
     ADDRESS.tags,
 )
+_REJECTED = replace(_CURRENT, description="Addresses that came without an account.")
 
 
-def upsert_addresses(target: Target, addresses: DataFrame) -> None:
-    """Merge a batch of source addresses, creating the table if there is none.
+def upsert_addresses(target: Target, addresses: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a batch of source addresses, creating the table in ``buckets`` if there is none.
 
-    The stored row competes with the new ones, so repeats and the order of batches change nothing.
-    Rows without an account go to the target's quarantine area.
+    The latest load wins, and within a load the greatest address. The stored row competes with the
+    new ones, so repeats and the order of batches change nothing. Rows without an account go to the
+    target's quarantine area.
     """
-    _quarantine(target.area("quarantine"), addresses.where("account_id IS NULL"))
-    batch = with_bucket(addresses.where("account_id IS NOT NULL"), "account_id")
+    addresses = addresses.select(*ADDRESS_COLUMNS, LOADED_AT)
+    _quarantine(target.area("quarantine"), addresses.where(F.col(KEY).isNull()))
+    batch = addresses.where(F.col(KEY).isNotNull())
     if not target.has(TABLE):
-        target.write_table(TABLE, _latest(batch), _CURRENT, [BUCKET])
+        create_bucketed(target, TABLE, KEY, _latest(batch), _CURRENT, buckets)
         return
+    batch = with_bucket(target, TABLE, KEY, batch)
     stored = target.read(TABLE, partition_values(batch, BUCKET))
     target.replace_partitions(TABLE, _latest(stored.unionByName(batch)))
 
 
 def _latest(addresses: DataFrame) -> DataFrame:
-    return latest_per_key(addresses, ["account_id"], [LOADED_AT])
+    return latest_per_key(addresses, [KEY], [LOADED_AT])
 
 
 def _quarantine(area: Target, rows: DataFrame) -> None:
-    if area.has(REJECTS):
-        rows = area.read(REJECTS).unionByName(rows)
-    notes = replace(_CURRENT, description="Distinct addresses that came without an account.")
-    area.write_table(REJECTS, rows.distinct(), notes)
+    """Append the rows that are not there yet, so that a repeated batch adds nothing."""
+    if not area.has(REJECTS):
+        area.write_table(REJECTS, rows.withColumn("batch", F.lit(1)), _REJECTED, ["batch"])
+        return
+    new = rows.exceptAll(area.read(REJECTS).drop("batch"))
+    batch = F.lit(area.version(REJECTS).number + 1)
+    area.replace_partitions(REJECTS, new.withColumn("batch", batch))

@@ -11,18 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.incremental.tables import BatchLog, replace_keys
+from tallyveil.incremental.batch_log import BatchLog
+from tallyveil.incremental.tables import replace_keys
 from tallyveil.operators.joins import skew_join
 from tallyveil.operators.latest import latest_per_key
-from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
 CHANGE_ORDER = ("changed_at", "change_id")
 CHANGE_COLUMNS = (*CHANGE_ORDER, "change_type")
 IS_UPSERT = "change_type <> 'D'"
 
-_APPLIED = Annotations("The changes that each batch applied, deletes included.")
-
 
 def with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``rows`` after all ``changes``, computed in one go and not stored."""
@@ -44,7 +42,7 @@ def apply_changes(
     logged, so a late older one neither overwrites a newer one nor revives a deleted key, and a
     batch applied again leaves the table as it is.
     """
-    log = BatchLog(target, table, "changes", _APPLIED)
+    log = BatchLog(target, table, lambda applied: latest_per_key(applied, [key], CHANGE_ORDER))
     winners = latest_per_key(changes, [key], CHANGE_ORDER)
     if not log.is_empty:
         applied = log.read().select(key, F.struct(*CHANGE_ORDER).alias("applied"))

@@ -7,21 +7,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.incremental.tables import BatchLog, replace_keys
+from tallyveil.incremental.batch_log import BatchLog
+from tallyveil.incremental.tables import replace_keys
 from tallyveil.models import sales, staging
 from tallyveil.models.project import FACT
 from tallyveil.operators.frames import union_all
 from tallyveil.operators.joins import skew_join
 from tallyveil.sources.loads import loaded_between
 from tallyveil.sources.tables import LOADED_AT, Sources
-from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
 PROGRESS = "loaded_until"
 
 _GROWING = (staging.CUSTOMERS, staging.ORDERS, staging.LINES)
-_LINE_TOTALS = Annotations("Totals of the lines that each batch brought for each order.")
 
 
 def refresh_fact(sources: Sources, target: Target, until: str | None = None) -> bool:
@@ -39,7 +38,7 @@ def refresh_fact(sources: Sources, target: Target, until: str | None = None) ->
     def staged(model: staging.StagingModel, start: str | None = None) -> DataFrame:
         return model.stage(loaded_between(sources.read(model.source), start, until))
 
-    log = BatchLog(target, FACT.relation, "line_totals", _LINE_TOTALS)
+    log = BatchLog(target, FACT.relation, lambda parts: sales.add_up_measures(parts, "order_key"))
     new_totals = log.append(sales.line_totals(staged(staging.LINES, since)))
     progress = {PROGRESS: until, **log.properties}
     orders = staged(staging.ORDERS)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.incremental.batch_log import BatchLog
 from tallyveil.incremental.changes import CHANGE_COLUMNS, IS_UPSERT
-from tallyveil.incremental.tables import BUCKET, BatchLog, replace_keys, with_bucket
+from tallyveil.incremental.tables import DEFAULT_BUCKETS, create_bucketed, replace_keys
 from tallyveil.masking.policies import LEVEL_1, MASK_HASH
 from tallyveil.models import staging
 from tallyveil.operators.history import validity_periods
@@ -19,8 +20,6 @@ TABLE = "customer_history"
 KEY = "customer_key"
 TRACKED = ("customer_name", "nation_key", "market_segment")
 
-_TAGS = {"customer_name": Tag(LEVEL_1, MASK_HASH)}
-_CHANGES = Annotations("Every customer change received.", tags=_TAGS)
 _HISTORY = Annotations(
     "Versions of each customer's name, nation and segment.",
     {
@@ -29,7 +28,7 @@ _HISTORY = Annotations(
         "valid_to": "When it was replaced or deleted, exclusive; null while it stands.",
         "is_current": "True for the version that stands.",
     },
-    _TAGS,
+    {"customer_name": Tag(LEVEL_1, MASK_HASH)},
 )
 
 
@@ -47,19 +46,19 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def update_history(target: Target, updates: DataFrame) -> None:
-    """Merge a batch of ``customer_updates``, creating the history if there is none.
+def update_history(target: Target, updates: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a batch of ``customer_updates``, creating the history in ``buckets`` if need be.
 
     A late change can split a period, and can give meaning to a later change that had altered
     nothing. So all changes are kept, and the batch's customers get their versions anew.
     """
-    log = BatchLog(target, TABLE, "changes", _CHANGES)
+    log = BatchLog(target, TABLE, lambda changes: changes.distinct())
     is_first = log.is_empty
     staged = staging.CUSTOMERS.stage(updates, *CHANGE_COLUMNS)
-    batch = log.append(staged.select(KEY, *CHANGE_COLUMNS, *TRACKED))
+    batch = log.append(_HISTORY.apply(staged.select(KEY, *CHANGE_COLUMNS, *TRACKED)))
     if is_first:
-        versions = with_bucket(customer_versions(batch), KEY)
-        target.write_table(TABLE, versions, _HISTORY, [BUCKET], log.properties)
+        versions = customer_versions(batch)
+        create_bucketed(target, TABLE, KEY, versions, _HISTORY, buckets, log.properties)
         return
     customers = batch.select(KEY).distinct()
     versions = customer_versions(skew_join(log.read(), customers, KEY, "left_semi"))

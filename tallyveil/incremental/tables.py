@@ -1,4 +1,4 @@
-"""What the incremental jobs share: replacing a key's rows, and remembering earlier batches."""
+"""Replacing the rows of some keys in a partitioned table."""
 
 from __future__ import annotations
 
@@ -15,13 +15,27 @@ from tallyveil.storage.versions import in_partitions, partition_values
 
 BUCKET = "bucket"
 
-# A large bucket is written by many tasks, so this limits only how finely a table is replaced.
-BUCKETS = 16
+# A large bucket is written by many tasks, so the count limits only how finely a table is replaced.
+DEFAULT_BUCKETS = 16
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column for a table that has no date to be partitioned by."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+def create_bucketed(
+    target: Target,
+    table: str,
+    key: str,
+    rows: DataFrame,
+    annotations: Annotations,
+    buckets: int = DEFAULT_BUCKETS,
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    """Store a table that has no date to be partitioned by, in hash buckets of its key."""
+    properties = {**(properties or {}), "buckets": buckets}
+    target.write_table(table, _in_buckets(rows, key, buckets), annotations, [BUCKET], properties)
+
+
+def with_bucket(target: Target, table: str, key: str, rows: DataFrame) -> DataFrame:
+    """Add the bucket that each row belongs to in a table made by ``create_bucketed``."""
+    return _in_buckets(rows, key, target.version(table).properties["buckets"])
 
 
 def replace_keys(
@@ -37,52 +51,20 @@ def replace_keys(
     Only partitions that lose or gain a row are rewritten. In a table partitioned by date they are
     found from a scan of the key column alone; in a bucketed one they follow from the keys.
     """
-    (partition,) = target.version(table).partition_by
+    partition = target.version(table).leading_partition
     keys = keys.select(key)
-    stored = target.read(table)
     if partition == BUCKET:
-        rows = with_bucket(rows, key)
-        touched = partition_values(with_bucket(keys, key), BUCKET)
+        rows = with_bucket(target, table, key, rows)
+        touched = partition_values(with_bucket(target, table, key, keys), BUCKET)
+        stored = target.read(table, touched)
     else:
+        stored = target.read(table)
         leaving = skew_join(stored, keys, key, "left_semi").select(partition)
         touched = partition_values(leaving.union(rows.select(partition)), partition)
-    kept = skew_join(stored.where(in_partitions(partition, touched)), keys, key, "left_anti")
+        stored = stored.where(in_partitions(partition, touched))
+    kept = skew_join(stored, keys, key, "left_anti")
     target.replace_partitions(table, kept.unionByName(rows), touched, properties)
 
 
-class BatchLog:
-    """A side table in which each batch leaves what later batches must know.
-
-    A batch counts only once the ``owner`` table is published with ``properties``. The entry of a
-    batch that stopped before then is ignored, and overwritten by the next, so the two tables
-    cannot disagree.
-    """
-
-    def __init__(self, target: Target, owner: str, subject: str, annotations: Annotations):
-        self._target = target
-        self._name = f"{owner}_{subject}"
-        self._annotations = annotations
-        self._batches = target.properties(owner).get(self._name, 0)
-
-    @property
-    def is_empty(self) -> bool:
-        return self._batches == 0
-
-    @property
-    def properties(self) -> dict[str, int]:
-        return {self._name: self._batches}
-
-    def read(self) -> DataFrame:
-        """The entries of all batches so far."""
-        entries = self._target.read(self._name)
-        return entries.where(F.col("batch") <= self._batches).drop("batch")
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Write the current batch's entry and return it read back."""
-        entry = rows.withColumn("batch", F.lit(self._batches + 1))
-        if self.is_empty:
-            self._target.write_table(self._name, entry, self._annotations, ["batch"])
-        else:
-            self._target.replace_partitions(self._name, entry, {str(self._batches + 1)})
-        self._batches += 1
-        return self._target.read(self._name, {str(self._batches)}).drop("batch")
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyveil.analytics.activity import monthly_sales
-from tallyveil.analytics.jobs import read_activity
+from tallyveil.analytics.activity import monthly_sales, read_activity
 from tallyveil.learning import return_risk
 from tallyveil.learning.forecast import forecast_sales
 from tallyveil.learning.segments import SegmentModel, buying_habits, fit_segments
@@ -14,7 +13,6 @@ from tallyveil.models import staging
 from tallyveil.models.project import ORDER_TOTALS, ComputedModels
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
-from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
 
@@ -53,7 +51,7 @@ def return_risk_model(
 
 def regional_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit trend and season to each region's monthly sales and forecast twelve months."""
-    return forecast_sales(materialize(monthly_sales(read_activity(spark, source_dir)), "monthly"))
+    return forecast_sales(monthly_sales(read_activity(Sources(spark, source_dir))))
 
 
 def masking_tag_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:

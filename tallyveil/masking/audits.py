@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.masks import REDACTED
-from tallyveil.masking.policies import Policies
-from tallyveil.masking.reads import masks_for_role
+from tallyveil.masking.policies import MASK_ANONYMOUS, MASK_HASH, Policies
+from tallyveil.masking.reads import mask_for_each_role, masks_for_role
 from tallyveil.operators.frames import labelled, rows_where, union_all
 from tallyveil.operators.joins import flag_matches
-from tallyveil.storage.annotations import COMMENT, tag_of
+from tallyveil.storage.annotations import COMMENT, Annotations, Tag, tag_of
 
 SAFE_GROUP_SIZE = 5
 
@@ -20,7 +20,7 @@ SAFE_GROUP_SIZE = 5
 def annotation_report(rows: DataFrame) -> DataFrame:
     """Each column's description and masking tag, and how many values it holds."""
 
-    def text(value: str | None, name: str):
+    def text(value: str | None, name: str) -> Column:
         return F.lit(value).cast("string").alias(name)
 
     entries = []
@@ -38,6 +38,19 @@ def annotation_report(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
+def preview_tag(
+    rows: DataFrame, key: str, column: str, tag_name: str, roles: Iterable[str]
+) -> DataFrame:
+    """What each role would see of ``column`` if it were tagged to be hashed, or anonymised."""
+    tags = {
+        "tagged_hash": Tag(tag_name, MASK_HASH),
+        "tagged_anonymous": Tag(tag_name, MASK_ANONYMOUS),
+    }
+    both = rows.select(key, *(F.col(column).alias(name) for name in tags))
+    seen = mask_for_each_role(Annotations(tags=tags).apply(both), roles)
+    return seen.select(key, "reader_role", *tags)
+
+
 def column_visibility(
     plain: DataFrame, views: Mapping[str, DataFrame], columns: Sequence[str], policies: Policies
 ) -> DataFrame:

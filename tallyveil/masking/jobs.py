@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +18,20 @@ from tallyveil.masking.policies import (
     PHONE_POLICIES,
     UNCLEARED_ROLE,
 )
-from tallyveil.masking.publish import publish_copies, publish_views
+from tallyveil.masking.publish import publish_copies, publish_views, write_with_view
 from tallyveil.masking.reads import mask_for_each_role, mask_for_role
-from tallyveil.models.address import ADDRESS, ADDRESS_COLUMNS, ADDRESS_SEED, address_table
+from tallyveil.models.address import (
+    ADDRESS,
+    ADDRESS_COLUMNS,
+    ADDRESS_SEED,
+    address_table,
+    load_archived_seed,
+    uncleared_addresses,
+)
 from tallyveil.models.project import ADDRESS_MODEL, FACT, ComputedModels
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.joins import skew_join
 from tallyveil.plans.build import build
-from tallyveil.sources.jobs import load_archived_seed
 from tallyveil.sources.seed import seed_rows
 from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS, SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.annotations import Annotations, Tag
@@ -46,11 +50,6 @@ FACT_TAGS = Annotations(
 )
 
 
-def uncleared_addresses(addresses: DataFrame) -> DataFrame:
-    """Address rows as a reader without clearance sees them."""
-    return mask_for_role(ADDRESS.apply(addresses), UNCLEARED_ROLE)
-
-
 def mask_hash(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pseudonymise prefecture and city, so that equal values stay equal."""
     return uncleared_addresses(_addresses(spark, source_dir)).select("account_id", *PLACE)
@@ -64,21 +63,14 @@ def mask_anonymous(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def policy_level_1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the city under a level 1 tag, with either value, to each clearance role."""
-    return preview_tag(_addresses(spark, source_dir), "city", LEVEL_1, list(CLEARANCE_ROLES))
+    addresses = _addresses(spark, source_dir)
+    return audits.preview_tag(addresses, "account_id", "city", LEVEL_1, CLEARANCE_ROLES)
 
 
 def policy_level_2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the phone number under a level 2 tag, with either value, to roles around that level."""
     roles = ("SECURE_LEVEL_1", "SECURE_LEVEL_2", "DEVELOPER")
-    return preview_tag(_addresses(spark, source_dir), "tel", LEVEL_2, roles)
-
-
-def preview_tag(addresses: DataFrame, column: str, tag: str, roles: Sequence[str]) -> DataFrame:
-    """What each role would see of ``column`` if it were tagged to be hashed, or anonymised."""
-    tags = {"tagged_hash": Tag(tag, MASK_HASH), "tagged_anonymous": Tag(tag, MASK_ANONYMOUS)}
-    both = addresses.select("account_id", *(F.col(column).alias(name) for name in tags))
-    seen = mask_for_each_role(Annotations(tags=tags).apply(both), roles)
-    return seen.select("account_id", "reader_role", *tags)
+    return audits.preview_tag(_addresses(spark, source_dir), "account_id", "tel", LEVEL_2, roles)
 
 
 def address_publish(
@@ -93,23 +85,20 @@ def address_publish(
     return union_all(labelled(rows, reader_role=role) for role, rows in copies.items())
 
 
-def write_declared_addresses(sources: Sources, target: Target) -> None:
-    """Store the addresses, and a view of them, with the annotations in ``model_columns``."""
-    notes = _declared(sources)
-    table = ADDRESS_MODEL.relation
-    target.write_table(table, sources.read("address").select(*ADDRESS_COLUMNS), notes)
-    view_notes = Annotations(notes.description, tags=notes.tags)
-    target.publish_view(f"{table}_view", f"SELECT * FROM {target.qualified(table)}", view_notes)
-
-
 def tagged_write(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
-    """Build and rebuild the address table as declared, then report the annotations it stores."""
+    """Rebuild the address table as ``model_columns`` declares it, and report what it then stores.
+
+    A target that lacks the table gets a first build, so the report always shows what survived a
+    rebuild.
+    """
     target = target or Target.scratch(spark)
     sources = Sources(spark, source_dir)
-    if not target.has(ADDRESS_MODEL.relation):
-        write_declared_addresses(sources, target)
-    write_declared_addresses(sources, target)
-    return audits.annotation_report(target.read(ADDRESS_MODEL.relation))
+    table, declared = ADDRESS_MODEL.relation, _declared(sources)
+    rows = sources.read("address").select(*ADDRESS_COLUMNS)
+    if not target.has(table):
+        target.write_table(table, rows, declared)
+    write_with_view(target, table, rows, declared)
+    return audits.annotation_report(target.read(table))
 
 
 def tag_declaration_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ def role_area(target: Target, role: str) -> Target:
     return target.area(f"for_{role.lower()}")
 
 
+def write_with_view(target: Target, name: str, rows: DataFrame, annotations: Annotations) -> None:
+    """Replace a plaintext table and the view ``<name>_view`` of it, both with the same tags."""
+    target.write_table(name, rows, annotations)
+    view = Annotations(annotations.description, tags=annotations.tags)
+    target.publish_view(f"{name}_view", f"SELECT * FROM {target.qualified(name)}", view)
+
+
 def publish_copies(target: Target, name: str, roles: Iterable[str]) -> dict[str, DataFrame]:
     """Store a copy per role, masked by the relation's stored tags, and return them read back."""
     plain = target.read(name)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tallyveil.masking.policies import LEVEL_1, LEVEL_2, MASK_ANONYMOUS, MASK_HASH
-from tallyveil.sources.seed import Seed
-from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS
+from tallyveil.masking.policies import LEVEL_1, LEVEL_2, MASK_ANONYMOUS, MASK_HASH, UNCLEARED_ROLE
+from tallyveil.masking.reads import mask_for_role
+from tallyveil.sources import csv_files
+from tallyveil.sources.seed import Seed, load_seed
+from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS, Sources
 from tallyveil.storage.annotations import Annotations, Tag
+from tallyveil.storage.target import Target
 
 ADDRESS_COLUMNS = ("account_id", *ADDRESS_TEXT_COLUMNS)
 
@@ -46,6 +50,19 @@ ADDRESS_SEED = Seed(
 ADDRESS_TYPE_OVERRIDES = {"address": "string"}
 
 
+def load_archived_seed(sources: Sources, target: Target) -> DataFrame:
+    """Lay the archived address lines out as CSV files, inside the target, and load that folder."""
+    folder = f"{target.folder}/_seed_files/{uuid4().hex}"
+    csv_files.write_lines(sources.read("address_csv_lines"), folder, ADDRESS_SEED.header)
+    with csv_files.read_lines(target.spark, folder, line_separator="\n") as lines:
+        return load_seed(lines, ADDRESS_SEED, target)
+
+
 def address_table(addresses: DataFrame) -> DataFrame:
     """The eight address columns, unchanged, with their descriptions and masking tags."""
     return ADDRESS.apply(addresses.select(*ADDRESS_COLUMNS))
+
+
+def uncleared_addresses(addresses: DataFrame) -> DataFrame:
+    """Address rows as a reader without clearance sees them."""
+    return mask_for_role(ADDRESS.apply(addresses), UNCLEARED_ROLE)

@@ -21,27 +21,27 @@ from tallyveil.storage.target import Target
 
 def stg_customers(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Publish the view of customers under business column names."""
-    return _publish(staging.CUSTOMERS, Sources(spark, source_dir), target)
+    return staging.CUSTOMERS.publish(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
 def stg_orders(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Publish the view of order headers, with the order month."""
-    return _publish(staging.ORDERS, Sources(spark, source_dir), target)
+    return staging.ORDERS.publish(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
 def stg_lineitems(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Publish the view of order lines, with the exact net amount."""
-    return _publish(staging.LINES, Sources(spark, source_dir), target)
+    return staging.LINES.publish(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
 def stg_nations(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Publish the view of nations."""
-    return _publish(staging.NATIONS, Sources(spark, source_dir), target)
+    return staging.NATIONS.publish(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
 def stg_regions(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Publish the view of regions."""
-    return _publish(staging.REGIONS, Sources(spark, source_dir), target)
+    return staging.REGIONS.publish(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
 def int_orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,12 +72,6 @@ def mart_sales_shared_sources(spark: SparkSession, source_dir: str) -> DataFrame
     return ComputedModels(sources)[MART.name]
 
 
-def _publish(view: staging.StagingModel, sources: Sources, target: Target | None) -> DataFrame:
-    target = target or Target.scratch(sources.spark)
-    target.publish_view(view.name, view.query(sources), view.annotations)
-    return target.read(view.name)
-
-
 def _store(model: Model, sources: Sources, target: Target | None) -> DataFrame:
     target = target or Target.scratch(sources.spark)
     return target.store(model.relation, ComputedModels(sources)[model.name], model.annotations)

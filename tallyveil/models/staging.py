@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.target import Target
 
 
 class Staged(NamedTuple):
@@ -46,9 +47,11 @@ class StagingModel:
         """Stage the whole source."""
         return self.stage(sources.read(self.source), *keep)
 
-    def query(self, sources: Sources) -> str:
-        """``read`` as SQL text."""
-        return f"SELECT {', '.join(self._select_list())} FROM ({sources.query(self.source)})"
+    def publish(self, sources: Sources, target: Target) -> DataFrame:
+        """Publish the model as a described view of its source, and return that view."""
+        query = f"SELECT {', '.join(self._select_list())} FROM ({sources.query(self.source)})"
+        target.publish_view(self.name, query, self.annotations)
+        return target.read(self.name)
 
     def _select_list(self) -> list[str]:
         return [f"{column.expression} AS {column.name}" for column in self.columns]

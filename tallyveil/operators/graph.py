@@ -78,6 +78,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     The work grows with edges times labels, where a closure would grow with pairs of nodes.
     """
     links = materialize(edges.select(F.col("source").alias("node"), "sink").distinct(), "links")
+    # With nulls ruled out here, both uses of each hop are the same plan and share its shuffle.
+    links = links.where("sink IS NOT NULL")
     reached = seeds.select("node", "label").distinct().withColumn("hops", F.lit(0))
     frontier, distance = reached, 0
     while True:

@@ -1,8 +1,10 @@
-"""Turning a key's successive states into validity periods."""
+"""Validity periods: deriving them from states, and finding those that cover a moment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +45,48 @@ def validity_periods(states: DataFrame, key: str, time: str, state: str) -> Data
         .where(~F.col("_continues") & F.col(state).isNotNull())
         .select(key, F.col(time).alias("valid_from"), "valid_to", state)
     )
+
+
+def count_open_periods(
+    points: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    counters: Mapping[str, Column],
+) -> DataFrame:
+    """Add to each point how many periods of its key cover its ``time``.
+
+    Periods have ``valid_from`` and an exclusive ``valid_to``, null while open. Each of the
+    ``counters`` names a result column and says which periods it counts. Null keys equal each other.
+
+    A range join would pair each point of a key with each of its periods. Here a period is +1 where
+    it starts and -1 where it ends, and a point reads the running total. That runs within one day,
+    from an opening balance, so a busy key is spread over as many tasks as it has days.
+    """
+    ends = "stack(2, valid_from, 1, valid_to, -1) AS (_moment, _sign)"
+    steps = (
+        periods.where("valid_to IS NULL OR valid_from < valid_to")
+        .selectExpr("*", ends)
+        .where("_moment IS NOT NULL")
+        .groupBy(*keys, F.col("_moment").alias(time))
+        .agg(*(F.sum(F.when(kind, F.col("_sign"))).alias(name) for name, kind in counters.items()))
+    )
+    marked = points.withColumn("_is_point", F.lit(True))
+    timeline = marked.unionByName(steps, allowMissingColumns=True).withColumn(
+        "_day", F.col(time).cast("date")
+    )
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        timeline.groupBy(*keys, "_day")
+        .agg(F.max("_is_point").alias("_needed"), *(F.sum(name).alias(name) for name in counters))
+        .withColumns({name: F.sum(name).over(before) for name in counters})
+        .where("_needed")
+    )
+    # An opening balance has no time, and so comes first; steps at a point's own time count.
+    so_far = Window.partitionBy(*keys, "_day").orderBy(time)
+    return (
+        timeline.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in counters})
+        .where("_is_point")
+        .select(*points.columns, *counters)
+    )

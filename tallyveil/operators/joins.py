@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.storage.scratch import materialize
+
 
 def skew_join(
     left: DataFrame,
@@ -46,5 +48,15 @@ def flag_matches(
     return skew_join(rows, found, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def unmatched_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys of ``rows`` that ``others`` lack.
+
+    They are written out, so that Spark knows how many there are: joining them back to ``rows``
+    needs no shuffle while they are few, and falls back to one when they are not.
+    """
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    return materialize(keys.join(others.select(key).distinct(), key, "left_anti"), "unmatched")
+
+
 def _same_value(key: str) -> str:
     return f"CASE WHEN {key} IS NOT NULL THEN {key} END"

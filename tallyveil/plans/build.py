@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyveil.errors import MissingRelationError, UnknownModelError
 from tallyveil.models.address import ADDRESS_SEED
 from tallyveil.models.project import MODELS, VIEWS, Model, StoredModels
+from tallyveil.models.staging import StagingModel
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.plans.journal import BuildEntry, last_build, record_build
 from tallyveil.session import concurrently
@@ -60,14 +61,13 @@ def resume(sources: Sources, target: Target, models: Sequence[Model] = MODELS) -
     return _run(sources, target, entry, models)
 
 
-def relation_report(target: Target, check_report: DataFrame) -> DataFrame:
+def relation_report(stored: StoredModels, check_report: DataFrame) -> DataFrame:
     """Each relation of the built project: how it is kept, its rows, and how its checks went."""
     kinds = [
         (ADDRESS_SEED.name, ADDRESS_SEED.name, "seed"),
         *((view.name, view.name, "view") for view in VIEWS),
         *((item.name, item.relation, "ephemeral" if item.ephemeral else "table") for item in MODELS),
     ]
-    stored = StoredModels(target)
     sizes = union_all(
         labelled(
             stored[name].agg(F.count("*").alias("row_count")),
@@ -87,12 +87,12 @@ def relation_report(target: Target, check_report: DataFrame) -> DataFrame:
 def _run(
     sources: Sources, target: Target, entry: BuildEntry, models: Sequence[Model]
 ) -> BuildResult:
-    concurrently(
-        target.spark,
-        lambda view: target.publish_view(view.name, view.query(sources), view.annotations),
-        [view for view in VIEWS if view.name in entry.selected],
-    )
+    def publish(view: StagingModel) -> tuple[str, DataFrame]:
+        return view.name, view.publish(sources, target)
+
     stored = StoredModels(target, models)
+    views = [view for view in VIEWS if view.name in entry.selected]
+    stored.update(concurrently(target.spark, publish, views))
     written, reused = [], []
     for model in models:
         if model.ephemeral or model.name not in entry.selected:

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyveil.incremental.changes import CHANGE_COLUMNS, with_changes
-from tallyveil.models import staging
-from tallyveil.models.project import FACT, MART, SALES_MODELS, ComputedModels, StoredModels
+from tallyveil.models import sales, staging
+from tallyveil.models.address import load_archived_seed
+from tallyveil.models.project import (
+    DIMENSION,
+    FACT,
+    MART,
+    SALES_MODELS,
+    ComputedModels,
+    StoredModels,
+)
 from tallyveil.operators.diff import diff_by_key
 from tallyveil.plans.build import build, relation_report
 from tallyveil.plans.dev_sample import sample_counts, write_sample
+from tallyveil.quality.quarantine import accepted_models, screen_sources
 from tallyveil.quality.suite import run_suite
 from tallyveil.session import concurrently
-from tallyveil.sources.jobs import load_archived_seed
 from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
 
@@ -26,7 +35,8 @@ def project_build(spark: SparkSession, source_dir: str, target: Target | None =
     sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS, "address_csv_lines")
     load_archived_seed(sources, target)
     build(sources, target)
-    return relation_report(target, run_suite(StoredModels(target), target).report)
+    built = StoredModels(target)
+    return relation_report(built, run_suite(built, target).report)
 
 
 def mart_sales_by_region(
@@ -38,6 +48,17 @@ def mart_sales_by_region(
     return target.read(MART.relation)
 
 
+def mart_sales_screened(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Quarantine the rows that fail the staging checks, and build the mart from the others."""
+    target = target or Target.scratch(spark)
+    sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS)
+    screen_sources(sources, target)
+    mart = ComputedModels(sources, **accepted_models(target))[MART.name]
+    return target.store("mart_sales_screened", mart, MART.annotations)
+
+
 def target_fact_diff(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
@@ -49,16 +70,17 @@ def target_fact_diff(
     target = target or Target.scratch(spark, "release")
     sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS, "order_updates")
     changes = staging.ORDERS.stage(sources.read("order_updates"), *CHANGE_COLUMNS)
-    changed_orders = with_changes(staging.ORDERS.read(sources), changes, "order_key")
-    models = {
-        "prod": ComputedModels(sources),
-        "dev": ComputedModels(sources, stg_orders=changed_orders),
-    }
+    models = ComputedModels(sources)
+    current = models["stg_orders"]
+    orders = {"prod": current, "dev": with_changes(current, changes, "order_key")}
+    totals = materialize(sales.line_totals(models["stg_lineitems"]), "line_totals")
+    dimension = models[DIMENSION.name]
 
     def build_fact(area: str) -> DataFrame:
-        return target.area(area).store(FACT.relation, models[area][FACT.name], FACT.annotations)
+        facts = sales.order_fact(sales.orders_with_totals(orders[area], totals), dimension)
+        return target.area(area).store(FACT.relation, facts, FACT.annotations)
 
-    prod, dev = concurrently(spark, build_fact, models)
+    prod, dev = concurrently(spark, build_fact, orders)
     return diff_by_key(prod, dev, "order_key", "net_sales_amount").toDF(
         "order_key", "difference", "prod_rows", "dev_rows", "net_change"
     )

@@ -1,7 +1,7 @@
 """The results of the multi-step jobs in plain DuckDB SQL, which the tests hold them to."""
 
 from tallyveil.incremental.sql import over_changed_orders
-from tallyveil.models.sql import FCT_ORDERS_SQL
+from tallyveil.models.sql import FCT_ORDERS_SQL, SALES_BY_REGION_SQL
 from tallyveil.quality.sql import CHECK_REPORT_SQL, SALES_MODELS_SQL
 from tallyveil.sources.sql import SEED_ROWS_SQL
 
@@ -27,6 +27,18 @@ FROM sizes LEFT JOIN checks ON model_name = relation_name
 GROUP BY ALL
 """
 
+SCREENED_SALES_BY_REGION_SQL = """
+WITH good_customers AS (
+    FROM src_customer WHERE c_custkey IS NOT NULL QUALIFY count(*) OVER (PARTITION BY c_custkey) = 1
+),
+good_orders AS (
+    FROM (FROM src_orders QUALIFY count(*) OVER (PARTITION BY o_orderkey) = 1)
+    SEMI JOIN good_customers ON o_custkey = c_custkey
+)
+""" + SALES_BY_REGION_SQL.replace("src_customer", "good_customers").replace(
+    "src_orders", "good_orders"
+)
+
 FACT_DIFF_SQL = f"""
 WITH prod AS ({FCT_ORDERS_SQL}),
 dev AS ({over_changed_orders(FCT_ORDERS_SQL)}),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.operators.frames import labelled, rows_where, union_all
-from tallyveil.operators.joins import skew_join
+from tallyveil.operators.joins import skew_join, unmatched_keys
 
 Models = Mapping[str, DataFrame]
 
@@ -110,9 +110,8 @@ class Relationship(Check):
 
     def violations(self, models: Models) -> DataFrame:
         """The model's rows whose value has no parent."""
-        children = models[self.model].where(F.col(self.column).isNotNull())
-        parents = models[self.parent].select(self.column).distinct()
-        return skew_join(children, parents, self.column, "left_anti")
+        orphans = unmatched_keys(models[self.model], models[self.parent], self.column)
+        return skew_join(models[self.model], orphans, self.column, "left_semi")
 
 
 def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
 from tallyveil.quality import reconciliation, violations
 from tallyveil.quality.checks import run_checks
-from tallyveil.quality.profile import profile_columns
-from tallyveil.quality.quarantine import split_sources
+from tallyveil.quality.profile import load_delays, profile_columns
+from tallyveil.quality.quarantine import count_outcomes, screen_sources
 from tallyveil.quality.suite import DOCUMENTED_RULES, run_suite
 from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.annotations import Annotations
@@ -21,6 +21,12 @@ from tallyveil.storage.target import Target
 
 PROFILED_SOURCES = ("customer", "orders", "lineitem", "address")
 JOIN_KEYS = {"lineitem": "l_orderkey", "orders": "o_custkey", "customer": "c_nationkey"}
+EVENT_DATES = {
+    "orders": "o_orderdate",
+    "lineitem": "l_shipdate",
+    "customer_updates": "changed_at",
+    "order_updates": "changed_at",
+}
 
 # Given the sketch's error, this reports every key with 2% of the rows and none with under 1%.
 HEAVY_SHARE = 0.015
@@ -77,7 +83,9 @@ def quarantine_sources(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Split customers, orders and lines into accepted and quarantined rows."""
-    return split_sources(Sources(spark, source_dir), target or Target.scratch(spark))
+    target = target or Target.scratch(spark)
+    screen_sources(Sources(spark, source_dir), target)
+    return count_outcomes(target)
 
 
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,6 +120,15 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def source_load_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how many days after the event each source's rows are loaded, month by month."""
+    sources = Sources(spark, source_dir).require(*EVENT_DATES)
+    return union_all(
+        labelled(load_delays(sources.read(name), happened), source_name=name)
+        for name, happened in EVENT_DATES.items()
+    )
+
+
 def _keep(rows: DataFrame, name: str, description: str, target: Target | None) -> DataFrame:
     target = target or Target.scratch(rows.sparkSession)
     return target.area("quality").store(name, rows, Annotations(description))

@@ -1,42 +1,71 @@
-"""Profiling a table's columns in one pass."""
+"""Profiling a source: its key, its columns, and how late its rows are loaded."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
+from tallyveil.functions.dates import month_start
 from tallyveil.functions.text import identifier
+from tallyveil.operators.ranking import exact_percentiles
 from tallyveil.operators.sketches import distinct_estimate, distinct_sketch, in_merge_groups
+from tallyveil.sources.tables import LOADED_AT
 
-_COUNTS = ("row_count", "null_count", "empty_count")
+
+def key_summary(rows: DataFrame, key: str) -> DataFrame:
+    """One row on a table: its size, its null and distinct keys, their range, and the last load."""
+    loaded_at = F.col(LOADED_AT) if LOADED_AT in rows.columns else F.lit(None)
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count(key)).alias("null_keys"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.min(key).cast("bigint").alias("min_key"),
+        F.max(key).cast("bigint").alias("max_key"),
+        F.max(loaded_at.cast("timestamp_ntz")).alias("last_loaded_at"),
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: exact counts of rows, nulls and empty text, and estimated distinct values."""
-    slots = {f"column_{position}": column for position, column in enumerate(rows.schema)}
-    partial = in_merge_groups(rows).agg(
-        *(_summary(column).alias(slot) for slot, column in slots.items())
-    )
-    merged = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            *(F.expr(f"coalesce(sum({slot}.{count}), 0) AS {count}") for count in _COUNTS),
-            distinct_estimate(f"{slot}.sketch").alias("distinct_estimate"),
+    """Per column, in one pass: counts of rows, nulls and empty text, and estimated distinct values.
+
+    Values are hashed first. That admits every type, and the empty text that a sketch would skip.
+    """
+    prepared, partial, merged = [], [F.count("*").alias("rows")], []
+    for n, column in enumerate(rows.schema):
+        name = identifier(column.name)
+        is_empty = f"{name} = ''" if isinstance(column.dataType, StringType) else "false"
+        prepared += [f"nvl2({name}, xxhash64({name}), NULL) AS hash_{n}", f"{is_empty} AS empty_{n}"]
+        partial += [
+            F.count(f"hash_{n}").alias(f"values_{n}"),
+            F.count_if(f"empty_{n}").alias(f"empty_{n}"),
+            distinct_sketch(f"hash_{n}").alias(f"sketch_{n}"),
+        ]
+        merged.append(
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.expr("coalesce(sum(rows), 0) AS row_count"),
+                F.expr(f"coalesce(sum(rows - values_{n}), 0) AS null_count"),
+                F.expr(f"coalesce(sum(empty_{n}), 0) AS empty_count"),
+                distinct_estimate(f"sketch_{n}").alias("distinct_estimate"),
+            )
         )
-        for slot, column in slots.items()
-    ]
-    return partial.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
-
-
-def _summary(column: StructField) -> Column:
-    name = identifier(column.name)
-    is_empty = f"{name} = ''" if isinstance(column.dataType, StringType) else "false"
-    # Hashing first admits every type, and counts the empty text that the sketch would skip.
-    hashed = F.expr(f"if({name} IS NULL, NULL, xxhash64({name}))")
-    return F.struct(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count_if({name} IS NULL) AS null_count"),
-        F.expr(f"count_if({is_empty}) AS empty_count"),
-        distinct_sketch(hashed).alias("sketch"),
+    summaries = in_merge_groups(rows.selectExpr(*prepared)).agg(*partial)
+    return summaries.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
+
+
+def load_delays(rows: DataFrame, happened: str) -> DataFrame:
+    """Per month of load, exact percentiles of the days from the column ``happened`` to the load."""
+    delay = F.datediff(F.col(LOADED_AT).cast("date"), F.col(happened).cast("date"))
+    histogram = (
+        rows.where(F.col(happened).isNotNull())
+        .groupBy(month_start(LOADED_AT).alias("load_month"), delay.alias("delay"))
+        .count()
+    )
+    return exact_percentiles(
+        histogram,
+        ["load_month"],
+        "delay",
+        {"median_days": 50, "p99_days": 99, "max_days": 100},
+        F.sum("count").alias("row_count"),
     )

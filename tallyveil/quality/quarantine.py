@@ -1,4 +1,9 @@
-"""Splitting the sources into rows that satisfy the staging checks and rows that do not."""
+"""Splitting the sources into rows that satisfy the staging checks and rows that do not.
+
+Each source is written once, as ``screened_<source>``, with the accepted and the quarantined rows in
+separate folders. The views ``accepted_<source>`` and ``quarantined_<source>`` name the two parts,
+which are thus always replaced together.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +15,15 @@ from pyspark.sql import functions as F
 from tallyveil.errors import QualityError
 from tallyveil.models import staging
 from tallyveil.operators.frames import labelled, union_all
-from tallyveil.operators.joins import skew_join
+from tallyveil.operators.joins import skew_join, unmatched_keys
 from tallyveil.quality.checks import run_checks
 from tallyveil.quality.suite import STAGING_CHECKS
 from tallyveil.session import concurrently
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Draft, Target
 
-ACCEPTED = "accepted"
-
 
 @dataclass(frozen=True)
 class Screen:
@@ -30,9 +34,8 @@ class Screen:
     unique: bool
     parent_key: str | None = None
 
-    @property
-    def source(self) -> str:
-        return self.model.source
+    def relation(self, part: str) -> str:
+        return f"{part}_{self.model.source}"
 
 
 # Parents first, so that rejection passes down from customers to orders to lines.
@@ -42,62 +45,67 @@ SCREENS = (
     Screen(staging.LINES, "l_orderkey", unique=False, parent_key="l_orderkey"),
 )
 
+_SCREENED = Annotations(
+    "Every row of a source, with the outcome of the staging checks.",
+    {"outcome": "accepted, null_key, repeated_key or no_parent.", "refused": "0 if accepted."},
+)
+
 
 def with_outcome(rows: DataFrame, screen: Screen, parent_keys: DataFrame | None) -> DataFrame:
     """Add ``outcome``: null_key, repeated_key, no_parent or accepted, the first that applies.
 
-    ``parent_keys`` is one column that holds each accepted parent's key once. All copies of a
-    repeated key are refused, since nothing says which one is right.
+    All copies of a repeated key are refused, since nothing says which one is right. The bad keys
+    are worked out first, from the key columns alone; while they are few, no whole row is shuffled.
     """
     judged = rows
     outcome = F.when(F.col(screen.key).isNull(), "null_key")
     if screen.unique:
-        copies = rows.groupBy(screen.key).agg(F.count("*").alias("_copies"))
-        judged = skew_join(judged, copies.where("_copies > 1"), screen.key, "left")
-        outcome = outcome.when(F.col("_copies").isNotNull(), "repeated_key")
+        counts = rows.groupBy(screen.key).agg((F.count("*") > 1).alias("_repeated"))
+        repeated = materialize(counts.where("_repeated"), "repeated")
+        judged = skew_join(judged, repeated, screen.key, "left")
+        outcome = outcome.when(F.col("_repeated"), "repeated_key")
     if screen.parent_key:
-        parents = labelled(parent_keys.toDF(screen.parent_key), _has_parent=True)
-        judged = skew_join(judged, parents, screen.parent_key, "left")
-        outcome = outcome.when(F.col("_has_parent").isNull(), "no_parent")
-    return judged.select(*rows.columns, outcome.otherwise(ACCEPTED).alias("outcome"))
+        orphans = unmatched_keys(rows, parent_keys.toDF(screen.parent_key), screen.parent_key)
+        judged = skew_join(judged, labelled(orphans, _orphan=True), screen.parent_key, "left")
+        outcome = outcome.when(F.col(screen.parent_key).isNull() | F.col("_orphan"), "no_parent")
+    return judged.select(*rows.columns, outcome.otherwise("accepted").alias("outcome"))
 
 
-def split_sources(sources: Sources, target: Target) -> DataFrame:
-    """Replace the target's ``accepted`` and ``quarantine`` tables and count each outcome.
+def screen_sources(sources: Sources, target: Target) -> None:
+    """Replace the accepted and quarantined customers, orders and lines of a target.
 
     Nothing is published until the written accepted rows have passed the staging checks.
     """
-    areas = target.area(ACCEPTED), target.area("quarantine")
-    drafts, staged, parent_keys = [], {}, None
+    drafts, staged, parent_keys = {}, {}, None
     for screen in SCREENS:
-        judged = with_outcome(sources.scan(screen.source), screen, parent_keys)
-        drafts.append(_draft_both(judged, screen.source, *areas))
-        accepted_rows = areas[0].preview(drafts[-1][0])
-        staged[screen.model.name] = screen.model.stage(accepted_rows)
-        parent_keys = accepted_rows.select(screen.key)
-
+        judged = with_outcome(sources.scan(screen.model.source), screen, parent_keys)
+        rows = judged.selectExpr("*", "int(outcome <> 'accepted') AS refused")
+        drafts[screen] = target.draft(
+            screen.relation("screened"), rows, _SCREENED, ["refused"], rebalance=False
+        )
+        accepted = target.preview(drafts[screen]).where("refused = 0")
+        staged[screen.model.name] = screen.model.stage(accepted)
+        parent_keys = accepted.select(screen.key)
     _confirm(staged)
-    for pair in drafts:
-        for area, draft in zip(areas, pair):
-            area.publish(draft)
-    return union_all(_count_outcomes(screen, *areas) for screen in SCREENS)
-
-
-def _draft_both(judged: DataFrame, name: str, accepted: Target, quarantine: Target) -> list[Draft]:
-    good = F.col("outcome") == ACCEPTED
-    writes = (
-        lambda: accepted.draft(
-            name,
-            judged.where(good).drop("outcome"),
-            Annotations(f"Rows of source {name} that pass the staging checks."),
-        ),
-        lambda: quarantine.draft(
-            name,
-            judged.where(~good),
-            Annotations(f"Refused rows of source {name}.", {"outcome": "Why it was refused."}),
-        ),
+    concurrently(target.spark, lambda screen: _publish(target, screen, drafts[screen]), SCREENS)
+
+
+def accepted_models(target: Target) -> dict[str, DataFrame]:
+    """The staging models over the accepted rows, by name."""
+    return {
+        screen.model.name: screen.model.stage(target.read(screen.relation("accepted")))
+        for screen in SCREENS
+    }
+
+
+def count_outcomes(target: Target) -> DataFrame:
+    """Rows and distinct keys for each source and outcome."""
+    return union_all(
+        target.read(screen.relation("screened"))
+        .groupBy(F.lit(screen.model.source).alias("source_name"), "outcome")
+        .agg(F.count("*").alias("row_count"), F.count_distinct(screen.key).alias("distinct_keys"))
+        for screen in SCREENS
     )
-    return concurrently(accepted.spark, lambda write: write(), writes)
 
 
 def _confirm(staged: dict[str, DataFrame]) -> None:
@@ -111,11 +119,16 @@ def _confirm(staged: dict[str, DataFrame]) -> None:
         raise QualityError(f"the accepted rows fail {', '.join(failed)}; nothing was published")
 
 
-def _count_outcomes(screen: Screen, accepted: Target, quarantine: Target) -> DataFrame:
-    keys = labelled(accepted.read(screen.source).select(screen.key), outcome=ACCEPTED).union(
-        quarantine.read(screen.source).select("outcome", screen.key)
+def _publish(target: Target, screen: Screen, draft: Draft) -> None:
+    target.publish(draft)
+    table = target.qualified(draft.name)
+    target.publish_view(
+        screen.relation("accepted"),
+        f"SELECT * EXCEPT (outcome, refused) FROM {table} WHERE refused = 0",
+        Annotations("Source rows that pass the staging checks, unchanged."),
     )
-    counts = keys.groupBy("outcome").agg(
-        F.count("*").alias("row_count"), F.count_distinct(screen.key).alias("distinct_keys")
+    target.publish_view(
+        screen.relation("quarantined"),
+        f"SELECT * EXCEPT (refused) FROM {table} WHERE refused = 1",
+        Annotations("Source rows that were refused, with the reason."),
     )
-    return labelled(counts, source_name=screen.source)

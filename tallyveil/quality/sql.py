@@ -180,3 +180,21 @@ SELECT order_key, total_price, coalesce(lines, 0) AS line_count, line_total, CAS
 FROM ({models.STG_ORDERS_SQL}) LEFT JOIN totals USING (order_key)
 WHERE order_key IS NOT NULL AND finding IS NOT NULL
 """
+
+LOAD_DELAYS_SQL = """
+SELECT source_name, load_month, delays[(len(delays) + 1) // 2] AS median_days,
+       delays[(99 * len(delays) + 99) // 100] AS p99_days, delays[-1] AS max_days,
+       len(delays) AS row_count
+FROM (
+    SELECT source_name, date_trunc('month', loaded_at)::DATE AS load_month,
+           list_sort(list((loaded_at::DATE - happened)::INT)) AS delays
+    FROM (
+        SELECT 'orders' AS source_name, o_orderdate AS happened, loaded_at FROM src_orders
+        UNION ALL SELECT 'lineitem', l_shipdate, loaded_at FROM src_lineitem
+        UNION ALL SELECT 'customer_updates', changed_at::DATE, loaded_at FROM customer_updates
+        UNION ALL SELECT 'order_updates', changed_at::DATE, loaded_at FROM order_updates
+    )
+    WHERE happened IS NOT NULL
+    GROUP BY ALL
+)
+"""

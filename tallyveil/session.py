@@ -14,8 +14,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
-# Adaptive execution is what splits a hot join key over several tasks.
+# Adaptive execution is what splits a hot join key over several tasks. Beyond 2,000 shuffle
+# partitions it sees only average block sizes, unless it is told to record the skewed ones.
 SETTINGS = {
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",

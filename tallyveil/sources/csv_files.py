@@ -9,32 +9,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyveil.operators.frames import cached
+from tallyveil.storage.scratch import materialize
 
-LINES_PER_FILE = 1_000_000
+# ``monotonically_increasing_id`` counts a task's rows, from 0, in its lower 33 bits.
+_IDS_PER_TASK = 2**33
 
 
-def write_lines(
-    lines: DataFrame, folder: str, header: str, lines_per_file: int = LINES_PER_FILE
-) -> None:
-    """Restore archived lines as headed UTF-8 files in the new ``folder``.
+def write_lines(lines: DataFrame, folder: str, header: str) -> None:
+    """Lay archived lines out as UTF-8 CSV files, each opening with ``header``, in a new folder.
 
-    A long file is written in pieces, each by one task, and ``header`` opens the later pieces.
+    Each task writes one file from the lines that it reads. So nothing is shuffled, a huge archived
+    file is shared among many tasks, and many tiny ones do not become as many files.
     """
-    piece = ["file_id", "piece"]
-    placed = lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_file}"))
-    own_header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    headers = placed.groupBy(piece).agg(
-        F.lit(1).alias("line_no"), F.coalesce(own_header, F.lit(header)).alias("line_text")
-    )
-    (
-        headers.unionByName(placed.where("line_no > 1"))
-        .select(F.concat_ws("-", *piece).alias("file"), "line_no", "line_text")
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .select("file", "line_text")
-        .write.partitionBy("file")
-        .text(folder)
+    records = lines.where("line_no > 1").select(
+        (F.monotonically_increasing_id() % _IDS_PER_TASK == 0).alias("opens_file"), "line_text"
     )
+    text = F.concat_ws("\n", F.when(F.col("opens_file"), header), "line_text")
+    records.select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 
 @contextmanager
@@ -60,6 +51,6 @@ def read_lines(
             .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
             .select("file_id", "block", (so_far - F.col("last")).alias("shift"))
         )
-        yield text.join(blocks, ["file_id", "block"]).selectExpr(
+        yield text.join(materialize(blocks, "blocks"), ["file_id", "block"], "left").selectExpr(
             "file_id", "position + shift AS line_no", "line_text"
         )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyveil.models.address import ADDRESS_SEED, ADDRESS_TYPE_OVERRIDES
+from tallyveil.models.address import ADDRESS_SEED, ADDRESS_TYPE_OVERRIDES, load_archived_seed
 from tallyveil.operators.frames import labelled, union_all
-from tallyveil.sources import csv_files, seed
-from tallyveil.sources.tables import LOADED_AT, SALES_SOURCE_KEYS, Sources
+from tallyveil.quality.profile import key_summary
+from tallyveil.sources import seed
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.target import Target
 
 
@@ -23,32 +21,11 @@ def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def key_summary(rows: DataFrame, key: str) -> DataFrame:
-    """One row on a table: its size, its null and distinct keys, their range, and the last load."""
-    loaded_at = F.col(LOADED_AT) if LOADED_AT in rows.columns else F.lit(None)
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(key)).alias("null_keys"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.min(key).cast("bigint").alias("min_key"),
-        F.max(key).cast("bigint").alias("max_key"),
-        F.max(loaded_at.cast("timestamp_ntz")).alias("last_loaded_at"),
-    )
-
-
 def seed_csv_load(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Load the address CSV files into a typed table without losing leading zeros."""
     return load_archived_seed(Sources(spark, source_dir), target or Target.scratch(spark))
 
 
-def load_archived_seed(sources: Sources, target: Target) -> DataFrame:
-    """Restore the address files from the line archive, inside the target, and load them."""
-    folder = f"{target.folder}/_seed_files/{uuid4().hex}"
-    csv_files.write_lines(sources.read("address_csv_lines"), folder, ADDRESS_SEED.header)
-    with csv_files.read_lines(target.spark, folder, line_separator="\n") as lines:
-        return seed.load_seed(lines, ADDRESS_SEED, target)
-
-
 def seed_csv_rejects(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:

@@ -69,7 +69,9 @@ def seed_fields(lines: DataFrame, seed: Seed, *keep: str) -> DataFrame:
         text.contains('"'), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
     ).otherwise(F.split(text, ","))
     good = _records(lines).where(_is_record_of(seed.field_patterns))
-    return good.select(*keep, fields.alias("_fields")).selectExpr(
+    # Exploding a one-element array keeps later filters from being rewritten to split the line anew.
+    split_once = good.select(*keep, F.explode(F.array(fields)).alias("_fields"))
+    return split_once.selectExpr(
         *keep,
         *(
             f"{_content(f'_fields[{position}]')} AS {identifier(name)}"

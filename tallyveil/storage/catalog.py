@@ -45,10 +45,16 @@ def register_partitioned_table(
     The entry is put together under another name, so that it is never seen with partitions missing.
     """
     pending = f"{name}_{uuid4().hex[:8]}"
+    annotations = Annotations.of(schema, description)
+    columns = ", ".join(
+        f"{identifier(column.name)} {column.dataType.simpleString()} "
+        f"COMMENT {literal(annotations.columns.get(column.name, ''))}"
+        for column in schema
+    )
     spark.sql(
-        f"CREATE TABLE {pending} ({schema.toDDL()}) USING parquet "
+        f"CREATE TABLE {pending} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(map(identifier, partition_by))}) "
-        f"LOCATION {literal(folder)} {_notes(Annotations.of(schema, description))}"
+        f"LOCATION {literal(folder)} {_notes(annotations)}"
     )
     if locations:
         partitions = " ".join(

@@ -122,8 +122,13 @@ class Target:
         annotations: Annotations,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        rebalance: bool = True,
     ) -> Draft:
-        """Write a table's next version without publishing it. Bad tags fail before the write."""
+        """Write a table's next version without publishing it. Bad tags fail before the write.
+
+        Rebalancing gathers small partitions into few files and splits large ones over several
+        tasks. A table with very few partitions can do without that shuffle.
+        """
         rows = annotations.apply(rows)
         self.policies.validate(rows.schema)
         version = Version(
@@ -131,7 +136,7 @@ class Target:
             annotations=Annotations.of(rows.schema, annotations.description),
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=partition_by,
-            folders=self._write(name, rows, partition_by),
+            folders=self._write(name, rows, partition_by, rebalance),
             properties=properties or {},
         )
         return Draft(name, version)
@@ -188,19 +193,21 @@ class Target:
                 self._register(name, versions[name])
 
     def superseded_folders(self, name: str) -> list[str]:
-        """Writes that the current version no longer uses, for a retention job to expire."""
-        used = set(self.version(name).folders.values())
-        writes = [entry for entry in self.files.names(self._path(name)) if "=" in entry]
-        return [f"{self._path(name)}/{write}" for write in writes if write not in used]
+        """Folders that only earlier versions use, for a retention job to expire."""
+        current = self.version(name)
+        earlier = (self.version(name, number) for number in range(1, current.number))
+        ever_used = {path for old in earlier for path in self._locations(name, old).values()}
+        return sorted(ever_used - set(self._locations(name, current).values()))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, str]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+    ) -> dict[str, str]:
         for column in partition_by:
             if not isinstance(rows.schema[column].dataType, (DateType, IntegralType)):
                 raise PublishError(f"partition column {column} must be a date or an integer")
         write = f"_write={uuid4().hex}"
         folder = f"{self._path(name)}/{write}"
-        if partition_by:
-            # Rebalancing gathers small partitions and splits large ones over several tasks.
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(folder)
         return dict.fromkeys(self._partitions(folder, len(partition_by)), write)

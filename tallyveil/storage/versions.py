@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.errors import PublishError
 from tallyveil.storage.annotations import Annotations, Tag
 
 # The name Spark gives to the folder of a null partition value.
@@ -43,6 +44,13 @@ class Version:
         notes["tags"] = {column: Tag(*tag) for column, tag in notes["tags"].items()}
         return cls(annotations=Annotations(**notes), **record)
 
+    @property
+    def leading_partition(self) -> str:
+        """The first partition column. Only a partitioned table can be replaced in part."""
+        if not self.partition_by:
+            raise PublishError("the table was written whole; create it with its incremental job")
+        return self.partition_by[0]
+
     def partitions_changed_since(self, earlier: Version) -> set[str]:
         """Partition values whose rows were added, replaced or removed after ``earlier``."""
         changed = set(self.folders.items()) ^ set(earlier.folders.items())

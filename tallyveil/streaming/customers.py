@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyveil.incremental.changes import CHANGE_COLUMNS, apply_changes
-from tallyveil.incremental.tables import BUCKET, with_bucket
+from tallyveil.incremental.tables import DEFAULT_BUCKETS, create_bucketed
 from tallyveil.models import sales, staging
 from tallyveil.models.project import DIMENSION
 from tallyveil.storage.target import Target
 from tallyveil.streaming.feeds import checkpointed
 
+KEY = "customer_key"
 
-def create_dimension(target: Target, dimension: DataFrame) -> None:
+
+def create_dimension(target: Target, dimension: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store the dimension in buckets, so that a few changes rewrite only part of it."""
-    rows = with_bucket(dimension, "customer_key")
-    target.write_table(DIMENSION.relation, rows, DIMENSION.annotations, [BUCKET])
+    create_bucketed(target, DIMENSION.relation, KEY, dimension, DIMENSION.annotations, buckets)
 
 
 def maintain_dimension(
@@ -28,7 +29,7 @@ def maintain_dimension(
         return sales.customer_dimension(customers, nations, regions)
 
     def update(changes: DataFrame, _batch_id: int) -> None:
-        apply_changes(target, DIMENSION.relation, "customer_key", changes, to_rows)
+        apply_changes(target, DIMENSION.relation, KEY, changes, to_rows)
 
     staged = staging.CUSTOMERS.stage(updates, *CHANGE_COLUMNS)
     return checkpointed(staged, target, DIMENSION.relation).foreachBatch(update)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyveil.functions.dates import epoch_micros, moment
 from tallyveil.models import staging
 from tallyveil.sources.tables import LOADED_AT
+from tallyveil.storage.files import RecordFolder
 from tallyveil.storage.target import Target
 from tallyveil.streaming.feeds import Feed, checkpointed
 
@@ -39,7 +41,7 @@ def match_lines(
     A stateful join cannot be split adaptively. So the lines of ``hot_orders`` and those without a
     key are salted over all state partitions, and a hot order's headers are copied to each salt.
     """
-    salts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, hot_orders = _salting(target, hot_orders)
     hot = F.col("order_key").isin(*hot_orders)
     line_salt = F.pmod(F.hash("line_number", "net_amount", LOADED_AT), F.lit(salts))
     waiting = staging.LINES.stage(lines, LOADED_AT).select(
@@ -84,6 +86,16 @@ def end_feed(feed: Feed, key: str) -> None:
     feed.deliver(feed.spark.range(0, 1, numPartitions=1).select(columns))
 
 
+def _salting(target: Target, hot_orders: Collection[int]) -> tuple[int, list[int]]:
+    """The salts and hot orders of the first start, since waiting rows were placed by those."""
+    record = RecordFolder(target.files, f"{target.folder}/_salting/{TABLE}")
+    if not record.latest():
+        salts = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
+        record.add(1, json.dumps({"salts": salts, "hot_orders": sorted(hot_orders)}))
+    first = json.loads(record.read(1))
+    return first["salts"], first["hot_orders"]
+
+
 def _event_time() -> Column:
     """The load time as an instant, which is the only type that a watermark accepts."""
     return F.timestamp_micros(epoch_micros(LOADED_AT))
