@@ -1,4 +1,4 @@
-"""Suggesting masking tags for untagged columns, from how the tagged ones are named and described."""
+"""Suggesting masking tags for untagged columns, from how tagged ones are named and described."""
 
 from __future__ import annotations
 
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyveil.masking.declared import masking_tags
 from tallyveil.masking.policies import STANDARD_POLICIES, Policies
+from tallyveil.operators.frames import cached
 from tallyveil.operators.ranking import rank_by_probability
 from tallyveil.storage.annotations import Tag
 from tallyveil.storage.scratch import materialize
 
-HASHED_FEATURES = 2**14
+# Words are hashed into this many features, so the model's size does not grow with the data.
+FEATURES = 2**14
 
 # Keeps a word that occurs in only a few columns from deciding their class.
 REGULARISATION = 0.002
@@ -24,6 +26,8 @@ REGULARISATION = 0.002
 # Classes: no tag, a tag that the policies would reject, then each valid tag.
 _UNTAGGED, _OTHER_TAG, _FIRST_TAG = range(3)
 
+_IDENTITY = ("model_name", "column_name", "data_type")
+
 
 def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -> DataFrame:
     """Every untagged column, ranked from 1 by how likely a column like it is to be tagged.
@@ -35,35 +39,36 @@ def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIE
     is suggested; there is none if no column has a valid tag.
     """
     tags = [Tag(*pair) for pair in product(policies.levels, policies.methods)]
-    examples = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    ).transform(model_columns.withColumns({"words": _words(), "label": _label(tags)}))
-    seen = {int(row.label) for row in examples.select("label").distinct().collect()}
-    untagged = examples.where(F.col("label") == _UNTAGGED)
-
-    if _UNTAGGED in seen and len(seen) > 1:
-        model = LogisticRegression(
-            family="multinomial", regParam=REGULARISATION, standardization=False, tol=1e-3
-        ).fit(examples)
-        untagged = model.transform(untagged).withColumn("chances", vector_to_array("probability"))
-    else:
-        untagged = untagged.withColumn("chances", F.array(F.lit(1.0)))
-
-    candidates = [
-        F.struct(F.get("chances", label).alias("chance"), F.lit(tag.name).alias("name"), F.lit(tag.value).alias("value"))
-        for label, tag in enumerate(tags, _FIRST_TAG)
-        if label in seen
-    ]
-    best = F.array_max(F.array(*candidates).cast("array<struct<chance:double,name:string,value:string>>"))
-    suggestions = untagged.select(
-        "model_name",
-        "column_name",
-        "data_type",
-        F.round(1 - F.col("chances")[_UNTAGGED], 4).alias("tag_probability"),
-        best["name"].alias("suggested_tag_name"),
-        best["value"].alias("suggested_tag_value"),
-    )
-    return rank_by_probability(materialize(suggestions, "suggestions"), "tag_probability", "rank")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+    described = model_columns.select(*_IDENTITY, _words().alias("words"), _label(tags).alias("label"))
+    with cached(hashing.transform(described).drop("words")) as examples:
+        labels = {int(row.label) for row in examples.select("label").distinct().collect()}
+        scored = _with_chances(examples, labels).where(F.col("label") == _UNTAGGED)
+        learned = {label: tag for label, tag in enumerate(tags, _FIRST_TAG) if label in labels}
+        suggestions = scored.select(
+            *_IDENTITY,
+            F.round(1 - F.col("chances")[_UNTAGGED], 4).alias("tag_probability"),
+            _likeliest(learned)["name"].alias("suggested_tag_name"),
+            _likeliest(learned)["value"].alias("suggested_tag_value"),
+        )
+        suggestions = materialize(suggestions, "suggestions")
+    return rank_by_probability(suggestions, "tag_probability", "rank")
+
+
+def _with_chances(examples: DataFrame, labels: set[int]) -> DataFrame:
+    """Add the probability of each class. With a single class there is nothing to learn."""
+    if len(labels) < 2:
+        return examples.withColumn("chances", F.array(F.lit(1.0)))
+    model = LogisticRegression(
+        family="multinomial", regParam=REGULARISATION, standardization=False, tol=1e-3
+    ).fit(examples)
+    return model.transform(examples).withColumn("chances", vector_to_array("probability"))
+
+
+def _likeliest(tags: dict[int, Tag]) -> Column:
+    options = [F.struct(F.col("chances")[label], *map(F.lit, tag)) for label, tag in tags.items()]
+    typed = F.array(*options).cast("array<struct<chance:double,name:string,value:string>>")
+    return F.array_max(typed)
 
 
 def _words() -> Column:

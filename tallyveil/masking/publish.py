@@ -43,6 +43,7 @@ def publish_copies(target: Target, name: str, roles: Iterable[str]) -> dict[str,
 
 def publish_views(target: Target, name: str, roles: Iterable[str]) -> dict[str, DataFrame]:
     """Publish a masking view per role. Views store nothing, but rely on a catalog's own grants."""
+    target.attach()
     plain = target.read(name)
     notes = target.version(name).annotations
 

@@ -45,25 +45,22 @@ def in_merge_groups(rows: DataFrame) -> GroupedData:
 
 
 def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """(key_value, row_estimate, total_rows) for keys estimated to hold ``share`` of the rows.
+    """(column_name, key_value, row_estimate, total_rows) for keys with ``share`` of the rows.
 
     One pass with a frequent-items sketch; only sketches are shuffled. Null is not a key.
     """
-    candidates = int(2 / share)
     summaries = in_merge_groups(rows.select(F.col(column).alias("key")).dropna()).agg(
         F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = summaries.agg(
+    merged = summaries.groupBy(F.lit(column).alias("column_name")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_rows")
-        .toDF("key_value", "row_estimate", "total_rows")
-        .where(F.col("row_estimate") >= F.col("total_rows") * share)
-    )
+    candidates = f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))"
+    return merged.selectExpr(
+        "column_name", f"{candidates} AS (key_value, row_estimate)", "total_rows"
+    ).where(F.col("row_estimate") >= F.col("total_rows") * share)
 
 
 def approximate_quantiles(

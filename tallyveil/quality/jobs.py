@@ -106,8 +106,7 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the orders, customers and nations that dominate the sources."""
     sources = Sources(spark, source_dir).require(*JOIN_KEYS)
     return union_all(
-        labelled(heavy_keys(sources.read(name), key, HEAVY_SHARE), column_name=key)
-        for name, key in JOIN_KEYS.items()
+        heavy_keys(sources.read(name), key, HEAVY_SHARE) for name, key in JOIN_KEYS.items()
     )
 
 

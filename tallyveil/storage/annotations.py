@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyveil.errors import MaskingError
+from tallyveil.functions.text import identifier
 
 COMMENT = "comment"
 TAG_NAME = "masking_tag_name"
@@ -60,12 +62,12 @@ class Annotations:
         stray = sorted(set(self.tags) - set(rows.columns))
         if stray:
             raise MaskingError(f"tags are declared for columns that do not exist: {stray}")
-        return rows.to(StructType([self._annotated(column) for column in rows.schema]))
+        return rows.select([self._annotated(column) for column in rows.schema])
 
-    def _annotated(self, column: StructField) -> StructField:
+    def _annotated(self, column: StructField) -> Column:
         metadata = dict(column.metadata)
         if column.name in self.columns:
             metadata[COMMENT] = self.columns[column.name]
         if column.name in self.tags:
             metadata[TAG_NAME], metadata[TAG_VALUE] = self.tags[column.name]
-        return StructField(column.name, column.dataType, True, metadata)
+        return F.col(identifier(column.name)).alias(column.name, metadata=metadata)

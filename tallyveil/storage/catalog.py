@@ -20,6 +20,8 @@ def register_view(spark: SparkSession, name: str, query: str, annotations: Annot
         for column, text in annotations.columns.items()
     )
     column_list = f"({columns})" if columns else ""
+    if replaceable_kind(spark, name) == "TABLE":
+        _forget(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} {column_list} {_notes(annotations)} AS {query}")
 
 
@@ -66,14 +68,19 @@ def register_partitioned_table(
     spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
 
 
-def _forget(spark: SparkSession, name: str) -> None:
-    """Drop a catalog entry, unless its data would go with it."""
+def replaceable_kind(spark: SparkSession, name: str) -> str | None:
+    """``TABLE`` or ``VIEW`` if the name is taken. A table whose data would go with it is refused."""
     if not spark.catalog.tableExists(name):
-        return
+        return None
     kind = spark.catalog.getTable(name).tableType
     if kind == "MANAGED":
         raise PublishError(f"{name} is a managed table that this library did not create")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    return "VIEW" if kind == "VIEW" else "TABLE"
+
+
+def _forget(spark: SparkSession, name: str) -> None:
+    if kind := replaceable_kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")
 
 
 def _notes(annotations: Annotations) -> str:

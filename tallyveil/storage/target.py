@@ -131,6 +131,7 @@ class Target:
         """
         rows = annotations.apply(rows)
         self.policies.validate(rows.schema)
+        catalog.replaceable_kind(self.spark, self.qualified(name))
         version = Version(
             number=self._versions(name).latest() + 1,
             annotations=Annotations.of(rows.schema, annotations.description),
@@ -163,7 +164,9 @@ class Target:
         table keeps its columns, descriptions and tags.
         """
         current = self.version(name)
-        rows = rows.to(StructType.fromJson(current.schema))
+        if not current.partition_by:
+            raise PublishError(f"{name} has no partitions; create it with its incremental job")
+        rows = current.annotations.apply(rows).to(StructType.fromJson(current.schema))
         kept = {
             partition: write
             for partition, write in current.folders.items()
@@ -275,5 +278,5 @@ class Target:
 
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
-        raise ValueError(f"{name!r} must be lower-case letters, digits and underscores")
+        raise PublishError(f"{name!r} must be lower-case letters, digits and underscores")
     return name

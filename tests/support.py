@@ -1,14 +1,20 @@
-"""Comparing Spark results with DuckDB, and inspecting plans."""
+"""Comparing Spark results with DuckDB, inspecting plans and staging mishaps."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyveil.storage.target import Draft, Target
 
 
 def run_sql(query: str, source_dir: str) -> pa.Table:
@@ -57,6 +63,36 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more, whose task fails while the others are being written."""
+    first = rows.schema[0]
+    error = F.raise_error(F.concat(F.lit("planned failure "), "id")).cast(first.dataType)
+    poison = rows.sparkSession.range(1).select(error.alias(first.name))
+    return rows.unionByName(poison, allowMissingColumns=True)
+
+
+@contextmanager
+def stopping_before_publishing(table: str) -> Iterator[None]:
+    """Expect the block to be stopped when ``table`` is written but not yet published."""
+    publish = Target.publish
+
+    def publish_or_stop(target: Target, draft: Draft) -> None:
+        if draft.name == table:
+            raise RuntimeError("planned failure")
+        publish(target, draft)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="planned"):
+        patch.setattr(Target, "publish", publish_or_stop)
+        yield
+
+
+def forget_catalog(target: Target) -> None:
+    """Drop a target's catalog entries, as the end of a session without a metastore would."""
+    for table in target.spark.catalog.listTables(target.name):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        target.spark.sql(f"DROP {kind} {target.qualified(table.name)}")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).removeprefix("large_")) for column in table.schema]
 

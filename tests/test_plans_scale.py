@@ -1,0 +1,115 @@
+"""Properties of the physical plans on which running at scale depends."""
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyveil.analytics import jobs as analytics
+from tallyveil.masking import jobs as masking
+from tallyveil.models import jobs as models
+from tallyveil.models.sales import order_fact
+from tallyveil.operators.joins import skew_join
+from tallyveil.quality import jobs as quality
+from tallyveil.sources.tables import LOADED_TABLES
+from tallyveil.streaming.feeds import Feed, catch_up, checkpointed
+from tests.support import plan_of
+
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def a_third_on_one_key(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
+    return spark.range(0, 90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+
+
+def splits_a_partition(rows):
+    rows.collect()
+    return "skew=true" in plan_of(rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, how):
+    configure(NOTHING_IS_SMALL)
+    rows = a_third_on_one_key(spark)
+    lookup = spark.range(8_000).groupBy((F.col("id") % 4_000).alias("key")).count()
+
+    def summed(joined):
+        return joined.groupBy("key").agg(F.max(F.struct(*joined.columns)))
+
+    assert splits_a_partition(summed(skew_join(rows, lookup, "key", how)))
+    assert not splits_a_partition(summed(rows.join(lookup, "key", how)))
+
+
+def test_the_fact_splits_a_catch_all_customer(spark, configure):
+    configure(NOTHING_IS_SMALL)
+    columns = "order_key order_date order_month order_status line_item_count total_quantity".split()
+    totals = a_third_on_one_key(spark).selectExpr(
+        "key AS customer_key", "x AS net_sales_amount", *(f"0 AS {name}" for name in columns)
+    )
+    names = ("customer_key", "customer_name", "nation_name", "region_name")
+    dimension = spark.range(5_000).selectExpr(*(f"id AS {name}" for name in names))
+    assert splits_a_partition(order_fact(totals, dimension))
+
+
+def test_a_hot_key_is_split_within_a_micro_batch(spark, sources, target, tmp_path, configure):
+    configure(NOTHING_IS_SMALL)
+    feed = Feed(spark, LOADED_TABLES["orders"], str(tmp_path))
+    feed.deliver(sources.read("orders"))
+    outcomes = []
+
+    def join(batch, _batch_id):
+        keys = batch.select(F.col("o_custkey").alias("key")).distinct()
+        outcomes.append(splits_a_partition(skew_join(keys, a_third_on_one_key(spark), "key")))
+
+    catch_up(checkpointed(feed.stream(), target, "probe").foreachBatch(join))
+    assert outcomes == [True]
+
+
+def test_the_mart_reads_four_line_columns_and_sums_them_before_any_shuffle(spark, sample_dir):
+    plan = plan_of(models.mart_sales_shared_sources(spark, sample_dir))
+    above_scan, columns = re.search(r"(.*)FileScan parquet \[(l_[^]]*)]", plan, re.DOTALL).groups()
+    assert re.findall(r"l_[a-z]+", columns) == [
+        *("l_orderkey", "l_quantity", "l_extendedprice", "l_discount")
+    ]
+    assert "partial_sum" in above_scan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "job", [masking.mask_hash, masking.masked_read, masking.policy_level_2, models.stg_lineitems]
+)
+def test_projections_are_one_scan_without_a_shuffle(spark, sample_dir, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert plan.count("FileScan") == 1
+    assert not re.search("Exchange|Python|loaded_at", plan)
+
+
+def test_a_csv_line_is_split_once_whatever_filters_follow(spark, sample_dir):
+    assert plan_of(masking.masked_hash_join(spark, sample_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.sales_rollup,
+        analytics.sales_trend,
+        analytics.top_customers_by_region,
+        analytics.rolling_active_customers,
+        analytics.sales_by_region_as_of,
+        analytics.cohort_retention,
+        analytics.shipping_lag,
+        models.mart_sales_shared_sources,
+        quality.sales_reconciliation,
+        quality.dq_documented_rules,
+    ],
+)
+def test_nothing_is_broadcast_or_paired_unless_spark_finds_it_small(
+    spark, sample_dir, configure, job
+):
+    configure(NOTHING_IS_SMALL)
+    assert not re.search("Broadcast|Cartesian|Python", plan_of(job(spark, sample_dir)))
