@@ -20,7 +20,8 @@ FROM (
            count(DISTINCT customer_key) AS customer_count, sum(net_sales_amount) AS net_sales_amount
     FROM (SELECT *, year(order_date)::INT AS order_year FROM ({FCT_ORDERS_SQL}))
     GROUP BY GROUPING SETS (
-        (region_name, nation_name, order_year), (region_name, order_year), region_name, order_year, ()
+        (region_name, nation_name, order_year), (region_name, order_year),
+        region_name, order_year, ()
     )
 )
 """
@@ -109,7 +110,8 @@ GROUP BY 1, 2, 3
 
 GROSS_TO_NET_SQL = f"""
 SELECT market_segment, order_month, count(*) AS line_count,
-       coalesce(sum(extended_price) FILTER (discount IS NOT NULL), 0)::DECIMAL(22,2) AS gross_amount,
+       coalesce(sum(extended_price) FILTER (discount IS NOT NULL), 0)::DECIMAL(22,2)
+           AS gross_amount,
        coalesce(sum(extended_price::DECIMAL(19,2) * discount), 0) AS discount_amount,
        coalesce(sum(net_amount), 0) AS net_amount,
        coalesce(sum(net_amount * tax), 0) AS tax_amount,

@@ -20,8 +20,11 @@ def account_groups(addresses: DataFrame) -> DataFrame:
     numbers = known.select("account_id", F.explode(F.array("tel", "fax")).alias("number")).where(
         F.col("number").rlike("[1-9]")
     )
-    first = numbers.groupBy("number").agg(F.min("account_id").alias("sink"), F.max("account_id").alias("last"))
-    shared = first.where("sink < last").select("number", "sink")
+    shared = (
+        numbers.groupBy("number")
+        .agg(F.min("account_id").alias("sink"), F.max("account_id").alias("last"))
+        .where("sink < last")
+    )
     links = skew_join(numbers, shared, "number").selectExpr("account_id AS source", "sink")
 
     members = connected_components(links).toDF("account_id", "group_id")

@@ -43,7 +43,7 @@ def read_clearance_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show for each account how often its address was seen in plaintext, properly or not."""
     sources = Sources(spark, source_dir)
-    return past_reads.plaintext_exposures(sources.read("address_reads"), sources.read("role_grants"))
+    return past_reads.plaintext_reads(sources.read("address_reads"), sources.read("role_grants"))
 
 
 def unused_clearance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def audit_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def plaintext_exposures(reads: DataFrame, grants: DataFrame) -> DataFrame:
+def plaintext_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
     """For each account that was asked for: how often, and by how many users, it was seen unmasked.
 
     ``place_reads`` showed prefecture and city, ``contact_reads`` the whole address. An

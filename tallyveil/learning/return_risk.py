@@ -17,7 +17,7 @@ from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.scratch import materialize
 
 MODEL = Annotations(
-    "Logistic model of returns: one row per shipping mode seen in training, and one for all others.",
+    "Logistic model of returns: a row per shipping mode seen in training, and one for all others.",
     {
         "mode": "'=' and the shipping mode, 'none' for lines without one, null for unseen modes.",
         "intercept": "Log odds of a return at no discount and no quantity.",

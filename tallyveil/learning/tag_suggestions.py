@@ -40,7 +40,9 @@ def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIE
     """
     tags = [Tag(*pair) for pair in product(policies.levels, policies.methods)]
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    described = model_columns.select(*_IDENTITY, _words().alias("words"), _label(tags).alias("label"))
+    described = model_columns.select(
+        *_IDENTITY, _words().alias("words"), _label(tags).alias("label")
+    )
     with cached(hashing.transform(described).drop("words")) as examples:
         labels = {int(row.label) for row in examples.select("label").distinct().collect()}
         scored = _with_chances(examples, labels).where(F.col("label") == _UNTAGGED)

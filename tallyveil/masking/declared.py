@@ -29,7 +29,7 @@ def declared_annotations(
     """The descriptions and tags declared for a model that is stored with ``columns``.
 
     Raises ``MaskingError`` if a column has two tags, for want of a precedence between them, or if
-    a tag is on a column that is not stored. Names and values are left to the policies to judge.
+    a tag is on a column that is not stored. Names and values are validated by the policies.
     """
     relevant = (
         model_columns.where(F.col("model_name") == model)

@@ -90,7 +90,8 @@ GROUP BY ALL
 """
 
 _BY_DECLARED_TAG = ", ".join(
-    f"""CASE WHEN tag['{name}'] IS NULL OR level >= right(tag['{name}'].tag_name, 1)::INT THEN {name}
+    f"""CASE
+        WHEN tag['{name}'] IS NULL OR level >= right(tag['{name}'].tag_name, 1)::INT THEN {name}
         WHEN tag['{name}'].tag_value = 'mask_hash' THEN {hashed(name)}
         ELSE {redacted(name)} END AS {name}"""
     for name in _TEXT_COLUMNS

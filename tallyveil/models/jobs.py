@@ -67,7 +67,7 @@ def mp_address(spark: SparkSession, source_dir: str, target: Target | None = Non
 
 
 def mart_sales_shared_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the monthly mart, with exact money, over a TPC-H export with floats and timestamps."""
+    """Compute the monthly mart, with exact money, over a TPC-H export of floats and timestamps."""
     sources = Sources(spark, source_dir, SHARED_TABLES).require(*SHARED_TABLES)
     return ComputedModels(sources)[MART.name]
 

@@ -30,6 +30,10 @@ class Model:
         """The name it is stored under."""
         return self.alias or self.name
 
+    @property
+    def materialization(self) -> str:
+        return "ephemeral" if self.ephemeral else "table"
+
     def rows(self, relations: Mapping[str, DataFrame]) -> DataFrame:
         return self.compute(*(relations[name] for name in self.inputs))
 

@@ -77,7 +77,8 @@ def customer_dimension(customers: DataFrame, nations: DataFrame, regions: DataFr
 def order_fact(order_totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """Rolled-up orders with their customer's name and place, null if the customer is unknown."""
     names = ("customer_name", "region_name", "nation_name")
-    joined = skew_join(order_totals, dimension.select("customer_key", *names), "customer_key", "left")
+    customers = dimension.select("customer_key", *names)
+    joined = skew_join(order_totals, customers, "customer_key", "left")
     return joined.select(*ORDER_GRAIN[:2], *names, *ORDER_GRAIN[2:], *ORDER_MEASURES)
 
 

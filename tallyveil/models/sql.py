@@ -82,4 +82,6 @@ src_lineitem AS (
 {SALES_BY_REGION_SQL}
 """
 
-ADDRESS_SQL = "SELECT account_id, country, zip, prefecture, city, address, tel, fax FROM src_address"
+ADDRESS_SQL = """
+SELECT account_id, country, zip, prefecture, city, address, tel, fax FROM src_address
+"""

@@ -92,7 +92,7 @@ ORDERS = StagingModel(
         Staged("order_status", "o_orderstatus", "F finished, O open, P partly finished."),
         Staged("total_price", _cents("o_totalprice"), "Stated total, with discount and tax."),
         Staged("order_date", _date("o_orderdate"), "The day the order was placed."),
-        Staged("order_month", f"trunc({_date('o_orderdate')}, 'month')", "First day of that month."),
+        Staged("order_month", f"trunc({_date('o_orderdate')}, 'month')", "That month's first day."),
         Staged("order_priority", "o_orderpriority", "Priority code, such as 1-URGENT."),
     ),
 )

@@ -84,7 +84,9 @@ def approximate_quantiles(
         return quantiles
 
     def keyed(frame: DataFrame, value: str) -> DataFrame:
-        return frame.withColumn("_key", F.struct(*groups, F.col(value).cast("double").alias("near")))
+        near = F.col(value).cast("double").alias("near")
+        return frame.withColumn("_key", F.struct(*groups, near))
 
-    exact = skew_join(keyed(rows, amount).select("_key", amount), keyed(quantiles, "quantile"), "_key")
+    values = keyed(rows, amount).select("_key", amount)
+    exact = skew_join(values, keyed(quantiles, "quantile"), "_key")
     return exact.groupBy(columns[:-1]).agg(F.min(amount).alias("quantile"))

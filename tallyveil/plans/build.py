@@ -66,7 +66,7 @@ def relation_report(stored: StoredModels, check_report: DataFrame) -> DataFrame:
     kinds = [
         (ADDRESS_SEED.name, ADDRESS_SEED.name, "seed"),
         *((view.name, view.name, "view") for view in VIEWS),
-        *((item.name, item.relation, "ephemeral" if item.ephemeral else "table") for item in MODELS),
+        *((model.name, model.relation, model.materialization) for model in MODELS),
     ]
     sizes = union_all(
         labelled(
@@ -112,9 +112,9 @@ def _require_inputs(target: Target, selected: Collection[str], models: Sequence[
             needed.update(model.inputs)
     relations = {model.name: model.relation for model in models}
     unstored = {*selected, *(model.name for model in models if model.ephemeral)}
-    missing = sorted(name for name in needed - unstored if not target.has(relations.get(name, name)))
+    missing = [name for name in needed - unstored if not target.has(relations.get(name, name))]
     if missing:
-        raise MissingRelationError(f"build {missing} in target {target.name} first")
+        raise MissingRelationError(f"build {sorted(missing)} in target {target.name} first")
 
 
 def _fingerprints(sources: Sources, selected: Collection[str]) -> dict[str, str]:

@@ -26,7 +26,7 @@ class Check(ABC):
     column: str
 
     @abstractmethod
-    def judge(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+    def mark_bad(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
         """Given the column's distinct ``value``s with their ``count``, say which are bad."""
 
     def failures(self, bad: Column) -> Column:
@@ -42,7 +42,7 @@ class ValueCheck(Check):
     def is_bad(self, value: Column) -> Column:
         """True for a value that fails."""
 
-    def judge(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+    def mark_bad(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
         return values, self.is_bad(F.col("value"))
 
     def violations(self, models: Models) -> DataFrame:
@@ -83,7 +83,7 @@ class Unique(Check):
 
     name = "unique"
 
-    def judge(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+    def mark_bad(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
         return values, F.expr("value IS NOT NULL AND count > 1")
 
     def failures(self, bad: Column) -> Column:
@@ -91,7 +91,7 @@ class Unique(Check):
 
     def violations(self, models: Models) -> DataFrame:
         """(key_value, occurrences) for each repeated value."""
-        values, bad = self.judge(_value_counts(models[self.model], self.column), models)
+        values, bad = self.mark_bad(_value_counts(models[self.model], self.column), models)
         return values.where(bad).toDF("key_value", "occurrences")
 
 
@@ -102,7 +102,7 @@ class Relationship(Check):
     name = "relationships"
     parent: str
 
-    def judge(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+    def mark_bad(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
         found = f"in_{self.parent}"
         parents = models[self.parent].select(F.col(self.column).alias("value")).distinct()
         matched = values.join(parents.withColumn(found, F.lit(True)), "value", "left")
@@ -139,7 +139,7 @@ def _check_column(models: Models, checks: Sequence[Check]) -> DataFrame:
     values = _value_counts(rows, column)
     results = []
     for check in checks:
-        values, bad = check.judge(values, models)
+        values, bad = check.mark_bad(values, models)
         results.append(
             F.struct(
                 F.lit(check.name).alias("check_name"),

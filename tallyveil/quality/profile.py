@@ -35,7 +35,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     for n, column in enumerate(rows.schema):
         name = identifier(column.name)
         is_empty = f"{name} = ''" if isinstance(column.dataType, StringType) else "false"
-        prepared += [f"nvl2({name}, xxhash64({name}), NULL) AS hash_{n}", f"{is_empty} AS empty_{n}"]
+        prepared += [
+            f"nvl2({name}, xxhash64({name}), NULL) AS hash_{n}",
+            f"{is_empty} AS empty_{n}",
+        ]
         partial += [
             F.count(f"hash_{n}").alias(f"values_{n}"),
             F.count_if(f"empty_{n}").alias(f"empty_{n}"),

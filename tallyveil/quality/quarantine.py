@@ -57,18 +57,18 @@ def with_outcome(rows: DataFrame, screen: Screen, parent_keys: DataFrame | None)
     All copies of a repeated key are refused, since nothing says which one is right. The bad keys
     are worked out first, from the key columns alone; while they are few, no whole row is shuffled.
     """
-    judged = rows
+    marked = rows
     outcome = F.when(F.col(screen.key).isNull(), "null_key")
     if screen.unique:
         counts = rows.groupBy(screen.key).agg((F.count("*") > 1).alias("_repeated"))
         repeated = materialize(counts.where("_repeated"), "repeated")
-        judged = skew_join(judged, repeated, screen.key, "left")
+        marked = skew_join(marked, repeated, screen.key, "left")
         outcome = outcome.when(F.col("_repeated"), "repeated_key")
     if screen.parent_key:
         orphans = unmatched_keys(rows, parent_keys.toDF(screen.parent_key), screen.parent_key)
-        judged = skew_join(judged, labelled(orphans, _orphan=True), screen.parent_key, "left")
+        marked = skew_join(marked, labelled(orphans, _orphan=True), screen.parent_key, "left")
         outcome = outcome.when(F.col(screen.parent_key).isNull() | F.col("_orphan"), "no_parent")
-    return judged.select(*rows.columns, outcome.otherwise("accepted").alias("outcome"))
+    return marked.select(*rows.columns, outcome.otherwise("accepted").alias("outcome"))
 
 
 def screen_sources(sources: Sources, target: Target) -> None:
@@ -78,8 +78,8 @@ def screen_sources(sources: Sources, target: Target) -> None:
     """
     drafts, staged, parent_keys = {}, {}, None
     for screen in SCREENS:
-        judged = with_outcome(sources.scan(screen.model.source), screen, parent_keys)
-        rows = judged.selectExpr("*", "int(outcome <> 'accepted') AS refused")
+        marked = with_outcome(sources.scan(screen.model.source), screen, parent_keys)
+        rows = marked.selectExpr("*", "int(outcome <> 'accepted') AS refused")
         drafts[screen] = target.draft(
             screen.relation("screened"), rows, _SCREENED, ["refused"], rebalance=False
         )

@@ -46,9 +46,10 @@ def line_fates(orders: DataFrame, lines: DataFrame, dimension: DataFrame) -> Dat
 def unsupported_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Headers whose stated total is not borne out, to the cent, by their lines with tax."""
     charged = F.col("net_amount") * (1 + F.col("tax"))
+    complete = F.count(charged) == F.count("*")
     per_order = lines.groupBy("order_key").agg(
         F.count("*").alias("line_count"),
-        F.when(F.count(charged) == F.count("*"), total(charged, "decimal(38,2)")).alias("line_total"),
+        F.when(complete, total(charged, "decimal(38,2)")).alias("line_total"),
     )
     finding = (
         F.when(F.col("line_count").isNull(), "no_lines")

@@ -111,16 +111,16 @@ DOCUMENTED_RULES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{rule}' AS rule_name, count(*) AS checked_rows, count(*) FILTER (bad) AS failures,
            count(DISTINCT value) FILTER (bad) AS bad_values, failures = 0 AS passed
-    FROM (SELECT {column} AS value, ({column} {test}) IS NOT TRUE AS bad FROM {table})
+    FROM (SELECT {column} AS value, ({column} {test}) IS NOT TRUE AS bad FROM src_{table})
     WHERE value IS NOT NULL
     """
     for rule, table, column, test in (
-        ("order_status", "src_orders", "o_orderstatus", "IN ('F', 'O', 'P')"),
-        ("return_flag", "src_lineitem", "l_returnflag", "IN ('R', 'A', 'N')"),
-        ("discount_range", "src_lineitem", "l_discount", "BETWEEN 0 AND 1"),
-        ("tax_range", "src_lineitem", "l_tax", "BETWEEN 0 AND 1"),
-        ("customer_nation", "src_customer", "c_nationkey", "IN (SELECT n_nationkey FROM src_nation)"),
-        ("nation_region", "src_nation", "n_regionkey", "IN (SELECT r_regionkey FROM src_region)"),
+        ("order_status", "orders", "o_orderstatus", "IN ('F', 'O', 'P')"),
+        ("return_flag", "lineitem", "l_returnflag", "IN ('R', 'A', 'N')"),
+        ("discount_range", "lineitem", "l_discount", "BETWEEN 0 AND 1"),
+        ("tax_range", "lineitem", "l_tax", "BETWEEN 0 AND 1"),
+        ("customer_nation", "customer", "c_nationkey", "IN (SELECT n_nationkey FROM src_nation)"),
+        ("nation_region", "nation", "n_regionkey", "IN (SELECT r_regionkey FROM src_region)"),
     )
 )
 

@@ -83,7 +83,9 @@ class SuiteResult:
         return self.report.where("NOT passed").isEmpty()
 
 
-def run_suite(models: Models, target: Target, checks: Sequence[Check] = SALES_CHECKS) -> SuiteResult:
+def run_suite(
+    models: Models, target: Target, checks: Sequence[Check] = SALES_CHECKS
+) -> SuiteResult:
     """Run the checks and store their report in the target's ``quality`` area."""
     report = run_checks(models, checks).select(*CHECK_REPORT.columns)
     return SuiteResult(target.area("quality").store("check_report", report, CHECK_REPORT))

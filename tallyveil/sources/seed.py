@@ -1,7 +1,7 @@
 """Typed rows from the numbered lines of headed CSV files.
 
 Spark's CSV reader repairs broken quoting without saying so, and its type inference turns ``0042``
-into 42. Seeds must do neither, so each line is judged and split with regular expressions, in the
+into 42. Seeds must do neither, so each line is checked and split with regular expressions, in the
 JVM. A record never spans lines, and so a bad one cannot affect its neighbours.
 """
 
@@ -82,9 +82,8 @@ def seed_fields(lines: DataFrame, seed: Seed, *keep: str) -> DataFrame:
 
 def seed_rows(lines: DataFrame, seed: Seed) -> DataFrame:
     """One typed row per good record, repeats kept."""
-    return seed_fields(lines, seed).select(
-        [F.col(identifier(name)).cast(_COLUMN_TYPES[kind][1]) for name, kind in seed.columns.items()]
-    )
+    types = {identifier(name): _COLUMN_TYPES[kind][1] for name, kind in seed.columns.items()}
+    return seed_fields(lines, seed).select([F.col(name).cast(types[name]) for name in types])
 
 
 def seed_rejects(lines: DataFrame, seed: Seed) -> DataFrame:
@@ -121,7 +120,7 @@ def load_seed(lines: DataFrame, seed: Seed, target: Target) -> DataFrame:
 def infer_types(
     lines: DataFrame, seed: Seed, overrides: Mapping[str, str], per: Sequence[str] = ()
 ) -> DataFrame:
-    """The type that each column's values suggest, judged from every good record.
+    """The type that each column's values suggest, going by every good record.
 
     ``needs_override`` marks a column that would be loaded as a number and lose leading zeros.
     ``per`` names columns of ``lines``, such as ``file_id``, to report on separately.
@@ -161,9 +160,9 @@ def infer_seed(lines: DataFrame, name: str, overrides: Mapping[str, str]) -> See
     names = headers[0][0].split(",")
     if len(set(names)) < len(names):
         raise SourceError(f"the header of seed {name} repeats a column")
-    unusable = [key for key, kind in overrides.items() if key not in names or kind not in _COLUMN_TYPES]
-    if unusable:
-        raise SourceError(f"seed {name}: unknown column or type in the overrides of {unusable}")
+    for column, kind in overrides.items():
+        if column not in names or kind not in _COLUMN_TYPES:
+            raise SourceError(f"seed {name}: unknown column or type in override {column} {kind}")
     as_text = Seed(name, dict.fromkeys(names, "string"))
     inferred = infer_types(lines, as_text, overrides).select("column_name", "resolved_type")
     return replace(as_text, columns={**as_text.columns, **overrides, **dict(inferred.collect())})

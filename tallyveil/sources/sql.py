@@ -16,7 +16,7 @@ SOURCE_SCAN_SQL = " UNION ALL ".join(
     )
 )
 
-JUDGED_RECORDS_SQL = """
+CHECKED_RECORDS_SQL = """
 SELECT *, CASE
     WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN 'bad_quoting'
     WHEN len(fields) <> 8 THEN 'field_count'
@@ -35,12 +35,12 @@ SEED_ROWS_SQL = f"""
 SELECT TRY_CAST(fields[1] AS BIGINT) AS account_id, fields[2] AS country, fields[3] AS zip,
        fields[4] AS prefecture, fields[5] AS city, fields[6] AS address, fields[7] AS tel,
        fields[8] AS fax
-FROM ({JUDGED_RECORDS_SQL})
+FROM ({CHECKED_RECORDS_SQL})
 WHERE reason IS NULL
 """
 
 SEED_REJECTS_SQL = f"""
-SELECT file_id, line_no, reason, line_text FROM ({JUDGED_RECORDS_SQL}) WHERE reason IS NOT NULL
+SELECT file_id, line_no, reason, line_text FROM ({CHECKED_RECORDS_SQL}) WHERE reason IS NOT NULL
 """
 
 SEED_TYPES_SQL = f"""
@@ -48,7 +48,7 @@ WITH cells AS (
     SELECT file_id, unnest(fields) AS value, unnest(
         ['account_id', 'country', 'zip', 'prefecture', 'city', 'address', 'tel', 'fax']
     ) AS column_name
-    FROM ({JUDGED_RECORDS_SQL})
+    FROM ({CHECKED_RECORDS_SQL})
     WHERE reason IS NULL
 ), counts AS (
     SELECT file_id, column_name, count(value) AS value_count,

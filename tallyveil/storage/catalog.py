@@ -69,7 +69,7 @@ def register_partitioned_table(
 
 
 def replaceable_kind(spark: SparkSession, name: str) -> str | None:
-    """``TABLE`` or ``VIEW`` if the name is taken. A table whose data would go with it is refused."""
+    """``TABLE`` or ``VIEW`` if the name is taken. A table that owns its data is refused."""
     if not spark.catalog.tableExists(name):
         return None
     kind = spark.catalog.getTable(name).tableType

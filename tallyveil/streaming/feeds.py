@@ -32,8 +32,8 @@ class Feed:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the folder, as the loader would."""
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.source.columns.items()]
-        rows.selectExpr(*columns).write.mode("append").parquet(self.folder)
+        columns = [F.col(name).cast(kind) for name, kind in self.source.columns.items()]
+        rows.select(columns).write.mode("append").parquet(self.folder)
 
 
 def checkpointed(rows: DataFrame, target: Target, name: str) -> DataStreamWriter:

@@ -46,7 +46,7 @@ MOMENTS = [
     datetime(2025, 3, 31),
 ]
 
-TEXTS = [None, "", " ", "***", "Aru", "aru", "Aru ", "Café", "Café", "\U00020bb7野", "a\nb"]
+TEXTS = [None, "", " ", "***", "Aru", "aru", "Aru ", "Caf\u00e9", "Cafe\u0301", "\U00020bb7\u91ce", "a\nb"]
 AMOUNTS = [None, "0", "0.01", "-0.01", "10.05", "199.99", "-35.50", "1234.56", "9999999999.99"]
 RATES = [None, "0", "0", "0.05", "0.10", "0.50", "1", "-0.05", "5"]
 
@@ -65,10 +65,10 @@ CSV_ODDITIES = [
     "1,c,z,p,c,1,t,f,",
     "-1,c,z,p,c,1,t,f",
     " 1,c,z,p,c,1,t,f",
-    "１,c,z,p,c,1,t,f",
+    "\uff11,c,z,p,c,1,t,f",
     "999999999999999999,#c,\\N,null,\x00,1,t\rt,f\r",
     "9999999999999999999,c,z,p,c,1,t,f",
-    "﻿1,c,z,p,c,1,t,f",
+    "\ufeff1,c,z,p,c,1,t,f",
     '1,c,z,p,"' + 'long""' * 5_000 + '",1,t,f',
 ]
 
@@ -202,7 +202,7 @@ def _addresses(draw: random.Random) -> dict[str, list[tuple]]:
     ]
     files = {
         1: [HEADER, *CSV_ODDITIES, *(record() for _ in range(30))],
-        2: [f"﻿{HEADER}", *(record() for _ in range(30))],
+        2: [f"\ufeff{HEADER}", *(record() for _ in range(30))],
         3: [HEADER],
         4: ["1,a,header,that,looks,1,like,data", record()],
     }
@@ -220,7 +220,7 @@ def _access(draw: random.Random) -> dict[str, list[tuple]]:
     pick = draw.choice
     levels = ["SECURE_LEVEL_0", "SECURE_LEVEL_1", "secure_level_2"]
     # The long s becomes an S under Unicode upper-casing, and must not.
-    lookalikes = ["ſecure_level_2", "SECURE_LEVEL_2 "]
+    lookalikes = ["\u017fecure_level_2", "SECURE_LEVEL_2 "]
     chain = [f"chain_{link}" for link in range(10)]
     roles = [*levels, *lookalikes, *(f"Team_{n}" for n in range(14)), "TEAM_1", chain[-1]]
     users = [*(f"user_{n}" for n in range(12)), "USER_1", "team_2"]

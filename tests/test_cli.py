@@ -27,9 +27,9 @@ def test_build_check_publish_and_describe(spark, command, target, awkward_dir):
     assert "int_orders_with_items" in output
     assert (len(target.relations()), other.relations()) == (10, [])
     assert target.version("address").annotations.tags == ADDRESS.tags
-    for name in target.relations():
-        assert spark.catalog.getTable(target.qualified(name)).description
-        assert all(column.description for column in spark.catalog.listColumns(target.qualified(name)))
+    for name in map(target.qualified, target.relations()):
+        assert spark.catalog.getTable(name).description
+        assert all(column.description for column in spark.catalog.listColumns(name))
 
     forget_catalog(target)
     assert command("check")[0] == cli.CHECKS_FAILED

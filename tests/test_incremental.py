@@ -66,8 +66,9 @@ def test_the_fact_resumes_after_a_stop_with_other_batch_limits(sources, target,
 
 def test_a_moved_order_refreshes_its_old_and_new_month_only(spark, sources, target):
     mart.create_mart(sources, target)
-    single = target.read(FACT.relation).groupBy("order_key").count().where("count = 1")
-    order = target.read(FACT.relation).join(single, "order_key").dropna(subset="order_month").first()
+    facts = target.read(FACT.relation)
+    single = facts.groupBy("order_key").count().where("count = 1")
+    order = facts.join(single, "order_key").dropna(subset="order_month").first()
     now = datetime(2030, 1, 1)
     move = (1, "U", now, order.order_key, 1, "F", None, date(2030, 5, 17), None, now)
 

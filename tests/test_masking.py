@@ -28,7 +28,7 @@ from tallyveil.sources.tables import LOADED_TABLES
 from tallyveil.storage.annotations import Annotations, Tag
 from tests.support import bag, tuples
 
-VALUES = ["Aru", "\U00020bb7野", " ", "***", "", None]
+VALUES = ["Aru", "\U00020bb7\u91ce", " ", "***", "", None]
 HASHED = [value and sha256(value.encode()).hexdigest() for value in VALUES]
 REDACTED = ["***", "***", "***", "***", "", "***"]
 
@@ -51,7 +51,7 @@ def column(rows):
         ("developer", [LEVEL_1, LEVEL_2]),
         ("SysAdmin", [LEVEL_1, LEVEL_2]),
         ("SECURE_LEVEL_2 ", []),
-        ("ſysadmin", []),
+        ("\u017fysadmin", []),
         ("unknown", []),
     ],
 )
@@ -98,7 +98,8 @@ def test_an_invalid_tag_fails_even_a_cleared_read(spark, tag):
 
 def test_a_method_can_be_added_but_not_redefined(spark):
     rows = tagged(spark, Tag(LEVEL_2, MASK_LAST_FOUR), ["555-0123", "1234", "", None])
-    assert column(mask_for_role(rows, "SECURE_LEVEL_1", PHONE_POLICIES)) == ["***0123", "***", "", "***"]
+    seen = mask_for_role(rows, "SECURE_LEVEL_1", PHONE_POLICIES)
+    assert column(seen) == ["***0123", "***", "", "***"]
     with pytest.raises(MaskingError):
         STANDARD_POLICIES.with_method(MASK_HASH, StringType, "{value}")
 

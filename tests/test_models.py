@@ -29,15 +29,14 @@ def staged_lines(spark, rows):
 
 @pytest.fixture(scope="module")
 def models(spark):
-    customers = frame(
-        spark, [(1, "A", 0), (2, "B", 1), (3, "C", 7)], "c_custkey long, c_name string, c_nationkey int"
-    ).selectExpr("*", "'' AS c_mktsegment", "0 AS c_acctbal")
+    people = [(1, "A", 0), (2, "B", 1), (3, "C", 7)]
+    customers = frame(spark, people, "c_custkey long, c_name string, c_nationkey int")
+    customers = customers.selectExpr("*", "'' AS c_mktsegment", "0 AS c_acctbal")
+    nations = [(0, "N", 0), (1, "M", 9)]
     built = {
         "stg_customers": staging.CUSTOMERS.stage(customers),
         "stg_regions": frame(spark, [(0, "EAST")], "region_key long, region_name string"),
-        "stg_nations": frame(
-            spark, [(0, "N", 0), (1, "M", 9)], "nation_key long, nation_name string, region_key long"
-        ),
+        "stg_nations": frame(spark, nations, "nation_key int, nation_name string, region_key int"),
         "stg_orders": staged_orders(
             spark,
             [

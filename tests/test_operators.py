@@ -81,7 +81,8 @@ def test_timed_closure(spark, draw):
 def test_spread_labels(spark, edges):
     starts = {"a": [0, 1, 999], "b": [1, edges[-21][0]]}
     seeds = [(node, label) for label, nodes in starts.items() for node in nodes]
-    reached = spread_labels(frame(spark, seeds, "node int, label string"), frame(spark, edges, EDGES))
+    labelled = frame(spark, seeds, "node int, label string")
+    reached = spread_labels(labelled, frame(spark, edges, EDGES))
     assert bag(reached) == Counter(
         (node, label, hops)
         for label, nodes in starts.items()
@@ -126,10 +127,11 @@ def test_count_open_periods(spark, draw):
         "at",
         {"open": F.lit(True)},
     )
-    assert bag(counted) == Counter(
-        (key, at, sum(k == key and start <= at < (end or datetime.max) for k, start, end in periods))
-        for key, at in points
-    )
+
+    def covering(key, at):
+        return sum(k == key and start <= at < (end or datetime.max) for k, start, end in periods)
+
+    assert bag(counted) == Counter((*point, covering(*point)) for point in points)
 
 
 def test_top_with_total_counts_the_rows_that_shards_drop(spark, draw, monkeypatch):

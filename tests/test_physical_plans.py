@@ -25,7 +25,8 @@ NOTHING_IS_SMALL = {
 
 def a_third_on_one_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
-    return spark.range(0, 90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(0, 90_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 
 def splits_a_partition(rows):

@@ -6,7 +6,14 @@ from tallyveil.errors import QualityError
 from tallyveil.models.project import ComputedModels
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.quality import quarantine
-from tallyveil.quality.checks import AcceptedValues, InRange, NotNull, Relationship, Unique, run_checks
+from tallyveil.quality.checks import (
+    AcceptedValues,
+    InRange,
+    NotNull,
+    Relationship,
+    Unique,
+    run_checks,
+)
 from tallyveil.quality.suite import STAGING_CHECKS, run_suite
 from tests.support import bag
 

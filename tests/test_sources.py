@@ -57,7 +57,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
 
 
 def test_good_records_are_loaded_and_the_others_quarantined(spark, target, tmp_path):
-    records = ["﻿id,code", "007,0042", '1,"open', "", '"2","a,""b"""', "x,1", "3", ", "]
+    records = ["\ufeffid,code", "007,0042", '1,"open', "", '"2","a,""b"""', "x,1", "3", ", "]
     (tmp_path / "codes.csv").write_text("\n".join(records), encoding="utf-8")
     with read_lines(spark, str(tmp_path)) as lines:
         loaded = load_seed(lines, Seed("codes", {"id": "unsigned", "code": "string"}), target)

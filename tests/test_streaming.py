@@ -83,7 +83,8 @@ def test_a_target_is_backfilled_only_once(spark, awkward_dir, target):
 
 
 def test_lines_wait_for_their_header_only_as_long_as_it_can_come(spark, target, tmp_path):
-    feeds = [Feed(spark, LOADED_TABLES[name], str(tmp_path / name)) for name in ("lineitem", "orders")]
+    names = "lineitem", "orders"
+    feeds = [Feed(spark, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
 
     def arrive(day, line_keys, order_keys, hot_orders=()):
         for feed, keys in zip(feeds, (line_keys, order_keys)):

@@ -66,7 +66,8 @@ def test_annotations_reach_the_catalog_and_a_new_session(spark, tmp_path, partit
         qualified = reopened.qualified(name)
         assert spark.table(qualified).count() == 2
         assert spark.catalog.getTable(qualified).description == NOTES.description
-        assert {c.name: c.description for c in spark.catalog.listColumns(qualified)} == NOTES.columns
+        columns = spark.catalog.listColumns(qualified)
+        assert {column.name: column.description for column in columns} == NOTES.columns
     forget_catalog(reopened)
 
 
@@ -75,7 +76,8 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, target):
     target.write_table("people", rows, NOTES, ["month"])
     january = target.read("people", {"2024-01-01"}).inputFiles()
 
-    target.replace_partitions("people", people(spark, (FEBRUARY, "x"), (MARCH, "y")), {NULL_PARTITION})
+    new = people(spark, (FEBRUARY, "x"), (MARCH, "y"))
+    target.replace_partitions("people", new, cleared={NULL_PARTITION})
 
     expected = bag(people(spark, (JANUARY, "a"), (FEBRUARY, "x"), (MARCH, "y")))
     assert bag(target.read("people")) == expected
