@@ -46,7 +46,8 @@ MOMENTS = [
     datetime(2025, 3, 31),
 ]
 
-TEXTS = [None, "", " ", "***", "Aru", "aru", "Aru ", "Caf\u00e9", "Cafe\u0301", "\U00020bb7\u91ce", "a\nb"]
+SPELLINGS = ["Aru", "aru", "Aru ", "Caf\u00e9", "Cafe\u0301"]
+TEXTS = [None, "", " ", "***", *SPELLINGS, "\U00020bb7\u91ce", "a\nb"]
 AMOUNTS = [None, "0", "0.01", "-0.01", "10.05", "199.99", "-35.50", "1234.56", "9999999999.99"]
 RATES = [None, "0", "0", "0.05", "0.10", "0.50", "1", "-0.05", "5"]
 
