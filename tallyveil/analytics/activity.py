@@ -61,3 +61,10 @@ def monthly_sales(activity: DataFrame) -> DataFrame:
         .agg(total("net_sales_amount").alias("net_sales_amount"))
     )
     return materialize(monthly, "monthly")
+
+
+def orders_by_status(orders: DataFrame) -> DataFrame:
+    """The order book: staged headers and their stated totals per month and status."""
+    return orders.groupBy("order_month", "order_status").agg(
+        F.count("*").alias("row_count"), total("total_price", "decimal(22,2)").alias("total_price")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -15,7 +16,7 @@ from tallyveil.masking.policies import CLEARANCE_ROLES
 from tallyveil.masking.publish import publish_copies, publish_views, role_area
 from tallyveil.models.address import ADDRESS_SEED
 from tallyveil.models.project import StoredModels
-from tallyveil.plans.build import build, resume
+from tallyveil.plans.build import CONTROL_AMOUNTS, build, control_totals, resume
 from tallyveil.plans.jobs import project_build
 from tallyveil.quality.suite import SALES_CHECKS, run_suite
 from tallyveil.session import start_session
@@ -60,6 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in available_jobs().items():
             print(f"{name:30}{_summary(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyveil").setLevel(logging.INFO)
     try:
         return options.run(Target(start_session(), options.target, options.root), options) or 0
     except TallyveilError as error:
@@ -75,6 +78,8 @@ def _build(target: Target, options: argparse.Namespace) -> None:
     sources = Sources(target.spark, options.sources)
     result = resume(sources, target) if options.resume else build(sources, target, options.select)
     print(f"tables written: {list(result.written)}; reused: {list(result.reused)}")
+    if options.resume and all(map(target.has, CONTROL_AMOUNTS)):
+        control_totals(target, result).show(truncate=False)
 
 
 def _seed(target: Target, options: argparse.Namespace) -> None:

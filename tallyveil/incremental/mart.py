@@ -11,6 +11,7 @@ from tallyveil.models import sales, staging
 from tallyveil.models.project import DIMENSION, FACT, MART, ComputedModels
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
 LINE_TOTALS = "order_line_totals"
@@ -61,7 +62,7 @@ def correct_orders(target: Target, updates: DataFrame) -> None:
 
     def to_facts(headers: DataFrame) -> DataFrame:
         order_totals = sales.orders_with_totals(headers, target.read(LINE_TOTALS))
-        return sales.order_fact(order_totals, target.read(DIMENSION.relation))
+        return materialize(sales.order_fact(order_totals, target.read(DIMENSION.relation)), "facts")
 
     changes = staging.ORDERS.stage(updates, *CHANGE_COLUMNS)
     apply_changes(target, FACT.relation, "order_key", changes, to_facts)

@@ -27,6 +27,7 @@ RESTARTS = 4
 TOLERANCE = 0.01
 
 POINTS_PER_TASK = 200_000
+FEWEST_TASKS = 4
 
 _MODEL = Annotations(
     "Scaling and centres of the customer segments, over recency, frequency and value.",
@@ -94,7 +95,7 @@ def fit_segments(customers: DataFrame, segments: int = 5) -> SegmentModel:
         return scaling
     # Seeding samples by partition and position, so both are made to follow from the keys alone.
     points = (
-        customers.repartition(count // POINTS_PER_TASK + 1, "customer_key")
+        customers.repartition(max(count // POINTS_PER_TASK, FEWEST_TASKS), "customer_key")
         .sortWithinPartitions("customer_key")
         .select(array_to_vector(F.array(*scaling.point())).alias("features"))
     )

@@ -23,6 +23,7 @@ MASK_LAST_FOUR = "mask_last_four"
 # The roles that confer clearance, lowest first, and the two built-in roles that inherit them all.
 CLEARANCE_ROLES = {"SECURE_LEVEL_0": 0, "SECURE_LEVEL_1": 1, "SECURE_LEVEL_2": 2}
 BUILT_IN_ROLES = {**CLEARANCE_ROLES, "DEVELOPER": 2, "SYSADMIN": 2}
+BUILD_ROLE = "DEVELOPER"
 UNCLEARED_ROLE = "SECURE_LEVEL_0"
 NO_CLEARANCE = -1
 

@@ -54,7 +54,7 @@ def load_archived_seed(sources: Sources, target: Target) -> DataFrame:
     """Lay the archived address lines out as CSV files, inside the target, and load that folder."""
     folder = f"{target.folder}/_seed_files/{uuid4().hex}"
     csv_files.write_lines(sources.read("address_csv_lines"), folder, ADDRESS_SEED.header)
-    with csv_files.read_lines(target.spark, folder, line_separator="\n") as lines:
+    with csv_files.read_lines(target.spark, folder, csv_files.LINE_END) as lines:
         return load_seed(lines, ADDRESS_SEED, target)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyveil.masking.policies import BUILD_ROLE
+from tallyveil.masking.reads import mask_for_role
 from tallyveil.models import staging
 from tallyveil.models.address import ADDRESS, address_table
 from tallyveil.models.project import (
@@ -63,7 +65,7 @@ def mp_address(spark: SparkSession, source_dir: str, target: Target | None = Non
     """Copy the typed addresses unchanged into the table that carries the masking tags."""
     target = target or Target.scratch(spark)
     rows = address_table(Sources(spark, source_dir).read("address"))
-    return target.store(ADDRESS_MODEL.relation, rows, ADDRESS)
+    return mask_for_role(target.store(ADDRESS_MODEL.relation, rows, ADDRESS), BUILD_ROLE)
 
 
 def mart_sales_shared_sources(spark: SparkSession, source_dir: str) -> DataFrame:

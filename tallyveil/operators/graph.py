@@ -7,6 +7,7 @@ Every step is written to the shared folder, so a lost executor costs at most tha
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 
 HOPS_PER_STEP = 4
+STEPS_BEFORE_SHORTCUTS = 4
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -75,25 +77,48 @@ def _double_paths(
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label, hops): the fewest hops from any seed (node, label) with that label.
 
-    The work grows with edges times labels, where a closure would grow with pairs of nodes.
+    The work grows with edges times labels, where a closure would grow with pairs of nodes. If the
+    graph proves deep, each node also gets one shortcut from an ever more distant ancestor, so that
+    a long chain takes a logarithmic number of steps.
     """
-    links = materialize(edges.select(F.col("source").alias("node"), "sink").distinct(), "links")
-    # With nulls ruled out here, both uses of each hop are the same plan and share its shuffle.
-    links = links.where("sink IS NOT NULL")
-    reached = seeds.select("node", "label").distinct().withColumn("hops", F.lit(0))
-    frontier, distance = reached, 0
-    while True:
-        found = [reached]
-        for _ in range(HOPS_PER_STEP):
-            distance += 1
-            moved = skew_join(frontier, links, "node")
-            frontier = moved.select(F.col("sink").alias("node"), "label").distinct()
-            found.append(frontier.withColumn("hops", F.lit(distance)))
-        nearest = union_all(found).groupBy("node", "label").agg(F.min("hops").alias("hops"))
-        reached = materialize(nearest, "reached")
-        frontier = reached.where(F.col("hops") == distance)
-        if frontier.isEmpty():
-            return reached
+    links = edges.selectExpr("source AS node", "sink", "1L AS length").dropna().distinct()
+    moves = links = materialize(links, "links")
+    shortcuts = links.groupBy("sink", "length").agg(F.min("node").alias("node"))
+    improved = reached = seeds.selectExpr("node", "label", "0L AS hops").distinct()
+    for step in count(1):
+        reached = materialize(_advance(reached, improved, moves), "reached")
+        if reached.where(F.col("turn") == HOPS_PER_STEP).isEmpty():
+            return reached.selectExpr("node", "label", "int(hops) AS hops")
+        improved = reached.where(F.col("turn") == HOPS_PER_STEP)
+        if step >= STEPS_BEFORE_SHORTCUTS:
+            shortcuts = materialize(_doubled(_doubled(shortcuts)), "shortcuts")
+            moves, improved = links.unionByName(shortcuts), reached.where("turn > 0")
+
+
+def _advance(reached: DataFrame, frontier: DataFrame, moves: DataFrame) -> DataFrame:
+    """Make several moves from the frontier. ``turn`` is the one that set a row's hops, or 0."""
+    # With nulls ruled out here, both uses of each turn are the same plan and share its shuffle.
+    moves = moves.where("sink IS NOT NULL")
+    found = [reached.withColumn("turn", F.lit(0))]
+    for turn in range(1, HOPS_PER_STEP + 1):
+        frontier = (
+            skew_join(frontier, moves, "node")
+            .groupBy(F.col("sink").alias("node"), "label")
+            .agg(F.expr("min(hops + length) AS hops"))
+        )
+        found.append(frontier.withColumn("turn", F.lit(turn)))
+    best = F.min(F.struct("hops", "turn")).alias("best")
+    return union_all(found).groupBy("node", "label").agg(best).select("node", "label", "best.*")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut preceded by the one that leads to its start.
+
+    On a cycle they would grow for ever, so the longest are let go; the links still find every path.
+    """
+    before = shortcuts.selectExpr("sink AS node", "node AS start", "length AS lead_in")
+    joined = skew_join(shortcuts.where(F.col("length") < 2**30), before, "node")
+    return joined.selectExpr("start AS node", "sink", "lead_in + length AS length")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.errors import MissingRelationError, UnknownModelError
+from tallyveil.functions.money import total
 from tallyveil.models.address import ADDRESS_SEED
-from tallyveil.models.project import MODELS, VIEWS, Model, StoredModels
+from tallyveil.models.project import DIMENSION, FACT, MART, MODELS, VIEWS, Model, StoredModels
 from tallyveil.models.staging import StagingModel
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.plans.journal import BuildEntry, last_build, record_build
@@ -19,6 +20,12 @@ from tallyveil.session import concurrently
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.target import Target
 
+CONTROL_AMOUNTS = {
+    DIMENSION.relation: "account_balance",
+    FACT.relation: "net_sales_amount",
+    MART.relation: "net_sales_amount",
+}
+
 
 @dataclass(frozen=True)
 class BuildResult:
@@ -61,6 +68,19 @@ def resume(sources: Sources, target: Target, models: Sequence[Model] = MODELS) -
     return _run(sources, target, entry, models)
 
 
+def control_totals(target: Target, result: BuildResult) -> DataFrame:
+    """Rows and money in each stored sales table, to show that a restart lost and added nothing."""
+    return union_all(
+        target.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(amount).alias("amount_total"),
+            F.lit(table in result.reused).alias("reused"),
+        )
+        for table, amount in CONTROL_AMOUNTS.items()
+    )
+
+
 def relation_report(stored: StoredModels, check_report: DataFrame) -> DataFrame:
     """Each relation of the built project: how it is kept, its rows, and how its checks went."""
     kinds = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
+_log = logging.getLogger(__name__)
+
 PROFILED_SOURCES = ("customer", "orders", "lineitem", "address")
 JOIN_KEYS = {"lineitem": "l_orderkey", "orders": "o_custkey", "customer": "c_nationkey"}
 EVENT_DATES = {
@@ -37,7 +41,10 @@ def dq_suite(spark: SparkSession, source_dir: str, target: Target | None = None)
     models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
     for shared in (ORDER_TOTALS.name, MART.name):
         models[shared] = materialize(models[shared], shared)
-    return run_suite(models, target or Target.scratch(spark)).report
+    result = run_suite(models, target or Target.scratch(spark))
+    if not result.passed:
+        _log.warning("some checks failed; the report says which")
+    return result.report
 
 
 def dq_unique(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:

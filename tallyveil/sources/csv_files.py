@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyveil.operators.frames import cached
 from tallyveil.storage.scratch import materialize
 
+LINE_END = "\r\n"
+
 # ``monotonically_increasing_id`` counts a task's rows, from 0, in its lower 33 bits.
 _IDS_PER_TASK = 2**33
 
@@ -24,8 +26,8 @@ def write_lines(lines: DataFrame, folder: str, header: str) -> None:
     records = lines.where("line_no > 1").select(
         (F.monotonically_increasing_id() % _IDS_PER_TASK == 0).alias("opens_file"), "line_text"
     )
-    text = F.concat_ws("\n", F.when(F.col("opens_file"), header), "line_text")
-    records.select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    text = F.concat_ws(LINE_END, F.when(F.col("opens_file"), header), "line_text")
+    records.select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep=LINE_END)
 
 
 @contextmanager

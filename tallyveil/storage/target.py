@@ -7,6 +7,7 @@ write therefore changes nothing, and a reader never sees half a table.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ from tallyveil.storage.files import Files, RecordFolder
 from tallyveil.storage.scratch import scratch_path
 from tallyveil.storage.versions import Version, leading_value
 
+_log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -52,6 +55,7 @@ class Target:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.folder = f"{self.root}/{name}"
+        self._records: dict[tuple[str, int], Version] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(self.folder)}")
 
     @classmethod
@@ -84,7 +88,9 @@ class Target:
         number = number or self._versions(name).latest()
         if not number:
             raise MissingRelationError(f"{name} has not been built in target {self.name}")
-        return Version.from_json(self._versions(name).read(number))
+        if (name, number) not in self._records:
+            self._records[name, number] = Version.from_json(self._versions(name).read(number))
+        return self._records[name, number]
 
     def properties(self, name: str) -> Mapping[str, Any]:
         """What the last writer noted with a table; nothing if there is no such table."""
@@ -268,6 +274,7 @@ class Target:
             self._versions(name).add(version.number, version.to_json())
         except FileExistsError:
             raise PublishError(f"another job published {name} in the meantime") from None
+        _log.info("published version %d of %s", version.number, self.qualified(name))
 
     def _versions(self, name: str) -> RecordFolder:
         return RecordFolder(self.files, f"{self._path(name)}/_versions")

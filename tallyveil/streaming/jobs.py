@@ -17,8 +17,9 @@ from tallyveil.models.address import ADDRESS
 from tallyveil.models.project import DIMENSION, MART, ComputedModels
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
+from tallyveil.session import stateful_session
 from tallyveil.sources.loads import load_batches
-from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.sources.tables import LOADED_TABLES, SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.target import Target
 from tallyveil.streaming import customers, lines, masking, matching, monitor
 from tallyveil.streaming.feeds import Feed, catch_up
@@ -141,7 +142,8 @@ def stream_order_line_match(
     sources = Sources(spark, source_dir)
     heavy = heavy_keys(sources.read("lineitem"), "l_orderkey", HOT_ORDER_SHARE)
     hot_orders = [row.key_value for row in heavy.collect()]
-    feeds = {name: _new_feed(sources, name, target) for name in ("lineitem", "orders")}
+    session = stateful_session(spark)
+    feeds = {name: _new_feed(session, name, target) for name in ("lineitem", "orders")}
     batches = {name: load_batches(sources.read(name), cutoffs) for name in feeds}
     for delivery in range(len(cutoffs) + 1):
         for name, feed in feeds.items():
@@ -160,14 +162,14 @@ def _backfill(
     cutoffs: Sequence[str],
     writers: Callable[[DataFrame], Sequence[DataStreamWriter]],
 ) -> None:
-    feed = _new_feed(sources, name, target)
+    feed = _new_feed(sources.spark, name, target)
     for batch in load_batches(sources.read(name), cutoffs):
         feed.deliver(batch)
         catch_up(*writers(feed.stream()))
 
 
-def _new_feed(sources: Sources, name: str, target: Target) -> Feed:
+def _new_feed(spark: SparkSession, name: str, target: Target) -> Feed:
     folder = f"{target.folder}/_feeds/{name}"
     if target.files.exists(folder):
         raise PublishError(f"target {target.name} has already been backfilled from {name}")
-    return Feed(sources.spark, sources.tables[name], folder)
+    return Feed(spark, LOADED_TABLES[name], folder)

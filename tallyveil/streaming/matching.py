@@ -21,6 +21,9 @@ DAYS_BEFORE = 60
 DAYS_AFTER = 2
 END_OF_INPUT = "9999-01-01"
 
+# Salts are hashed to partitions, so it takes several for each to spread a hot order evenly.
+SALTS_PER_PARTITION = 4
+
 
 def matches_folder(target: Target) -> str:
     return f"{target.folder}/{TABLE}"
@@ -36,12 +39,14 @@ def match_lines(
     """Append each line with every header loaded from 60 days before it to 2 days after it.
 
     A line that finds none is appended alone once both streams have moved past its window, so state
-    is bounded by that window. Files may arrive up to ``max_disorder`` out of load order.
+    is bounded by that window. Files may arrive up to ``max_disorder`` out of load order. Read both
+    streams in a ``stateful_session``.
 
     A stateful join cannot be split adaptively. So the lines of ``hot_orders`` and those without a
     key are salted over all state partitions, and a hot order's headers are copied to each salt.
     """
-    salts, hot_orders = _salting(target, hot_orders)
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, hot_orders = _salting(target, SALTS_PER_PARTITION * partitions, hot_orders)
     hot = F.col("order_key").isin(*hot_orders)
     line_salt = F.pmod(F.hash("line_number", "net_amount", LOADED_AT), F.lit(salts))
     waiting = staging.LINES.stage(lines, LOADED_AT).select(
@@ -86,11 +91,10 @@ def end_feed(feed: Feed, key: str) -> None:
     feed.deliver(feed.spark.range(0, 1, numPartitions=1).select(columns))
 
 
-def _salting(target: Target, hot_orders: Collection[int]) -> tuple[int, list[int]]:
+def _salting(target: Target, salts: int, hot_orders: Collection[int]) -> tuple[int, list[int]]:
     """The salts and hot orders of the first start, since waiting rows were placed by those."""
     record = RecordFolder(target.files, f"{target.folder}/_salting/{TABLE}")
     if not record.latest():
-        salts = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
         record.add(1, json.dumps({"salts": salts, "hot_orders": sorted(hot_orders)}))
     first = json.loads(record.read(1))
     return first["salts"], first["hot_orders"]

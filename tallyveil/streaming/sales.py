@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyveil.incremental.mart import refresh_mart
 from tallyveil.models import sales, staging
 from tallyveil.models.project import ORDER_TOTALS
+from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 from tallyveil.storage.versions import partition_values
@@ -26,11 +27,12 @@ def maintain_sales_mart(
     """
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        added = sales.orders_with_items(orders, batch)
+        arrived = materialize(sales.line_totals(batch), "arrived")
+        headers = skew_join(orders, arrived, "order_key", "left_semi")
+        added = sales.orders_with_totals(headers, arrived)
         progress = {BATCH_ID: batch_id}
         if target.has(RUNNING_TOTALS):
-            added = materialize(added, "added")
-            stored = target.read(RUNNING_TOTALS, partition_values(added, "order_month"))
+            stored = target.read(RUNNING_TOTALS, partition_values(headers, "order_month"))
             totals = sales.add_up_measures(stored.unionByName(added), *sales.ORDER_GRAIN)
             target.replace_partitions(RUNNING_TOTALS, totals, (), progress)
         else:

@@ -68,6 +68,7 @@ CSV_ODDITIES = [
     " 1,c,z,p,c,1,t,f",
     "\uff11,c,z,p,c,1,t,f",
     "999999999999999999,#c,\\N,null,\x00,1,t\rt,f\r",
+    '2,a\nb,"c\nd",p,c,1,t,f\n',
     "9999999999999999999,c,z,p,c,1,t,f",
     "\ufeff1,c,z,p,c,1,t,f",
     '1,c,z,p,"' + 'long""' * 5_000 + '",1,t,f',

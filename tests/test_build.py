@@ -4,15 +4,16 @@ from dataclasses import replace
 
 import pytest
 
+from tallyveil.analytics.activity import orders_by_status
 from tallyveil.errors import MissingRelationError, UnknownModelError
-from tallyveil.models import sales
+from tallyveil.models import sales, staging
 from tallyveil.models.project import FACT, MODELS, SALES_MODELS
 from tallyveil.models.sql import FCT_ORDERS_SQL, SALES_BY_REGION_SQL
-from tallyveil.plans.build import BuildResult, build, resume
+from tallyveil.plans.build import BuildResult, build, control_totals, resume
 from tallyveil.plans.dev_sample import write_sample
 from tallyveil.sources.loads import load_batches
 from tallyveil.storage.target import Target
-from tests.support import assert_matches_sql, failing, forget_catalog, tuples
+from tests.support import assert_matches_sql, bag, failing, forget_catalog, tuples
 
 TABLES = ["dim_customers", "fct_orders", "mart_sales_by_region"]
 
@@ -42,7 +43,8 @@ def test_a_view_stores_nothing_and_follows_its_source(spark, sources, target, de
     early = spark.table(target.qualified("stg_orders")).count()
     deliver(1)
     assert early < spark.table(target.qualified("stg_orders")).count()
-    assert target.read("stg_orders").count() == sources.read("orders").count()
+    order_book = orders_by_status(target.read("stg_orders"))
+    assert bag(order_book) == bag(orders_by_status(staging.ORDERS.read(sources)))
     assert target.files.names(f"{target.folder}/stg_orders") == ["_versions"]
 
 
@@ -78,7 +80,10 @@ def test_a_stopped_build_resumes_from_its_records_alone(spark, sources, target,
     forget_catalog(target)
 
     reopened = Target(spark, target.name, target.root)
-    assert resume(sources, reopened) == BuildResult(TABLES[1:], TABLES[:1])
+    result = resume(sources, reopened)
+    assert result == BuildResult(TABLES[1:], TABLES[:1])
+    dimension, fact, mart = control_totals(reopened, result).collect()
+    assert (dimension.reused, fact.reused, fact.amount_total) == (True, False, mart.amount_total)
     assert_matches_sql(reopened.read(TABLES[2]), SALES_BY_REGION_SQL, awkward_dir)
     assert resume(sources, reopened) == BuildResult([], TABLES)
 

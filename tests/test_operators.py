@@ -8,7 +8,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tallyveil.operators import ranking
+from tallyveil.operators import graph, ranking
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.operators.graph import (
     connected_components,
@@ -18,6 +18,7 @@ from tallyveil.operators.graph import (
 )
 from tallyveil.operators.history import count_open_periods, validity_periods
 from tallyveil.operators.joins import skew_join
+from tallyveil.storage.scratch import materialize
 from tests.support import bag, tuples
 
 EDGES = "source int, sink int"
@@ -90,6 +91,21 @@ def test_spread_labels(spark, edges):
     )
 
 
+def test_a_very_long_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+
+    def counted(rows, label):
+        steps.append(label)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    edges = [*pairwise(range(1_000)), (100, 300), (700, 20)]
+    seeds = frame(spark, [(0, 0)], "node int, label int")
+    reached = spread_labels(seeds, frame(spark, edges, EDGES))
+    assert {node: hops for node, _, hops in tuples(reached)} == distances(edges, [0])
+    assert steps.count("reached") < 15
+
+
 def test_connected_components(spark, edges):
     both_ways = edges + [(sink, source) for source, sink in edges]
     roots = {node: min(distances(both_ways, [node])) for node, _ in both_ways}

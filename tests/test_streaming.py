@@ -10,6 +10,7 @@ from tallyveil.incremental.tables import BUCKET
 from tallyveil.models.project import DIMENSION, MART, ComputedModels
 from tallyveil.models.sql import SALES_BY_REGION_SQL
 from tallyveil.operators.frames import literal_frame as frame
+from tallyveil.session import stateful_session
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import LOADED_TABLES
 from tallyveil.storage.target import Target
@@ -83,8 +84,8 @@ def test_a_target_is_backfilled_only_once(spark, awkward_dir, target):
 
 
 def test_lines_wait_for_their_header_only_as_long_as_it_can_come(spark, target, tmp_path):
-    names = "lineitem", "orders"
-    feeds = [Feed(spark, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
+    names, session = ("lineitem", "orders"), stateful_session(spark, partitions=2)
+    feeds = [Feed(session, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
 
     def arrive(day, line_keys, order_keys, hot_orders=()):
         for feed, keys in zip(feeds, (line_keys, order_keys)):
