@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyveil.functions.masks import REDACTED
 from tallyveil.masking.policies import MASK_ANONYMOUS, MASK_HASH, Policies
 from tallyveil.masking.reads import mask_for_each_role, masks_for_role
-from tallyveil.operators.frames import labelled, rows_where, union_all
+from tallyveil.operators.frames import aggregate_to_rows, labelled, rows_where, union_all
 from tallyveil.operators.joins import flag_matches
 from tallyveil.storage.annotations import COMMENT, Annotations, Tag, tag_of
 
@@ -35,7 +35,7 @@ def annotation_report(rows: DataFrame) -> DataFrame:
                 F.count(column.name).alias("value_count"),
             )
         )
-    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    return aggregate_to_rows(rows, entries)
 
 
 def preview_tag(
@@ -90,7 +90,7 @@ def _plaintext_rows(
                     F.count_if(shown).alias("plaintext_rows"),
                 )
             )
-    return plain.agg(F.array(*entries).alias("counts")).select(F.inline("counts"))
+    return aggregate_to_rows(plain, entries)
 
 
 def group_sizes(masked: DataFrame, place: Sequence[str], least: int = SAFE_GROUP_SIZE) -> DataFrame:

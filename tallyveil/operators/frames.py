@@ -35,6 +35,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records), struct).coalesce(1)
 
 
+def aggregate_to_rows(rows: DataFrame, results: Iterable[Column]) -> DataFrame:
+    """One output row for each struct of aggregates, all from one pass, even over no rows."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def rows_where(condition: Column, weight: str = "count") -> Column:
     """Aggregate over pre-counted rows: how many original rows meet ``condition``."""
     return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))

@@ -55,7 +55,10 @@ def unmatched_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     needs no shuffle while they are few, and falls back to one when they are not.
     """
     keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    return materialize(keys.join(others.select(key).distinct(), key, "left_anti"), "unmatched")
+    found = others.select(key).distinct().withColumn("_found", F.lit(True))
+    # Spark would move an anti join ahead of the ``distinct``, and so shuffle every row's key.
+    unmatched = keys.join(found, key, "left").where("_found IS NULL")
+    return materialize(unmatched.select(key), "unmatched")
 
 
 def _same_value(key: str) -> str:

@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.operators.frames import labelled, rows_where, union_all
+from tallyveil.operators.frames import aggregate_to_rows, rows_where, union_all
 from tallyveil.operators.joins import skew_join, unmatched_keys
 
 Models = Mapping[str, DataFrame]
@@ -119,36 +119,48 @@ def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:
 
     Columns: model_name, column_name, check_name, checked_rows (those with a value), failures,
     bad_values (distinct) and passed. Checks on the same column share one scan and one aggregate,
-    and only distinct values are ever joined.
+    and only distinct values are ever joined. Columns that need only be present share a scan too.
     """
-    by_column = defaultdict(list)
+    by_column, presence = defaultdict(list), defaultdict(list)
     for check in checks:
         by_column[check.model, check.column].append(check)
-    report = union_all(
-        labelled(_check_column(models, group), model_name=model, column_name=column)
-        for (model, column), group in by_column.items()
-    )
-    return report.withColumn("passed", F.col("failures") == 0)
+    reports = []
+    for (model, _), group in by_column.items():
+        if all(isinstance(check, NotNull) for check in group):
+            presence[model] += group
+        else:
+            reports.append(_check_values(models, group))
+    reports += [_check_presence(models[model], group) for model, group in presence.items()]
+    return union_all(reports).withColumn("passed", F.col("failures") == 0)
+
+
+def _check_values(models: Models, checks: Sequence[Check]) -> DataFrame:
+    values = _value_counts(models[checks[0].model], checks[0].column)
+    checked = rows_where(F.col("value").isNotNull())
+    results = []
+    for check in checks:
+        values, bad = check.mark_bad(values, models)
+        results.append(_result(check, checked, check.failures(bad), F.count_if(bad)))
+    return aggregate_to_rows(values, results)
 
 
-def _check_column(models: Models, checks: Sequence[Check]) -> DataFrame:
-    rows, column = models[checks[0].model], checks[0].column
-    if all(isinstance(check, NotNull) for check in checks):
-        # Only presence matters, so the values themselves need not be shuffled.
-        rows = rows.select(F.when(F.col(column).isNotNull(), True).alias(column))
-    values = _value_counts(rows, column)
+def _check_presence(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     results = []
     for check in checks:
-        values, bad = check.mark_bad(values, models)
-        results.append(
-            F.struct(
-                F.lit(check.name).alias("check_name"),
-                rows_where(F.col("value").isNotNull()).alias("checked_rows"),
-                check.failures(bad).alias("failures"),
-                F.count_if(bad).alias("bad_values"),
-            )
-        )
-    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        nulls = F.count("*") - F.count(check.column)
+        results.append(_result(check, F.count(check.column), nulls, F.least(nulls, F.lit(1))))
+    return aggregate_to_rows(rows, results)
+
+
+def _result(check: Check, checked_rows: Column, failures: Column, bad_values: Column) -> Column:
+    return F.struct(
+        F.lit(check.model).alias("model_name"),
+        F.lit(check.column).alias("column_name"),
+        F.lit(check.name).alias("check_name"),
+        checked_rows.alias("checked_rows"),
+        failures.alias("failures"),
+        bad_values.alias("bad_values"),
+    )
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from tallyveil.functions.dates import month_start
 from tallyveil.functions.text import identifier
+from tallyveil.operators.frames import aggregate_to_rows
 from tallyveil.operators.ranking import exact_percentiles
 from tallyveil.operators.sketches import distinct_estimate, distinct_sketch, in_merge_groups
 from tallyveil.sources.tables import LOADED_AT
@@ -54,7 +55,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             )
         )
     summaries = in_merge_groups(rows.selectExpr(*prepared)).agg(*partial)
-    return summaries.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
+    return aggregate_to_rows(summaries, merged)
 
 
 def load_delays(rows: DataFrame, happened: str) -> DataFrame:

@@ -14,12 +14,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
-# Adaptive execution is what splits a hot join key over several tasks. Beyond 2,000 shuffle
-# partitions it sees only average block sizes, unless it is told to record the skewed ones.
 SETTINGS = {
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Adaptive execution is what splits a hot join key over several tasks. Beyond 2,000 shuffle
+    # partitions it sees only average block sizes, unless it is told to record the skewed ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Batches and graph steps repeat their plans, so the generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyveil.errors import SourceError
 from tallyveil.operators.frames import cached
+from tallyveil.storage.files import Files
 from tallyveil.storage.scratch import materialize
 
 LINE_END = "\r\n"
@@ -39,6 +41,8 @@ def read_lines(
     Large files are read in parallel blocks. A line's number is its position within its block plus
     the lines of the file's earlier blocks. By default any usual line ending is recognised.
     """
+    if not Files(spark, folder).exists(folder):
+        raise SourceError(f"there is no folder {folder}")
     text = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),

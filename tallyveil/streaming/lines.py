@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyveil.models import staging
+from tallyveil.operators.frames import labelled
 from tallyveil.storage.target import Target
 from tallyveil.storage.versions import partition_values
 from tallyveil.streaming.feeds import BATCH_ID, once_per_batch
@@ -32,10 +33,17 @@ def stage_distinct_lines(lines: DataFrame, target: Target) -> DataStreamWriter:
         number, progress = F.lit(batch_id).cast("bigint"), {BATCH_ID: batch_id}
         if target.has(TABLE):
             known = target.read(TABLE, partition_values(rows, "ship_month"))
-            new = rows.distinct().subtract(known.select(rows.columns))
+            new = _unseen(rows, known.select(rows.columns))
             target.replace_partitions(TABLE, new.withColumn(BATCH_ID, number), (), progress)
         else:
             first = rows.distinct().withColumn(BATCH_ID, number)
             target.write_table(TABLE, first, _ANNOTATIONS, PARTITIONS, progress)
 
     return once_per_batch(staging.LINES.stage(lines), target, TABLE, append_new)
+
+
+def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct rows that are not known, by one aggregate that merges copies before shuffling."""
+    both = labelled(rows, known=False).unionByName(labelled(known, known=True))
+    distinct = both.groupBy(rows.columns).agg(F.bool_or("known").alias("known"))
+    return distinct.where("NOT known").drop("known")

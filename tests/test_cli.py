@@ -42,6 +42,7 @@ def test_a_refused_request_is_reported(command, awkward_dir):
     status, output = command("build", "--sources", awkward_dir, "--select", "nonsense")
     assert status == cli.REFUSED
     assert "unknown models ['nonsense']" in output
+    assert command("seed", f"{awkward_dir}/nowhere")[0] == cli.REFUSED
 
 
 def test_seed_with_a_type_override(command, target, tmp_path):
