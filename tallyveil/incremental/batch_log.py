@@ -15,17 +15,20 @@ MAX_ENTRIES = 24
 
 
 class BatchLog:
-    """Rows kept beside the table ``owner``, one entry for each batch.
+    """Rows on some ``subject``, kept beside the table ``owner``, one entry for each batch.
 
     An entry counts only once the owner is published with ``properties``, so a batch that stops
     halfway leaves no trace. When entries pile up, ``condense`` merges them into one.
     """
 
-    def __init__(self, target: Target, owner: str, condense: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, target: Target, owner: str, subject: str, condense: Callable[[DataFrame], DataFrame]
+    ):
         self._spark = target.spark
-        self._folder = f"{target.folder}/{owner}/_log"
+        self._subject = subject
+        self._folder = f"{target.folder}/{owner}/_logs/{subject}"
         self._condense = condense
-        saved = target.properties(owner).get("log", {})
+        saved = target.properties(owner).get(subject, {})
         self._entries = list(saved.get("entries", []))
         self._schema = saved.get("schema")
 
@@ -35,7 +38,7 @@ class BatchLog:
 
     @property
     def properties(self) -> dict[str, Any]:
-        return {"log": {"entries": self._entries, "schema": self._schema}}
+        return {self._subject: {"entries": self._entries, "schema": self._schema}}
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""

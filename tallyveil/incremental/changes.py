@@ -7,6 +7,7 @@ the key without rows; any other change leaves it with exactly one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ def apply_changes(
     logged, so a late older one neither overwrites a newer one nor revives a deleted key, and a
     batch applied again leaves the table as it is.
     """
-    log = BatchLog(target, table, lambda applied: latest_per_key(applied, [key], CHANGE_ORDER))
-    winners = latest_per_key(changes, [key], CHANGE_ORDER)
+    latest = partial(latest_per_key, keys=[key], order=CHANGE_ORDER)
+    log = BatchLog(target, table, "applied_changes", latest)
+    winners = latest(changes)
     if not log.is_empty:
         applied = log.read().select(key, F.struct(*CHANGE_ORDER).alias("applied"))
         outdated = F.struct(*CHANGE_ORDER) <= F.col("applied")

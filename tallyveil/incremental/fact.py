@@ -38,7 +38,7 @@ def refresh_fact(sources: Sources, target: Target, until: str | None = None) ->
     def staged(model: staging.StagingModel, start: str | None = None) -> DataFrame:
         return model.stage(loaded_between(sources.read(model.source), start, until))
 
-    log = BatchLog(target, FACT.relation, lambda parts: sales.add_up_measures(parts, "order_key"))
+    log = BatchLog(target, FACT.relation, "line_totals", _per_order)
     new_totals = log.append(sales.line_totals(staged(staging.LINES, since)))
     progress = {PROGRESS: until, **log.properties}
     orders = staged(staging.ORDERS)
@@ -54,7 +54,7 @@ def refresh_fact(sources: Sources, target: Target, until: str | None = None) ->
         orders, new_totals, staged(staging.ORDERS, since), staged(staging.CUSTOMERS, since)
     )
     headers = skew_join(orders, keys, "order_key", "left_semi")
-    totals = sales.add_up_measures(log.read().join(keys, "order_key", "left_semi"), "order_key")
+    totals = _per_order(log.read().join(keys, "order_key", "left_semi"))
     facts = sales.order_fact(sales.orders_with_totals(headers, totals), dimension)
     facts = materialize(facts, "facts")
     # Sources only grow, so every affected order that had fact rows still has some.
@@ -63,6 +63,10 @@ def refresh_fact(sources: Sources, target: Target, until: str | None = None) ->
     return True
 
 
+def _per_order(partial_totals: DataFrame) -> DataFrame:
+    return sales.add_up_measures(partial_totals, "order_key")
+
+
 def _affected_orders(
     orders: DataFrame, new_lines: DataFrame, new_orders: DataFrame, new_customers: DataFrame
 ) -> DataFrame:

@@ -52,7 +52,7 @@ def update_history(target: Target, updates: DataFrame, buckets: int = DEFAULT_BU
     A late change can split a period, and can give meaning to a later change that had altered
     nothing. So all changes are kept, and the batch's customers get their versions anew.
     """
-    log = BatchLog(target, TABLE, lambda changes: changes.distinct())
+    log = BatchLog(target, TABLE, "all_changes", lambda changes: changes.distinct())
     is_first = log.is_empty
     staged = staging.CUSTOMERS.stage(updates, *CHANGE_COLUMNS)
     batch = log.append(_HISTORY.apply(staged.select(KEY, *CHANGE_COLUMNS, *TRACKED)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyveil.analytics.activity import monthly_sales, read_activity
@@ -15,6 +17,8 @@ from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
+_log = logging.getLogger(__name__)
+
 
 def customer_segments(
     spark: SparkSession, source_dir: str, target: Target | None = None
@@ -44,8 +48,10 @@ def return_risk_model(
     examples = return_risk.line_examples(lines, train_before)
     model = target.store("return_model", return_risk.fit_return_model(examples), return_risk.MODEL)
     scored = return_risk.score_lines(examples, model)
-    evaluation = return_risk.log_loss(scored)
-    target.write_table("return_model_evaluation", evaluation, return_risk.EVALUATION)
+    losses = return_risk.log_loss(scored)
+    evaluation = target.store("return_model_evaluation", losses, return_risk.EVALUATION)
+    if later := evaluation.where("NOT is_training").first():
+        _log.info("log loss %.4f on %d lines outside training", later.log_loss, later.line_count)
     return scored
 
 

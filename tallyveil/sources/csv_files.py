@@ -25,7 +25,7 @@ def write_lines(lines: DataFrame, folder: str, header: str) -> None:
     Each task writes one file from the lines that it reads. So nothing is shuffled, a huge archived
     file is shared among many tasks, and many tiny ones do not become as many files.
     """
-    records = lines.where("line_no > 1").select(
+    records = lines.where("line_no <> 1").select(
         (F.monotonically_increasing_id() % _IDS_PER_TASK == 0).alias("opens_file"), "line_text"
     )
     text = F.concat_ws(LINE_END, F.when(F.col("opens_file"), header), "line_text")

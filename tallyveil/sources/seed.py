@@ -169,7 +169,7 @@ def infer_seed(lines: DataFrame, name: str, overrides: Mapping[str, str]) -> See
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no > 1 AND line_text <> ''")
+    return lines.where("line_no <> 1 AND line_text <> ''")
 
 
 def _is_record_of(field_patterns: Sequence[str]) -> Column:

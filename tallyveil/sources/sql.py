@@ -27,7 +27,7 @@ FROM (
         regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
         lambda raw: nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw), '')) AS fields
     FROM address_csv_lines
-    WHERE line_no > 1 AND line_text <> ''
+    WHERE line_no <> 1 AND line_text <> ''
 )
 """
 
