@@ -25,16 +25,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Stream state lives in RocksDB, off the heap, and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,20 +34,6 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def stateful_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
-    """A copy of ``spark`` for a stream with large state; the original's settings stay as they are.
-
-    State partitions are fixed by a stream's first start and each is committed in every batch, so
-    the default is one for each core rather than the session's shuffle width.
-    """
-    session = spark.newSession()
-    width = {"spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism}
-    for key, value in {**spark.conf.getAll, **STATE_SETTINGS, **width}.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -17,13 +17,13 @@ from tallyveil.models.address import ADDRESS
 from tallyveil.models.project import DIMENSION, MART, ComputedModels
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
-from tallyveil.session import stateful_session
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import LOADED_TABLES, SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.target import Target
 from tallyveil.streaming import customers, lines, masking, matching, monitor
 from tallyveil.streaming.feeds import Feed, catch_up
 from tallyveil.streaming.sales import maintain_sales_mart
+from tallyveil.streaming.state import stateful_session
 
 CUTOFFS = ("2023-01-01", "2024-01-01")
 LOWER_ROLES = ("SECURE_LEVEL_0", "SECURE_LEVEL_1")
@@ -142,8 +142,9 @@ def stream_order_line_match(
     sources = Sources(spark, source_dir)
     heavy = heavy_keys(sources.read("lineitem"), "l_orderkey", HOT_ORDER_SHARE)
     hot_orders = [row.key_value for row in heavy.collect()]
-    session = stateful_session(spark)
-    feeds = {name: _new_feed(session, name, target) for name in ("lineitem", "orders")}
+    names = ("lineitem", "orders")
+    session = stateful_session(spark, most_rows=sum(sources.read(name).count() for name in names))
+    feeds = {name: _new_feed(session, name, target) for name in names}
     batches = {name: load_batches(sources.read(name), cutoffs) for name in feeds}
     for delivery in range(len(cutoffs) + 1):
         for name, feed in feeds.items():

@@ -101,8 +101,8 @@ def _salting(target: Target, salts: int, hot_orders: Collection[int]) -> tuple[i
 
 
 def _event_time() -> Column:
-    """The load time as an instant, which is the only type that a watermark accepts."""
-    return F.timestamp_micros(epoch_micros(LOADED_AT))
+    """The load time as a watermark needs it: an instant, and later than its start in 1970."""
+    return F.timestamp_micros(F.greatest(epoch_micros(LOADED_AT), F.lit(1_000_000)))
 
 
 def _in_window(header: str, line: str, spare_days: int) -> str:

@@ -1,0 +1,38 @@
+"""Where a stream keeps its state."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Up to this many rows a partition's state stays on the heap, which is about three times as fast.
+HEAP_ROWS_PER_PARTITION = 1_000_000
+
+# Larger state lives in RocksDB, and only its changes are checkpointed.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+
+def stateful_session(
+    spark: SparkSession, partitions: int | None = None, most_rows: int | None = None
+) -> SparkSession:
+    """A copy of ``spark`` for a stream with state; the original's settings stay as they are.
+
+    State partitions are fixed by a stream's first start and each is committed in every batch, so
+    the default is one for each core rather than the session's shuffle width. State goes to disk
+    unless ``most_rows``, a known limit on the stream's input, shows that it fits the heap.
+    """
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    settings = {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}
+    if most_rows is None or most_rows > HEAP_ROWS_PER_PARTITION * partitions:
+        settings |= ON_DISK
+    session = spark.newSession()
+    for key, value in settings.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

@@ -10,13 +10,13 @@ from tallyveil.incremental.tables import BUCKET
 from tallyveil.models.project import DIMENSION, MART, ComputedModels
 from tallyveil.models.sql import SALES_BY_REGION_SQL
 from tallyveil.operators.frames import literal_frame as frame
-from tallyveil.session import stateful_session
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import LOADED_TABLES
 from tallyveil.storage.target import Target
 from tallyveil.streaming import customers, jobs, lines, matching, monitor, sql
 from tallyveil.streaming.feeds import Feed, catch_up
 from tallyveil.streaming.sales import maintain_sales_mart
+from tallyveil.streaming.state import stateful_session
 from tests.support import assert_matches_sql, tuples
 
 
@@ -83,6 +83,16 @@ def test_a_target_is_backfilled_only_once(spark, awkward_dir, target):
         jobs.stream_masked_addresses(spark, awkward_dir, target)
 
 
+def test_state_goes_to_disk_unless_it_is_known_to_be_small(spark):
+    def store(session):
+        return session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    assert "RocksDB" in store(stateful_session(spark))
+    assert "RocksDB" in store(stateful_session(spark, partitions=2, most_rows=10**9))
+    assert "RocksDB" not in store(stateful_session(spark, most_rows=1_000))
+    assert "RocksDB" not in store(spark)
+
+
 def test_lines_wait_for_their_header_only_as_long_as_it_can_come(spark, target, tmp_path):
     names, session = ("lineitem", "orders"), stateful_session(spark, partitions=2)
     feeds = [Feed(session, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
