@@ -6,12 +6,13 @@ join and window by customer is balanced.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.money import TOTAL, total
-from tallyveil.models.project import DIMENSION, ORDER_TOTALS, ComputedModels
-from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.models.project import DIMENSION, ORDER_TOTALS
 from tallyveil.storage.scratch import materialize
 
 
@@ -47,9 +48,8 @@ def regional_activity(order_totals: DataFrame, dimension: DataFrame) -> DataFram
     )
 
 
-def read_activity(sources: Sources) -> DataFrame:
-    """``regional_activity`` straight from the sources."""
-    models = ComputedModels(sources.require(*SALES_SOURCE_KEYS))
+def activity_of(models: Mapping[str, DataFrame]) -> DataFrame:
+    """``regional_activity`` of the sales models, computed or stored."""
     return regional_activity(models[ORDER_TOTALS.name], models[DIMENSION.name])
 
 

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyveil.analytics import customers, lines, places, regions
-from tallyveil.analytics.activity import monthly_sales, read_activity
+from tallyveil.analytics.activity import activity_of, monthly_sales
 from tallyveil.incremental.changes import CHANGE_COLUMNS
 from tallyveil.models import staging
 from tallyveil.models.address import uncleared_addresses
-from tallyveil.models.project import FACT, ORDER_TOTALS, ComputedModels
+from tallyveil.models.project import FACT, ORDER_TOTALS, ComputedModels, sales_models
 from tallyveil.sources.tables import LOADED_AT, SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.target import Target
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales with subtotals over region, nation and year, and exact customer counts for each."""
-    return regions.rollup(read_activity(Sources(spark, source_dir)))
+    return regions.rollup(activity_of(sales_models(spark, source_dir)))
 
 
 def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free monthly sales per region, with year-to-date totals and growth."""
-    return regions.trend(monthly_sales(read_activity(Sources(spark, source_dir))))
+    return regions.trend(monthly_sales(activity_of(sales_models(spark, source_dir))))
 
 
 def top_customers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest net sales in each region and year, with their share."""
-    return regions.top_customers(read_activity(Sources(spark, source_dir)))
+    return regions.top_customers(activity_of(sales_models(spark, source_dir)))
 
 
 def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct customers per region over the trailing one, three and twelve months."""
-    return customers.trailing_customers(read_activity(Sources(spark, source_dir)))
+    return customers.trailing_customers(activity_of(sales_models(spark, source_dir)))
 
 
 def approx_customer_counts(
@@ -39,14 +39,14 @@ def approx_customer_counts(
 ) -> DataFrame:
     """Store monthly customer sketches and estimate distinct customers for longer periods."""
     target = target or Target.scratch(spark)
-    sketches = customers.monthly_sketches(read_activity(Sources(spark, source_dir)))
+    sketches = customers.monthly_sketches(activity_of(sales_models(spark, source_dir)))
     stored = target.store("monthly_customer_sketches", sketches, customers.MONTHLY_SKETCHES)
     return customers.customers_by_period(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and upper quantiles of order value per region and year."""
-    models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+    models = sales_models(spark, source_dir)
     return regions.order_value_quantiles(models[FACT.name])
 
 

@@ -6,13 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyveil.analytics.activity import monthly_sales, read_activity
+from tallyveil.analytics.activity import activity_of, monthly_sales
 from tallyveil.learning import return_risk
 from tallyveil.learning.forecast import forecast_sales
 from tallyveil.learning.segments import SegmentModel, buying_habits, fit_segments
 from tallyveil.learning.tag_suggestions import suggest_tags
 from tallyveil.models import staging
-from tallyveil.models.project import ORDER_TOTALS, ComputedModels
+from tallyveil.models.project import ORDER_TOTALS, ComputedModels, sales_models
 from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
@@ -57,7 +57,7 @@ def return_risk_model(
 
 def regional_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit trend and season to each region's monthly sales and forecast twelve months."""
-    return forecast_sales(monthly_sales(read_activity(Sources(spark, source_dir))))
+    return forecast_sales(monthly_sales(activity_of(sales_models(spark, source_dir))))
 
 
 def masking_tag_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:

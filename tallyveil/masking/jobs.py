@@ -28,12 +28,12 @@ from tallyveil.models.address import (
     load_archived_seed,
     uncleared_addresses,
 )
-from tallyveil.models.project import ADDRESS_MODEL, FACT, ComputedModels
+from tallyveil.models.project import ADDRESS_MODEL, FACT, sales_models
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.joins import skew_join
 from tallyveil.plans.build import build
 from tallyveil.sources.seed import seed_rows
-from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS, SALES_SOURCE_KEYS, Sources
+from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS, Sources
 from tallyveil.storage.annotations import Annotations, Tag
 from tallyveil.storage.target import Target
 
@@ -135,7 +135,7 @@ def mask_numbers_and_dates(
 ) -> DataFrame:
     """Publish the order fact to uncleared readers, with names hashed, dates and amounts coarse."""
     target = (target or Target.scratch(spark)).with_policies(DATE_AND_AMOUNT_POLICIES)
-    facts = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))[FACT.name]
+    facts = sales_models(spark, source_dir)[FACT.name]
     target.write_table(FACT.relation, FACT_TAGS.apply(facts), FACT.annotations)
     published = publish_copies(target, FACT.relation, [UNCLEARED_ROLE])[UNCLEARED_ROLE]
     return published.select(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyveil.models import sales, staging
 from tallyveil.models.address import ADDRESS, ADDRESS_SEED, address_table
-from tallyveil.sources.tables import Sources
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
@@ -111,6 +111,11 @@ class ComputedModels(dict):
         return self.setdefault(name, rows)
 
 
+def sales_models(spark: SparkSession, source_dir: str) -> ComputedModels:
+    """The unstored sales models over a source folder, whose five tables are checked first."""
+    return ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+
+
 class StoredModels(dict):
     """Models by name, as built in a target. An ephemeral one is computed from its inputs."""
 

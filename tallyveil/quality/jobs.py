@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyveil.models import staging
-from tallyveil.models.project import DIMENSION, MART, ORDER_TOTALS, ComputedModels
+from tallyveil.models.project import DIMENSION, MART, ORDER_TOTALS, ComputedModels, sales_models
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
 from tallyveil.quality import reconciliation, violations
@@ -16,7 +16,7 @@ from tallyveil.quality.checks import run_checks
 from tallyveil.quality.profile import load_delays, profile_columns
 from tallyveil.quality.quarantine import count_outcomes, screen_sources
 from tallyveil.quality.suite import DOCUMENTED_RULES, run_suite
-from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.sources.tables import Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
@@ -38,7 +38,7 @@ HEAVY_SHARE = 0.015
 
 def dq_suite(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Run all declared checks on the sales models, without building them, and store the report."""
-    models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+    models = sales_models(spark, source_dir)
     for shared in (ORDER_TOTALS.name, MART.name):
         models[shared] = materialize(models[shared], shared)
     result = run_suite(models, target or Target.scratch(spark))
@@ -77,7 +77,7 @@ def dq_line_key_unique(
 
 def dq_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the code lists, rate ranges and foreign keys that only the descriptions state."""
-    models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+    models = sales_models(spark, source_dir)
     return union_all(
         run_checks(models, [check]).select(
             F.lit(rule).alias("rule_name"), "checked_rows", "failures", "bad_values", "passed"
@@ -97,7 +97,7 @@ def quarantine_sources(
 
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which staged sales the mart loses and which it counts more than once."""
-    models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+    models = sales_models(spark, source_dir)
     return reconciliation.line_fates(
         models["stg_orders"], models["stg_lineitems"], models[DIMENSION.name]
     )

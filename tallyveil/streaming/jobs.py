@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyveil.errors import PublishError
 from tallyveil.incremental.tables import BUCKET
 from tallyveil.models.address import ADDRESS
-from tallyveil.models.project import DIMENSION, MART, ComputedModels
+from tallyveil.models.project import DIMENSION, MART, ComputedModels, sales_models
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
 from tallyveil.sources.loads import load_batches
@@ -58,7 +58,7 @@ def stream_sales_by_region(
 ) -> DataFrame:
     """Keep the monthly regional sales mart up to date as order lines stream in."""
     target = target or Target.scratch(spark)
-    models = ComputedModels(Sources(spark, source_dir).require(*SALES_SOURCE_KEYS))
+    models = sales_models(spark, source_dir)
     dimension = target.store(DIMENSION.relation, models[DIMENSION.name], DIMENSION.annotations)
     _backfill(
         models.sources,

@@ -48,7 +48,8 @@ def match_lines(
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts, hot_orders = _salting(target, SALTS_PER_PARTITION * partitions, hot_orders)
     hot = F.col("order_key").isin(*hot_orders)
-    line_salt = F.pmod(F.hash("line_number", "net_amount", LOADED_AT), F.lit(salts))
+    # Any salt gives the same matches, and a random one also parts exact copies of a line.
+    line_salt = (F.rand() * salts).cast("int")
     waiting = staging.LINES.stage(lines, LOADED_AT).select(
         "order_key",
         "line_number",

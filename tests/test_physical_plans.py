@@ -9,6 +9,7 @@ from tallyveil.analytics import jobs as analytics
 from tallyveil.masking import jobs as masking
 from tallyveil.models import jobs as models
 from tallyveil.models.sales import order_fact
+from tallyveil.operators import joins
 from tallyveil.operators.joins import skew_join
 from tallyveil.quality import jobs as quality
 from tallyveil.sources.tables import LOADED_TABLES
@@ -72,6 +73,13 @@ def test_a_hot_key_is_split_within_a_micro_batch(spark, sources, target, tmp_pat
     assert outcomes == [True]
 
 
+def test_keys_are_reduced_before_they_are_matched_to_their_parents(spark, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda rows, _label: rows)
+    unmatched = joins.unmatched_keys(a_third_on_one_key(spark), spark.range(9).toDF("key"), "key")
+    below_join = plan_of(unmatched).partition("Join")[2]
+    assert "HashAggregate" in below_join.partition("Range (0, 90000")[0]
+
+
 def test_the_mart_reads_four_line_columns_and_sums_them_before_any_shuffle(spark, sample_dir):
     plan = plan_of(models.mart_sales_shared_sources(spark, sample_dir))
     above_scan, columns = re.search(r"(.*)FileScan parquet \[(l_[^]]*)]", plan, re.DOTALL).groups()
