@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.functions.text import ascii_upper
-from tallyveil.masking.policies import CLEARANCE_ROLES, NO_CLEARANCE
+from tallyveil.functions.text import ascii_upper, ascii_upper_text
+from tallyveil.masking.policies import CLEARANCE_ROLES, NO_CLEARANCE, STANDARD_POLICIES, Policies
+from tallyveil.masking.reads import mask_by_clearance
 from tallyveil.operators.graph import spread_labels, transitive_closure
 from tallyveil.operators.joins import skew_join
 
@@ -67,6 +68,15 @@ def with_clearance(reads: DataFrame, grants: DataFrame) -> DataFrame:
     return cleared.drop("role").fillna({"clearance": NO_CLEARANCE})
 
 
+def mask_for_granted_role(
+    rows: DataFrame, role: str, grants: DataFrame, policies: Policies = STANDARD_POLICIES
+) -> DataFrame:
+    """Tagged ``rows`` as any role sees them, going by all that it inherits through ``grants``."""
+    own = role_clearances(grants).where(F.col("role") == ascii_upper_text(role))
+    cleared = rows.withColumn("_clearance", own.select("clearance").scalar())
+    return mask_by_clearance(cleared, "_clearance", policies).drop("_clearance")
+
+
 def user_clearances(grants: DataFrame) -> DataFrame:
     """Each user's direct and held roles, clearance, and the direct role that confers it.
 

@@ -13,7 +13,7 @@ from tallyveil.models import sales, staging
 from tallyveil.models.project import FACT
 from tallyveil.operators.frames import union_all
 from tallyveil.operators.joins import skew_join
-from tallyveil.sources.loads import loaded_between
+from tallyveil.sources.loads import read_loads
 from tallyveil.sources.tables import LOADED_AT, Sources
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
@@ -36,7 +36,7 @@ def refresh_fact(sources: Sources, target: Target, until: str | None = None) ->
         return False
 
     def staged(model: staging.StagingModel, start: str | None = None) -> DataFrame:
-        return model.stage(loaded_between(sources.read(model.source), start, until))
+        return model.stage(read_loads(sources, model.source, start, until))
 
     log = BatchLog(target, FACT.relation, "line_totals", _per_order)
     new_totals = log.append(sales.line_totals(staged(staging.LINES, since)))
@@ -79,8 +79,8 @@ def _affected_orders(
 
 def _end_of_loads(sources: Sources, since: str | None) -> str:
     """The moment just after the latest load."""
-    loads = union_all(sources.read(model.source).select(LOADED_AT) for model in _GROWING)
-    latest = loaded_between(loads, since, None).agg(F.max(LOADED_AT)).first()[0]
+    loads = (read_loads(sources, model.source, since, None) for model in _GROWING)
+    latest = union_all(rows.select(LOADED_AT) for rows in loads).agg(F.max(LOADED_AT)).first()[0]
     if latest is None:
         return since or datetime.min.isoformat()
     return (latest + timedelta(microseconds=1)).isoformat()

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.dates import moment
-from tallyveil.sources.tables import LOADED_AT
+from tallyveil.sources.tables import LOADED_AT, Sources
+
+LOAD_DATE = "load_date"
 
 
 def loaded_between(rows: DataFrame, since: str | None, until: str | None) -> DataFrame:
@@ -21,6 +23,18 @@ def loaded_between(rows: DataFrame, since: str | None, until: str | None) -> Dat
     return rows
 
 
+def read_loads(sources: Sources, name: str, since: str | None, until: str | None) -> DataFrame:
+    """``loaded_between`` for a source, skipping other days if it is partitioned by ``load_date``.
+
+    Spark cannot skip Parquet row groups by a zone-less timestamp, so a large source should be.
+    """
+    if LOAD_DATE not in sources.scan(name).columns:
+        return loaded_between(sources.read(name), since, until)
+    first, last = (moment(end).cast("date") if end else F.col(LOAD_DATE) for end in (since, until))
+    days = sources.read(name, LOAD_DATE).where(F.col(LOAD_DATE).between(first, last))
+    return loaded_between(days.drop(LOAD_DATE), since, until)
+
+
 def load_batches(rows: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:
     """Every row in exactly one batch: before the first cutoff, between two, or after the last."""
     bounds = [None, *sorted(cutoffs), None]

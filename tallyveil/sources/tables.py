@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
 from tallyveil.errors import SourceError
-from tallyveil.functions.text import identifier
 from tallyveil.session import concurrently
-from tallyveil.storage.files import Files
+from tallyveil.sources.locations import open_location
 
 LOADED_AT = "loaded_at"
 
@@ -129,17 +128,20 @@ SALES_SOURCE_KEYS = {
 
 
 class Sources:
-    """The declared ``tables`` under one ``location``.
+    """The declared ``tables`` at one ``location``.
 
-    A source's files are listed on first use, so all reads through one instance see the same rows.
+    That is a folder of Parquet tables, or ``catalog:<database>`` for catalog tables of any format
+    that are named like the files. A source's files are listed on first use, so all reads through
+    one instance see the same rows.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, tables: Mapping[str, Source] = LOADED_TABLES
     ):
         self.spark = spark
-        self.location = Files(spark, location).qualified(location)
+        self.location = str(location)
         self.tables = tables
+        self._place = open_location(spark, self.location)
         self._scans: dict[str, DataFrame] = {}
 
     def relocated(self, **paths: str) -> Sources:
@@ -148,8 +150,8 @@ class Sources:
         return Sources(self.spark, self.location, {**self.tables, **moved})
 
     def path(self, name: str) -> str:
-        path = self._declared(name).path
-        return path if path.startswith("/") or ":/" in path else f"{self.location}/{path}"
+        """A source's full path or catalog name."""
+        return self._place.resolve(self._declared(name).path)
 
     def require(self, *names: str) -> Sources:
         """List and check several sources side by side, failing before any work is started."""
@@ -160,7 +162,7 @@ class Sources:
         """A source exactly as stored, undeclared columns included."""
         if name not in self._scans:
             try:
-                rows = self.spark.read.parquet(self.path(name))
+                rows = self._place.read(self.path(name))
             except AnalysisException as error:
                 raise SourceError(f"source {name} is missing at {self.path(name)}") from error
             self._scans[name] = _with_columns(rows, name, *self._declared(name).columns)
@@ -172,12 +174,13 @@ class Sources:
         return rows.selectExpr(*self._select_list(name), *extra)
 
     def query(self, name: str) -> str:
-        """``read`` as SQL text, for views. It lists the files again whenever it runs."""
+        """``read`` as SQL text, for views that follow the source."""
         columns = ", ".join(self._select_list(name))
-        return f"SELECT {columns} FROM parquet.{identifier(self.path(name))}"
+        return f"SELECT {columns} FROM {self._place.in_sql(self.path(name))}"
 
     def fingerprint(self, name: str) -> str:
-        return Files(self.spark, self.path(name)).fingerprint(self.path(name))
+        """Text that changes when the source's files do."""
+        return self._place.fingerprint(self.path(name))
 
     def _declared(self, name: str) -> Source:
         if name not in self.tables:

@@ -12,6 +12,7 @@ from tallyveil.models.sql import FCT_ORDERS_SQL, SALES_BY_REGION_SQL
 from tallyveil.plans.build import BuildResult, build, control_totals, resume
 from tallyveil.plans.dev_sample import write_sample
 from tallyveil.sources.loads import load_batches
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.target import Target
 from tests.support import assert_matches_sql, bag, failing, forget_catalog, tuples
 
@@ -61,6 +62,14 @@ def test_a_selected_model_reads_stored_tables_and_touches_no_other(target, deliv
     assert_matches_sql(target.read("fct_orders"), expected, awkward_dir)
 
 
+def test_sources_can_be_catalog_tables_of_any_format(spark, sources, target, awkward_dir):
+    raw = target.area("raw")
+    for name in SALES_SOURCE_KEYS:
+        sources.scan(name).write.saveAsTable(raw.qualified(f"src_{name}"), format="orc")
+    build(Sources(spark, f"catalog:{raw.name}"), target, SALES_MODELS)
+    assert_matches_sql(target.read(TABLES[2]), SALES_BY_REGION_SQL, awkward_dir)
+
+
 def test_bad_selections_are_rejected_before_any_write(sources, target):
     with pytest.raises(UnknownModelError, match="fct_order"):
         build(sources, target, ["stg_orders", "fct_order"])

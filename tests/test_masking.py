@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyveil.errors import MaskingError
+from tallyveil.governance.roles import mask_for_granted_role
 from tallyveil.masking import jobs
 from tallyveil.masking.declared import declared_annotations
 from tallyveil.masking.policies import (
@@ -62,6 +63,17 @@ def test_tag_name_decides_who_sees_and_value_what_the_rest_see(spark, role, clea
             assert column(seen) == (VALUES if name in cleared_for else masked)
 
 
+@pytest.mark.parametrize(("role", "expected"), [("lead", VALUES), ("former", HASHED)])
+def test_a_teams_own_role_sees_what_it_still_inherits(spark, role, expected):
+    grants = spark.sql(
+        """SELECT *, 'ROLE' AS grantee_type, TIMESTAMP_NTZ '2020' AS granted_at FROM VALUES
+        ('secure_level_1', 'Analyst', NULL), ('ANALYST', 'LEAD', NULL),
+        ('LEAD', 'FORMER', TIMESTAMP_NTZ '2021') AS grants(role_name, grantee_name, revoked_at)"""
+    )
+    rows = tagged(spark, Tag(LEVEL_1, MASK_HASH))
+    assert column(mask_for_granted_role(rows, role, grants)) == expected
+
+
 @pytest.mark.parametrize("role", [None, ""])
 def test_a_read_needs_a_role(spark, role):
     with pytest.raises(MaskingError):

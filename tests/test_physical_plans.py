@@ -98,6 +98,11 @@ def test_projections_are_one_scan_without_a_shuffle(spark, sample_dir, job):
     assert not re.search("Exchange|Python|loaded_at", plan)
 
 
+def test_a_filter_on_a_staging_view_reaches_the_files(spark, sample_dir):
+    plan = plan_of(models.stg_lineitems(spark, sample_dir).where("discount > 0.05"))
+    assert "GreaterThan(l_discount,0.05)" in plan.partition("PushedFilters")[2]
+
+
 def test_a_csv_line_is_split_once_whatever_filters_follow(spark, sample_dir):
     assert plan_of(masking.masked_hash_join(spark, sample_dir)).count("regexp_extract_all") == 1
 

@@ -9,10 +9,10 @@ from tallyveil.errors import SourceError
 from tallyveil.models import staging
 from tallyveil.models.address import ADDRESS_SEED, load_archived_seed
 from tallyveil.sources.csv_files import read_lines
-from tallyveil.sources.loads import load_batches
+from tallyveil.sources.loads import load_batches, loaded_between, read_loads
 from tallyveil.sources.seed import Seed, infer_seed, load_seed, seed_rejects
 from tallyveil.sources.tables import Sources
-from tests.support import bag, tuples
+from tests.support import bag, plan_of, tuples
 
 
 def test_a_missing_source_or_column_is_named(spark, sources, tmp_path):
@@ -47,6 +47,16 @@ def test_each_row_is_in_exactly_one_batch(sources):
     assert third.agg(F.min("loaded_at")).first()[0] == datetime(2024, 1, 1)
 
 
+@pytest.mark.parametrize("until", ["2024-03-10 03:00", None])
+def test_a_source_partitioned_by_load_date_is_pruned(sources, tmp_path, until):
+    orders, path, since = sources.read("orders"), str(tmp_path / "orders"), "2024-01-10 02:00"
+    by_day = orders.withColumn("load_date", F.col("loaded_at").cast("date"))
+    by_day.write.partitionBy("load_date").parquet(path)
+    pruned = read_loads(sources.relocated(orders=path), "orders", since, until)
+    assert bag(pruned) == bag(loaded_between(orders, since, until))
+    assert ">= 2024-01-10" in plan_of(pruned).partition("PartitionFilters")[2].partition("]")[0]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n")):
