@@ -34,9 +34,9 @@ def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIE
 
     A multinomial logistic model learns each column's tag, or lack of one, from the words of its
     name and description and from its type. Untagged columns include the very omissions that are
-    sought, so ``tag_probability`` understates the truth but ranks correctly (Elkan and Noto,
-    "Learning Classifiers from Only Positive and Unlabeled Data", 2008). The likeliest valid tag
-    is suggested; there is none if no column has a valid tag.
+    sought, so ``tag_probability`` understates the truth but, if omissions are random, keeps its
+    order (Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008). The
+    likeliest valid tag is suggested; there is none if no column has a valid tag.
     """
     tags = [Tag(*pair) for pair in product(policies.levels, policies.methods)]
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)

@@ -16,6 +16,7 @@ from tallyveil.operators.frames import union_all
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 
+# A search writes its state after this many hops.
 HOPS_PER_STEP = 4
 STEPS_BEFORE_SHORTCUTS = 4
 
@@ -56,7 +57,8 @@ def _double_paths(
     """All best paths, in a number of steps that is logarithmic in the longest.
 
     Once paths of up to ``reach`` hops are known, any longer one begins with a best path of exactly
-    ``reach`` hops. Extending only those by a known ``tail`` doubles the reach.
+    ``reach`` hops. Extending only those by a known ``tail`` doubles the reach. ``joined_columns``
+    are SQL expressions for any further columns of an extended path.
     """
 
     def step(paths: DataFrame) -> DataFrame:
@@ -87,9 +89,10 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     improved = reached = seeds.selectExpr("node", "label", "0L AS hops").distinct()
     for step in count(1):
         reached = materialize(_advance(reached, improved, moves), "reached")
-        if reached.where(F.col("turn") == HOPS_PER_STEP).isEmpty():
-            return reached.selectExpr("node", "label", "int(hops) AS hops")
+        # Rows improved in earlier turns have already been passed on along their links.
         improved = reached.where(F.col("turn") == HOPS_PER_STEP)
+        if improved.isEmpty():
+            return reached.selectExpr("node", "label", "int(hops) AS hops")
         if step >= STEPS_BEFORE_SHORTCUTS:
             shortcuts = materialize(_doubled(_doubled(shortcuts)), "shortcuts")
             moves, improved = links.unionByName(shortcuts), reached.where("turn > 0")

@@ -31,6 +31,8 @@ def validity_periods(states: DataFrame, key: str, time: str, state: str) -> Data
         .withColumn("_next", F.lead(time).over(within_day))
     )
 
+    # Periods inside a day are settled and stay in a group of their own. A day's first period may
+    # only continue the previous day's last, which in turn ends at the next real change.
     settled = ~F.col("_first") & F.col("_next").isNotNull()
     across_days = Window.partitionBy(key, "_settled_day")
     continues = F.col("_first") & F.col(state).eqNullSafe(

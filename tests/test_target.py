@@ -3,11 +3,12 @@
 import os
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyveil.errors import MaskingError, MissingRelationError, PublishError
+from tallyveil.errors import MaskingError, MissingRelationError, PublishError, TallyveilError
 from tallyveil.masking.policies import LEVEL_1, MASK_HASH
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.storage.annotations import Annotations, Tag
@@ -140,3 +141,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     rows = materialize(spark.range(5).select(F.rand()), "random")
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in rows.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(TallyveilError, match="spark.checkpoint.dir"):
+        shared_folder(session)
