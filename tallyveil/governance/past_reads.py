@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.text import ascii_upper
-from tallyveil.governance.roles import grant_edges, level_of, role_clearances
+from tallyveil.governance.roles import grant_edges, level_of
 from tallyveil.masking.policies import CLEARANCE_ROLES, NO_CLEARANCE
 from tallyveil.operators.graph import timed_closure
 from tallyveil.operators.history import count_open_periods
@@ -16,29 +16,10 @@ from tallyveil.operators.joins import skew_join
 def audit_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
     """(read_id, clearance, user_held_role) at each read's own moment.
 
-    The hierarchy is expanded once, into periods during which a whole chain of grants held. Each
-    read then asks two questions of those periods: what its role held, and whether its user held
-    its role. The first is told from the second by a null user.
+    The hierarchy is expanded once, into periods during which a whole chain of grants held, so a
+    read costs a lookup and not a search.
     """
-    inherited = timed_closure(grant_edges(grants, "ROLE"))
-    levels = inherited.select(
-        F.col("source").alias("role"), level_of("sink").alias("level"), "valid_from", "valid_to"
-    ).where("level IS NOT NULL")
-    periods = _user_holdings(grants, inherited).unionByName(levels, allowMissingColumns=True)
-    questions = reads.select(
-        "read_id",
-        F.explode(F.array(F.lit(None), ascii_upper("user_name"))).alias("user_name"),
-        ascii_upper("role_name").alias("role"),
-        "read_at",
-    )
-    counters = {f"level_{level}": F.col("level") == level for level in CLEARANCE_ROLES.values()}
-    counters["holdings"] = F.col("level").isNull()
-    answers = count_open_periods(questions, periods, ["user_name", "role"], "read_at", counters)
-    held = [F.when(F.col(f"level_{level}") > 0, level) for level in CLEARANCE_ROLES.values()]
-    return answers.groupBy("read_id").agg(
-        F.max(F.greatest(F.lit(NO_CLEARANCE), level_of("role"), *held)).alias("clearance"),
-        (F.max("holdings") > 0).alias("user_held_role"),
-    )
+    return _audit(reads, grants, timed_closure(grant_edges(grants, "ROLE")))
 
 
 def plaintext_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
@@ -66,16 +47,17 @@ def plaintext_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
 
 def unused_clearances(reads: DataFrame, grants: DataFrame, days: int = 180) -> DataFrame:
     """Users cleared for more plaintext than they have used in the last ``days`` of the read log."""
-    direct = grant_edges(grants, "USER").where("valid_to IS NULL")
+    inherited = timed_closure(grant_edges(grants, "ROLE"))
     cleared = (
-        skew_join(direct.withColumnRenamed("sink", "role"), role_clearances(grants), "role")
-        .groupBy(F.col("source").alias("user_name"))
-        .agg(F.max("clearance").alias("clearance"))
+        _user_holdings(grants, inherited)
+        .where(F.col("valid_to").isNull() & F.col("role").isin(*CLEARANCE_ROLES))
+        .groupBy("user_name")
+        .agg(F.max(level_of("role")).alias("clearance"))
     )
     last_day = reads.agg(F.max("read_at").cast("date")).scalar()
     recent = reads.where(F.datediff(last_day, F.col("read_at").cast("date")) < days)
     used = (
-        recent.join(audit_reads(recent, grants), "read_id")
+        recent.join(_audit(recent, grants, inherited), "read_id")
         .groupBy(ascii_upper("user_name").alias("user_name"))
         .agg(F.max("clearance").alias("used_clearance"), F.count("*").alias("recent_reads"))
     )
@@ -86,6 +68,32 @@ def unused_clearances(reads: DataFrame, grants: DataFrame, days: int = 180) -> D
     )
 
 
+def _audit(reads: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFrame:
+    """Ask two questions per read: what its role held (with a null user), and what its user held."""
+    keys = ["user_name", "role"]
+    sessions = reads.select(
+        "read_id",
+        ascii_upper("user_name").alias("user_name"),
+        ascii_upper("role_name").alias("role"),
+        "read_at",
+    )
+    questions = sessions.withColumn("user_name", F.explode(F.array(F.lit(None), "user_name")))
+    levels = inherited.select(
+        F.col("source").alias("role"), level_of("sink").alias("level"), "valid_from", "valid_to"
+    ).where("level IS NOT NULL")
+    holdings = skew_join(_user_holdings(grants, inherited), sessions.select(keys).distinct(), keys)
+    periods = holdings.unionByName(levels, allowMissingColumns=True)
+
+    counters = {f"level_{level}": F.col("level") == level for level in CLEARANCE_ROLES.values()}
+    counters["holdings"] = F.col("level").isNull()
+    answers = count_open_periods(questions, periods, keys, "read_at", counters)
+    held = [F.when(F.col(f"level_{level}") > 0, level) for level in CLEARANCE_ROLES.values()]
+    return answers.groupBy("read_id").agg(
+        F.max(F.greatest(F.lit(NO_CLEARANCE), level_of("role"), *held)).alias("clearance"),
+        (F.max("holdings") > 0).alias("user_held_role"),
+    )
+
+
 def _user_holdings(grants: DataFrame, inherited: DataFrame) -> DataFrame:
     """(user_name, role, valid_from, valid_to): when each user held each role, directly or not."""
     direct = (
