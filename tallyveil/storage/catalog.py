@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,14 @@ from tallyveil.functions.text import identifier, literal
 from tallyveil.storage.annotations import Annotations
 
 
+def register_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database. Two folders may not share a name, or each would read the other's views."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(folder)}")
+    location = spark.catalog.getDatabase(name).locationUri
+    if folder not in (location, unquote(location)):
+        raise PublishError(f"database {name} is already in use for {location}")
+
+
 def register_view(spark: SparkSession, name: str, query: str, annotations: Annotations) -> None:
     """Create or replace a view. If columns are described, all must be, in the query's order."""
     columns = ", ".join(

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from tallyveil.errors import MissingRelationError, PublishError
-from tallyveil.functions.text import literal
 from tallyveil.masking.policies import STANDARD_POLICIES, Policies
 from tallyveil.operators.frames import empty_frame
 from tallyveil.storage import catalog
@@ -56,7 +55,7 @@ class Target:
         self.root = self.files.qualified(root)
         self.folder = f"{self.root}/{name}"
         self._records: dict[tuple[str, int], Version] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(self.folder)}")
+        catalog.register_database(spark, name, self.folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "dev") -> Target:

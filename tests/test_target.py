@@ -55,7 +55,7 @@ def test_a_reader_keeps_its_version_while_the_table_replaces_itself(spark, targe
 
 @pytest.mark.parametrize("partition_by", [[], ["month"]])
 def test_annotations_reach_the_catalog_and_a_new_session(spark, tmp_path, partition_by):
-    target = Target(spark, "annotated", str(tmp_path / "with space"))
+    target = Target(spark, f"annotated_{len(partition_by)}", str(tmp_path / "with space"))
     target.write_table("people", people(spark, (JANUARY, "a"), (None, "b")), NOTES, partition_by)
     target.publish_view("everyone", f"SELECT month, name FROM {target.qualified('people')}", NOTES)
     forget_catalog(target)
@@ -121,6 +121,19 @@ def test_a_foreign_managed_table_is_never_dropped(spark, target):
     assert spark.table(target.qualified("theirs")).count() == 3
 
 
+def test_two_folders_cannot_share_a_target_name(spark, target, tmp_path):
+    assert Target(spark, target.name, f"{target.root}/").folder == target.folder
+    with pytest.raises(PublishError, match="already in use"):
+        Target(spark, target.name, str(tmp_path))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_root_may_be_written_with_or_without_its_scheme(spark, tmp_path, scheme):
+    target = Target(spark, f"scheme_{len(scheme)}", f"{scheme}{tmp_path}")
+    assert target.area("copy").store("things", spark.range(2), Annotations()).count() == 2
+    assert Target(spark, target.name, str(tmp_path)).area("copy").has("things")
+
+
 def test_a_bad_tag_fails_before_anything_is_written(spark, tmp_path):
     target = Target(spark, "refusing", str(tmp_path))
     on_a_number = Annotations(tags={"id": Tag(LEVEL_1, MASK_HASH)})
