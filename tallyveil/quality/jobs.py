@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyveil.models import staging
-from tallyveil.models.project import DIMENSION, MART, ORDER_TOTALS, ComputedModels, sales_models
+from tallyveil.models.project import DIMENSION, ORDER_TOTALS, ComputedModels, sales_models
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.sketches import heavy_keys
 from tallyveil.quality import reconciliation, violations
@@ -39,8 +39,8 @@ HEAVY_SHARE = 0.015
 def dq_suite(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Run all declared checks on the sales models, without building them, and store the report."""
     models = sales_models(spark, source_dir)
-    for shared in (ORDER_TOTALS.name, MART.name):
-        models[shared] = materialize(models[shared], shared)
+    # Three checked models rest on the roll-up, which would otherwise scan the lines for each.
+    models[ORDER_TOTALS.name] = materialize(models[ORDER_TOTALS.name], "order_totals")
     result = run_suite(models, target or Target.scratch(spark))
     if not result.passed:
         _log.warning("some checks failed; the report says which")
