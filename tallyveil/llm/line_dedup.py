@@ -30,7 +30,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     identity = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
     lines = materialize(
-        docs.select(identity.alias("doc"), F.posexplode(_lines("text")).alias("position", "line"))
+        # Beside the explode, the text would be hashed again for each of its lines.
+        docs.select(identity.alias("doc"), "text")
+        .select("doc", F.posexplode(_lines("text")).alias("position", "line"))
         .where(F.length(F.btrim("line", F.lit(WHITE_SPACE))) >= min_length)
         .select("doc", "position", F.unhex(F.md5(key)).alias("line_hash")),
         "line-hashes",
