@@ -13,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.llm.html_blocks import TEXT_TAGS, Block, Page, TagPath
+from tallyveil.llm.html_blocks import TEXT_TAGS, Block, Page
+from tallyveil.llm.tag_paths import TagPath, tag_paths
 from tallyveil.llm.tasks import map_texts
 
 # Sentence punctuation: Latin, then Chinese and Japanese, Arabic and Devanagari.
 PUNCTUATION = ".,;:!?。，、！？،؟।"
 
 # What a score is multiplied by under an element that is named as furniture, and outside the
-# article or main element of a page that has one.
+# article of a page that marks one.
 FURNITURE_WEIGHT = 0.01
 OUTSIDE_WEIGHT = 0.1
 # The share of a score that passes between two paths that differ by one tag: a tag within running
@@ -51,48 +52,48 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.55) -> str:
     page = Page(html)
-    by_path = defaultdict(list)
+    path_of, by_path = tag_paths(page), defaultdict(list)
     for block in page.blocks:
-        by_path[block.path].append(block)
-    weights = _markup_weights(page.paths)
+        by_path[path_of[block.element]].append(block)
+    paths = list(dict.fromkeys(path_of.values()))
+    weights = _markup_weights(paths)
     scores = {path: weights[path] * _fused_ratios(blocks) for path, blocks in by_path.items()}
     best = max(scores.values(), default=0.0)
     if best < MIN_SCORE:
         return ""
-    smoothed = _smooth(page.paths, scores)
+    smoothed = _smooth(paths, scores)
     # A list of links gains nothing from standing beside the article.
     content = {
         path
         for path, blocks in by_path.items()
         if max(scores[path], smoothed[path] * _unlinked_share(blocks)) >= threshold * best
     }
-    return "\n".join(block.text for block in page.blocks if block.path in content)
+    return "\n".join(block.text for block in page.blocks if path_of[block.element] in content)
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of four ratios: text and punctuation, per block and per parent element.
+    """The geometric mean of text and punctuation per block and, counted twice, per parent element.
 
     Counting parents tells an article, whose paragraphs have one, from a thread of comments.
     """
     joined = "".join(block.text for block in blocks)
-    text = len(joined) * _unlinked_share(blocks)
+    text = sum(block.unlinked for block in blocks)
     marks = 1 + sum(map(joined.count, PUNCTUATION))
-    nodes, parents = len(blocks), len({block.container for block in blocks})
-    return (text / nodes * marks / nodes * text / parents * marks / parents) ** 0.25
+    nodes, parents = len(blocks), len({block.element.parent for block in blocks})
+    return (text / nodes * marks / nodes * (text / parents * marks / parents) ** 2) ** (1 / 6)
 
 
 def _unlinked_share(blocks: list[Block]) -> float:
-    return 1 - sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
+    return sum(block.unlinked for block in blocks) / sum(len(block.text) for block in blocks)
 
 
 def _markup_weights(paths: list[TagPath]) -> dict[TagPath, float]:
     """What the page's own markup says about each path. It tilts the ratios and decides nothing."""
-    weights, marked = {None: 1.0}, {None: False}
+    weights = {None: 1.0}
     for path in paths:
         weights[path] = weights[path.parent] * (FURNITURE_WEIGHT if path.furniture else 1)
-        marked[path] = marked[path.parent] or path.tag in ("article", "main") and weights[path] == 1
-    outside = OUTSIDE_WEIGHT if any(marked.values()) else 1
-    return {path: weights[path] * (1 if marked[path] else outside) for path in paths}
+    outside = OUTSIDE_WEIGHT if any(path.featured and weights[path] == 1 for path in paths) else 1
+    return {path: weights[path] * (1 if path.featured else outside) for path in paths}
 
 
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -110,8 +111,9 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
 
     smoothed = dict.fromkeys(paths, 0.0) | scores
     for path in reversed(below):
-        # A table cell may hold a whole region of the page.
-        share = FAR if path.tag == "td" and not in_article[path] else passes[path]
+        # A table cell, or a section of the page itself, may hold a whole region.
+        is_region = path.tag == "td" or path.tag == "section" and path.parent.tag in ("body", "main")
+        share = min(FAR, passes[path]) if is_region and not in_article[path] else passes[path]
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * share)
     for path in below:
         smoothed[path] = max(smoothed[path], smoothed[path.parent] * passes[path])

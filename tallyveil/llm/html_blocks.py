@@ -1,4 +1,4 @@
-"""A page as blocks of text, each under the path of block-level tags that leads to it."""
+"""A page as blocks of text, within the tree of its block-level elements."""
 
 from __future__ import annotations
 
@@ -49,43 +49,42 @@ _ROOT_TAGS = frozenset({"html", "head", "body"})
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """All elements that the same tags and class names lead to from the root."""
+class Element:
+    """A block-level element. Its ``name`` is its class, or else its id or role."""
 
-    parent: TagPath | None
+    parent: Element | None
     tag: str
+    name: str = ""
     furniture: bool = False
+    children: int = 0
 
 
 class Block(NamedTuple):
-    path: TagPath
-    container: int
+    """A run of text, and how many of its characters are outside links."""
+
+    element: Element
     text: str
-    link_chars: int
+    unlinked: int
 
 
 class _Open(NamedTuple):
-    """An open element. An inline one repeats the path and numbers of the block around it."""
+    """An open tag, and the innermost block-level element at it."""
 
     tag: str
-    path: TagPath
-    number: int
-    container: int
+    element: Element
     unread: bool
     linked: bool
 
 
 class Page(HTMLParser):
-    """``blocks`` in page order, and ``paths`` with parents first. Any text is accepted as HTML."""
+    """The ``blocks`` and ``elements`` of a page, in page order. Any text is accepted as HTML."""
 
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[Block] = []
-        self.paths = [TagPath(None, "body")]
-        self._known: dict[tuple, TagPath] = {}
-        self._stack = [_Open("", self.paths[0], 0, 0, False, False)]
+        self.elements = [Element(None, "body")]
+        self._stack = [_Open("", self.elements[0], False, False)]
         self._open = Counter()
-        self._elements = 0
         self._parts: list[str] = []
         self._link_chars = 0
         self.feed(_harmless(html))
@@ -101,12 +100,12 @@ class Page(HTMLParser):
         if tag in BLOCK_TAGS:
             self._start_block(tag, name, furniture, hidden)
         else:
-            _, path, number, container, unread, linked = self._stack[-1]
+            _, element, unread, linked = self._stack[-1]
             # Highlighted source code has spans of class "comment".
             furniture = furniture and not (self._open["pre"] or self._open["code"])
             unread = unread or hidden or furniture or tag in UNREAD_TAGS
             linked = linked or tag == "a" and any(key == "href" for key, _ in attrs)
-            self._stack.append(_Open(tag, path, number, container, unread, linked))
+            self._stack.append(_Open(tag, element, unread, linked))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,30 +130,23 @@ class Page(HTMLParser):
     def _start_block(self, tag: str, name: str, furniture: bool, hidden: bool) -> None:
         self._end_block()
         ended = _IMPLIED_ENDS.get(tag, ())
-        while (around := self._stack[-1].path.tag) == "p" or around in ended:
+        while (around := self._stack[-1].element.tag) == "p" or around in ended:
             self.handle_endtag(around)
         if tag == "header" and self._open["article"]:
             furniture = False
         elif tag in FURNITURE_TAGS:
             furniture = True
         outer = self._stack[-1]
-        key = (outer.path, tag, name if tag in LAYOUT_TAGS else "", furniture)
-        if key not in self._known:
-            self._known[key] = TagPath(outer.path, tag, furniture)
-            self.paths.append(self._known[key])
-        self._elements += 1
-        unread = outer.unread or hidden
-        self._stack.append(
-            _Open(tag, self._known[key], self._elements, outer.number, unread, outer.linked)
-        )
+        outer.element.children += 1
+        self.elements.append(Element(outer.element, tag, name, furniture))
+        self._stack.append(_Open(tag, self.elements[-1], outer.unread or hidden, outer.linked))
 
     def _end_block(self) -> None:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            inside = self._stack[-1]
-            links = min(self._link_chars, len(text))
-            self.blocks.append(Block(inside.path, inside.container, text, links))
+            unlinked = max(0, len(text) - self._link_chars)
+            self.blocks.append(Block(self._stack[-1].element, text, unlinked))
         self._parts, self._link_chars = [], 0
 
 
