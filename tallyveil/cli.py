@@ -12,18 +12,20 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tallyveil.errors import TallyveilError
+from tallyveil.governance.erasure import erase_accounts
+from tallyveil.incremental.tables import KeyedTable
 from tallyveil.masking.policies import CLEARANCE_ROLES
 from tallyveil.masking.publish import publish_copies, publish_views, role_area
-from tallyveil.models.address import ADDRESS_SEED
-from tallyveil.models.project import StoredModels
-from tallyveil.plans.build import CONTROL_AMOUNTS, build, control_totals, resume
+from tallyveil.models.address import ADDRESS_SEED, load_archived_seed
+from tallyveil.plans.build import build, built_models, resume
 from tallyveil.plans.jobs import project_build
+from tallyveil.plans.reports import CONTROL_AMOUNTS, control_totals
 from tallyveil.quality.suite import SALES_CHECKS, run_suite
 from tallyveil.session import start_session
 from tallyveil.sources.csv_files import read_lines
 from tallyveil.sources.seed import infer_seed, load_seed
 from tallyveil.sources.tables import Sources
-from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.annotations import Annotations, Tag
 from tallyveil.storage.target import Target
 
 JOB_PACKAGES = (
@@ -72,11 +74,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(target: Target, options: argparse.Namespace) -> None:
     """Build the whole project and check it, build selected models, or finish a stopped build."""
-    if not (options.select or options.resume):
+    if not (options.select or options.resume or options.materialize or options.declared_tags):
         project_build(target.spark, options.sources, target).show(truncate=False)
         return
     sources = Sources(target.spark, options.sources)
-    result = resume(sources, target) if options.resume else build(sources, target, options.select)
+    if options.resume:
+        result = resume(sources, target)
+    else:
+        if not options.select:
+            load_archived_seed(sources, target)
+        result = build(
+            sources,
+            target,
+            options.select,
+            materializations=dict(options.materialize),
+            declarations=sources.read("model_columns") if options.declared_tags else None,
+        )
     print(f"tables written: {list(result.written)}; reused: {list(result.reused)}")
     if options.resume and all(map(target.has, CONTROL_AMOUNTS)):
         control_totals(target, result).show(truncate=False)
@@ -92,7 +105,7 @@ def _seed(target: Target, options: argparse.Namespace) -> None:
 
 def _check(target: Target, options: argparse.Namespace) -> int:
     """Run the declared checks on the built models."""
-    result = run_suite(StoredModels(target), target)
+    result = run_suite(built_models(target), target)
     result.report.orderBy("passed", "model_name").show(len(SALES_CHECKS), truncate=False)
     return 0 if result.passed else CHECKS_FAILED
 
@@ -100,10 +113,29 @@ def _check(target: Target, options: argparse.Namespace) -> int:
 def _publish(target: Target, options: argparse.Namespace) -> None:
     """Publish a tagged relation to each role, masked by its stored tags."""
     publish = publish_views if options.views else publish_copies
-    for role in publish(target, options.relation, options.roles):
+    grants = options.grants and Sources(target.spark, options.grants).read("role_grants")
+    for role in publish(target, options.relation, options.roles, grants):
         print(f"{role}: {role_area(target, role).qualified(options.relation)}")
 
 
+def _tag(target: Target, options: argparse.Namespace) -> None:
+    """Set or remove masking tags. What was published of the relation follows at once."""
+    tags = {column: Tag(name, value) for column, name, value in options.set}
+    target.set_tags(options.relation, dict.fromkeys(options.remove) | tags)
+
+
+def _erase(target: Target, options: argparse.Namespace) -> None:
+    """Erase the requesting accounts, and list the old folders that must then be expired."""
+    requests = Sources(target.spark, options.sources).read("erasure_requests")
+    for folder in erase_accounts(target, requests):
+        print(folder)
+
+
+def _compact(target: Target, options: argparse.Namespace) -> None:
+    """Fold the appended batches of an upserted relation into its base."""
+    KeyedTable(target, options.relation).compact()
+
+
 def _describe(target: Target, options: argparse.Namespace) -> None:
     """List the target's relations with their columns, descriptions and tags."""
     for name in target.relations():
@@ -138,21 +170,22 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--sources", required=True, help="folder of the source tables")
         return sub
 
-    scope = command("build", _build, reads_sources=True).add_mutually_exclusive_group()
+    def repeatable(sub: argparse.ArgumentParser, flag: str, *values: str, purpose: str) -> None:
+        sub.add_argument(
+            flag, nargs=len(values), action="append", default=[], metavar=values, help=purpose
+        )
+
+    builder = command("build", _build, reads_sources=True)
+    repeatable(builder, "--materialize", "MODEL", "KIND", purpose="view, table or ephemeral")
+    builder.add_argument("--declared-tags", action="store_true", help="tag as model_columns says")
+    scope = builder.add_mutually_exclusive_group()
     scope.add_argument("--select", nargs="+", metavar="MODEL", help="build only these models")
     scope.add_argument("--resume", action="store_true", help="finish the last build")
 
     seed = command("seed", _seed)
     seed.add_argument("folder")
     seed.add_argument("--name", help="table name; columns and types are then inferred")
-    seed.add_argument(
-        "--type",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("COLUMN", "TYPE"),
-        help="override an inferred type",
-    )
+    repeatable(seed, "--type", "COLUMN", "TYPE", purpose="override an inferred type")
 
     command("check", _check)
 
@@ -160,7 +193,15 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("relation")
     publish.add_argument("--roles", nargs="+", default=list(CLEARANCE_ROLES))
     publish.add_argument("--views", action="store_true", help="publish views instead of copies")
+    publish.add_argument("--grants", metavar="SOURCES", help="clear roles by this role_grants")
+
+    tag = command("tag", _tag)
+    tag.add_argument("relation")
+    repeatable(tag, "--set", "COLUMN", "NAME", "VALUE", purpose="set or change a column's tag")
+    tag.add_argument("--remove", nargs="+", default=[], metavar="COLUMN", help="untag columns")
 
+    command("erase", _erase, reads_sources=True)
+    command("compact", _compact).add_argument("relation")
     command("describe", _describe)
 
     run = command("run", _run, reads_sources=True)

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyveil.errors import MaskingError
 from tallyveil.governance import lineage, past_reads, roles
 from tallyveil.governance.accounts import account_groups
+from tallyveil.governance.erasure import erase_accounts
+from tallyveil.incremental import snapshot
+from tallyveil.masking.declared import declaration_problems, tag_settings
+from tallyveil.masking.policies import LOWER_ROLES
+from tallyveil.masking.publish import publish_copies, role_area
 from tallyveil.masking.reads import mask_by_clearance
-from tallyveil.models.address import address_table
+from tallyveil.models.address import ADDRESS, ADDRESS_SEED, address_table
+from tallyveil.models.project import ADDRESS_MODEL
+from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.joins import skew_join
+from tallyveil.session import side_by_side
 from tallyveil.sources.tables import Sources
+from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.scratch import materialize
+from tallyveil.storage.target import Target
+
+_log = logging.getLogger(__name__)
 
 
 def role_closure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,9 +75,36 @@ def tag_lineage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.tag_gaps(Sources(spark, source_dir).read("model_columns"))
 
 
-def model_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count for each model the models that it is built from and those that must follow it."""
-    return lineage.model_reach(Sources(spark, source_dir).read("model_columns"))
+def tag_propagation(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Give each derived column the strongest tag of its sources, and store those as declarations.
+
+    The table ``propagated_tags`` is published only if the declaration check finds no fault in it.
+    """
+    target = target or Target.scratch(spark)
+    columns = Sources(spark, source_dir).read("model_columns")
+    tags = materialize(lineage.propagate_tags(columns), "tags")
+    declarations = (
+        tags.where("storable")
+        .join(columns.drop("tag_settings"), lineage.COLUMN_KEY)
+        .withColumn("tag_settings", tag_settings(F.col("tag_name"), F.col("tag_value")))
+    )
+    notes = Annotations("Declarations of one masking tag per column, as its lineage requires.")
+    draft = target.draft("propagated_tags", declarations.select(columns.columns), notes)
+    if fault := declaration_problems(target.preview(draft)).first():
+        raise MaskingError(f"the tag of {fault.model_name}.{fault.column_name} is {fault.problem}")
+    target.publish(draft)
+    return tags
+
+
+def model_impact(
+    spark: SparkSession,
+    source_dir: str,
+    changed: Collection[str] = (ADDRESS_SEED.name, ADDRESS_MODEL.name),
+) -> DataFrame:
+    """List the models to rebuild after a change to some, by default the address seed and table."""
+    return lineage.affected_models(Sources(spark, source_dir).read("model_columns"), changed)
 
 
 def documentation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,3 +115,34 @@ def documentation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group accounts that share phone or fax numbers, directly or through others."""
     return account_groups(Sources(spark, source_dir).read("address"))
+
+
+def account_erasure(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Load and publish the addresses and the customer history, then erase the accounts that ask.
+
+    The result is all that each clearance level can still read of the two.
+    """
+    target = target or Target.scratch(spark)
+    sources = Sources(spark, source_dir).require("address", "customer_updates", "erasure_requests")
+
+    def load_addresses() -> None:
+        target.write_table(ADDRESS_MODEL.relation, address_table(sources.read("address")), ADDRESS)
+        publish_copies(target, ADDRESS_MODEL.relation, LOWER_ROLES)
+
+    def load_history() -> None:
+        snapshot.update_history(target, sources.read("customer_updates"))
+        publish_copies(target, snapshot.TABLE, LOWER_ROLES)
+
+    side_by_side(spark, load_addresses, load_history)
+    for folder in erase_accounts(target, sources.read("erasure_requests")):
+        _log.warning("%s may hold erased accounts and must be expired", folder)
+    homes = {role: role_area(target, role) for role in LOWER_ROLES} | {"SECURE_LEVEL_2": target}
+    remaining = [
+        labelled(home.read(name), relation_name=name, reader_role=role)
+        for name in (ADDRESS_MODEL.relation, snapshot.TABLE)
+        for role, home in homes.items()
+    ]
+    renamed = (rows.withColumnRenamed(snapshot.KEY, "account_id") for rows in remaining)
+    return union_all(renamed, pad=True)

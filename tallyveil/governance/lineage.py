@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.masking.declared import masking_tags
-from tallyveil.masking.policies import STANDARD_POLICIES, Policies
-from tallyveil.operators.graph import spread_labels, transitive_closure
+from tallyveil.masking.policies import MASK_ANONYMOUS, MASK_HASH, STANDARD_POLICIES, Policies
+from tallyveil.operators.graph import spread_labels
 from tallyveil.operators.joins import flag_matches, skew_join
 from tallyveil.storage.scratch import materialize
 
 COLUMN_KEY = ["model_name", "column_name"]
 
+# The label, below every level, of a tag that does more than hash.
+_REDACTS = 0
+
 
 def declared_level(policies: Policies = STANDARD_POLICIES) -> Column:
     """The highest level that a column's masking tags name, whatever their values; else 0."""
@@ -28,17 +33,8 @@ def tag_gaps(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -
     links to it. Both directions are searched at once: columns are numbered, and the negated
     numbers form a second copy of the graph with its edges reversed.
     """
-    numbered = model_columns.select(
-        *COLUMN_KEY,
-        "derived_from",
-        declared_level(policies).alias("declared_level"),
-        (F.monotonically_increasing_id() + 1).alias("id"),
-    )
-    columns = materialize(numbered, "columns")
-    derivations = columns.select(F.inline("derived_from"), F.col("id").alias("derived"))
-    edges = skew_join(derivations, columns.select(*COLUMN_KEY, "id"), COLUMN_KEY).selectExpr(
-        "stack(2, id, derived, -derived, -id) AS (source, sink)"
-    )
+    columns, links = _numbered_graph(model_columns, declared_level(policies).alias("declared_level"))
+    edges = links.selectExpr("stack(2, source, sink, -sink, -source) AS (source, sink)")
     seeds = columns.where("declared_level > 0").selectExpr(
         "explode(array(id, -id)) AS node", "declared_level AS label"
     )
@@ -53,27 +49,53 @@ def tag_gaps(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -
     )
 
 
-def model_reach(model_columns: DataFrame) -> DataFrame:
-    """For each model, how many models it is built from and how many a change to it would reach.
+def propagate_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -> DataFrame:
+    """For each column with a tag on itself or any source, the tag that is as strong as them all.
+
+    It has the highest of their levels, and hashes only if they all do. ``inherited`` says that the
+    column's own tags would give another or none, and ``storable`` that its type may be tagged.
+    Each level, and the need to redact, spreads along the lineage as a label of its own.
+    """
+    tags = F.filter(masking_tags(), lambda tag: tag.tag_name.isin(*policies.levels))
+    columns, edges = _numbered_graph(
+        model_columns,
+        declared_level(policies).alias("own_level"),
+        F.exists(tags, lambda tag: ~tag.tag_value.eqNullSafe(MASK_HASH)).alias("own_redaction"),
+        F.expr("coalesce(data_type, 'string') = 'string' AS storable"),
+    )
+    seeds = columns.where("own_level > 0").selectExpr(
+        "id AS node", f"explode(array(own_level, if(own_redaction, {_REDACTS}, own_level))) AS label"
+    )
+    names = F.coalesce(*(F.when(F.col("level") == n, tag) for tag, n in policies.levels.items()))
+    return (
+        spread_labels(seeds, edges)
+        .groupBy(F.col("node").alias("id"))
+        .agg(F.max("label").alias("level"), F.bool_or(F.col("label") == _REDACTS).alias("redaction"))
+        .join(columns, "id")
+        .select(
+            *COLUMN_KEY,
+            names.alias("tag_name"),
+            F.when(F.col("redaction"), MASK_ANONYMOUS).otherwise(MASK_HASH).alias("tag_value"),
+            F.expr("level <> own_level OR redaction <> own_redaction AS inherited"),
+            "storable",
+        )
+    )
+
+
+def affected_models(model_columns: DataFrame, changed: Collection[str]) -> DataFrame:
+    """(changed_model, model_name, distance) for each model to rebuild after ``changed`` ones.
 
     A model depends on another if one of its columns is derived from a declared column of it.
-    ``furthest_dependant`` is the most links that any dependant is away.
+    ``distance`` is the fewest such links, 0 for the changed model itself. The search starts from
+    the changed models, so it stores no more than a row per model for each of them.
     """
     derivations = model_columns.select(F.inline("derived_from"), F.col("model_name").alias("sink"))
     declared = skew_join(derivations, model_columns.select(COLUMN_KEY), COLUMN_KEY, "left_semi")
-    paths = transitive_closure(declared.withColumnRenamed("model_name", "source"))
-    ends = paths.selectExpr("stack(2, source, hops, sink, -hops) AS (model_name, hops)")
-    hops = F.col("hops")
-    return (
-        ends.union(model_columns.selectExpr("model_name", "0"))
-        .groupBy("model_name")
-        .agg(
-            F.count_if(hops < 0).alias("upstream_models"),
-            F.count_if(hops == 1).alias("direct_dependants"),
-            F.count_if(hops > 0).alias("all_dependants"),
-            F.max(hops).alias("furthest_dependant"),
-        )
+    seeds = model_columns.where(F.col("model_name").isin(*changed)).selectExpr(
+        "model_name AS node", "model_name AS label"
     )
+    reached = spread_labels(seeds, declared.withColumnRenamed("model_name", "source"))
+    return reached.selectExpr("label AS changed_model", "node AS model_name", "hops AS distance")
 
 
 def documentation_gaps(model_columns: DataFrame) -> DataFrame:
@@ -90,3 +112,12 @@ def documentation_gaps(model_columns: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lineage_links"), F.count_if(~F.col("known")).alias("broken_links"))
     )
     return declared.join(broken, "model_name", "left").fillna(0)
+
+
+def _numbered_graph(model_columns: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame]:
+    """The columns with some ``facts`` and an ``id`` from 1, and the edges to each from its sources."""
+    number = (F.monotonically_increasing_id() + 1).alias("id")
+    columns = materialize(model_columns.select(*COLUMN_KEY, "derived_from", *facts, number), "columns")
+    derivations = columns.select(F.inline("derived_from"), F.col("id").alias("sink"))
+    origins = columns.select(*COLUMN_KEY, F.col("id").alias("source"))
+    return columns, skew_join(derivations, origins, COLUMN_KEY).select("source", "sink")

@@ -48,9 +48,11 @@ def plaintext_reads(reads: DataFrame, grants: DataFrame) -> DataFrame:
 def unused_clearances(reads: DataFrame, grants: DataFrame, days: int = 180) -> DataFrame:
     """Users cleared for more plaintext than they have used in the last ``days`` of the read log."""
     inherited = timed_closure(grant_edges(grants, "ROLE"))
+    users = grant_edges(grants, "USER").select(F.col("source").alias("user_name")).distinct()
+    levels = users.withColumn("role", F.explode(F.lit(list(CLEARANCE_ROLES))))
     cleared = (
-        _user_holdings(grants, inherited)
-        .where(F.col("valid_to").isNull() & F.col("role").isin(*CLEARANCE_ROLES))
+        _user_holdings(levels, grants, inherited)
+        .where("valid_to IS NULL")
         .groupBy("user_name")
         .agg(F.max(level_of("role")).alias("clearance"))
     )
@@ -81,7 +83,7 @@ def _audit(reads: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFra
     levels = inherited.select(
         F.col("source").alias("role"), level_of("sink").alias("level"), "valid_from", "valid_to"
     ).where("level IS NOT NULL")
-    holdings = skew_join(_user_holdings(grants, inherited), sessions.select(keys).distinct(), keys)
+    holdings = _user_holdings(sessions.select(keys).distinct(), grants, inherited)
     periods = holdings.unionByName(levels, allowMissingColumns=True)
 
     counters = {f"level_{level}": F.col("level") == level for level in CLEARANCE_ROLES.values()}
@@ -94,18 +96,24 @@ def _audit(reads: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFra
     )
 
 
-def _user_holdings(grants: DataFrame, inherited: DataFrame) -> DataFrame:
-    """(user_name, role, valid_from, valid_to): when each user held each role, directly or not."""
+def _user_holdings(asked: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFrame:
+    """(user_name, role, valid_from, valid_to): when the user held the role, for ``asked`` pairs.
+
+    A chain of grants is looked up by both its ends, so no role that was not asked about is expanded.
+    """
     direct = (
         grant_edges(grants, "USER")
-        .groupBy(F.col("source").alias("user_name"), F.col("sink").alias("role"), "valid_to")
+        .groupBy(F.col("source").alias("user_name"), F.col("sink").alias("granted"), "valid_to")
         .agg(F.min("valid_from").alias("valid_from"))
     )
-    chains = inherited.toDF("role", "held", "chain_from", "chain_to")
-    indirect = skew_join(direct, chains, "role").selectExpr(
-        "user_name",
-        "held AS role",
-        "greatest(valid_from, chain_from) AS valid_from",
-        "least(valid_to, chain_to) AS valid_to",
+    chains = inherited.toDF("granted", "role", "chain_from", "chain_to")
+    return (
+        skew_join(skew_join(asked, direct, "user_name"), chains, ["granted", "role"], "left")
+        .where("granted = role OR chain_from IS NOT NULL")
+        .selectExpr(
+            "user_name",
+            "role",
+            "greatest(valid_from, chain_from) AS valid_from",
+            "least(valid_to, chain_to) AS valid_to",
+        )
     )
-    return direct.unionByName(indirect)

@@ -6,11 +6,19 @@ not trimmed. Users and roles are separate: a user named like a role gains nothin
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.text import ascii_upper, ascii_upper_text
-from tallyveil.masking.policies import CLEARANCE_ROLES, NO_CLEARANCE, STANDARD_POLICIES, Policies
+from tallyveil.masking.policies import (
+    CLEARANCE_ROLES,
+    NO_CLEARANCE,
+    STANDARD_POLICIES,
+    Policies,
+    clearance_of,
+)
 from tallyveil.masking.reads import mask_by_clearance
 from tallyveil.operators.graph import spread_labels, transitive_closure
 from tallyveil.operators.joins import skew_join
@@ -61,6 +69,24 @@ def role_clearances(grants: DataFrame) -> DataFrame:
     return reached.groupBy(F.col("node").alias("role")).agg(F.max("label").alias("clearance"))
 
 
+def all_role_clearances(grants: DataFrame) -> DataFrame:
+    """(role_name, clearance) for every role that any grant names, revoked or not."""
+    grantees = grant_edges(grants, "ROLE").select("source")
+    roles = grantees.union(grants.select(ascii_upper("role_name"))).distinct().toDF("role")
+    cleared = roles.join(role_clearances(grants), "role", "left")
+    return cleared.fillna({"clearance": NO_CLEARANCE}).toDF("role_name", "clearance")
+
+
+def clearances_of(roles: Iterable[str], grants: DataFrame | None = None) -> dict[str, int]:
+    """The clearance of a few named roles: by ``grants`` if given, else as built-in roles."""
+    built_in = {role: clearance_of(role) for role in roles}
+    if grants is None:
+        return built_in
+    names = {role: ascii_upper_text(role) for role in built_in}
+    held = dict(role_clearances(grants).where(F.col("role").isin(*names.values())).collect())
+    return {role: held.get(name, NO_CLEARANCE) for role, name in names.items()}
+
+
 def with_clearance(reads: DataFrame, grants: DataFrame) -> DataFrame:
     """Add the ``clearance`` of each row's ``role_name``; a null or unknown role has none."""
     sessions = reads.withColumn("role", ascii_upper("role_name"))

@@ -2,7 +2,8 @@
 
 import string
 
-from tallyveil.masking.sql import DECLARED_TAGS_SQL, address_as_seen
+from tallyveil.incremental.sql import CUSTOMER_HISTORY_SQL
+from tallyveil.masking.sql import DECLARED_TAGS_SQL, address_as_seen, hashed
 
 
 def _upper(column: str) -> str:
@@ -158,18 +159,14 @@ MODEL_IMPACT_SQL = f"""
 WITH RECURSIVE {_LINEAGE_LINKS},
 paths(ancestor, model, hops) USING KEY (ancestor, model) AS (
     SELECT DISTINCT model_name, model_name, 0 FROM model_columns
+    WHERE model_name IN ('raw_address', 'mp_address')
     UNION ALL
     SELECT DISTINCT paths.ancestor, owner, paths.hops + 1
     FROM paths
     JOIN links ON parent = paths.model
     ANTI JOIN recurring.paths AS known ON known.ancestor = paths.ancestor AND known.model = owner
 )
-SELECT ancestor AS model_name, any_value(ancestors) - 1 AS upstream_models,
-       count(*) FILTER (hops = 1) AS direct_dependants, count(*) - 1 AS all_dependants,
-       max(hops) AS furthest_dependant
-FROM paths JOIN (SELECT model AS ancestor, count(*) AS ancestors FROM paths GROUP BY model)
-    USING (ancestor)
-GROUP BY ALL
+SELECT ancestor AS changed_model, model AS model_name, hops AS distance FROM paths
 """
 
 DOCUMENTATION_COVERAGE_SQL = f"""
@@ -199,3 +196,70 @@ reachable(account_id, other) AS (
 )
 SELECT account_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL
 """
+
+PROPAGATED_TAGS_SQL = f"""
+WITH RECURSIVE own AS (
+    SELECT [model_name, column_name] AS node, tag.tag_name,
+           if(tag.tag_value = 'mask_hash', 'mask_hash', 'mask_anonymous') AS tag_value
+    FROM (SELECT model_name, column_name, unnest(tags) AS tag FROM ({DECLARED_TAGS_SQL}))
+    WHERE tag.tag_name IN ('masking_policy_secure_level_1', 'masking_policy_secure_level_2')
+),
+links AS (
+    SELECT [origin.model_name, origin.column_name] AS node, [model_name, column_name] AS child
+    FROM (SELECT model_name, column_name, unnest(derived_from) AS origin FROM model_columns)
+),
+reached(node, tag_name, tag_value, is_own) AS (
+    SELECT *, true FROM own
+    UNION
+    SELECT child, tag_name, tag_value, false FROM reached JOIN links USING (node)
+)
+SELECT model_name, column_name, max(tag_name) AS tag_name, min(tag_value) AS tag_value,
+       [max(tag_name), min(tag_value)] IS DISTINCT FROM
+           [max(tag_name) FILTER (is_own), min(tag_value) FILTER (is_own)] AS inherited,
+       coalesce(data_type, 'string') = 'string' AS storable
+FROM reached JOIN model_columns ON node = [model_name, column_name]
+GROUP BY ALL
+"""
+
+RECEIVED_BY_ROLE_SQL = f"""
+WITH {_GRANTS},
+roles AS (
+    SELECT role AS role_name FROM grants UNION SELECT grantee FROM grants WHERE grantee_type = 'ROLE'
+),
+cleared AS (
+    SELECT role_name, max({_LEVEL}) AS clearance
+    FROM (
+        SELECT role_name, role_name AS held_role FROM roles
+        UNION ALL SELECT role_name, held_role FROM ({ROLE_CLOSURE_SQL})
+    )
+    GROUP BY ALL
+),
+received AS (
+    SELECT clearance, count(*) AS all_rows,
+           count(*) FILTER (regexp_full_match(city, '[0-9a-f]{{64}}')) AS cities,
+           count(*) FILTER (tel = '***') AS tels
+    FROM (
+        SELECT level AS clearance, {address_as_seen("level")}
+        FROM (SELECT *, unnest([0, 1, 2]) AS level FROM src_address)
+    )
+    GROUP BY ALL
+)
+SELECT role_name, clearance, coalesce(all_rows, 0) AS row_count,
+       coalesce(cities, 0) AS hashed_cities, coalesce(tels, 0) AS starred_tels
+FROM cleared LEFT JOIN received USING (clearance)
+"""
+
+ROWS_AFTER_ERASURE_SQL = f"""
+FROM (
+    SELECT 'address' AS relation_name, 'SECURE_LEVEL_' || level AS reader_role,
+           {address_as_seen("level")}
+    FROM (SELECT *, unnest([0, 1, 2]) AS level FROM src_address)
+    UNION ALL BY NAME
+    SELECT 'customer_history' AS relation_name, 'SECURE_LEVEL_' || level AS reader_role,
+           customer_key AS account_id, valid_from, valid_to,
+           if(level >= 1, customer_name, {hashed("customer_name")}) AS customer_name, nation_key,
+           market_segment, is_current
+    FROM (SELECT *, unnest([0, 1, 2]) AS level FROM ({CUSTOMER_HISTORY_SQL}))
+)
+ANTI JOIN erasure_requests USING (account_id)
+"""

@@ -7,13 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.incremental.tables import BUCKET, DEFAULT_BUCKETS, create_bucketed, with_bucket
+from tallyveil.incremental.appends import PART, append_rows
+from tallyveil.incremental.tables import KeyedTable
 from tallyveil.models.address import ADDRESS, ADDRESS_COLUMNS
+from tallyveil.operators.joins import skew_join
+from tallyveil.operators.keys import Keys
 from tallyveil.operators.latest import latest_per_key
 from tallyveil.sources.tables import LOADED_AT
 from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
-from tallyveil.storage.versions import partition_values
 
 TABLE = "current_address"
 REJECTS = "address_without_account"
@@ -27,22 +30,25 @@ _CURRENT = Annotations(
 _REJECTED = replace(_CURRENT, description="Addresses that came without an account.")
 
 
-def upsert_addresses(target: Target, addresses: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of source addresses, creating the table in ``buckets`` if there is none.
+def current_addresses(target: Target) -> KeyedTable:
+    return KeyedTable(target, TABLE, [KEY])
+
+
+def upsert_addresses(target: Target, addresses: DataFrame) -> None:
+    """Merge a batch of source addresses, creating the table if there is none.
 
     The latest load wins, and within a load the greatest address. The stored row competes with the
-    new ones, so repeats and the order of batches change nothing. Rows without an account go to the
-    target's quarantine area.
+    new ones, so repeats and the order of batches change nothing. Only the batch's accounts are
+    written. Rows without an account go to the target's quarantine area.
     """
     addresses = addresses.select(*ADDRESS_COLUMNS, LOADED_AT)
     _quarantine(target.area("quarantine"), addresses.where(F.col(KEY).isNull()))
-    batch = addresses.where(F.col(KEY).isNotNull())
+    table, batch = current_addresses(target), addresses.where(F.col(KEY).isNotNull())
     if not target.has(TABLE):
-        create_bucketed(target, TABLE, KEY, _latest(batch), _CURRENT, buckets)
+        table.create(_latest(batch), _CURRENT)
         return
-    batch = with_bucket(target, TABLE, KEY, batch)
-    stored = target.read(TABLE, partition_values(batch, BUCKET))
-    target.replace_partitions(TABLE, _latest(stored.unionByName(batch)))
+    accounts = Keys(batch, KEY)
+    table.replace(accounts.frame, _latest(accounts.select(table.read()).unionByName(batch)))
 
 
 def _latest(addresses: DataFrame) -> DataFrame:
@@ -51,9 +57,7 @@ def _latest(addresses: DataFrame) -> DataFrame:
 
 def _quarantine(area: Target, rows: DataFrame) -> None:
     """Append the rows that are not there yet, so that a repeated batch adds nothing."""
-    if not area.has(REJECTS):
-        area.write_table(REJECTS, rows.withColumn("batch", F.lit(1)), _REJECTED, ["batch"])
-        return
-    new = rows.exceptAll(area.read(REJECTS).drop("batch"))
-    batch = F.lit(area.version(REJECTS).number + 1)
-    area.replace_partitions(REJECTS, new.withColumn("batch", batch))
+    if area.has(REJECTS):
+        loads = materialize(rows.select(LOADED_AT).distinct(), "loads")
+        rows = rows.exceptAll(skew_join(area.read(REJECTS).drop(PART), loads, LOADED_AT, "left_semi"))
+    append_rows(area, REJECTS, rows, _REJECTED)

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyveil.incremental.appends import due_for_merging
 from tallyveil.storage.target import Target
 
-MAX_ENTRIES = 24
+LOGS = "_logs"
 
 
 class BatchLog:
     """Rows on some ``subject``, kept beside the table ``owner``, one entry for each batch.
 
     An entry counts only once the owner is published with ``properties``, so a batch that stops
-    halfway leaves no trace. When entries pile up, ``condense`` merges them into one.
+    halfway leaves no trace. Entries are sorted by ``key``, the column they are looked up by. As
+    they pile up, the latest are merged, passing through ``condense``.
     """
 
     def __init__(
-        self, target: Target, owner: str, subject: str, condense: Callable[[DataFrame], DataFrame]
+        self,
+        target: Target,
+        owner: str,
+        subject: str,
+        key: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._spark = target.spark
+        self._target = target
         self._subject = subject
-        self._folder = f"{target.folder}/{owner}/_logs/{subject}"
+        self._key = key
+        self._folder = f"{target.folder}/{owner}/{LOGS}/{subject}"
         self._condense = condense
         saved = target.properties(owner).get(subject, {})
-        self._entries = list(saved.get("entries", []))
+        self._entries: dict[int, str] = dict(saved.get("entries", []))
         self._schema = saved.get("schema")
 
     @property
@@ -38,25 +45,42 @@ class BatchLog:
 
     @property
     def properties(self) -> dict[str, Any]:
-        return {self._subject: {"entries": self._entries, "schema": self._schema}}
+        entries = [list(entry) for entry in self._entries.items()]
+        return {self._subject: {"entries": entries, "schema": self._schema}}
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
-        return self._scan(self._entries)
+        return self._scan(self._entries.values())
+
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """``read``, or before the first batch no rows, with the columns of ``rows``."""
+        return rows.limit(0) if self.is_empty else self.read()
+
+    def clear(self) -> None:
+        """Forget the earlier batches."""
+        self._entries = {}
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write the current batch's entry and return it read back."""
-        if len(self._entries) >= MAX_ENTRIES:
-            self._entries = [self._write(self._condense(self.read()))]
+        last = max(self._entries, default=-1)
+        merging = [number for number in self._entries if number in due_for_merging(last)]
+        if merging:
+            merged = self._scan([self._entries.pop(number) for number in merging])
+            self._entries[last] = self._write(self._condense(merged))
         self._schema = rows.schema.jsonValue()
-        self._entries.append(self._write(rows))
-        return self._scan(self._entries[-1:])
+        self._entries[last + 1] = self._write(rows)
+        return self._scan([self._entries[last + 1]])
+
+    def unused_folders(self) -> list[str]:
+        """Entries that were merged, forgotten or never published."""
+        unused = set(self._target.files.names(self._folder)) - set(self._entries.values())
+        return [f"{self._folder}/{entry}" for entry in sorted(unused)]
 
     def _write(self, rows: DataFrame) -> str:
-        entry = uuid4().hex
-        rows.write.parquet(f"{self._folder}/{entry}")
-        return entry
+        folder = self._target.files.new_folder(self._folder)
+        rows.sortWithinPartitions(self._key).write.parquet(folder)
+        return folder.rpartition("/")[2]
 
-    def _scan(self, entries: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._schema))
+    def _scan(self, entries: Iterable[str]) -> DataFrame:
+        reader = self._target.spark.read.schema(StructType.fromJson(self._schema))
         return reader.parquet(*(f"{self._folder}/{entry}" for entry in entries))

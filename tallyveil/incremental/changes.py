@@ -6,8 +6,9 @@ the key without rows; any other change leaves it with exactly one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyveil.incremental.batch_log import BatchLog
 from tallyveil.incremental.tables import replace_keys
 from tallyveil.operators.joins import skew_join
+from tallyveil.operators.keys import Keys
 from tallyveil.operators.latest import latest_per_key
 from tallyveil.storage.target import Target
 
@@ -36,20 +38,24 @@ def apply_changes(
     key: str,
     changes: DataFrame,
     to_rows: Callable[[DataFrame], DataFrame],
+    replace: Callable[[DataFrame, DataFrame, Mapping[str, Any]], None] | None = None,
 ) -> None:
     """Merge one batch of changes into a stored, partitioned table.
 
     ``to_rows`` turns the winning inserts and updates into rows of the table. Applied changes are
     logged, so a late older one neither overwrites a newer one nor revives a deleted key, and a
-    batch applied again leaves the table as it is.
+    batch applied again leaves the table as it is. ``replace`` is given the changed keys, their
+    rows and the properties to publish ``table`` with; by default it rewrites the touched months.
     """
     latest = partial(latest_per_key, keys=[key], order=CHANGE_ORDER)
-    log = BatchLog(target, table, "applied_changes", latest)
+    log = BatchLog(target, table, "applied_changes", key, latest)
     winners = latest(changes)
     if not log.is_empty:
-        applied = log.read().select(key, F.struct(*CHANGE_ORDER).alias("applied"))
+        earlier = Keys(changes, key).select(log.read())
+        applied = earlier.select(key, F.struct(*CHANGE_ORDER).alias("applied"))
         outdated = F.struct(*CHANGE_ORDER) <= F.col("applied")
         winners = skew_join(winners, applied, key, "left_anti", outdated)
     winners = log.append(winners)
     if not winners.isEmpty():
-        replace_keys(target, table, key, winners, to_rows(winners.where(IS_UPSERT)), log.properties)
+        replace = replace or partial(replace_keys, target, table, key)
+        replace(winners, to_rows(winners.where(IS_UPSERT)), log.properties)

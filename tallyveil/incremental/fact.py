@@ -2,85 +2,100 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyveil.incremental.batch_log import BatchLog
-from tallyveil.incremental.tables import replace_keys
+from tallyveil.incremental.intake import Intake
 from tallyveil.models import sales, staging
 from tallyveil.models.project import FACT
 from tallyveil.operators.frames import union_all
 from tallyveil.operators.joins import skew_join
-from tallyveil.sources.loads import read_loads
-from tallyveil.sources.tables import LOADED_AT, Sources
+from tallyveil.operators.keys import Keys
+from tallyveil.session import concurrently
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
+from tallyveil.storage.versions import partition_values
 
-PROGRESS = "loaded_until"
+_GROWING = ("customer", "orders", "lineitem")
+_FIXED = ("nation", "region")
 
-_GROWING = (staging.CUSTOMERS, staging.ORDERS, staging.LINES)
+# What is kept of each batch, and the key that it is looked up by.
+_LOG_KEYS = {
+    "line_totals": "order_key",
+    "headers": "order_key",
+    "orders_by_customer": "customer_key",
+    "customers": "customer_key",
+}
 
 
 def refresh_fact(sources: Sources, target: Target, until: str | None = None) -> bool:
-    """Bring the fact up to the rows loaded before ``until``, by default all that are there.
+    """Add the source rows that the fact lacks: those loaded before ``until``, by default all.
 
-    The table itself records how far it has come, so a stopped job resumes from there and a
-    repeated call does nothing; the result says whether there was anything to do. Each line is
-    totalled once, in the batch that brings it. Loads before ``until`` must be complete.
+    The table itself records what it has taken from each source file. So no row is missed, however
+    late its file comes, a stopped job resumes, and a repeated call does nothing; the result says
+    whether there was anything to do. Each source row is read once, in the batch that brings it.
     """
-    since = target.properties(FACT.relation).get(PROGRESS)
-    until = until or _end_of_loads(sources, since)
-    if since and datetime.fromisoformat(until) <= datetime.fromisoformat(since):
+    sources = sources.relocated().require(*SALES_SOURCE_KEYS)
+    intake = Intake(sources, target, FACT.relation, _GROWING, _FIXED, until)
+    if not intake.has_news:
         return False
 
-    def staged(model: staging.StagingModel, start: str | None = None) -> DataFrame:
-        return model.stage(read_loads(sources, model.source, start, until))
-
-    log = BatchLog(target, FACT.relation, "line_totals", _per_order)
-    new_totals = log.append(sales.line_totals(staged(staging.LINES, since)))
-    progress = {PROGRESS: until, **log.properties}
-    orders = staged(staging.ORDERS)
-    dimension = sales.customer_dimension(
-        staged(staging.CUSTOMERS), staging.NATIONS.read(sources), staging.REGIONS.read(sources)
-    )
-    if since is None:
-        facts = sales.order_fact(sales.orders_with_totals(orders, new_totals), dimension)
-        target.write_table(FACT.relation, facts, FACT.annotations, ["order_month"], progress)
-        return True
-
-    keys = _affected_orders(
-        orders, new_totals, staged(staging.ORDERS, since), staged(staging.CUSTOMERS, since)
-    )
-    headers = skew_join(orders, keys, "order_key", "left_semi")
-    totals = _per_order(log.read().join(keys, "order_key", "left_semi"))
-    facts = sales.order_fact(sales.orders_with_totals(headers, totals), dimension)
-    facts = materialize(facts, "facts")
-    # Sources only grow, so every affected order that had fact rows still has some.
-    replaced = facts.select("order_key").distinct()
-    replace_keys(target, FACT.relation, "order_key", replaced, facts, progress)
+    logs = {name: BatchLog(target, FACT.relation, name, key) for name, key in _LOG_KEYS.items()}
+    arrived = _arrivals(sources, intake)
+
+    def append(name: str) -> tuple[str, DataFrame]:
+        if intake.starts_over:
+            logs[name].clear()
+        return name, logs[name].append(arrived[name])
+
+    new = dict(concurrently(target.spark, append, logs))
+    progress = intake.record()
+    for log in logs.values():
+        progress |= log.properties
+    if intake.starts_over:
+        facts = _facts(new["headers"], new["line_totals"], new["customers"])
+        target.write_table(FACT.relation, facts, FACT.annotations, FACT.partition_by, progress)
+    else:
+        _replace_affected(target, new, {name: log.read() for name, log in logs.items()}, progress)
     return True
 
 
-def _per_order(partial_totals: DataFrame) -> DataFrame:
-    return sales.add_up_measures(partial_totals, "order_key")
-
-
-def _affected_orders(
-    orders: DataFrame, new_lines: DataFrame, new_orders: DataFrame, new_customers: DataFrame
-) -> DataFrame:
-    """Keys of the orders that got a line or a header, or whose customer got a row."""
-    customers = new_customers.select("customer_key").distinct()
-    their_orders = skew_join(orders, customers, "customer_key", "left_semi")
-    causes = (new_lines, new_orders, their_orders)
-    return union_all(rows.select("order_key") for rows in causes).dropna().distinct()
-
-
-def _end_of_loads(sources: Sources, since: str | None) -> str:
-    """The moment just after the latest load."""
-    loads = (read_loads(sources, model.source, since, None) for model in _GROWING)
-    latest = union_all(rows.select(LOADED_AT) for rows in loads).agg(F.max(LOADED_AT)).first()[0]
-    if latest is None:
-        return since or datetime.min.isoformat()
-    return (latest + timedelta(microseconds=1)).isoformat()
+def _arrivals(sources: Sources, intake: Intake) -> dict[str, DataFrame]:
+    customers, orders, lines = (
+        model.stage(intake.new_rows(model.source))
+        for model in (staging.CUSTOMERS, staging.ORDERS, staging.LINES)
+    )
+    places = staging.NATIONS.read(sources), staging.REGIONS.read(sources)
+    return {
+        "line_totals": sales.line_totals(lines),
+        "headers": orders.select(*sales.ORDER_GRAIN),
+        "orders_by_customer": orders.select("customer_key", "order_key"),
+        "customers": sales.customer_dimension(customers, *places),
+    }
+
+
+def _replace_affected(
+    target: Target,
+    new: Mapping[str, DataFrame],
+    known: Mapping[str, DataFrame],
+    progress: Mapping[str, Any],
+) -> None:
+    """Recompute the orders that got a line or a header, or whose customer got a row."""
+    their_orders = Keys(new["customers"], "customer_key").select(known["orders_by_customer"])
+    causes = (new["line_totals"], new["headers"], their_orders)
+    orders = Keys(union_all(rows.select("order_key") for rows in causes), "order_key")
+    headers = materialize(orders.select(known["headers"]), "headers")
+    totals = sales.add_up_measures(orders.select(known["line_totals"]), "order_key")
+    facts = _facts(headers, totals, Keys(headers, "customer_key").select(known["customers"]))
+    # Sources only grow, so an order's old fact rows lie in the months of its headers.
+    months = partition_values(headers, "order_month")
+    kept = skew_join(target.read(FACT.relation, months), orders.frame, "order_key", "left_anti")
+    target.replace_partitions(FACT.relation, kept.unionByName(facts), months, progress)
+
+
+def _facts(headers: DataFrame, totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    return sales.order_fact(sales.orders_with_totals(headers, totals), dimension)

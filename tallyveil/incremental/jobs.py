@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyveil.incremental import addresses, orders, snapshot
 from tallyveil.incremental.fact import refresh_fact
 from tallyveil.incremental.mart import correct_orders, create_mart
-from tallyveil.incremental.tables import BUCKET
 from tallyveil.masking.policies import UNCLEARED_ROLE
 from tallyveil.masking.reads import mask_for_role
 from tallyveil.models.project import FACT, MART
@@ -45,9 +44,8 @@ def fct_orders_incremental(
 ) -> DataFrame:
     """Keep the order fact current through late headers, lines and customers."""
     target = target or Target.scratch(spark)
-    sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS)
     for until in (*sorted(cutoffs), None):
-        refresh_fact(sources, target, until)
+        refresh_fact(Sources(spark, source_dir), target, until)
     return target.read(FACT.relation)
 
 
@@ -76,7 +74,7 @@ def customer_snapshot(
     target = target or Target.scratch(spark)
     for batch in load_batches(Sources(spark, source_dir).read("customer_updates"), cutoffs):
         snapshot.update_history(target, batch)
-    return target.read(snapshot.TABLE).drop(BUCKET)
+    return target.read(snapshot.TABLE)
 
 
 def address_upsert_tagged(
@@ -89,5 +87,4 @@ def address_upsert_tagged(
     target = target or Target.scratch(spark)
     for batch in load_batches(Sources(spark, source_dir).read("address"), cutoffs):
         addresses.upsert_addresses(target, batch)
-    current = target.read(addresses.TABLE).drop(BUCKET)
-    return mask_for_role(current, UNCLEARED_ROLE, target.policies)
+    return mask_for_role(target.read(addresses.TABLE), UNCLEARED_ROLE, target.policies)

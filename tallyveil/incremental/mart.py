@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tallyveil.incremental.changes import CHANGE_COLUMNS, apply_changes
@@ -17,26 +15,21 @@ from tallyveil.storage.target import Target
 LINE_TOTALS = "order_line_totals"
 
 
-def refresh_mart(
-    target: Target,
-    upstream: str = FACT.relation,
-    to_facts: Callable[[DataFrame], DataFrame] = lambda facts: facts,
-) -> None:
-    """Recompute the months in which ``upstream``, a table partitioned by month, has changed.
+def refresh_mart(target: Target) -> None:
+    """Recompute the months in which the stored fact has changed.
 
-    Distinct customers cannot be adjusted by a difference, so a month is recomputed whole. The mart
-    records the upstream version that it reflects, and so catches up by itself after a stop.
+    A month is recomputed whole, since a correction can also take a customer away. The mart records
+    the version of the fact that it reflects, and so catches up by itself after a stop.
     """
-    current = target.version(upstream)
-    mark = f"{upstream}_version"
-    reflected = target.properties(MART.relation).get(mark)
+    current = target.version(FACT.relation)
+    reflected = target.properties(MART.relation).get("fact_version")
     if reflected == current.number:
         return
-    earlier = target.version(upstream, reflected) if reflected else None
+    earlier = target.version(FACT.relation, reflected) if reflected else None
     by_month = earlier and earlier.partition_by == current.partition_by == ["order_month"]
     months = current.partitions_changed_since(earlier) if by_month else None
-    rows = sales.sales_by_region(to_facts(target.read(upstream, months)))
-    progress = {mark: current.number}
+    rows = sales.sales_by_region(target.read(FACT.relation, months))
+    progress = {"fact_version": current.number}
     if by_month:
         target.replace_partitions(MART.relation, rows, months, progress)
     else:

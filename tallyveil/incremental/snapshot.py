@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyveil.incremental.batch_log import BatchLog
 from tallyveil.incremental.changes import CHANGE_COLUMNS, IS_UPSERT
-from tallyveil.incremental.tables import DEFAULT_BUCKETS, create_bucketed, replace_keys
+from tallyveil.incremental.tables import KeyedTable
 from tallyveil.masking.policies import LEVEL_1, MASK_HASH
 from tallyveil.models import staging
+from tallyveil.operators.frames import cached, labelled
 from tallyveil.operators.history import validity_periods
-from tallyveil.operators.joins import skew_join
+from tallyveil.operators.keys import Keys
 from tallyveil.operators.latest import latest_per_key
 from tallyveil.storage.annotations import Annotations, Tag
+from tallyveil.storage.suppression import without_erased
 from tallyveil.storage.target import Target
 
 TABLE = "customer_history"
@@ -46,20 +48,34 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def update_history(target: Target, updates: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of ``customer_updates``, creating the history in ``buckets`` if need be.
+def history_table(target: Target) -> KeyedTable:
+    return KeyedTable(target, TABLE, [KEY, "valid_from"])
+
+
+def change_log(target: Target) -> BatchLog:
+    """Every change that the history was made from."""
+    owner = history_table(target).log
+    return BatchLog(target, owner, "all_changes", KEY, lambda changes: changes.distinct())
+
+
+def update_history(target: Target, updates: DataFrame) -> None:
+    """Merge a batch of ``customer_updates``, creating the history if there is none.
 
     A late change can split a period, and can give meaning to a later change that had altered
-    nothing. So all changes are kept, and the batch's customers get their versions anew.
+    nothing. So all changes are kept, and the batch's customers get their versions anew. Only the
+    versions that differ from the stored ones are written.
     """
-    log = BatchLog(target, TABLE, "all_changes", lambda changes: changes.distinct())
-    is_first = log.is_empty
+    table, log = history_table(target), change_log(target)
     staged = staging.CUSTOMERS.stage(updates, *CHANGE_COLUMNS)
-    batch = log.append(_HISTORY.apply(staged.select(KEY, *CHANGE_COLUMNS, *TRACKED)))
-    if is_first:
-        versions = customer_versions(batch)
-        create_bucketed(target, TABLE, KEY, versions, _HISTORY, buckets, log.properties)
+    changes = _HISTORY.apply(staged.select(KEY, *CHANGE_COLUMNS, *TRACKED))
+    batch = log.append(without_erased(target, table.log, changes))
+    if not target.has(TABLE):
+        table.create(customer_versions(log.read()), _HISTORY, log.properties)
         return
-    customers = batch.select(KEY).distinct()
-    versions = customer_versions(skew_join(log.read(), customers, KEY, "left_semi"))
-    replace_keys(target, TABLE, KEY, customers, versions, log.properties)
+    customers = Keys(batch, KEY)
+    old, new = customers.select(table.read()), customer_versions(customers.select(log.read()))
+    both = labelled(old, side=-1).unionByName(labelled(new, side=1))
+    differing = both.groupBy(new.columns).agg(F.sum("side").alias("side")).where("side <> 0")
+    with cached(differing):
+        added = differing.where("side > 0").drop("side")
+        table.replace(differing.where("side < 0"), added, log.properties)

@@ -1,41 +1,102 @@
-"""Replacing the rows of some keys in a partitioned table."""
+"""Two ways to replace the rows of some keys: by appending to a log, or month by month."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.errors import PublishError
+from tallyveil.functions.text import identifier
+from tallyveil.incremental.appends import LAST_PART, PART, append_rows
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 from tallyveil.storage.versions import in_partitions, partition_values
 
-BUCKET = "bucket"
+_LOG_COLUMNS = {
+    "cancels": "True for a marker that cancels the key's rows of earlier batches.",
+    "batch": "The batch that added the row; 0 for the rows of the last compaction.",
+    PART: "The folder of the row's batch.",
+}
 
-# A large bucket is written by many tasks, so the count limits only how finely a table is replaced.
-DEFAULT_BUCKETS = 16
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A relation whose rows are replaced by ``key``, writing no more than each batch changes.
 
-def create_bucketed(
-    target: Target,
-    table: str,
-    key: str,
-    rows: DataFrame,
-    annotations: Annotations,
-    buckets: int = DEFAULT_BUCKETS,
-    properties: Mapping[str, Any] | None = None,
-) -> None:
-    """Store a table that has no date to be partitioned by, in hash buckets of its key."""
-    properties = {**(properties or {}), "buckets": buckets}
-    target.write_table(table, _in_buckets(rows, key, buckets), annotations, [BUCKET], properties)
+    Scattered keys touch every partition of any layout, so nothing is rewritten. A batch's rows and
+    markers are appended to the table ``<name>_log``, and ``name`` is the view of the rows that no
+    later marker cancels. ``compact`` makes that view a plain scan again.
+    """
+
+    target: Target
+    name: str
+    key: Sequence[str] = ()
 
+    @property
+    def log(self) -> str:
+        return f"{self.name}_log"
 
-def with_bucket(target: Target, table: str, key: str, rows: DataFrame) -> DataFrame:
-    """Add the bucket that each row belongs to in a table made by ``create_bucketed``."""
-    return _in_buckets(rows, key, target.version(table).properties["buckets"])
+    @property
+    def exists(self) -> bool:
+        query = self.target.version(self.name).query if self.target.has(self.name) else None
+        return self.log in self.target.named_in(query)
+
+    def read(self) -> DataFrame:
+        return self.target.read(self.name)
+
+    def create(
+        self, rows: DataFrame, annotations: Annotations, properties: Mapping[str, Any] | None = None
+    ) -> None:
+        """Start the relation afresh from ``rows``. ``properties`` are noted with the log."""
+        self._write_base(rows, annotations, properties)
+        log = self.target.qualified(self.log)
+        columns = ", ".join(map(identifier, rows.columns))
+        same_key = " AND ".join(f"stored.{column} = marker.{column}" for column in self.key)
+        query = f"""SELECT {columns} FROM {log} AS stored
+            LEFT ANTI JOIN (SELECT * FROM {log} WHERE {PART} > 0 AND cancels) AS marker
+            ON {same_key} AND stored.batch < marker.batch
+            WHERE NOT cancels"""
+        self.target.publish_view(self.name, query, annotations)
+
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, properties: Mapping[str, Any] | None = None
+    ) -> None:
+        """Remove the stored rows of ``keys`` and add ``rows``, in one step."""
+        self._require()
+        markers = keys.select(*self.key, F.lit(True).alias("cancels"))
+        batch = rows.withColumn("cancels", F.lit(False)).unionByName(markers, True)
+        current = self.target.version(self.log)
+        numbered = batch.withColumn("batch", F.lit(current.properties[LAST_PART] + 1))
+        append_rows(self.target, self.log, numbered, current.annotations, properties)
+
+    def compact(self, properties: Mapping[str, Any] | None = None) -> None:
+        """Rewrite the log with only the rows that stand. Readers see the same rows throughout."""
+        self._require()
+        noted = {**self.target.properties(self.log), **(properties or {})}
+        notes = replace(self.target.version(self.name).annotations, all_tags=True)
+        self._write_base(self.read(), notes, noted)
+
+    def _write_base(
+        self, rows: DataFrame, annotations: Annotations, properties: Mapping[str, Any] | None
+    ) -> None:
+        notes = replace(
+            annotations,
+            description=f"Rows and cancellations behind {self.name}.",
+            columns={**annotations.columns, **_LOG_COLUMNS},
+        )
+        base = rows.withColumns({"cancels": F.lit(False), "batch": F.lit(0), PART: F.lit(0)})
+        sort_by = self.key or self.target.version(self.log).sort_by
+        progress = {**(properties or {}), LAST_PART: 0}
+        self.target.write_table(self.log, base, notes, [PART], progress, sort_by)
+
+    def _require(self) -> None:
+        if not self.exists:
+            raise PublishError(f"{self.name} has no log; create it with its incremental job")
 
 
 def replace_keys(
@@ -46,25 +107,14 @@ def replace_keys(
     rows: DataFrame,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
-    """Remove the stored rows of ``keys`` and add ``rows``, in one step.
+    """Remove the stored rows of ``keys`` from a table partitioned by date, and add ``rows``.
 
-    Only partitions that lose or gain a row are rewritten. In a table partitioned by date they are
-    found from a scan of the key column alone; in a bucketed one they follow from the keys.
+    Only partitions that lose or gain a row are rewritten. They are found from a scan of the key
+    column alone.
     """
     partition = target.version(table).leading_partition
-    keys = keys.select(key)
-    if partition == BUCKET:
-        rows = with_bucket(target, table, key, rows)
-        touched = partition_values(with_bucket(target, table, key, keys), BUCKET)
-        stored = target.read(table, touched)
-    else:
-        stored = target.read(table)
-        leaving = skew_join(stored, keys, key, "left_semi").select(partition)
-        touched = partition_values(leaving.union(rows.select(partition)), partition)
-        stored = stored.where(in_partitions(partition, touched))
-    kept = skew_join(stored, keys, key, "left_anti")
+    keys, stored = keys.select(key), target.read(table)
+    leaving = skew_join(stored, keys, key, "left_semi").select(partition)
+    touched = partition_values(leaving.union(rows.select(partition)), partition)
+    kept = skew_join(stored.where(in_partitions(partition, touched)), keys, key, "left_anti")
     target.replace_partitions(table, kept.unionByName(rows), touched, properties)
-
-
-def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))

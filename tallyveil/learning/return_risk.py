@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.learning.logistic import fit_logistic
 from tallyveil.operators.frames import literal_frame, rows_where
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.annotations import Annotations
@@ -34,9 +31,6 @@ EVALUATION = Annotations(
 _MODEL_SCHEMA = "mode string, intercept double, per_discount double, per_quantity double"
 _NEVER_CERTAIN = 1e-15
 
-# A quantity is wild if it lies this many interquartile ranges outside the quartiles.
-_WILD_RANGES = 50
-
 
 def line_examples(lines: DataFrame, train_before: str) -> DataFrame:
     """Inputs and label of each staged line with ``ship_mode``, and whether it is for training."""
@@ -64,26 +58,27 @@ def fit_return_model(examples: DataFrame) -> DataFrame:
         examples.where("is_training")
         .groupBy(_mode().alias("mode"), "discount", "quantity", "returned")
         .count()
-        .withColumn("label", F.col("returned").cast("double"))
     )
     training = materialize(training, "training")
-    returned, kept, quantities = training.agg(
+    returned, kept, typical = training.agg(
         rows_where(F.col("returned")),
         rows_where(~F.col("returned")),
-        F.percentile_approx(F.col("quantity").cast("double"), [0.0, 0.25, 0.75, 1.0]),
+        F.percentile_approx(F.col("quantity").cast("double"), 0.5),
     ).first()
     if not (returned and kept):
         log_odds = math.inf if returned else -math.inf if kept else 0.0
         return literal_frame(spark, [(None, log_odds, 0.0, 0.0)], _MODEL_SCHEMA)
 
-    indexer, *_, regression = _best_fit(training, *quantities).stages
-    per_discount, per_quantity, *by_mode = regression.coefficients.toArray().tolist()
-    offsets = {None: by_mode[0], **dict(zip(indexer.labels, by_mode))}
-    rows = [
-        (mode, regression.intercept + offset, per_discount, per_quantity)
-        for mode, offset in offsets.items()
-    ]
-    return literal_frame(spark, rows, _MODEL_SCHEMA)
+    inputs = {"discount": F.col("discount").cast("double"), "quantity": F.col("quantity") - typical}
+    centred = training.withColumns(inputs).withColumnRenamed("returned", "label")
+    modes, (per_discount, per_quantity) = fit_logistic(centred, "mode", list(inputs))
+    commonest = modes.agg(F.max_by("intercept", F.struct("count", "mode")).alias("intercept"))
+    return modes.unionByName(commonest, allowMissingColumns=True).select(
+        "mode",
+        (F.col("intercept") - per_quantity * typical).alias("intercept"),
+        F.lit(per_discount).alias("per_discount"),
+        F.lit(per_quantity).alias("per_quantity"),
+    )
 
 
 def score_lines(examples: DataFrame, model: DataFrame) -> DataFrame:
@@ -114,37 +109,6 @@ def log_loss(scored: DataFrame) -> DataFrame:
     )
 
 
-def _best_fit(
-    training: DataFrame, least: float, lower: float, upper: float, greatest: float
-) -> PipelineModel:
-    """Fit the examples, given the extremes and quartiles of their quantity.
-
-    One wild quantity makes all others look alike to the optimiser, which then stalls. So if there
-    is one, a fit to clipped quantities competes, and the loss on the true ones decides.
-    """
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="mode", outputCol="index", handleInvalid="keep"),
-            OneHotEncoder(inputCol="index", outputCol="modes"),
-            VectorAssembler(inputCols=["discount", "quantity", "modes"], outputCol="features"),
-            LogisticRegression(weightCol="count", maxIter=200, tol=1e-5),
-        ]
-    )
-    plain = pipeline.fit(training)
-    margin = _WILD_RANGES * max(upper - lower, 1)
-    low, high = lower - margin, upper + margin
-    if low <= least and greatest <= high:
-        return plain
-    clipped = F.least(F.greatest("quantity", F.lit(low)), F.lit(high))
-
-    def loss(model: PipelineModel) -> float:
-        against = F.get(vector_to_array("rawPrediction"), (~F.col("returned")).cast("int"))
-        softplus = F.greatest(against, F.lit(0)) + F.log1p(F.exp(-F.abs(against)))
-        return model.transform(training).agg(F.sum(softplus * F.col("count"))).first()[0]
-
-    return min(plain, pipeline.fit(training.withColumn("quantity", clipped)), key=loss)
-
-
 def _mode() -> Column:
     """The shipping mode as a category that is never null, and that no real mode can imitate."""
     return F.coalesce(F.concat(F.lit("="), "ship_mode"), F.lit("none"))

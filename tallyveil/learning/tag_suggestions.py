@@ -36,7 +36,8 @@ def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIE
     name and description and from its type. Untagged columns include the very omissions that are
     sought, so ``tag_probability`` understates the truth but, if omissions are random, keeps its
     order (Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data", 2008). The
-    likeliest valid tag is suggested; there is none if no column has a valid tag.
+    suggestion is the likeliest tag that ``policies`` can honour on the column's type. If there is
+    none, it is null, and a high rank says that the type needs a policy first.
     """
     tags = [Tag(*pair) for pair in product(policies.levels, policies.methods)]
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
@@ -50,8 +51,8 @@ def suggest_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLICIE
         suggestions = scored.select(
             *_IDENTITY,
             F.round(1 - F.col("chances")[_UNTAGGED], 4).alias("tag_probability"),
-            _likeliest(learned)["name"].alias("suggested_tag_name"),
-            _likeliest(learned)["value"].alias("suggested_tag_value"),
+            _likeliest(learned, policies)["name"].alias("suggested_tag_name"),
+            _likeliest(learned, policies)["value"].alias("suggested_tag_value"),
         )
         suggestions = materialize(suggestions, "suggestions")
     return rank_by_probability(suggestions, "tag_probability", "rank")
@@ -67,8 +68,15 @@ def _with_chances(examples: DataFrame, labels: set[int]) -> DataFrame:
     return model.transform(examples).withColumn("chances", vector_to_array("probability"))
 
 
-def _likeliest(tags: dict[int, Tag]) -> Column:
-    options = [F.struct(F.col("chances")[label], *map(F.lit, tag)) for label, tag in tags.items()]
+def _likeliest(tags: dict[int, Tag], policies: Policies) -> Column:
+    type_name = F.substring_index(F.coalesce("data_type", F.lit("string")), "(", 1)
+    options = [
+        F.when(
+            type_name.isin(*policies.methods[tag.value]),
+            F.struct(F.col("chances")[label], *map(F.lit, tag)),
+        )
+        for label, tag in tags.items()
+    ]
     typed = F.array(*options).cast("array<struct<chance:double,name:string,value:string>>")
     return F.array_max(typed)
 

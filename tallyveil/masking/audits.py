@@ -6,13 +6,22 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyveil.functions.masks import REDACTED
-from tallyveil.masking.policies import MASK_ANONYMOUS, MASK_HASH, Policies
-from tallyveil.masking.reads import mask_for_each_role, masks_for_role
-from tallyveil.operators.frames import aggregate_to_rows, labelled, rows_where, union_all
+from tallyveil.functions.text import identifier
+from tallyveil.masking.policies import MASK_ANONYMOUS, MASK_HASH, Policies, clearance_of
+from tallyveil.masking.reads import mask_for_each_role, mask_for_role, masks_at
+from tallyveil.operators.frames import (
+    aggregate_to_rows,
+    empty_frame,
+    labelled,
+    rows_where,
+    union_all,
+)
 from tallyveil.operators.joins import flag_matches
 from tallyveil.storage.annotations import COMMENT, Annotations, Tag, tag_of
+from tallyveil.storage.target import Target
 
 SAFE_GROUP_SIZE = 5
 
@@ -79,7 +88,7 @@ def _plaintext_rows(
     """A reader cannot tell what is plaintext, so this compares each mask with the stored value."""
     entries = []
     for role in roles:
-        masks = masks_for_role(plain, role, policies)
+        masks = masks_at(plain, clearance_of(role), policies)
         for column in columns:
             stored = F.col(column)
             shown = ~stored.isin("", REDACTED) & (stored == F.expr(masks.get(column, column)))
@@ -128,3 +137,22 @@ def hash_exposure(
             F.count_if(exposed).alias("exposed_values"),
         )
     )
+
+
+def seen_values(target: Target, role: str) -> DataFrame:
+    """Each value that ``role`` reads in a tagged column of the target, with its tag and its rows."""
+    schema = (
+        "relation_name string, column_name string, tag_name string, tag_value string, "
+        "seen_value string"
+    )
+    cells = [empty_frame(target.spark, StructType.fromDDL(schema))]
+    for name in target.relations():
+        entries = [
+            F.struct(*map(F.lit, (name, column, *tag)), F.col(identifier(column)).cast("string"))
+            for column, tag in target.version(name).annotations.tags.items()
+        ]
+        if entries:
+            typed = F.array(*(entry.cast(cells[0].schema) for entry in entries))
+            seen = mask_for_role(target.read(name), role, target.policies)
+            cells.append(seen.select(F.inline(typed)))
+    return union_all(cells).groupBy(cells[0].columns).agg(F.count("*").alias("row_count"))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyveil.errors import MaskingError
 from tallyveil.masking.policies import STANDARD_POLICIES, Policies
+from tallyveil.operators.frames import literal_frame
 from tallyveil.storage.annotations import Annotations, Tag
 
 META_KEY = "tag"
 TAG_TYPE = "masking_policy"
+MAX_TAGS_PER_MODEL = 5000
 
 
 def masking_tags(meta_key: str = META_KEY) -> Column:
@@ -23,6 +25,41 @@ def masking_tags(meta_key: str = META_KEY) -> Column:
     return F.coalesce(tags, F.array())
 
 
+def tag_settings(name: Column, value: Column) -> Column:
+    """The ``tag_settings`` that declare one masking tag."""
+    fields = {"meta_key": META_KEY, "tag_type": TAG_TYPE, "tag_name": name, "tag_value": value}
+    setting = F.struct(*(F.lit(content).alias(field) for field, content in fields.items()))
+    return F.array(setting).alias("tag_settings")
+
+
+def as_declarations(spark: SparkSession, tags: Mapping[tuple[str, str], Tag]) -> DataFrame:
+    """Declarations of the tags of some (model, column)."""
+    rows = [(*column, *tag) for column, tag in tags.items()]
+    listed = literal_frame(spark, rows, "model_name string, column_name string, n string, v string")
+    return listed.select("model_name", "column_name", tag_settings(F.col("n"), F.col("v")))
+
+
+def declared_tags(declarations: DataFrame, models: Sequence[str]) -> dict[str, dict[str, Tag]]:
+    """For each of ``models``, the tag of each column that is declared to have one.
+
+    Raises ``MaskingError`` if a column has two. The target validates the rest before it writes.
+    """
+    tagged = (
+        declarations.where(F.col("model_name").isin(*models))
+        .select("model_name", "column_name", F.inline(masking_tags()))
+        .head(MAX_TAGS_PER_MODEL * len(models) + 1)
+    )
+    tags = {model: {} for model in models}
+    for row in tagged:
+        own = tags[row.model_name]
+        if row.column_name in own:
+            raise MaskingError(f"{row.model_name}.{row.column_name} is tagged more than once")
+        if len(own) == MAX_TAGS_PER_MODEL:
+            raise MaskingError(f"{row.model_name} has more than {MAX_TAGS_PER_MODEL} tags")
+        own[row.column_name] = Tag(row.tag_name, row.tag_value)
+    return tags
+
+
 def declared_annotations(
     model_columns: DataFrame, model: str, columns: Sequence[str], meta_key: str = META_KEY
 ) -> Annotations:

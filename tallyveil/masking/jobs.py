@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyveil.functions.masks import REDACTED
 from tallyveil.masking import audits
 from tallyveil.masking.declared import declaration_problems, declared_annotations
 from tallyveil.masking.policies import (
@@ -12,13 +16,20 @@ from tallyveil.masking.policies import (
     DATE_AND_AMOUNT_POLICIES,
     LEVEL_1,
     LEVEL_2,
+    LOWER_ROLES,
     MASK_ANONYMOUS,
     MASK_HASH,
     MASK_LAST_FOUR,
     PHONE_POLICIES,
     UNCLEARED_ROLE,
 )
-from tallyveil.masking.publish import publish_copies, publish_views, write_with_view
+from tallyveil.masking.publish import (
+    publish_copies,
+    publish_to_granted_roles,
+    publish_views,
+    role_area,
+    write_with_view,
+)
 from tallyveil.masking.reads import mask_for_each_role, mask_for_role
 from tallyveil.models.address import (
     ADDRESS,
@@ -41,13 +52,19 @@ PLACE = ("prefecture", "city")
 
 PHONE_TAGS = Annotations(tags=dict.fromkeys(("tel", "fax"), Tag(LEVEL_2, MASK_LAST_FOUR)))
 
-FACT_TAGS = Annotations(
-    tags={
-        "customer_name": Tag(LEVEL_1, MASK_HASH),
-        "order_date": Tag(LEVEL_1, MASK_ANONYMOUS),
-        "net_sales_amount": Tag(LEVEL_2, MASK_ANONYMOUS),
-    }
-)
+FACT_TAGS = {
+    "customer_name": Tag(LEVEL_1, MASK_HASH),
+    "order_date": Tag(LEVEL_1, MASK_ANONYMOUS),
+    "net_sales_amount": Tag(LEVEL_2, MASK_ANONYMOUS),
+}
+TAGGED_FACT = replace(FACT, annotations=replace(FACT.annotations, tags=FACT_TAGS))
+
+REVISED_ADDRESS_TAGS = {
+    "country": Tag(LEVEL_1, MASK_ANONYMOUS),
+    "zip": Tag(LEVEL_2, MASK_HASH),
+    "prefecture": None,
+    "city": Tag(LEVEL_2, MASK_HASH),
+}
 
 
 def mask_hash(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +127,7 @@ def masked_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the addresses as the two lower clearance roles, masked by their declared tags."""
     sources = Sources(spark, source_dir)
     tagged = _declared(sources).apply(sources.read("address").select(*ADDRESS_COLUMNS))
-    return mask_for_each_role(tagged, ("SECURE_LEVEL_0", "SECURE_LEVEL_1"))
+    return mask_for_each_role(tagged, LOWER_ROLES)
 
 
 def masked_hash_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,10 +150,13 @@ def mask_added_method(spark: SparkSession, source_dir: str) -> DataFrame:
 def mask_numbers_and_dates(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
-    """Publish the order fact to uncleared readers, with names hashed, dates and amounts coarse."""
-    target = (target or Target.scratch(spark)).with_policies(DATE_AND_AMOUNT_POLICIES)
-    facts = sales_models(spark, source_dir)[FACT.name]
-    target.write_table(FACT.relation, FACT_TAGS.apply(facts), FACT.annotations)
+    """Publish the order fact to uncleared readers, with names hashed, dates and amounts coarse.
+
+    The target keeps the tags and their policies, so later builds and publishes honour them too.
+    """
+    target = target or Target.scratch(spark)
+    target.add_policies(DATE_AND_AMOUNT_POLICIES)
+    TAGGED_FACT.write(target, sales_models(spark, source_dir))
     published = publish_copies(target, FACT.relation, [UNCLEARED_ROLE])[UNCLEARED_ROLE]
     return published.select(
         "order_key", "customer_name", "region_name", "order_date", "net_sales_amount"
@@ -154,6 +174,44 @@ def masked_column_visibility(
     return audits.column_visibility(plain, views, ADDRESS_TEXT_COLUMNS, target.policies)
 
 
+def retag_published_views(
+    spark: SparkSession,
+    source_dir: str,
+    target: Target | None = None,
+    changes: Mapping[str, Tag | None] = REVISED_ADDRESS_TAGS,
+) -> DataFrame:
+    """Publish address views for the lower roles, change the table's tags, and read the views."""
+    target = target or Target.scratch(spark)
+    table = ADDRESS_MODEL.relation
+    target.write_table(table, address_table(_addresses(spark, source_dir)), ADDRESS)
+    publish_views(target, table, LOWER_ROLES)
+    target.set_tags(table, changes)
+    return union_all(
+        labelled(spark.table(role_area(target, role).qualified(table)), reader_role=role)
+        for role in LOWER_ROLES
+    )
+
+
+def publish_by_grants(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Publish the addresses to every role at the clearance it inherits, and report what each got."""
+    target = target or Target.scratch(spark)
+    sources, table = Sources(spark, source_dir), ADDRESS_MODEL.relation
+    target.write_table(table, address_table(sources.read("address")), ADDRESS)
+    readers = publish_to_granted_roles(target, table, sources.read("role_grants"))
+    counts = (
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("city").rlike(r"\A[0-9a-f]{64}\z")).alias("hashed_cities"),
+        F.count_if(F.col("tel") == REDACTED).alias("starred_tels"),
+    )
+    received = union_all(
+        labelled(role_area(target, role).read(table).agg(*counts), clearance=level)
+        for role, level in CLEARANCE_ROLES.items()
+    )
+    return skew_join(readers, received, "clearance", "left").fillna(0)
+
+
 def masked_group_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find places so small that hashed prefecture and city still single out a few accounts."""
     masked = uncleared_addresses(_addresses(spark, source_dir))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType
@@ -25,6 +26,7 @@ CLEARANCE_ROLES = {"SECURE_LEVEL_0": 0, "SECURE_LEVEL_1": 1, "SECURE_LEVEL_2": 2
 BUILT_IN_ROLES = {**CLEARANCE_ROLES, "DEVELOPER": 2, "SYSADMIN": 2}
 BUILD_ROLE = "DEVELOPER"
 UNCLEARED_ROLE = "SECURE_LEVEL_0"
+LOWER_ROLES = ("SECURE_LEVEL_0", "SECURE_LEVEL_1")
 NO_CLEARANCE = -1
 
 
@@ -44,17 +46,32 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Policies:
-    """The clearance each tag name requires, and a mask for each tag value and column type."""
+    """The clearance each tag name requires, and a mask for each tag value and type name."""
 
     levels: Mapping[str, int]
-    methods: Mapping[str, Mapping[type[DataType], str]]
+    methods: Mapping[str, Mapping[str, str]]
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> Policies:
+        return cls(**json.loads(text))
 
     def with_method(self, value: str, data_type: type[DataType], mask: str) -> Policies:
         """Allow a further tag value, or an existing one on a further type."""
-        by_type = self.methods.get(value, {})
-        if data_type in by_type:
-            raise MaskingError(f"{value} is already defined for {data_type.typeName()} columns")
-        return replace(self, methods={**self.methods, value: {**by_type, data_type: mask}})
+        by_type, type_name = self.methods.get(value, {}), data_type.typeName()
+        if type_name in by_type:
+            raise MaskingError(f"{value} is already defined for {type_name} columns")
+        return replace(self, methods={**self.methods, value: {**by_type, type_name: mask}})
+
+    def merged_with(self, other: Policies) -> Policies:
+        """The tags and masks of both; where both define one, that of ``other``."""
+        methods = {
+            value: {**self.methods.get(value, {}), **other.methods.get(value, {})}
+            for value in (*self.methods, *other.methods)
+        }
+        return Policies({**self.levels, **other.levels}, methods)
 
     def rule_for(self, column: StructField) -> Rule | None:
         """The rule for a tagged column. A tag that cannot be honoured is an error."""
@@ -66,7 +83,7 @@ class Policies:
         if tag.value not in self.methods:
             raise MaskingError(f"column {column.name}: tag value {tag.value!r} is not allowed")
         type_name = column.dataType.simpleString()
-        mask = self.methods[tag.value].get(type(column.dataType))
+        mask = self.methods[tag.value].get(column.dataType.typeName())
         if mask is None:
             raise MaskingError(f"column {column.name}: {tag.value} has no policy for {type_name}")
         expression = mask.replace("{value}", identifier(column.name))
@@ -80,7 +97,7 @@ class Policies:
 
 STANDARD_POLICIES = Policies(
     levels={LEVEL_1: 1, LEVEL_2: 2},
-    methods={MASK_HASH: {StringType: masks.HASH}, MASK_ANONYMOUS: {StringType: masks.REDACT}},
+    methods={MASK_HASH: {"string": masks.HASH}, MASK_ANONYMOUS: {"string": masks.REDACT}},
 )
 
 PHONE_POLICIES = STANDARD_POLICIES.with_method(MASK_LAST_FOUR, StringType, masks.LAST_FOUR)

@@ -1,7 +1,8 @@
 """Publishing a tagged relation to readers of each role.
 
 Spark has no access control of its own: whoever can read a table's files sees plaintext. So each
-role gets its own area, a database and folder to be opened to that role alone.
+role gets its own area, a database and folder to be opened to that role alone. What is published
+there is masked anew whenever the relation's tags change.
 """
 
 from __future__ import annotations
@@ -9,57 +10,81 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyveil.functions.text import identifier
-from tallyveil.masking.reads import mask_for_role, masks_for_role
-from tallyveil.session import concurrently
+from tallyveil.errors import MaskingError
+from tallyveil.functions.text import ascii_upper_text
+from tallyveil.governance.roles import all_role_clearances, clearances_of
+from tallyveil.masking.editions import Edition, issue
+from tallyveil.masking.policies import CLEARANCE_ROLES
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
+_READERS = Annotations(
+    "The clearance at which each role receives a published relation.",
+    {"role_name": "The role, in ASCII upper case.", "clearance": "Its level, or -1 for none."},
+)
+
 
 def role_area(target: Target, role: str) -> Target:
     """The area that holds only what ``role`` may see."""
-    return target.area(f"for_{role.lower()}")
+    return target.area(_purpose(role))
 
 
 def write_with_view(target: Target, name: str, rows: DataFrame, annotations: Annotations) -> None:
     """Replace a plaintext table and the view ``<name>_view`` of it, both with the same tags."""
     target.write_table(name, rows, annotations)
-    view = Annotations(annotations.description, tags=annotations.tags)
+    stored = target.version(name).annotations
+    view = Annotations(stored.description, tags=stored.tags, all_tags=True)
     target.publish_view(f"{name}_view", f"SELECT * FROM {target.qualified(name)}", view)
 
 
-def publish_copies(target: Target, name: str, roles: Iterable[str]) -> dict[str, DataFrame]:
-    """Store a copy per role, masked by the relation's stored tags, and return them read back."""
-    plain = target.read(name)
-    notes = Annotations(target.version(name).annotations.description)
-
-    def publish(role: str) -> tuple[str, DataFrame]:
-        masked = mask_for_role(plain, role, target.policies)
-        return role, role_area(target, role).store(name, masked, notes)
+def publish_copies(
+    target: Target, name: str, roles: Iterable[str], grants: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Store a copy per role, masked by the relation's stored tags, and return them read back.
 
-    return dict(concurrently(target.spark, publish, roles))
+    With ``grants``, any role gets the clearance that it inherits; without, only built-in roles do.
+    """
+    return _publish(target, name, roles, grants, is_copy=True)
 
 
-def publish_views(target: Target, name: str, roles: Iterable[str]) -> dict[str, DataFrame]:
+def publish_views(
+    target: Target, name: str, roles: Iterable[str], grants: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Publish a masking view per role. Views store nothing, but rely on a catalog's own grants."""
-    target.attach()
-    plain = target.read(name)
-    notes = target.version(name).annotations
-
-    def publish(role: str) -> tuple[str, DataFrame]:
-        masks = masks_for_role(plain, role, target.policies)
-        columns = ", ".join(
-            f"{masks.get(column, identifier(column))} AS {identifier(column)}"
-            for column in plain.columns
-        )
-        seen = Annotations(
-            notes.description,
-            {column: notes.columns.get(column, "") for column in plain.columns},
-            {column: tag for column, tag in notes.tags.items() if column not in masks},
-        )
-        area = role_area(target, role)
-        area.publish_view(name, f"SELECT {columns} FROM {target.qualified(name)}", seen)
-        return role, area.read(name)
-
-    return dict(concurrently(target.spark, publish, roles))
+    return _publish(target, name, roles, grants, is_copy=False)
+
+
+def publish_to_granted_roles(target: Target, name: str, grants: DataFrame) -> DataFrame:
+    """Publish a relation to every role in ``grants``, and return (role_name, clearance).
+
+    Roles of one clearance share a copy, so there are three however many roles there are. Publishing
+    again replaces the list, and so withdraws what a role has lost.
+    """
+    readers = target.area("access").store(f"{name}_readers", all_role_clearances(grants), _READERS)
+    publish_copies(target, name, CLEARANCE_ROLES)
+    return readers
+
+
+def open_published(target: Target, name: str, role: str) -> DataFrame:
+    """What ``publish_to_granted_roles`` gave to a role. One that holds no level is refused."""
+    readers = target.area("access").read(f"{name}_readers")
+    reader = readers.where(F.col("role_name") == ascii_upper_text(role)).first()
+    for level_role, level in CLEARANCE_ROLES.items():
+        if reader and reader.clearance == level:
+            return role_area(target, level_role).read(name)
+    raise MaskingError(f"role {role!r} holds no clearance level, so {name} is closed to it")
+
+
+def _publish(
+    target: Target, name: str, roles: Iterable[str], grants: DataFrame | None, is_copy: bool
+) -> dict[str, DataFrame]:
+    clearances = clearances_of(roles, grants)
+    areas = {role: role_area(target, role) for role in clearances}
+    issue(target, name, {_purpose(role): Edition(n, is_copy) for role, n in clearances.items()})
+    return {role: area.read(name) for role, area in areas.items()}
+
+
+def _purpose(role: str) -> str:
+    return f"for_{role.lower()}"

@@ -6,7 +6,7 @@ reading, before filters and expressions, so that those act on masked values too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,23 @@ from tallyveil.masking.policies import STANDARD_POLICIES, Policies, clearance_of
 from tallyveil.storage.annotations import without_tag
 
 
-def masks_for_role(rows: DataFrame, role: str, policies: Policies) -> dict[str, str]:
-    """The SQL expression to show in place of each column that ``role`` is not cleared for."""
-    clearance = clearance_of(role)
+def masks_at(rows: DataFrame, clearance: int, policies: Policies) -> dict[str, str]:
+    """The SQL expression to show in place of each column that needs more than ``clearance``."""
     rules = {column.name: policies.rule_for(column) for column in rows.schema}
     return {name: rule.mask for name, rule in rules.items() if rule and clearance < rule.level}
 
 
 def mask_for_role(rows: DataFrame, role: str, policies: Policies = STANDARD_POLICIES) -> DataFrame:
-    """``rows`` as ``role`` sees them.
+    """``rows`` as a built-in role sees them. Any other role sees every tagged column masked."""
+    return with_masks(rows, masks_at(rows, clearance_of(role), policies))
+
+
+def with_masks(rows: DataFrame, masks: Mapping[str, str]) -> DataFrame:
+    """``rows`` with some columns replaced by their masks.
 
     A masked column loses its tag, so it cannot be masked twice. A column left in plaintext keeps
     its tag, so it stays protected if the result is passed on to a lower role.
     """
-    masks = masks_for_role(rows, role, policies)
 
     def seen(column: StructField) -> Column:
         if column.name not in masks:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tallyveil.masking.policies import LEVEL_1, LEVEL_2, MASK_ANONYMOUS, MASK_HASH, UNCLEARED_ROLE
 from tallyveil.masking.reads import mask_for_role
+from tallyveil.session import side_by_side
 from tallyveil.sources import csv_files
-from tallyveil.sources.seed import Seed, load_seed
+from tallyveil.sources.seed import Seed, quarantine_rejects, seed_rows
 from tallyveil.sources.tables import ADDRESS_TEXT_COLUMNS, Sources
 from tallyveil.storage.annotations import Annotations, Tag
 from tallyveil.storage.target import Target
@@ -50,12 +50,21 @@ ADDRESS_SEED = Seed(
 ADDRESS_TYPE_OVERRIDES = {"address": "string"}
 
 
-def load_archived_seed(sources: Sources, target: Target) -> DataFrame:
-    """Lay the archived address lines out as CSV files, inside the target, and load that folder."""
-    folder = f"{target.folder}/_seed_files/{uuid4().hex}"
-    csv_files.write_lines(sources.read("address_csv_lines"), folder, ADDRESS_SEED.header)
-    with csv_files.read_lines(target.spark, folder, csv_files.LINE_END) as lines:
-        return load_seed(lines, ADDRESS_SEED, target)
+def load_archived_seed(sources: Sources, target: Target, seed: Seed = ADDRESS_SEED) -> DataFrame:
+    """Lay the archived address lines out as CSV files, inside the target, and load that folder.
+
+    Refused records are quarantined under their file and line in the archive.
+    """
+    archive = sources.read("address_csv_lines")
+    folder = target.files.new_folder(f"{target.folder}/_seed_files")
+
+    def load() -> DataFrame:
+        csv_files.write_lines(archive, folder, seed.header)
+        lines = csv_files.read_records(target.spark, folder, seed.header)
+        return target.store(seed.name, seed_rows(lines, seed), seed.annotations)
+
+    table, _ = side_by_side(target.spark, load, lambda: quarantine_rejects(archive, seed, target))
+    return table
 
 
 def address_table(addresses: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def mp_address(spark: SparkSession, source_dir: str, target: Target | None = Non
     """Copy the typed addresses unchanged into the table that carries the masking tags."""
     target = target or Target.scratch(spark)
     rows = address_table(Sources(spark, source_dir).read("address"))
-    return mask_for_role(target.store(ADDRESS_MODEL.relation, rows, ADDRESS), BUILD_ROLE)
+    stored = target.store(ADDRESS_MODEL.relation, rows, ADDRESS)
+    return mask_for_role(stored, BUILD_ROLE, target.policies)
 
 
 def mart_sales_shared_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,4 +77,5 @@ def mart_sales_shared_sources(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _store(model: Model, sources: Sources, target: Target | None) -> DataFrame:
     target = target or Target.scratch(sources.spark)
-    return target.store(model.relation, ComputedModels(sources)[model.name], model.annotations)
+    model.write(target, ComputedModels(sources))
+    return target.read(model.relation)

@@ -7,40 +7,49 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyveil.models import sales, staging
-from tallyveil.models.address import ADDRESS, ADDRESS_SEED, address_table
+from tallyveil.errors import UnknownModelError
+from tallyveil.models import sales, staging, views
+from tallyveil.models.address import ADDRESS, ADDRESS_COLUMNS, ADDRESS_SEED, address_table
 from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
 
+VIEW, TABLE, EPHEMERAL = MATERIALIZATIONS = ("view", "table", "ephemeral")
+
+
 @dataclass(frozen=True)
 class Model:
-    """A function of other relations. It is stored as a table unless it is ``ephemeral``."""
+    """A function of sources or other models, kept as a view or a table, or computed by its readers.
+
+    ``query`` is the same function as SQL over ``{0}``, ``{1}``, ...; only a view needs it.
+    """
 
     name: str
     inputs: Sequence[str]
     compute: Callable[..., DataFrame]
     annotations: Annotations
-    ephemeral: bool = False
+    query: str | None = None
+    materialization: str = TABLE
+    partition_by: Sequence[str] = ()
     alias: str | None = None
 
+    @classmethod
+    def staged(cls, view: staging.StagingModel) -> Model:
+        return cls(view.name, [view.source], view.stage, view.annotations, view.query, VIEW)
+
     @property
     def relation(self) -> str:
         """The name it is stored under."""
         return self.alias or self.name
 
-    @property
-    def materialization(self) -> str:
-        return "ephemeral" if self.ephemeral else "table"
-
     def rows(self, relations: Mapping[str, DataFrame]) -> DataFrame:
         return self.compute(*(relations[name] for name in self.inputs))
 
     def write(self, target: Target, relations: Mapping[str, DataFrame], **properties: str) -> None:
         """Replace the model's table, with its descriptions and tags."""
         rows = self.rows(relations)
-        target.write_table(self.relation, rows, self.annotations, properties=properties)
+        target.write_table(self.relation, rows, self.annotations, self.partition_by, properties)
 
 
 _COLUMNS = {
@@ -57,14 +66,22 @@ _COLUMNS = {
     "avg_order_value": "Net sales divided by the number of orders.",
 }
 
-ADDRESS_MODEL = Model("mp_address", [ADDRESS_SEED.name], address_table, ADDRESS, alias="address")
+ADDRESS_MODEL = Model(
+    "mp_address",
+    [ADDRESS_SEED.name],
+    address_table,
+    ADDRESS,
+    f"SELECT {', '.join(ADDRESS_COLUMNS)} FROM {{0}}",
+    alias="address",
+)
 
 ORDER_TOTALS = Model(
     "int_orders_with_items",
     ["stg_orders", "stg_lineitems"],
     sales.orders_with_items,
     Annotations("Orders with the totals of their lines.", _COLUMNS),
-    ephemeral=True,
+    views.ORDERS_WITH_ITEMS,
+    EPHEMERAL,
 )
 
 DIMENSION = Model(
@@ -72,6 +89,7 @@ DIMENSION = Model(
     ["stg_customers", "stg_nations", "stg_regions"],
     sales.customer_dimension,
     Annotations("Customers with the names of their nation and region.", _COLUMNS),
+    views.CUSTOMER_DIMENSION,
 )
 
 FACT = Model(
@@ -79,6 +97,8 @@ FACT = Model(
     ["int_orders_with_items", "dim_customers"],
     sales.order_fact,
     Annotations("Orders that have lines, with their sales and their customer's place.", _COLUMNS),
+    views.ORDER_FACT,
+    partition_by=["order_month"],
 )
 
 MART = Model(
@@ -86,16 +106,16 @@ MART = Model(
     ["fct_orders"],
     sales.sales_by_region,
     Annotations("Monthly sales by region.", _COLUMNS),
+    views.SALES_BY_REGION,
 )
 
-VIEWS = (staging.CUSTOMERS, staging.ORDERS, staging.LINES, staging.NATIONS, staging.REGIONS)
+_STAGING = (staging.CUSTOMERS, staging.ORDERS, staging.LINES, staging.NATIONS, staging.REGIONS)
 
 # Upstream first.
-MODELS = (ADDRESS_MODEL, ORDER_TOTALS, DIMENSION, FACT, MART)
+MODELS = (*map(Model.staged, _STAGING), ADDRESS_MODEL, ORDER_TOTALS, DIMENSION, FACT, MART)
 
-SALES_MODELS = tuple(model.name for model in (*VIEWS, ORDER_TOTALS, DIMENSION, FACT, MART))
+SALES_MODELS = tuple(model.name for model in MODELS if model is not ADDRESS_MODEL)
 
-_VIEWS = {view.name: view for view in VIEWS}
 _MODELS = {model.name: model for model in MODELS}
 
 
@@ -107,7 +127,7 @@ class ComputedModels(dict):
         self.sources = sources
 
     def __missing__(self, name: str) -> DataFrame:
-        rows = _VIEWS[name].read(self.sources) if name in _VIEWS else _MODELS[name].rows(self)
+        rows = _MODELS[name].rows(self) if name in _MODELS else self.sources.read(name)
         return self.setdefault(name, rows)
 
 
@@ -117,15 +137,40 @@ def sales_models(spark: SparkSession, source_dir: str) -> ComputedModels:
 
 
 class StoredModels(dict):
-    """Models by name, as built in a target. An ephemeral one is computed from its inputs."""
+    """Models by name, as built in a target. An ephemeral one is computed from its inputs.
+
+    ``sources`` are needed only to compute a model that reads one directly.
+    """
 
-    def __init__(self, target: Target, models: Sequence[Model] = MODELS):
+    def __init__(
+        self, target: Target, models: Sequence[Model] = MODELS, sources: Sources | None = None
+    ):
         super().__init__()
         self.target = target
+        self.sources = sources
         self.models = {model.name: model for model in models}
 
     def __missing__(self, name: str) -> DataFrame:
         model = self.models.get(name)
-        if model and model.ephemeral:
+        if model and model.materialization == EPHEMERAL:
             return self.setdefault(name, model.rows(self))
+        if self._is_source(name):
+            return self.setdefault(name, self.sources.read(name))
         return self.setdefault(name, self.target.read(model.relation if model else name))
+
+    def query(self, model: Model) -> str:
+        """A model as SQL that names its stored inputs and spells out the others."""
+        if model.query is None:
+            raise UnknownModelError(f"{model.name} has no SQL form, so no view can contain it")
+        return model.query.format(*map(self._in_sql, model.inputs))
+
+    def _in_sql(self, name: str) -> str:
+        model = self.models.get(name)
+        if model and model.materialization == EPHEMERAL:
+            return f"({self.query(model)})"
+        if self._is_source(name):
+            return f"({self.sources.query(name)})"
+        return self.target.qualified(model.relation if model else name)
+
+    def _is_source(self, name: str) -> bool:
+        return self.sources is not None and name in self.sources.tables

@@ -39,6 +39,11 @@ class StagingModel:
     def annotations(self) -> Annotations:
         return Annotations(self.description, {item.name: item.description for item in self.columns})
 
+    @property
+    def query(self) -> str:
+        """``stage`` as SQL over ``{0}``."""
+        return f"SELECT {', '.join(self._select_list())} FROM {{0}}"
+
     def stage(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Stage rows that have the source's columns, passing the ``keep`` columns through."""
         return rows.selectExpr(*self._select_list(), *keep)
@@ -49,7 +54,7 @@ class StagingModel:
 
     def publish(self, sources: Sources, target: Target) -> DataFrame:
         """Publish the model as a described view of its source, and return that view."""
-        query = f"SELECT {', '.join(self._select_list())} FROM ({sources.query(self.source)})"
+        query = self.query.format(f"({sources.query(self.source)})")
         target.publish_view(self.name, query, self.annotations)
         return target.read(self.name)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name. With ``pad``, absent columns are null."""
+    return reduce(lambda first, second: first.unionByName(second, pad), frames)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
@@ -31,8 +31,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few local rows, such as model parameters, passed through Arrow with no Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), struct).coalesce(1)
+    columns = {name: [row[number] for row in rows] for number, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
 def aggregate_to_rows(rows: DataFrame, results: Iterable[Column]) -> DataFrame:

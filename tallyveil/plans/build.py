@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyveil.errors import MissingRelationError, UnknownModelError
-from tallyveil.functions.money import total
-from tallyveil.models.address import ADDRESS_SEED
-from tallyveil.models.project import DIMENSION, FACT, MART, MODELS, VIEWS, Model, StoredModels
-from tallyveil.models.staging import StagingModel
-from tallyveil.operators.frames import labelled, union_all
+
+from tallyveil.errors import MissingRelationError, SourceError, UnknownModelError
+from tallyveil.masking.declared import declared_tags
+from tallyveil.models.project import (
+    EPHEMERAL,
+    MATERIALIZATIONS,
+    MODELS,
+    TABLE,
+    VIEW,
+    Model,
+    StoredModels,
+)
 from tallyveil.plans.journal import BuildEntry, last_build, record_build
 from tallyveil.session import concurrently
 from tallyveil.sources.tables import Sources
+from tallyveil.storage.annotations import Tag
 from tallyveil.storage.target import Target
 
-CONTROL_AMOUNTS = {
-    DIMENSION.relation: "account_balance",
-    FACT.relation: "net_sales_amount",
-    MART.relation: "net_sales_amount",
-}
-
 
 @dataclass(frozen=True)
 class BuildResult:
@@ -40,104 +39,138 @@ def build(
     target: Target,
     select: Collection[str] | None = None,
     models: Sequence[Model] = MODELS,
+    *,
+    materializations: Mapping[str, str] | None = None,
+    declarations: DataFrame | None = None,
+    computed: Mapping[str, DataFrame] | None = None,
 ) -> BuildResult:
     """Build the selected models, by default all, upstream first.
 
     A selected model reads its other inputs as they are stored; nothing else is touched. Unknown
     names and missing inputs are rejected before anything is written.
+
+    ``materializations`` keeps any model as a view, a table or ephemeral instead of its default.
+    Given ``declarations``, with the columns of ``model_columns``, each model gets exactly the tags
+    declared for it there. ``computed`` holds ephemeral models that the caller has worked out.
     """
-    known = [item.name for item in (*VIEWS, *models)]
+    known = [model.name for model in models]
     selected = known if select is None else list(select)
-    unknown = sorted(set(selected) - set(known))
-    if unknown:
+    chosen = dict(materializations or {})
+    if unknown := sorted({*selected, *chosen} - set(known)):
         raise UnknownModelError(f"unknown models {unknown}; the project has {known}")
-    _require_inputs(target, selected, models)
-    entry = BuildEntry(uuid4().hex, selected, _fingerprints(sources, selected))
+    if unknown := sorted(set(chosen.values()) - set(MATERIALIZATIONS)):
+        raise UnknownModelError(f"unknown materializations {unknown}; there are {MATERIALIZATIONS}")
+
+    earlier = last.materializations if (last := last_build(target)) else {}
+    entry = BuildEntry(
+        uuid4().hex,
+        selected,
+        location=sources.location,
+        materializations={name: earlier[name] for name in earlier.keys() - set(selected)} | chosen,
+        tags={} if declarations is None else declared_tags(declarations, selected),
+    )
+    entry = replace(entry, fingerprints=_fingerprints(sources, target, entry, models))
     record_build(target, entry)
-    return _run(sources, target, entry, models)
+    return _run(sources, target, entry, models, computed or {})
 
 
 def resume(sources: Sources, target: Target, models: Sequence[Model] = MODELS) -> BuildResult:
     """Finish the target's last build, keeping the tables that it had completed.
 
-    If the sources have changed since, those tables are stale and the build starts over.
+    If a source or stored input has changed since, those tables are stale and the build starts over.
     """
     entry = last_build(target)
-    if entry.fingerprints != _fingerprints(sources, entry.selected):
-        return build(sources, target, entry.selected, models)
-    return _run(sources, target, entry, models)
-
-
-def control_totals(target: Target, result: BuildResult) -> DataFrame:
-    """Rows and money in each stored sales table, to show that a restart lost and added nothing."""
-    return union_all(
-        target.read(table).agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(amount).alias("amount_total"),
-            F.lit(table in result.reused).alias("reused"),
-        )
-        for table, amount in CONTROL_AMOUNTS.items()
-    )
+    if entry is None:
+        raise MissingRelationError(f"target {target.name} has no build to resume")
+    found = _fingerprints(sources, target, entry, models)
+    if found != entry.fingerprints:
+        entry = replace(entry, build_id=uuid4().hex, location=sources.location, fingerprints=found)
+        record_build(target, entry)
+    return _run(sources, target, entry, models, {})
 
 
-def relation_report(stored: StoredModels, check_report: DataFrame) -> DataFrame:
-    """Each relation of the built project: how it is kept, its rows, and how its checks went."""
-    kinds = [
-        (ADDRESS_SEED.name, ADDRESS_SEED.name, "seed"),
-        *((view.name, view.name, "view") for view in VIEWS),
-        *((model.name, model.relation, model.materialization) for model in MODELS),
-    ]
-    sizes = union_all(
-        labelled(
-            stored[name].agg(F.count("*").alias("row_count")),
-            model_name=name,
-            relation_name=relation,
-            materialization=kind,
-        )
-        for name, relation, kind in kinds
-    )
-    checks = check_report.groupBy("model_name").agg(
-        F.count("*").cast("int").alias("check_count"),
-        F.count_if(~F.col("passed")).cast("int").alias("failed_checks"),
-    )
-    return sizes.join(checks, "model_name", "left").drop("model_name").fillna(0)
+def built_models(target: Target) -> StoredModels:
+    """The target's models, each as its last build kept it."""
+    entry = last_build(target)
+    if entry is None or not entry.materializations:
+        return StoredModels(target)
+    return StoredModels(target, _configured(MODELS, entry), Sources(target.spark, entry.location))
+
+
+def _configured(models: Sequence[Model], entry: BuildEntry) -> list[Model]:
+    def configure(model: Model) -> Model:
+        if model.name in entry.tags:
+            tags = {column: Tag(*tag) for column, tag in entry.tags[model.name].items()}
+            model = replace(model, annotations=replace(model.annotations, tags=tags, all_tags=True))
+        kind = entry.materializations.get(model.name, model.materialization)
+        return replace(model, materialization=kind)
+
+    return [configure(model) for model in models]
 
 
 def _run(
-    sources: Sources, target: Target, entry: BuildEntry, models: Sequence[Model]
+    sources: Sources,
+    target: Target,
+    entry: BuildEntry,
+    models: Sequence[Model],
+    computed: Mapping[str, DataFrame],
 ) -> BuildResult:
-    def publish(view: StagingModel) -> tuple[str, DataFrame]:
-        return view.name, view.publish(sources, target)
-
-    stored = StoredModels(target, models)
-    views = [view for view in VIEWS if view.name in entry.selected]
-    stored.update(concurrently(target.spark, publish, views))
-    written, reused = [], []
-    for model in models:
-        if model.ephemeral or model.name not in entry.selected:
-            continue
-        if target.properties(model.relation).get("build_id") == entry.build_id:
-            reused.append(model.relation)
-        else:
+    stored = StoredModels(target, _configured(models, entry), sources)
+    stored.update(computed)
+    selected = [model for model in stored.models.values() if model.name in entry.selected]
+    tables = [model.relation for model in selected if model.materialization == TABLE]
+    reused = [name for name in tables if target.properties(name).get("build_id") == entry.build_id]
+
+    def make(model: Model) -> None:
+        if model.materialization == VIEW:
+            target.publish_view(model.relation, stored.query(model), model.annotations)
+        elif model.materialization == TABLE and model.relation not in reused:
             model.write(target, stored, build_id=entry.build_id)
-            written.append(model.relation)
-    return BuildResult(written, reused)
 
+    staged = [model for model in selected if set(model.inputs) <= set(sources.tables)]
+    others = [model for model in selected if model not in staged]
+    if any(model.materialization == VIEW for model in others):
+        target.attach()
+    concurrently(target.spark, make, staged)
+    for model in others:
+        make(model)
+    for model in reversed(selected):
+        if model.materialization == EPHEMERAL and target.has(model.relation):
+            _withdraw_unless_read(target, model.relation)
+    return BuildResult([name for name in tables if name not in reused], reused)
 
-def _require_inputs(target: Target, selected: Collection[str], models: Sequence[Model]) -> None:
-    needed = set(selected)
-    for model in reversed(models):
-        if model.name in selected or (model.ephemeral and model.name in needed):
-            needed.update(model.inputs)
-    relations = {model.name: model.relation for model in models}
-    unstored = {*selected, *(model.name for model in models if model.ephemeral)}
-    missing = [name for name in needed - unstored if not target.has(relations.get(name, name))]
-    if missing:
-        raise MissingRelationError(f"build {sorted(missing)} in target {target.name} first")
+
+def _withdraw_unless_read(target: Target, relation: str) -> None:
+    queries = (target.version(name).query for name in target.relations())
+    if not any(relation in target.named_in(query) for query in queries):
+        target.withdraw(relation)
 
 
-def _fingerprints(sources: Sources, selected: Collection[str]) -> dict[str, str]:
-    names = [view.source for view in VIEWS if view.name in selected]
-    sources.require(*names)
-    return {sources.path(name): sources.fingerprint(name) for name in names}
+def _fingerprints(
+    sources: Sources, target: Target, entry: BuildEntry, models: Sequence[Model]
+) -> dict[str, str]:
+    """The state of each source and stored relation that the build reads, even through views."""
+    by_name = {model.name: model for model in _configured(models, entry)}
+    needed = set(entry.selected)
+    for model in reversed(by_name.values()):
+        if model.name in entry.selected or model.name in needed and model.materialization != TABLE:
+            needed.update(model.inputs)
+    source_names = sorted(needed & set(sources.tables))
+    upstream = [by_name[name] for name in needed - set(entry.selected) if name in by_name]
+    stored = [
+        *(model.relation for model in upstream if model.materialization != EPHEMERAL),
+        *(needed - set(by_name) - set(source_names)),
+    ]
+    if missing := sorted(name for name in stored if not target.has(name)):
+        raise MissingRelationError(f"build {missing} in target {target.name} first")
+
+    sources.require(*source_names)
+    queries = {name: target.version(name).query for name in stored}
+    for model in upstream:
+        for name in set(model.inputs) & set(source_names):
+            if (query := queries.get(model.relation)) and sources.query(name) not in query:
+                raise SourceError(f"{model.name} does not read {sources.path(name)}; select it too")
+    read = {*stored, *(name for query in queries.values() for name in target.named_in(query))}
+    return {sources.path(name): sources.fingerprint(name) for name in source_names} | {
+        target.qualified(name): str(target.version(name).number) for name in read
+    }

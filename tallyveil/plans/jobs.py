@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyveil.incremental.changes import CHANGE_COLUMNS, with_changes
+from tallyveil.masking.audits import seen_values
+from tallyveil.masking.declared import as_declarations
+from tallyveil.masking.policies import LEVEL_1, LEVEL_2, MASK_ANONYMOUS, MASK_HASH, UNCLEARED_ROLE
 from tallyveil.models import sales, staging
-from tallyveil.models.address import load_archived_seed
+from tallyveil.models.address import ADDRESS_SEED, load_archived_seed
 from tallyveil.models.project import (
+    ADDRESS_MODEL,
     DIMENSION,
     FACT,
     MART,
+    ORDER_TOTALS,
     SALES_MODELS,
     ComputedModels,
-    StoredModels,
 )
 from tallyveil.operators.diff import diff_by_key
-from tallyveil.plans.build import build, relation_report
+from tallyveil.plans.build import build, built_models
 from tallyveil.plans.dev_sample import sample_counts, write_sample
+from tallyveil.plans.reports import relation_report
 from tallyveil.quality.quarantine import accepted_models, screen_sources
 from tallyveil.quality.suite import run_suite
-from tallyveil.session import concurrently
+from tallyveil.session import concurrently, side_by_side
 from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.storage.annotations import Tag
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
 
+CUSTOMER_TAGS = {
+    ("stg_customers", "customer_name"): Tag(LEVEL_1, MASK_HASH),
+    ("stg_customers", "market_segment"): Tag(LEVEL_2, MASK_ANONYMOUS),
+    ("dim_customers", "customer_name"): Tag(LEVEL_1, MASK_HASH),
+    ("fct_orders", "customer_name"): Tag(LEVEL_1, MASK_HASH),
+}
+
 
 def project_build(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Load the seed, build every model, run the checks and report on each relation.
@@ -33,10 +48,36 @@ def project_build(spark: SparkSession, source_dir: str, target: Target | None =
     """
     target = target or Target.scratch(spark)
     sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS, "address_csv_lines")
-    load_archived_seed(sources, target)
-    build(sources, target)
-    built = StoredModels(target)
-    return relation_report(built, run_suite(built, target).report)
+    # The fact and the checks both need the roll-up, so the lines are joined once for the two.
+    _, order_totals = side_by_side(
+        spark,
+        lambda: load_archived_seed(sources, target),
+        lambda: materialize(ComputedModels(sources)[ORDER_TOTALS.name], "order_totals"),
+    )
+    build(sources, target, computed={ORDER_TOTALS.name: order_totals})
+    built = built_models(target)
+    built[ORDER_TOTALS.name] = order_totals
+    return relation_report(built, run_suite(built, target))
+
+
+def build_declared_tags(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Rebuild the project with declared tags only, and show what uncleared readers see of them.
+
+    The address table is declared in ``model_columns`` and the sales models by ``CUSTOMER_TAGS``. A
+    new target gets a first build, so the result always shows what survived a rebuild.
+    """
+    target = target or Target.scratch(spark)
+    sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS, "model_columns")
+    address = sources.read("model_columns").where(f"model_name = '{ADDRESS_MODEL.name}'")
+    declarations = address.unionByName(as_declarations(spark, CUSTOMER_TAGS), True)
+    undeclared_seed = replace(ADDRESS_SEED, annotations=replace(ADDRESS_SEED.annotations, tags={}))
+    load_archived_seed(sources, target, undeclared_seed)
+    if not target.has(MART.relation):
+        build(sources, target, declarations=declarations)
+    build(sources, target, declarations=declarations)
+    return seen_values(target, UNCLEARED_ROLE)
 
 
 def mart_sales_by_region(

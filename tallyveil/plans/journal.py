@@ -4,32 +4,35 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from tallyveil.errors import MissingRelationError
 from tallyveil.storage.files import RecordFolder
 from tallyveil.storage.target import Target
 
 
 @dataclass(frozen=True)
 class BuildEntry:
-    """What a build set out to do, and on which source files. Finished tables carry its id."""
+    """What a build set out to do, and on which inputs. Finished tables carry its id.
+
+    ``materializations`` lists every model of the target that is not kept in its default way, and
+    ``tags`` the declared (name, value) of each tagged column, by model.
+    """
 
     build_id: str
     selected: Sequence[str]
-    fingerprints: Mapping[str, str]
+    fingerprints: Mapping[str, str] = field(default_factory=dict)
+    location: str = ""
+    materializations: Mapping[str, str] = field(default_factory=dict)
+    tags: Mapping[str, Mapping[str, Sequence[str]]] = field(default_factory=dict)
 
 
 def record_build(target: Target, entry: BuildEntry) -> None:
-    journal = _journal(target)
-    journal.add(journal.latest() + 1, json.dumps(asdict(entry), indent=1))
+    _journal(target).append(json.dumps(asdict(entry), indent=1))
 
 
-def last_build(target: Target) -> BuildEntry:
-    journal = _journal(target)
-    if not journal.latest():
-        raise MissingRelationError(f"target {target.name} has no build to resume")
-    return BuildEntry(**json.loads(journal.read(journal.latest())))
+def last_build(target: Target) -> BuildEntry | None:
+    text = _journal(target).newest()
+    return BuildEntry(**json.loads(text)) if text else None
 
 
 def _journal(target: Target) -> RecordFolder:

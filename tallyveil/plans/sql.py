@@ -1,7 +1,8 @@
 """The results of the multi-step jobs in plain DuckDB SQL, which the tests hold them to."""
 
 from tallyveil.incremental.sql import over_changed_orders
-from tallyveil.models.sql import FCT_ORDERS_SQL, SALES_BY_REGION_SQL
+from tallyveil.masking.sql import DECLARED_TAGS_SQL, hashed, redacted
+from tallyveil.models.sql import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL, SALES_BY_REGION_SQL
 from tallyveil.quality.sql import CHECK_REPORT_SQL, SALES_MODELS_SQL
 from tallyveil.sources.sql import SEED_ROWS_SQL
 
@@ -68,3 +69,33 @@ SELECT c_custkey AS customer_key, customer_rows,
 FROM (SELECT c_custkey, count(*) AS customer_rows FROM src_customer GROUP BY ALL)
 WHERE sha256(c_custkey::VARCHAR)[1] IN ('0', '1')
 """
+
+SEEN_TAGGED_VALUES_SQL = f"""
+WITH names(relation_name, value) AS (
+    SELECT 'stg_customers', c_name FROM src_customer
+    UNION ALL SELECT 'dim_customers', customer_name FROM ({DIM_CUSTOMERS_SQL})
+    UNION ALL SELECT 'fct_orders', customer_name FROM ({FCT_ORDERS_SQL})
+),
+address AS (
+    SELECT unnest(['country', 'zip', 'prefecture', 'city', 'address', 'tel', 'fax']) AS column_name,
+           unnest([country, zip, prefecture, city, address, tel, fax]) AS value
+    FROM ({SEED_ROWS_SQL})
+),
+cells(relation_name, column_name, tag_name, tag_value, value) AS (
+    SELECT relation_name, 'customer_name', 'masking_policy_secure_level_1', 'mask_hash', value
+    FROM names
+    UNION ALL
+    SELECT 'stg_customers', 'market_segment', 'masking_policy_secure_level_2', 'mask_anonymous',
+           c_mktsegment
+    FROM src_customer
+    UNION ALL
+    SELECT 'address', column_name, tags[1].tag_name, tags[1].tag_value, value
+    FROM address JOIN ({DECLARED_TAGS_SQL}) USING (column_name)
+    WHERE model_name = 'mp_address' AND len(tags) > 0
+)
+SELECT * EXCLUDE (value),
+       if(tag_value = 'mask_hash', {hashed("value")}, {redacted("value")}) AS seen_value,
+       count(*) AS row_count
+FROM cells
+GROUP BY ALL
+"""

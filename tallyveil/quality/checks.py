@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.operators.frames import aggregate_to_rows, rows_where, union_all
-from tallyveil.operators.joins import skew_join, unmatched_keys
+from tallyveil.operators.joins import flag_matches, skew_join, unmatched_keys
 
 Models = Mapping[str, DataFrame]
 
@@ -97,71 +97,91 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Every value occurs in the column of the same name of the ``parent`` model."""
+    """Every value occurs in the ``parent`` model's column ``field``, by default of the same name."""
 
     name = "relationships"
     parent: str
+    field: str | None = None
 
     def mark_bad(self, values: DataFrame, models: Models) -> tuple[DataFrame, Column]:
-        found = f"in_{self.parent}"
-        parents = models[self.parent].select(F.col(self.column).alias("value")).distinct()
+        found = f"in_{self.parent}_{self.field or self.column}"
+        parents = self._parent_keys(models).toDF("value").distinct()
         matched = values.join(parents.withColumn(found, F.lit(True)), "value", "left")
         return matched, F.expr(f"value IS NOT NULL AND {found} IS NULL")
 
     def violations(self, models: Models) -> DataFrame:
         """The model's rows whose value has no parent."""
-        orphans = unmatched_keys(models[self.model], models[self.parent], self.column)
-        return skew_join(models[self.model], orphans, self.column, "left_semi")
+        return skew_join(models[self.model], self._orphans(models), self.column, "left_semi")
+
+    def flagged(self, models: Models, flag: str) -> DataFrame:
+        """All the model's rows, with the boolean ``flag`` true for the violations."""
+        return flag_matches(models[self.model], self._orphans(models), self.column, flag)
+
+    def _orphans(self, models: Models) -> DataFrame:
+        return unmatched_keys(models[self.model], self._parent_keys(models), self.column)
+
+    def _parent_keys(self, models: Models) -> DataFrame:
+        return models[self.parent].select(F.col(self.field or self.column).alias(self.column))
 
 
 def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:
     """One row per check, in one plan, so that no failure keeps another check from running.
 
-    Columns: model_name, column_name, check_name, checked_rows (those with a value), failures,
-    bad_values (distinct) and passed. Checks on the same column share one scan and one aggregate,
-    and only distinct values are ever joined. Columns that need only be present share a scan too.
+    Columns: model_name, column_name, check_name, row_count, checked_rows (those with a value),
+    failures, bad_values (distinct) and passed. Checks on the same column share one scan and one
+    aggregate, and only distinct values are ever joined. Columns that need only be present are
+    counted along with another column of their model.
     """
     by_column, presence = defaultdict(list), defaultdict(list)
     for check in checks:
         by_column[check.model, check.column].append(check)
-    reports = []
-    for (model, _), group in by_column.items():
+    for (model, column), group in list(by_column.items()):
         if all(isinstance(check, NotNull) for check in group):
-            presence[model] += group
-        else:
-            reports.append(_check_values(models, group))
+            presence[model] += by_column.pop((model, column))
+    reports = [
+        _check_values(models, group, presence.pop(model, []))
+        for (model, _), group in by_column.items()
+    ]
     reports += [_check_presence(models[model], group) for model, group in presence.items()]
     return union_all(reports).withColumn("passed", F.col("failures") == 0)
 
 
-def _check_values(models: Models, checks: Sequence[Check]) -> DataFrame:
-    values = _value_counts(models[checks[0].model], checks[0].column)
-    checked = rows_where(F.col("value").isNotNull())
-    results = []
+def _check_values(models: Models, checks: Sequence[Check], presence: Sequence[Check]) -> DataFrame:
+    counts = [F.count(check.column).alias(f"present_{n}") for n, check in enumerate(presence)]
+    values = _value_counts(models[checks[0].model], checks[0].column, *counts)
+    everything, checked = rows_where(F.lit(True)), rows_where(F.col("value").isNotNull())
+    results = [
+        _presence_result(check, everything, rows_where(F.lit(True), f"present_{n}"))
+        for n, check in enumerate(presence)
+    ]
     for check in checks:
         values, bad = check.mark_bad(values, models)
-        results.append(_result(check, checked, check.failures(bad), F.count_if(bad)))
+        results.append(_result(check, everything, checked, check.failures(bad), F.count_if(bad)))
     return aggregate_to_rows(values, results)
 
 
 def _check_presence(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    results = []
-    for check in checks:
-        nulls = F.count("*") - F.count(check.column)
-        results.append(_result(check, F.count(check.column), nulls, F.least(nulls, F.lit(1))))
+    results = (_presence_result(check, F.count("*"), F.count(check.column)) for check in checks)
     return aggregate_to_rows(rows, results)
 
 
-def _result(check: Check, checked_rows: Column, failures: Column, bad_values: Column) -> Column:
+def _presence_result(check: Check, rows: Column, present: Column) -> Column:
+    return _result(check, rows, present, rows - present, F.least(rows - present, F.lit(1)))
+
+
+def _result(
+    check: Check, rows: Column, checked_rows: Column, failures: Column, bad_values: Column
+) -> Column:
     return F.struct(
         F.lit(check.model).alias("model_name"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
+        rows.alias("row_count"),
         checked_rows.alias("checked_rows"),
         failures.alias("failures"),
         bad_values.alias("bad_values"),
     )
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("value")).count()
+def _value_counts(rows: DataFrame, column: str, *aggregates: Column) -> DataFrame:
+    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("count"), *aggregates)

@@ -44,7 +44,7 @@ def dq_suite(spark: SparkSession, source_dir: str, target: Target | None = None)
     result = run_suite(models, target or Target.scratch(spark))
     if not result.passed:
         _log.warning("some checks failed; the report says which")
-    return result.report
+    return result.report.drop("row_count")
 
 
 def dq_unique(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:

@@ -65,6 +65,7 @@ CHECK_REPORT = Annotations(
         "model_name": "The model that was checked.",
         "column_name": "The column that was checked.",
         "check_name": "The kind of check.",
+        "row_count": "The model's rows.",
         "failures": "Repeated values for unique; failing rows for every other check.",
         "passed": "True if there are no failures.",
     },
@@ -75,6 +76,7 @@ CHECK_REPORT = Annotations(
 class SuiteResult:
     """The stored report of a run of checks."""
 
+    checks: Sequence[Check]
     report: DataFrame
 
     @property
@@ -88,4 +90,4 @@ def run_suite(
 ) -> SuiteResult:
     """Run the checks and store their report in the target's ``quality`` area."""
     report = run_checks(models, checks).select(*CHECK_REPORT.columns)
-    return SuiteResult(target.area("quality").store("check_report", report, CHECK_REPORT))
+    return SuiteResult(checks, target.area("quality").store("check_report", report, CHECK_REPORT))

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Batches and graph steps repeat their plans, so the generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table's few dozen monthly folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 
@@ -41,3 +43,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for a few different actions."""
+    return concurrently(spark, lambda action: action(), actions)

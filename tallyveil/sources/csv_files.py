@@ -32,6 +32,12 @@ def write_lines(lines: DataFrame, folder: str, header: str) -> None:
     records.select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep=LINE_END)
 
 
+def read_records(spark: SparkSession, folder: str, header: str) -> DataFrame:
+    """The lines of a folder made by ``write_lines``, less the headers, in one pass and unnumbered."""
+    text = spark.read.text(folder, lineSep=LINE_END).where(F.col("value") != header)
+    return text.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line_text"))
+
+
 @contextmanager
 def read_lines(
     spark: SparkSession, folder: str, line_separator: str | None = None

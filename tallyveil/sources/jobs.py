@@ -31,7 +31,8 @@ def seed_csv_rejects(
 ) -> DataFrame:
     """Quarantine each address record that the seed load refuses, with its place and reason."""
     lines = Sources(spark, source_dir).read("address_csv_lines")
-    return seed.quarantine_rejects(lines, ADDRESS_SEED, target or Target.scratch(spark))
+    rejects = seed.quarantine_rejects(lines, ADDRESS_SEED, target or Target.scratch(spark))
+    return rejects.withColumn("file_id", rejects["file_id"].cast("bigint"))
 
 
 def seed_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:

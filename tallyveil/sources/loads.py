@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.functions.dates import moment
+from tallyveil.functions.text import literal
+from tallyveil.operators.frames import union_all
 from tallyveil.sources.tables import LOADED_AT, Sources
 
 LOAD_DATE = "load_date"
 
 
+class SourceFile(NamedTuple):
+    """A data file of a source. Its ``stamp`` changes if it is overwritten."""
+
+    source: str
+    path: str
+    stamp: str
+
+
+def source_files(sources: Sources, names: Collection[str]) -> set[SourceFile]:
+    """The files behind some sources. None is opened."""
+    stamp = F.concat_ws(":", "length", F.unix_millis("modificationTime"))
+    listings = []
+    for name in names:
+        uris = sources.scan(name).inputFiles()
+        if paths := [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(uri)) for uri in uris]:
+            files = sources.spark.read.format("binaryFile").load(paths)
+            columns = F.lit(name), "_metadata.file_path", stamp
+            listings.append(files.select(*columns).toDF(*SourceFile._fields))
+    return {SourceFile(*row) for row in union_all(listings).collect()} if listings else set()
+
+
 def loaded_between(rows: DataFrame, since: str | None, until: str | None) -> DataFrame:
     """Rows loaded at or after ``since`` and before ``until``; ``None`` leaves that end open."""
     if since is not None:
@@ -23,16 +49,26 @@ def loaded_between(rows: DataFrame, since: str | None, until: str | None) -> Dat
     return rows
 
 
-def read_loads(sources: Sources, name: str, since: str | None, until: str | None) -> DataFrame:
-    """``loaded_between`` for a source, skipping other days if it is partitioned by ``load_date``.
+def read_loads(
+    sources: Sources,
+    name: str,
+    since: str | None,
+    until: str | None,
+    paths: Collection[str] | None = None,
+) -> DataFrame:
+    """``loaded_between`` for a source, or only for those of its files with the given ``paths``.
 
-    Spark cannot skip Parquet row groups by a zone-less timestamp, so a large source should be.
+    Other days are skipped if it is partitioned by ``load_date``. Spark cannot skip Parquet row
+    groups by a zone-less timestamp, so a large source should be.
     """
-    if LOAD_DATE not in sources.scan(name).columns:
-        return loaded_between(sources.read(name), since, until)
-    first, last = (moment(end).cast("date") if end else F.col(LOAD_DATE) for end in (since, until))
-    days = sources.read(name, LOAD_DATE).where(F.col(LOAD_DATE).between(first, last))
-    return loaded_between(days.drop(LOAD_DATE), since, until)
+    by_day = LOAD_DATE in sources.scan(name).columns
+    rows = sources.read(name, LOAD_DATE) if by_day else sources.read(name)
+    if paths is not None:
+        rows = rows.where(f"_metadata.file_path IN ({', '.join(map(literal, paths))})")
+    if by_day:
+        days = (moment(end).cast("date") if end else F.col(LOAD_DATE) for end in (since, until))
+        rows = rows.where(F.col(LOAD_DATE).between(*days)).drop(LOAD_DATE)
+    return loaded_between(rows, since, until)
 
 
 def load_batches(rows: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:

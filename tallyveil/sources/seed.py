@@ -7,6 +7,7 @@ JVM. A record never spans lines, and so a bad one cannot affect its neighbours.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyveil.errors import SourceError
 from tallyveil.functions.text import identifier
-from tallyveil.session import concurrently
+from tallyveil.session import side_by_side
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.target import Target
 
@@ -23,18 +24,24 @@ from tallyveil.storage.target import Target
 # quantifiers are possessive, so that a very long field needs no backtracking stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _DIGITS = "[0-9]{1,18}"
+_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_MONTH_AND_DAY = (
+    "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+    "|(?:0[13578]|1[02])-31)"
+)
 
-# For each declarable column type, the fields that it accepts and the Spark type that it gives.
-_COLUMN_TYPES = {
-    "string": (_FIELD, "string"),
-    "bigint": (f'(?:-?{_DIGITS}|"(?:-?{_DIGITS})?"|)', "bigint"),
-    "unsigned": (f'(?:{_DIGITS}|"(?:{_DIGITS})?"|)', "bigint"),
+# The values that each type other than text and decimals accepts.
+_VALUES = {
+    "bigint": f"-?{_DIGITS}",
+    "unsigned": _DIGITS,
+    "boolean": "(?i:true|false)",
+    "date": f"[0-9]{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29",
 }
 
 REJECTS = Annotations(
     "CSV records that the seed load refused. The text is unmasked.",
     {
-        "file_id": "The file that holds the record.",
+        "file_id": "The path of the file that holds the record, or its number in an archive.",
         "line_no": "Line within the file, from 1.",
         "reason": "bad_quoting, field_count, or bad_ and the name of a mistyped column.",
         "line_text": "The record as it was written.",
@@ -46,7 +53,8 @@ REJECTS = Annotations(
 class Seed:
     """A table loaded from CSV. Columns are matched by position.
 
-    Their types are ``string``, ``bigint`` or ``unsigned``, a bigint written without a sign.
+    Their types are ``string``, ``bigint``, ``unsigned`` (a bigint written without a sign),
+    ``decimal(p,s)``, ``date`` (ISO) or ``boolean``. A value that would be rounded does not fit.
     """
 
     name: str
@@ -59,7 +67,7 @@ class Seed:
 
     @property
     def field_patterns(self) -> list[str]:
-        return [_COLUMN_TYPES[kind][0] for kind in self.columns.values()]
+        return [_field_pattern(kind) for kind in self.columns.values()]
 
 
 def seed_fields(lines: DataFrame, seed: Seed, *keep: str) -> DataFrame:
@@ -82,8 +90,11 @@ def seed_fields(lines: DataFrame, seed: Seed, *keep: str) -> DataFrame:
 
 def seed_rows(lines: DataFrame, seed: Seed) -> DataFrame:
     """One typed row per good record, repeats kept."""
-    types = {identifier(name): _COLUMN_TYPES[kind][1] for name, kind in seed.columns.items()}
-    return seed_fields(lines, seed).select([F.col(name).cast(types[name]) for name in types])
+    typed = [
+        F.col(identifier(name)).cast("bigint" if kind == "unsigned" else kind)
+        for name, kind in seed.columns.items()
+    ]
+    return seed_fields(lines, seed).select(typed)
 
 
 def seed_rejects(lines: DataFrame, seed: Seed) -> DataFrame:
@@ -103,17 +114,17 @@ def seed_rejects(lines: DataFrame, seed: Seed) -> DataFrame:
 
 def quarantine_rejects(lines: DataFrame, seed: Seed, target: Target) -> DataFrame:
     """Store the refused records in the target's quarantine area and return them."""
-    rejects = seed_rejects(lines, seed)
+    rejects = seed_rejects(lines, seed).withColumn("file_id", F.col("file_id").cast("string"))
     return target.area("quarantine").store(f"{seed.name}_rejects", rejects, REJECTS)
 
 
 def load_seed(lines: DataFrame, seed: Seed, target: Target) -> DataFrame:
     """Replace the seed's table and its quarantine, and return the table read back."""
-    writes = (
+    table, _ = side_by_side(
+        target.spark,
         lambda: target.store(seed.name, seed_rows(lines, seed), seed.annotations),
         lambda: quarantine_rejects(lines, seed, target),
     )
-    table, _ = concurrently(target.spark, lambda write: write(), writes)
     return table
 
 
@@ -161,15 +172,31 @@ def infer_seed(lines: DataFrame, name: str, overrides: Mapping[str, str]) -> See
     if len(set(names)) < len(names):
         raise SourceError(f"the header of seed {name} repeats a column")
     for column, kind in overrides.items():
-        if column not in names or kind not in _COLUMN_TYPES:
-            raise SourceError(f"seed {name}: unknown column or type in override {column} {kind}")
+        _field_pattern(kind)
+        if column not in names:
+            raise SourceError(f"seed {name} has no column {column} to override")
     as_text = Seed(name, dict.fromkeys(names, "string"))
     inferred = infer_types(lines, as_text, overrides).select("column_name", "resolved_type")
     return replace(as_text, columns={**as_text.columns, **overrides, **dict(inferred.collect())})
 
 
+def _field_pattern(kind: str) -> str:
+    """The fields, quoted or not, that a column of the declared type accepts."""
+    if kind == "string":
+        return _FIELD
+    value = _VALUES.get(kind)
+    if decimal := re.fullmatch(r"decimal\((\d+), ?(\d+)\)", kind):
+        precision, scale = map(int, decimal.groups())
+        if scale <= precision and 0 < precision <= 38:
+            whole = f"(?=[0-9])0*+[0-9]{{0,{precision - scale}}}"
+            value = rf"-?{whole}(?:\.(?=[0-9])[0-9]{{0,{scale}}}0*+)?"
+    if value is None:
+        raise SourceError(f"a seed column cannot have the type {kind}")
+    return f'(?:{value}|"(?:{value})?"|)'
+
+
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no <> 1 AND line_text <> ''")
+    return lines.where("line_no IS DISTINCT FROM 1 AND line_text <> ''")
 
 
 def _is_record_of(field_patterns: Sequence[str]) -> Column:

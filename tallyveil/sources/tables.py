@@ -107,6 +107,10 @@ LOADED_TABLES = {
             "read_at": "timestamp_ntz",
         },
     ),
+    "erasure_requests": Source(
+        "erasure_requests.parquet",
+        {"request_id": "bigint", "account_id": "bigint", "requested_at": "timestamp_ntz"},
+    ),
 }
 
 # A plain TPC-H export, as other teams share it: no load times, and types of their choosing.

@@ -39,11 +39,16 @@ def without_tag(column: StructField) -> dict:
 
 @dataclass(frozen=True)
 class Annotations:
-    """What is stored beside a relation: its description and those and the tags of its columns."""
+    """What is stored beside a relation: its description and those and the tags of its columns.
+
+    Tags are added to those that the rows, or the relation they replace, already have. So no tag is
+    lost by oversight. Only with ``all_tags`` does every other column become untagged.
+    """
 
     description: str = ""
     columns: Mapping[str, str] = field(default_factory=dict)
     tags: Mapping[str, Tag] = field(default_factory=dict)
+    all_tags: bool = False
 
     @classmethod
     def of(cls, schema: StructType, description: str = "") -> Annotations:
@@ -65,7 +70,7 @@ class Annotations:
         return rows.select([self._annotated(column) for column in rows.schema])
 
     def _annotated(self, column: StructField) -> Column:
-        metadata = dict(column.metadata)
+        metadata = without_tag(column) if self.all_tags else dict(column.metadata)
         if column.name in self.columns:
             metadata[COMMENT] = self.columns[column.name]
         if column.name in self.tags:

@@ -13,6 +13,8 @@ from tallyveil.errors import PublishError
 from tallyveil.functions.text import identifier, literal
 from tallyveil.storage.annotations import Annotations
 
+_VERSION = "'tallyveil.version'"
+
 
 def register_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database. Two folders may not share a name, or each would read the other's views."""
@@ -30,7 +32,7 @@ def register_view(spark: SparkSession, name: str, query: str, annotations: Annot
     )
     column_list = f"({columns})" if columns else ""
     if replaceable_kind(spark, name) == "TABLE":
-        _forget(spark, name)
+        forget(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} {column_list} {_notes(annotations)} AS {query}")
 
 
@@ -38,7 +40,7 @@ def register_table(
     spark: SparkSession, name: str, folder: str, schema: StructType, description: str
 ) -> None:
     """Point ``name`` at a finished folder, as an external table."""
-    _forget(spark, name)
+    forget(spark, name)
     spark.catalog.createTable(name, folder, "parquet", schema, description)
 
 
@@ -67,16 +69,43 @@ def register_partitioned_table(
         f"PARTITIONED BY ({', '.join(map(identifier, partition_by))}) "
         f"LOCATION {literal(folder)} {_notes(annotations)}"
     )
-    if locations:
-        partitions = " ".join(
-            f"PARTITION ({_partition_spec(partition)}) LOCATION {literal(location)}"
-            for partition, location in locations.items()
-        )
-        spark.sql(f"ALTER TABLE {pending} ADD {partitions}")
-    _forget(spark, name)
+    _add_partitions(spark, pending, locations)
+    forget(spark, name)
     spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
 
 
+def repoint_table(
+    spark: SparkSession, name: str, before: Mapping[str, str], after: Mapping[str, str]
+) -> None:
+    """Move a table's partitions to other folders, without its name ever being absent.
+
+    Only partitions that differ are touched. The table is external, so no file is deleted.
+    """
+    if "" in after:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(after[''])}")
+        return
+    present = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    _add_partitions(spark, name, {key: after[key] for key in after.keys() - present})
+    if gone := present - after.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_spec, gone))}")
+    for key in present & after.keys():
+        if after[key] != before.get(key):
+            location = literal(after[key])
+            spark.sql(f"ALTER TABLE {name} {_partition_spec(key)} SET LOCATION {location}")
+
+
+def shown_version(spark: SparkSession, name: str) -> int | None:
+    """The version of a table that its catalog entry was last brought up to, if there is one."""
+    if replaceable_kind(spark, name) != "TABLE":
+        return None
+    (noted,) = spark.sql(f"SHOW TBLPROPERTIES {name} ({_VERSION})").collect()
+    return int(noted.value) if noted.value.isdigit() else None
+
+
+def note_version(spark: SparkSession, name: str, number: int) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_VERSION} = '{number}')")
+
+
 def replaceable_kind(spark: SparkSession, name: str) -> str | None:
     """``TABLE`` or ``VIEW`` if the name is taken. A table that owns its data is refused."""
     if not spark.catalog.tableExists(name):
@@ -87,11 +116,21 @@ def replaceable_kind(spark: SparkSession, name: str) -> str | None:
     return "VIEW" if kind == "VIEW" else "TABLE"
 
 
-def _forget(spark: SparkSession, name: str) -> None:
+def forget(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog, leaving any files as they are."""
     if kind := replaceable_kind(spark, name):
         spark.sql(f"DROP {kind} {name}")
 
 
+def _add_partitions(spark: SparkSession, name: str, locations: Mapping[str, str]) -> None:
+    if locations:
+        partitions = " ".join(
+            f"{_partition_spec(partition)} LOCATION {literal(location)}"
+            for partition, location in locations.items()
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+
+
 def _notes(annotations: Annotations) -> str:
     comment = f"COMMENT {literal(annotations.description)}"
     tags = ", ".join(
@@ -103,4 +142,5 @@ def _notes(annotations: Annotations) -> str:
 
 def _partition_spec(partition: str) -> str:
     pairs = (part.split("=") for part in partition.split("/"))
-    return ", ".join(f"{identifier(column)} = {literal(value)}" for column, value in pairs)
+    values = ", ".join(f"{identifier(column)} = {literal(value)}" for column, value in pairs)
+    return f"PARTITION ({values})"

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own writes. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -35,6 +38,16 @@ class Files:
         modified = self._system.getFileStatus(self._path(path)).getModificationTime()
         return f"{content.getFileCount()}:{content.getLength()}:{modified}"
 
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """An unused path for a write of this process."""
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        _own_folders.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if this process made it with ``new_folder``, and say whether it did."""
+        return folder in _own_folders and self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -70,6 +83,14 @@ class RecordFolder:
     def read(self, number: int) -> str:
         return self.files.read_text(self._record(number))
 
+    def newest(self) -> str | None:
+        """The text of the latest record, if there is one."""
+        number = self.latest()
+        return self.read(number) if number else None
+
+    def append(self, text: str) -> None:
+        self.add(self.latest() + 1, text)
+
     def add(self, number: int, text: str) -> None:
         """Raises ``FileExistsError`` if another writer has taken the number."""
         self.files.create_text(self._record(number), text)

@@ -17,17 +17,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from tallyveil.errors import MissingRelationError, PublishError
+from tallyveil.errors import MaskingError, MissingRelationError, PublishError
+from tallyveil.masking.editions import follow_tags
 from tallyveil.masking.policies import STANDARD_POLICIES, Policies
 from tallyveil.operators.frames import empty_frame
 from tallyveil.storage import catalog
-from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.annotations import Annotations, Tag
 from tallyveil.storage.files import Files, RecordFolder
 from tallyveil.storage.scratch import scratch_path
+from tallyveil.storage.suppression import without_erased
 from tallyveil.storage.versions import Version, leading_value
 
 _log = logging.getLogger(__name__)
 
+WRITE_PREFIX = "_write="
+
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -40,21 +44,21 @@ class Draft:
 
 
 class Target:
-    """The database ``name``, stored under ``root/name``, whose tags obey ``policies``.
+    """The database ``name``, stored under ``root/name``.
 
-    Each relation may have one writer at a time and any number of readers.
+    Each relation may have one writer at a time and any number of readers. A relation keeps its
+    masking tags when it is replaced, and its published editions follow when they change.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, root: str, policies: Policies = STANDARD_POLICIES
-    ):
+    def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
         self.name = _checked(name)
-        self.policies = policies
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.folder = f"{self.root}/{name}"
         self._records: dict[tuple[str, int], Version] = {}
+        self._areas: dict[str, Target] = {}
+        self._policies = RecordFolder(self.files, f"{self.folder}/_policies")
         catalog.register_database(spark, name, self.folder)
 
     @classmethod
@@ -63,12 +67,26 @@ class Target:
         return cls(spark, f"{label}_{uuid4().hex[:12]}", scratch_path(spark, "target"))
 
     def area(self, purpose: str) -> Target:
-        """A sibling database and folder, which can be given its own access rights."""
-        return Target(self.spark, f"{self.name}_{purpose}", self.root, self.policies)
-
-    def with_policies(self, policies: Policies) -> Target:
-        """The same target, accepting the tags that ``policies`` define."""
-        return Target(self.spark, self.name, self.root, policies)
+        """A sibling database and folder with the same policies, and access rights of its own."""
+        if purpose not in self._areas:
+            area = Target(self.spark, f"{self.name}_{purpose}", self.root)
+            area._policies = self._policies
+            self._areas[purpose] = area
+        return self._areas[purpose]
+
+    @property
+    def policies(self) -> Policies:
+        """The policies that the target's tags obey."""
+        stored = self._policies.newest()
+        return Policies.from_json(stored) if stored else STANDARD_POLICIES
+
+    def add_policies(self, policies: Policies) -> None:
+        """Store further policies with the target, so that later sessions honour their tags too."""
+        merged = self.policies.merged_with(policies)
+        if merged != self.policies:
+            self._policies.append(merged.to_json())
+            for name in self.relations():
+                follow_tags(self, name)
 
     def qualified(self, name: str) -> str:
         """The catalog name of a relation."""
@@ -80,20 +98,19 @@ class Target:
         return [name for name in names if self.has(name)]
 
     def has(self, name: str) -> bool:
-        return self._versions(name).latest() > 0
+        return self._current(name) is not None
 
     def version(self, name: str, number: int | None = None) -> Version:
         """The record of a relation's current version, or of an earlier one."""
-        number = number or self._versions(name).latest()
-        if not number:
+        version = self._numbered(name, number) if number else self._current(name)
+        if version is None:
             raise MissingRelationError(f"{name} has not been built in target {self.name}")
-        if (name, number) not in self._records:
-            self._records[name, number] = Version.from_json(self._versions(name).read(number))
-        return self._records[name, number]
+        return version
 
     def properties(self, name: str) -> Mapping[str, Any]:
-        """What the last writer noted with a table; nothing if there is no such table."""
-        return self.version(name).properties if self.has(name) else {}
+        """What the last writer noted with a relation; nothing if there is no such relation."""
+        current = self._current(name)
+        return current.properties if current else {}
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A relation with its descriptions and tags, optionally only some partitions of it."""
@@ -102,7 +119,8 @@ class Target:
             return self._scan(name, version, partitions)
         if not self.spark.catalog.tableExists(self.qualified(name)):
             self.attach()
-        return version.annotations.apply(self.spark.table(self.qualified(name)))
+        rows = self.spark.table(self.qualified(name))
+        return replace(version.annotations, all_tags=True).apply(rows)
 
     def write_table(
         self,
@@ -111,9 +129,10 @@ class Target:
         annotations: Annotations,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        """Replace a table whole: rows, columns, descriptions and tags."""
-        self.publish(self.draft(name, rows, annotations, partition_by, properties))
+        """Replace a table whole: rows, columns and descriptions."""
+        self.publish(self.draft(name, rows, annotations, partition_by, properties, sort_by))
 
     def store(self, name: str, rows: DataFrame, annotations: Annotations) -> DataFrame:
         """Replace an unpartitioned table and return it read back."""
@@ -127,6 +146,7 @@ class Target:
         annotations: Annotations,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        sort_by: Sequence[str] = (),
         rebalance: bool = True,
     ) -> Draft:
         """Write a table's next version without publishing it. Bad tags fail before the write.
@@ -134,15 +154,15 @@ class Target:
         Rebalancing gathers small partitions into few files and splits large ones over several
         tasks. A table with very few partitions can do without that shuffle.
         """
-        rows = annotations.apply(rows)
-        self.policies.validate(rows.schema)
+        rows = self._annotated(name, rows, annotations)
         catalog.replaceable_kind(self.spark, self.qualified(name))
         version = Version(
             number=self._versions(name).latest() + 1,
             annotations=Annotations.of(rows.schema, annotations.description),
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=partition_by,
-            folders=self._write(name, rows, partition_by, rebalance),
+            sort_by=sort_by,
+            folders=self._write(name, rows, partition_by, sort_by, rebalance),
             properties=properties or {},
         )
         return Draft(name, version)
@@ -155,6 +175,7 @@ class Target:
         """Make a draft the current version of its table."""
         self._record(draft.name, draft.version)
         self._register(draft.name, draft.version)
+        follow_tags(self, draft.name)
 
     def replace_partitions(
         self,
@@ -180,25 +201,77 @@ class Target:
         following = replace(
             current,
             number=current.number + 1,
-            folders={**kept, **self._write(name, rows, current.partition_by)},
+            folders={**kept, **self._write(name, rows, current.partition_by, current.sort_by)},
             properties={**current.properties, **(properties or {})},
         )
         self.publish(Draft(name, following))
 
-    def publish_view(self, name: str, query: str, annotations: Annotations) -> None:
+    def publish_view(
+        self,
+        name: str,
+        query: str,
+        annotations: Annotations,
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
         """Name a query. No rows are stored, so the view follows what it reads."""
-        if annotations.tags:
-            self.policies.validate(annotations.apply(self.spark.sql(query)).schema)
-        version = Version(self._versions(name).latest() + 1, annotations, query=query)
+        rows = self._annotated(name, self.spark.sql(query), annotations)
+        notes = Annotations.of(rows.schema, annotations.description)
+        described = {column: notes.columns.get(column, "") for column in rows.columns}
+        version = Version(
+            self._versions(name).latest() + 1,
+            replace(notes, columns=described),
+            query=query,
+            properties=properties or {},
+        )
         self._register(name, version)
         self._record(name, version)
+        follow_tags(self, name)
+
+    def set_tags(self, name: str, changes: Mapping[str, Tag | None]) -> None:
+        """Set, change or, given None, remove the tags of a relation's columns. No row is rewritten.
+
+        If any change is invalid, none is made.
+        """
+        current, rows = self.version(name), self.read(name)
+        if stray := sorted(set(changes) - set(rows.columns)):
+            raise MaskingError(f"{name} has no columns {stray}")
+        tags = {key: tag for key, tag in {**current.annotations.tags, **changes}.items() if tag}
+        notes = replace(current.annotations, tags=tags)
+        schema = self._annotated(name, rows, replace(notes, all_tags=True)).schema
+        retagged = replace(
+            current,
+            number=current.number + 1,
+            annotations=notes,
+            schema=current.schema and schema.toNullable().jsonValue(),
+        )
+        self.publish(Draft(name, retagged))
+
+    def withdraw(self, name: str) -> None:
+        """Stop offering a relation. Its files stay, and its tags return with it."""
+        current = self.version(name)
+        self._record(name, Version(current.number + 1, current.annotations))
+        catalog.forget(self.spark, self.qualified(name))
 
     def attach(self) -> None:
         """Add the published relations to a catalog that does not know them, as in a new session."""
-        versions = {name: self.version(name) for name in self.relations()}
-        for name in sorted(versions, key=lambda name: versions[name].query is not None):
-            if not self.spark.catalog.tableExists(self.qualified(name)):
-                self._register(name, versions[name])
+        waiting = {
+            name: self.version(name)
+            for name in self.relations()
+            if not self.spark.catalog.tableExists(self.qualified(name))
+        }
+
+        def register(name: str) -> None:
+            if version := waiting.pop(name, None):
+                for needed in self.named_in(version.query):
+                    register(needed)
+                self._register(name, version)
+
+        for name in list(waiting):
+            register(name)
+
+    def named_in(self, query: str | None) -> list[str]:
+        """The relations of this target that a view's query reads."""
+        return re.findall(rf"(?<!\S){self.name}\.({_NAME.pattern})", query or "")
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders that only earlier versions use, for a retention job to expire."""
@@ -207,18 +280,36 @@ class Target:
         ever_used = {path for old in earlier for path in self._locations(name, old).values()}
         return sorted(ever_used - set(self._locations(name, current).values()))
 
+    def _annotated(self, name: str, rows: DataFrame, annotations: Annotations) -> DataFrame:
+        """``rows`` with their new annotations over the tags that the relation had, all valid."""
+        last = self._versions(name).latest()
+        if last and not annotations.all_tags:
+            earlier = self._numbered(name, last).annotations.tags
+            kept = {column: tag for column, tag in earlier.items() if column in rows.columns}
+            annotations = replace(annotations, tags={**kept, **annotations.tags})
+        rows = annotations.apply(rows)
+        self.policies.validate(rows.schema)
+        return rows
+
     def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str],
+        rebalance: bool = True,
     ) -> dict[str, str]:
         for column in partition_by:
             if not isinstance(rows.schema[column].dataType, (DateType, IntegralType)):
                 raise PublishError(f"partition column {column} must be a date or an integer")
-        write = f"_write={uuid4().hex}"
-        folder = f"{self._path(name)}/{write}"
+        folder = self.files.new_folder(self._path(name), WRITE_PREFIX)
+        rows = without_erased(self, name, rows)
         if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         rows.write.partitionBy(*partition_by).parquet(folder)
-        return dict.fromkeys(self._partitions(folder, len(partition_by)), write)
+        return dict.fromkeys(self._partitions(folder, len(partition_by)), folder.rpartition("/")[2])
 
     def _partitions(self, folder: str, depth: int) -> list[str]:
         if not depth:
@@ -260,13 +351,28 @@ class Target:
         schema = StructType.fromJson(version.schema)
         description = version.annotations.description
         locations = self._locations(name, version)
-        if version.partition_by:
+        shown = version.number > 1 and catalog.shown_version(self.spark, qualified)
+        if shown and self._numbered(name, shown).layout == version.layout:
+            before = self._locations(name, self._numbered(name, shown))
+            catalog.repoint_table(self.spark, qualified, before, locations)
+        elif version.partition_by:
             home = f"{self._path(name)}/_catalog"
             catalog.register_partitioned_table(
                 self.spark, qualified, home, schema, description, version.partition_by, locations
             )
         else:
             catalog.register_table(self.spark, qualified, locations[""], schema, description)
+        catalog.note_version(self.spark, qualified, version.number)
+
+    def _current(self, name: str) -> Version | None:
+        number = self._versions(name).latest()
+        version = self._numbered(name, number) if number else None
+        return version if version and version.exists else None
+
+    def _numbered(self, name: str, number: int) -> Version:
+        if (name, number) not in self._records:
+            self._records[name, number] = Version.from_json(self._versions(name).read(number))
+        return self._records[name, number]
 
     def _record(self, name: str, version: Version) -> None:
         try:

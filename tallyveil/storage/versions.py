@@ -23,6 +23,8 @@ class Version:
 
     A view has a ``query``. A table has a ``schema`` and ``folders``, which map each partition
     (``order_month=2024-01-01``, or the empty text if there are none) to the write that holds it.
+    A version with neither says that the relation was withdrawn. A table's files are sorted by
+    ``sort_by``, so that a reader of some keys can skip most pages.
     ``properties`` is where a job notes its progress, so that rows and progress change together.
     """
 
@@ -31,6 +33,7 @@ class Version:
     query: str | None = None
     schema: Mapping[str, Any] | None = None
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
@@ -44,6 +47,15 @@ class Version:
         notes["tags"] = {column: Tag(*tag) for column, tag in notes["tags"].items()}
         return cls(annotations=Annotations(**notes), **record)
 
+    @property
+    def exists(self) -> bool:
+        return self.query is not None or self.schema is not None
+
+    @property
+    def layout(self) -> tuple:
+        """All that a table's catalog entry holds besides its folders."""
+        return self.schema, tuple(self.partition_by), self.annotations
+
     @property
     def leading_partition(self) -> str:
         """The first partition column. Only a partitioned table can be replaced in part."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyveil.incremental.changes import CHANGE_COLUMNS, apply_changes
-from tallyveil.incremental.tables import DEFAULT_BUCKETS, create_bucketed
+from tallyveil.incremental.tables import KeyedTable
 from tallyveil.models import sales, staging
 from tallyveil.models.project import DIMENSION
 from tallyveil.storage.target import Target
@@ -15,21 +15,26 @@ from tallyveil.streaming.feeds import checkpointed
 KEY = "customer_key"
 
 
-def create_dimension(target: Target, dimension: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the dimension in buckets, so that a few changes rewrite only part of it."""
-    create_bucketed(target, DIMENSION.relation, KEY, dimension, DIMENSION.annotations, buckets)
+def dimension_table(target: Target) -> KeyedTable:
+    return KeyedTable(target, DIMENSION.relation, [KEY])
+
+
+def create_dimension(target: Target, dimension: DataFrame) -> None:
+    """Store the dimension so that a batch of changes writes only the changed customers."""
+    dimension_table(target).create(dimension, DIMENSION.annotations)
 
 
 def maintain_dimension(
     updates: DataFrame, nations: DataFrame, regions: DataFrame, target: Target
 ) -> DataStreamWriter:
     """Upsert and delete customers after each batch. A batch that comes again changes nothing."""
+    table = dimension_table(target)
 
     def to_rows(customers: DataFrame) -> DataFrame:
         return sales.customer_dimension(customers, nations, regions)
 
     def update(changes: DataFrame, _batch_id: int) -> None:
-        apply_changes(target, DIMENSION.relation, KEY, changes, to_rows)
+        apply_changes(target, table.log, KEY, changes, to_rows, table.replace)
 
     staged = staging.CUSTOMERS.stage(updates, *CHANGE_COLUMNS)
     return checkpointed(staged, target, DIMENSION.relation).foreachBatch(update)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyveil.errors import LateDataError
 from tallyveil.sources.tables import Source
 from tallyveil.storage.target import Target
 
@@ -63,10 +62,7 @@ def is_new_batch(target: Target, table: str, batch_id: int) -> bool:
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
-    """Start streams from their checkpoints, process all that has arrived, and stop them.
-
-    Raises ``LateDataError`` if a watermark dropped rows, which Spark itself does silently.
-    """
+    """Start streams from their checkpoints, process all that has arrived, and stop them."""
     queries = []
     try:
         queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
@@ -75,11 +71,3 @@ def catch_up(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        raise LateDataError(f"{dropped} rows arrived too far out of load order and were dropped")

@@ -12,24 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyveil.errors import PublishError
-from tallyveil.incremental.tables import BUCKET
+from tallyveil.masking.policies import LOWER_ROLES
 from tallyveil.models.address import ADDRESS
 from tallyveil.models.project import DIMENSION, MART, ComputedModels, sales_models
 from tallyveil.operators.frames import labelled, union_all
-from tallyveil.operators.sketches import heavy_keys
 from tallyveil.sources.loads import load_batches
-from tallyveil.sources.tables import LOADED_TABLES, SALES_SOURCE_KEYS, Sources
+from tallyveil.sources.tables import LOADED_TABLES, Sources
 from tallyveil.storage.target import Target
 from tallyveil.streaming import customers, lines, masking, matching, monitor
 from tallyveil.streaming.feeds import Feed, catch_up
 from tallyveil.streaming.sales import maintain_sales_mart
-from tallyveil.streaming.state import stateful_session
 
 CUTOFFS = ("2023-01-01", "2024-01-01")
-LOWER_ROLES = ("SECURE_LEVEL_0", "SECURE_LEVEL_1")
-
-# No more than 200 orders can each hold this share of the lines.
-HOT_ORDER_SHARE = 0.005
 
 
 def stream_stage_lineitems(
@@ -128,7 +122,7 @@ def stream_dim_customers(
         cutoffs,
         lambda arriving: [customers.maintain_dimension(arriving, *places, target)],
     )
-    return target.read(DIMENSION.relation).drop(BUCKET)
+    return target.read(DIMENSION.relation)
 
 
 def stream_order_line_match(
@@ -140,20 +134,13 @@ def stream_order_line_match(
     """Match streams of order headers and lines, keeping lines whose header did not come in time."""
     target = target or Target.scratch(spark)
     sources = Sources(spark, source_dir)
-    heavy = heavy_keys(sources.read("lineitem"), "l_orderkey", HOT_ORDER_SHARE)
-    hot_orders = [row.key_value for row in heavy.collect()]
-    names = ("lineitem", "orders")
-    session = stateful_session(spark, most_rows=sum(sources.read(name).count() for name in names))
-    feeds = {name: _new_feed(session, name, target) for name in names}
-    batches = {name: load_batches(sources.read(name), cutoffs) for name in feeds}
-    for delivery in range(len(cutoffs) + 1):
-        for name, feed in feeds.items():
-            feed.deliver(batches[name][delivery])
-            if delivery == len(cutoffs):
-                matching.end_feed(feed, SALES_SOURCE_KEYS[name])
-        arriving = feeds["lineitem"].stream(), feeds["orders"].stream()
-        catch_up(matching.match_lines(*arriving, target, hot_orders))
-    return spark.read.parquet(matching.matches_folder(target))
+    feeds = {name: _new_feed(spark, name, target) for name in ("lineitem", "orders")}
+    for batches in zip(*(load_batches(sources.read(name), cutoffs) for name in feeds)):
+        for feed, batch in zip(feeds.values(), batches):
+            feed.deliver(batch)
+        catch_up(matching.match_lines(*(feed.stream() for feed in feeds.values()), target))
+    matching.release_waiting_lines(target)
+    return matching.matched_lines(target)
 
 
 def _backfill(

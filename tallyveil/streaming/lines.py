@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyveil.incremental.appends import PART, append_rows
 from tallyveil.models import staging
 from tallyveil.operators.frames import labelled
+from tallyveil.operators.joins import skew_join
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
-from tallyveil.storage.versions import partition_values
+from tallyveil.storage.versions import in_partitions, partition_values
 from tallyveil.streaming.feeds import BATCH_ID, once_per_batch
 
 TABLE = "staged_lineitems"
-PARTITIONS = ("ship_month", BATCH_ID)
+MONTH = "ship_month"
+PARTITIONS = (PART, MONTH)
 
 _ANNOTATIONS = replace(staging.LINES.annotations, description="Distinct staged order lines.")
 
@@ -25,25 +29,41 @@ def stage_distinct_lines(lines: DataFrame, target: Target) -> DataStreamWriter:
 
     A copy may come any time later, so no watermark could bound the state of a streaming
     ``dropDuplicates``; it would grow into a second copy of the table. The table itself serves
-    instead: copies share their ship date, so only the batch's shipping months are read.
+    instead.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("ship_month", F.trunc("ship_date", "month"))
-        number, progress = F.lit(batch_id).cast("bigint"), {BATCH_ID: batch_id}
-        if target.has(TABLE):
-            known = target.read(TABLE, partition_values(rows, "ship_month"))
-            new = _unseen(rows, known.select(rows.columns))
-            target.replace_partitions(TABLE, new.withColumn(BATCH_ID, number), (), progress)
-        else:
-            first = rows.distinct().withColumn(BATCH_ID, number)
-            target.write_table(TABLE, first, _ANNOTATIONS, PARTITIONS, progress)
+        add_lines(target, batch, {BATCH_ID: batch_id})
 
     return once_per_batch(staging.LINES.stage(lines), target, TABLE, append_new)
 
 
+def add_lines(target: Target, staged: DataFrame, progress: dict[str, int] | None = None) -> None:
+    """Append the distinct ``staged`` lines that the table lacks."""
+    rows = staged.withColumn(MONTH, F.trunc("ship_date", "month")).distinct()
+    if target.has(TABLE):
+        rows = materialize(rows, "arrived")
+        rows = _unseen(rows, _possible_copies(rows, target.read(TABLE).select(rows.columns)))
+    append_rows(target, TABLE, rows, _ANNOTATIONS, progress, [MONTH], ["ship_date"])
+
+
+def _possible_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored lines that hash like one of ``rows``; only these go on to be shuffled.
+
+    Copies share their ship date, so only the folders and pages of the batch's days are read.
+    """
+    days = rows.select(F.unix_date("ship_date")).distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({'NULL' if day is None else day})" for (day,) in days)
+    same_days = stored.where(in_partitions(MONTH, partition_values(rows, MONTH))).where(
+        f"ship_date IS NULL OR ship_date IN ({listed or 'NULL'})"
+    )
+    digest = F.xxhash64(*rows.columns).alias("digest")
+    found = skew_join(same_days.select("*", digest), rows.select(digest), "digest", "left_semi")
+    return found.drop("digest")
+
+
 def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Distinct rows that are not known, by one aggregate that merges copies before shuffling."""
+    """The rows that are not known, null equalling null."""
     both = labelled(rows, known=False).unionByName(labelled(known, known=True))
     distinct = both.groupBy(rows.columns).agg(F.bool_or("known").alias("known"))
     return distinct.where("NOT known").drop("known")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyveil.governance.roles import clearances_of
 from tallyveil.masking.publish import role_area
-from tallyveil.masking.reads import mask_for_role
+from tallyveil.masking.reads import masks_at, with_masks
 from tallyveil.storage.target import Target
 from tallyveil.streaming.feeds import checkpointed
 
@@ -16,8 +17,14 @@ def masked_folder(target: Target, name: str, role: str) -> str:
     return f"{role_area(target, role).folder}/{name}"
 
 
-def append_masked(tagged: DataFrame, target: Target, name: str, role: str) -> DataStreamWriter:
-    """Append a stream, masked for ``role``, to that role's folder, each row exactly once."""
-    masked = mask_for_role(tagged, role, target.policies)
+def append_masked(
+    tagged: DataFrame, target: Target, name: str, role: str, grants: DataFrame | None = None
+) -> DataStreamWriter:
+    """Append a stream, masked for ``role``, to that role's folder, each row exactly once.
+
+    With ``grants``, the role has the clearance that it inherits when the stream is started.
+    """
+    clearance = clearances_of([role], grants)[role]
+    masked = with_masks(tagged, masks_at(tagged, clearance, target.policies))
     writer = checkpointed(masked, target, f"{name}_{role.lower()}")
     return writer.format("parquet").option("path", masked_folder(target, name, role))

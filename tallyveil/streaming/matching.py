@@ -1,113 +1,166 @@
-"""Matching a stream of order lines to a stream of order headers."""
+"""Matching a stream of order lines to a stream of order headers.
+
+Spark's stateful join fixes its partitions at the first start and cannot split a key, so an order
+that turns hot, on either side, would stay in one task for good. Here the waiting rows are kept in
+logs beside the result instead, and each micro-batch is an ordinary join, which Spark sizes and
+splits by what it measures.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyveil.functions.dates import epoch_micros, moment
+from tallyveil.errors import LateDataError
+from tallyveil.functions.dates import epoch_micros
+from tallyveil.incremental.appends import PART, append_rows
+from tallyveil.incremental.batch_log import BatchLog
 from tallyveil.models import staging
+from tallyveil.operators.frames import labelled, union_all
+from tallyveil.operators.joins import skew_join
+from tallyveil.operators.keys import Keys
 from tallyveil.sources.tables import LOADED_AT
-from tallyveil.storage.files import RecordFolder
+from tallyveil.storage.annotations import Annotations
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
-from tallyveil.streaming.feeds import Feed, checkpointed
+from tallyveil.streaming.feeds import BATCH_ID, is_new_batch, once_per_batch
 
 TABLE = "matched_lines"
-DAYS_BEFORE = 60
-DAYS_AFTER = 2
-END_OF_INPUT = "9999-01-01"
+LATE_HEADERS = "late_order_headers"
+
+# Times are in microseconds from 1970.
+_MICROSECOND = timedelta(microseconds=1)
+_BEFORE = timedelta(days=60) // _MICROSECOND
+_AFTER = timedelta(days=2) // _MICROSECOND
+_DAWN, _END = -(2**62), 2**62
+
+_LINE = ("order_key", "line_number", "line_loaded_at", "net_amount")
+_HEADER = ("order_key", "customer_key", "order_loaded_at")
+_MATCHES = Annotations("Order lines with each header that came in time, or alone if none did.")
+_LATE = Annotations("Headers that came after lines that they might match had stopped waiting.")
+
 
-# Salts are hashed to partitions, so it takes several for each to spread a hot order evenly.
-SALTS_PER_PARTITION = 4
+@dataclass(frozen=True)
+class _Clock:
+    """The latest load of each stream, and the time before which no header is expected any more."""
 
+    lines: int = _DAWN
+    headers: int = _DAWN
+    closed: int = _DAWN
 
-def matches_folder(target: Target) -> str:
-    return f"{target.folder}/{TABLE}"
+    @classmethod
+    def of(cls, target: Target) -> _Clock:
+        return cls(**target.properties(TABLE).get("clock", {}))
 
 
 def match_lines(
     lines: DataFrame,
     orders: DataFrame,
     target: Target,
-    hot_orders: Collection[int] = (),
-    max_disorder: str = "1 day",
+    max_disorder: timedelta = timedelta(days=1),
+    stop_if_late: bool = True,
 ) -> DataStreamWriter:
     """Append each line with every header loaded from 60 days before it to 2 days after it.
 
-    A line that finds none is appended alone once both streams have moved past its window, so state
-    is bounded by that window. Files may arrive up to ``max_disorder`` out of load order. Read both
-    streams in a ``stateful_session``.
-
-    A stateful join cannot be split adaptively. So the lines of ``hot_orders`` and those without a
-    key are salted over all state partitions, and a hot order's headers are copied to each salt.
+    A line that finds none is appended alone once both streams have moved ``max_disorder`` past its
+    window. A line may come any time later and still finds its headers. A header that comes later
+    than that may have missed lines, so it is listed in the quarantine table ``LATE_HEADERS``. With
+    ``stop_if_late`` the stream then fails with ``LateDataError``, and goes on when started again.
     """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts, hot_orders = _salting(target, SALTS_PER_PARTITION * partitions, hot_orders)
-    hot = F.col("order_key").isin(*hot_orders)
-    # Any salt gives the same matches, and a random one also parts exact copies of a line.
-    line_salt = (F.rand() * salts).cast("int")
-    waiting = staging.LINES.stage(lines, LOADED_AT).select(
-        "order_key",
-        "line_number",
-        F.col(LOADED_AT).alias("line_loaded_at"),
-        "net_amount",
-        F.when(hot | F.col("order_key").isNull(), line_salt).otherwise(0).alias("salt"),
-        _event_time().alias("line_time"),
-    )
-    headers = staging.ORDERS.stage(orders, LOADED_AT).select(
-        F.col("order_key").alias("header_key"),
-        "customer_key",
-        F.col(LOADED_AT).alias("order_loaded_at"),
-        F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))).alias("header_salt"),
-        _event_time().alias("header_time"),
+    arriving_lines = staging.LINES.stage(lines, f"{LOADED_AT} AS line_loaded_at").select(
+        *_LINE, epoch_micros("line_loaded_at").alias("line_time")
     )
-    # The zone-less times decide. The event times only bound the state, with a day to spare because
-    # their arithmetic follows the session's daylight saving.
-    condition = F.expr(
-        f"""order_key = header_key AND salt = header_salt
-        AND {_in_window("order_loaded_at", "line_loaded_at", spare_days=0)}
-        AND {_in_window("header_time", "line_time", spare_days=1)}"""
+    arriving_headers = staging.ORDERS.stage(orders, f"{LOADED_AT} AS order_loaded_at").select(
+        *_HEADER, epoch_micros("order_loaded_at").alias("header_time")
     )
-    matched = (
-        waiting.withWatermark("line_time", max_disorder)
-        .join(headers.withWatermark("header_time", max_disorder), condition, "left")
-        .where(F.col("line_time") < F.lit(f"{END_OF_INPUT} 00:00:00Z").cast("timestamp"))
-        .drop("salt", "line_time", "header_key", "header_salt", "header_time")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch, before = materialize(batch, "arrived"), _Clock.of(target)
+        is_late = F.col("header_time") < before.closed
+        first_line, last_line, last_header, late = batch.agg(
+            F.least(F.min("line_time"), F.lit(before.closed - _AFTER)),
+            F.greatest(F.max("line_time"), F.lit(before.lines)),
+            F.greatest(F.max("header_time"), F.lit(before.headers)),
+            F.count_if(is_late),
+        ).first()
+        closed = max(before.closed, min(last_line, last_header) - max_disorder // _MICROSECOND)
+        progress = {BATCH_ID: batch_id}
+        if late and is_new_batch(area := target.area("quarantine"), LATE_HEADERS, batch_id):
+            append_rows(area, LATE_HEADERS, batch.where(is_late).select(*_HEADER), _LATE, progress)
+        _advance(
+            target,
+            batch.where("is_line").select(*_LINE, "line_time"),
+            batch.where("NOT is_line").select(*_HEADER, "header_time"),
+            first_line,
+            _Clock(last_line, last_header, closed),
+            progress,
+        )
+        if late and stop_if_late:
+            raise LateDataError(f"{late} headers came too far out of load order; see {LATE_HEADERS}")
+
+    both = labelled(arriving_lines, is_line=True).unionByName(
+        labelled(arriving_headers, is_line=False), allowMissingColumns=True
     )
-    writer = checkpointed(matched, target, TABLE)
-    return writer.format("parquet").option("path", matches_folder(target))
+    return once_per_batch(both, target, TABLE, match)
 
 
-def end_feed(feed: Feed, key: str) -> None:
-    """Declare that nothing more will arrive, so that the lines still waiting are released.
+def release_waiting_lines(target: Target) -> None:
+    """Declare that no more headers will come, and append the lines that have found none."""
+    target.version(TABLE)
+    clock = _Clock.of(target)
+    lines, headers = (log.read().limit(0) for log in _logs(target, clock))
+    _advance(target, lines, headers, clock.closed - _AFTER, replace(clock, closed=_END), {})
 
-    Only data moves a watermark, so the end is a marker row, which ``match_lines`` leaves out.
-    """
-    marker = {key: F.lit(0), LOADED_AT: moment(END_OF_INPUT)}
-    columns = [marker.get(name, F.lit(None)).alias(name) for name in feed.source.columns]
-    feed.deliver(feed.spark.range(0, 1, numPartitions=1).select(columns))
 
+def matched_lines(target: Target) -> DataFrame:
+    return target.read(TABLE).drop(PART)
+
+
+def _advance(
+    target: Target,
+    new_lines: DataFrame,
+    new_headers: DataFrame,
+    first_line: int,
+    clock: _Clock,
+    progress: Mapping[str, int],
+) -> None:
+    """Append the pairs that have a new row, and the lines whose wait ends without a header."""
+    before = _Clock.of(target)
+    line_log, header_log = _logs(target, clock)
+    waiting = line_log.read_like(new_lines).where(F.col("line_time") >= before.closed - _AFTER)
+    recent = header_log.read_like(new_headers).where(F.col("header_time") >= first_line - _BEFORE)
+    still_open = F.coalesce(F.col("line_time") >= clock.closed - _AFTER, F.lit(False))
+    due = waiting.unionByName(new_lines).where(~still_open)
+    active = Keys(
+        union_all(rows.select("order_key") for rows in (new_lines, new_headers, due)), "order_key"
+    )
+
+    def old_and_new(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
+        return labelled(active.select(old), **{flag: False}).union(labelled(new, **{flag: True}))
 
-def _salting(target: Target, salts: int, hot_orders: Collection[int]) -> tuple[int, list[int]]:
-    """The salts and hot orders of the first start, since waiting rows were placed by those."""
-    record = RecordFolder(target.files, f"{target.folder}/_salting/{TABLE}")
-    if not record.latest():
-        record.add(1, json.dumps({"salts": salts, "hot_orders": sorted(hot_orders)}))
-    first = json.loads(record.read(1))
-    return first["salts"], first["hot_orders"]
+    lines = old_and_new(waiting, new_lines, "new_line")
+    headers = old_and_new(recent, new_headers, "new_header")
+    in_time = F.col("header_time").between(F.col("line_time") - _BEFORE, F.col("line_time") + _AFTER)
+    unseen = in_time & (F.col("new_line") | F.col("new_header"))
+    pairs = skew_join(lines, headers, "order_key", condition=unseen).select(*_LINE, *_HEADER[1:])
+    alone = skew_join(due, headers, "order_key", "left_anti", in_time).select(*_LINE)
 
+    line_log.append(new_lines.where(still_open))
+    header_log.append(new_headers)
+    noted = {**progress, "clock": asdict(clock), **line_log.properties, **header_log.properties}
+    append_rows(target, TABLE, pairs.unionByName(alone, allowMissingColumns=True), _MATCHES, noted)
 
-def _event_time() -> Column:
-    """The load time as a watermark needs it: an instant, and later than its start in 1970."""
-    return F.timestamp_micros(F.greatest(epoch_micros(LOADED_AT), F.lit(1_000_000)))
 
+def _logs(target: Target, clock: _Clock) -> tuple[BatchLog, BatchLog]:
+    def still_waiting(lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("line_time") >= clock.closed - _AFTER)
 
-def _in_window(header: str, line: str, spare_days: int) -> str:
     return (
-        f"{header} >= {line} - INTERVAL {DAYS_BEFORE + spare_days} DAYS "
-        f"AND {header} <= {line} + INTERVAL {DAYS_AFTER + spare_days} DAYS"
+        BatchLog(target, TABLE, "waiting_lines", "line_time", still_waiting),
+        BatchLog(target, TABLE, "headers", "header_time"),
     )

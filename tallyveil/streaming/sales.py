@@ -3,45 +3,83 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyveil.incremental.mart import refresh_mart
+from tallyveil.functions.money import average, total
+from tallyveil.incremental.batch_log import BatchLog
 from tallyveil.models import sales, staging
-from tallyveil.models.project import ORDER_TOTALS
-from tallyveil.operators.joins import skew_join
+from tallyveil.models.project import MART
+from tallyveil.operators.frames import union_all
+from tallyveil.operators.joins import flag_matches
+from tallyveil.operators.keys import Keys
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
-from tallyveil.storage.versions import partition_values
-from tallyveil.streaming.feeds import BATCH_ID, checkpointed, is_new_batch
+from tallyveil.streaming.feeds import BATCH_ID, once_per_batch
 
-RUNNING_TOTALS = "running_order_totals"
+_GROUP = ("region_name", "order_month")
 
 
 def maintain_sales_mart(
     lines: DataFrame, orders: DataFrame, dimension: DataFrame, target: Target
 ) -> DataStreamWriter:
-    """Add streamed lines to their orders' stored totals, and refresh those orders' months.
+    """Add each batch of lines to the mart. The staged ``orders`` and ``dimension`` stand still."""
 
-    ``orders`` are the staged headers; they and the ``dimension`` stand still. Keeping totals per
-    order is what makes an order count once when its lines span batches, however late they come.
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_sales(target, batch, orders, dimension, {BATCH_ID: batch_id})
+
+    return once_per_batch(staging.LINES.stage(lines), target, MART.relation, update)
+
+
+def add_sales(
+    target: Target,
+    lines: DataFrame,
+    orders: DataFrame,
+    dimension: DataFrame,
+    progress: dict[str, int] | None = None,
+) -> None:
+    """Upsert into the mart's groups the differences that some staged ``lines`` make.
+
+    Amounts simply add up. An order or a customer counts only the first time, so those that were
+    counted are logged, and looked up by the batch's keys however late its lines come.
     """
+    counted_orders = BatchLog(target, MART.relation, "counted_orders", "order_key")
+    counted_buyers = BatchLog(target, MART.relation, "counted_buyers", "customer_key")
+    is_first = counted_orders.is_empty
 
-    def add_lines(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(sales.line_totals(batch), "arrived")
-        headers = skew_join(orders, arrived, "order_key", "left_semi")
-        added = sales.orders_with_totals(headers, arrived)
-        progress = {BATCH_ID: batch_id}
-        if target.has(RUNNING_TOTALS):
-            stored = target.read(RUNNING_TOTALS, partition_values(headers, "order_month"))
-            totals = sales.add_up_measures(stored.unionByName(added), *sales.ORDER_GRAIN)
-            target.replace_partitions(RUNNING_TOTALS, totals, (), progress)
-        else:
-            notes = ORDER_TOTALS.annotations
-            target.write_table(RUNNING_TOTALS, added, notes, ["order_month"], progress)
+    totals = materialize(sales.line_totals(lines), "arrived")
+    keys = Keys(totals, "order_key")
+    rolled_up = sales.orders_with_totals(keys.select(orders), totals)
+    seen = keys.select(counted_orders.read_like(keys.frame))
+    rolled_up = materialize(flag_matches(rolled_up, seen, "order_key", "counted"), "orders")
+    counted_orders.append(rolled_up.where("NOT counted").select("order_key"))
+
+    customers = Keys(rolled_up, "customer_key")
+    places = materialize(customers.select(dimension), "customers")
+    new_facts = sales.order_fact(rolled_up.where("NOT counted"), places)
+    buyers = new_facts.select(*_GROUP, "customer_key").dropna(subset="customer_key")
+    unseen = buyers.subtract(customers.select(counted_buyers.read_like(buyers)))
+
+    differences = [
+        new_facts.withColumn("order_count", F.lit(1)),
+        sales.order_fact(rolled_up.where("counted"), places),
+        counted_buyers.append(unseen).withColumn("customer_count", F.lit(1)),
+        *([] if is_first else [target.read(MART.relation)]),
+    ]
+    noted = {**(progress or {}), **counted_orders.properties, **counted_buyers.properties}
+    target.write_table(MART.relation, _summed(differences), MART.annotations, properties=noted)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(target, RUNNING_TOTALS, batch_id):
-            add_lines(batch, batch_id)
-        refresh_mart(target, RUNNING_TOTALS, lambda totals: sales.order_fact(totals, dimension))
 
-    return checkpointed(staging.LINES.stage(lines), target, RUNNING_TOTALS).foreachBatch(update)
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    """The mart's rows from parts that each have some of its measures."""
+    counts = (F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("order_count", "customer_count"))
+    return (
+        union_all(parts, pad=True)
+        .groupBy(*_GROUP)
+        .agg(
+            *counts,
+            total("total_quantity", "decimal(32,2)").alias("total_quantity"),
+            total("net_sales_amount").alias("net_sales_amount"),
+        )
+        .withColumn("avg_order_value", average("net_sales_amount", "order_count"))
+    )

@@ -84,6 +84,10 @@ def write_awkward_sources(folder: Path, like: Path, seed: int = 7) -> None:
         **_addresses(draw),
         **_access(draw),
         "model_columns": _model_columns(draw),
+        "erasure_requests": [
+            (number, account, MOMENTS[0])
+            for number, account in enumerate([1, 1, None, 7, 12, 48, 999, *range(100, 150)])
+        ],
     }
     for name, rows in tables.items():
         draw.shuffle(rows)

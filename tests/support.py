@@ -7,11 +7,12 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyveil.storage.target import Draft, Target
@@ -63,6 +64,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: the rows that its Spark jobs have ``read``, ``shuffled`` and ``written``."""
+    context, group, rows = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        rows["read"] += stage.inputRecords()
+        rows["shuffled"] += stage.shuffleWriteRecords()
+        rows["written"] += stage.outputRecords()
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """``rows`` and one more, whose task fails while the others are being written."""
     first = rows.schema[0]

@@ -5,16 +5,21 @@ from dataclasses import replace
 import pytest
 
 from tallyveil.analytics.activity import orders_by_status
-from tallyveil.errors import MissingRelationError, UnknownModelError
+from tallyveil.errors import MaskingError, MissingRelationError, SourceError, UnknownModelError
+from tallyveil.masking.declared import as_declarations
+from tallyveil.masking.policies import LEVEL_1, LEVEL_2, MASK_ANONYMOUS, MASK_HASH
 from tallyveil.models import sales, staging
-from tallyveil.models.project import FACT, MODELS, SALES_MODELS
+from tallyveil.models.project import FACT, MODELS, SALES_MODELS, ComputedModels
 from tallyveil.models.sql import FCT_ORDERS_SQL, SALES_BY_REGION_SQL
-from tallyveil.plans.build import BuildResult, build, control_totals, resume
+from tallyveil.plans.build import BuildResult, build, built_models, resume
 from tallyveil.plans.dev_sample import write_sample
+from tallyveil.plans.jobs import project_build
+from tallyveil.plans.reports import control_totals
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
+from tallyveil.storage.annotations import Tag
 from tallyveil.storage.target import Target
-from tests.support import assert_matches_sql, bag, failing, forget_catalog, tuples
+from tests.support import assert_matches_sql, bag, failing, forget_catalog, plan_of, tuples
 
 TABLES = ["dim_customers", "fct_orders", "mart_sales_by_region"]
 
@@ -115,3 +120,65 @@ def test_the_dev_sample_is_masked_and_has_no_orphans(sources, target):
     hashed = values("customer", "c_name") | values("address", "prefecture", "city")
     assert {len(value) for value in hashed if value} == {64}
     assert values("address", "zip", "address", "tel", "fax") <= {"", "***"}
+
+
+def test_a_selected_build_is_not_resumed_over_sources_that_have_grown(target, deliver):
+    early = deliver(0)
+    build(early, target, SALES_MODELS)
+    build(early, target, TABLES[1:])
+    assert resume(early, target) == BuildResult([], TABLES[1:])
+    assert resume(deliver(1), target) == BuildResult(TABLES[1:], [])
+
+
+def test_a_selected_build_must_be_given_the_sources_of_its_views(spark, sources, target, deliver):
+    build(sources, target, SALES_MODELS[:5])
+    with pytest.raises(SourceError, match="missing"):
+        build(Sources(spark, "/nowhere"), target, ["dim_customers"])
+    with pytest.raises(SourceError, match="stg_customers does not read"):
+        build(deliver(0), target, ["dim_customers"])
+
+
+def test_the_report_reads_no_sales_data_and_the_fact_is_kept_by_month(spark, target, awkward_dir):
+    report = project_build(spark, awkward_dir, target)
+    assert plan_of(report).count("FileScan") == 3
+    assert not any(awkward_dir in path for path in report.inputFiles())
+    one_month = target.read(FACT.relation).where("order_month = '2024-01-01'")
+    assert "2024-01-01" in plan_of(one_month).partition("PartitionFilters")[2].partition("]")[0]
+
+
+def test_a_models_rows_do_not_depend_on_how_it_is_kept(spark, sources, target):
+    computed = ComputedModels(sources)
+    expected = {name: (computed[name].dtypes, bag(computed[name])) for name in SALES_MODELS}
+    for kind in ("view", "table", "ephemeral"):
+        chosen = dict.fromkeys(SALES_MODELS, kind) | {TABLES[2]: "view"}
+        build(sources, target, SALES_MODELS, materializations=chosen)
+        assert set(target.relations()) == {name for name in chosen if chosen[name] != "ephemeral"}
+        forget_catalog(target)
+        built = built_models(Target(spark, target.name, target.root))
+        assert {name: (built[name].dtypes, bag(built[name])) for name in chosen} == expected
+        for name in target.relations():
+            entry = spark.catalog.getTable(target.qualified(name))
+            assert (entry.tableType == "VIEW", bool(entry.description)) == (chosen[name] == "view", 1)
+    with pytest.raises(UnknownModelError, match="snapshot"):
+        build(sources, target, SALES_MODELS, materializations={TABLES[0]: "snapshot"})
+
+
+def test_declarations_alone_decide_the_tags_of_views_and_tables(spark, sources, target):
+    def tags_after(declared):
+        models = ["stg_customers", "stg_nations", "stg_regions", "dim_customers"]
+        build(sources, target, models, declarations=as_declarations(spark, declared))
+        stored = {name: target.version(name).annotations.tags for name in target.relations()}
+        return {(name, column): tag for name in stored for column, tag in stored[name].items()}
+
+    first = {
+        ("stg_customers", "market_segment"): Tag(LEVEL_2, MASK_ANONYMOUS),
+        ("dim_customers", "customer_name"): Tag(LEVEL_1, MASK_HASH),
+    }
+    second = {("stg_customers", "customer_name"): Tag(LEVEL_2, MASK_HASH)}
+    assert tags_after(first) == first
+    assert tags_after(second) == second
+    published = target.version("dim_customers")
+    for column, value in [("customer_name", "hash"), ("customer_key", MASK_HASH), ("x", MASK_HASH)]:
+        with pytest.raises(MaskingError):
+            tags_after({("dim_customers", column): Tag(LEVEL_1, value)})
+    assert target.version("dim_customers") == published

@@ -56,3 +56,21 @@ def test_a_job_is_listed_run_and_saved(command, target, awkward_dir, capsys):
     assert "source_scan" in capsys.readouterr().out
     assert command("run", "source_scan", "--sources", awkward_dir, "--save-as", "scan")[0] == 0
     assert target.read("scan").count() == 5
+
+
+def test_tags_are_changed_accounts_erased_and_a_table_compacted(command, target, awkward_dir):
+    assert command("run", "address_upsert_tagged", "--sources", awkward_dir)[0] == 0
+    assert command("compact", "current_address")[0] == 0
+    tag = ADDRESS.tags["city"]
+    assert command("tag", "current_address", "--set", "country", *tag, "--remove", "fax")[0] == 0
+    assert command("erase", "--sources", awkward_dir)[0] == 0
+    tags = target.version("current_address").annotations.tags
+    assert (tags["country"], "fax" in tags) == (tag, False)
+    assert target.read("current_address").where("account_id = 1").isEmpty()
+
+
+def test_a_build_takes_materializations_and_declared_tags(command, target, awkward_dir):
+    choices = "--select", "stg_nations", "--materialize", "stg_nations", "table", "--declared-tags"
+    status, output = command("build", "--sources", awkward_dir, *choices)
+    assert (status, target.version("stg_nations").query) == (0, None)
+    assert "tables written: ['stg_nations']" in output

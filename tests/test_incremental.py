@@ -3,28 +3,30 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyveil.incremental import addresses, batch_log, mart, orders, snapshot, sql
+from tallyveil.errors import PublishError
+from tallyveil.incremental import addresses, appends, mart, orders, snapshot, sql
 from tallyveil.incremental.fact import refresh_fact
-from tallyveil.incremental.tables import BUCKET
 from tallyveil.masking.policies import LEVEL_1, MASK_HASH, UNCLEARED_ROLE
 from tallyveil.masking.reads import mask_for_role
 from tallyveil.models.address import ADDRESS
-from tallyveil.models.project import FACT, MART
+from tallyveil.models.project import FACT, MART, ComputedModels
 from tallyveil.models.sql import FCT_ORDERS_SQL
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import LOADED_TABLES
 from tallyveil.storage.annotations import Annotations, Tag
-from tests.support import assert_matches_sql, bag, stopping_before_publishing
+from tests.generated import generated
+from tests.support import assert_matches_sql, bag, measured, stopping_before_publishing
 
 CUTOFFS = ["2023-12-31", "2024-03-10"]
 
 
 @pytest.fixture(autouse=True)
 def short_logs(monkeypatch):
-    """Make a few batches enough for the logs to be condensed."""
-    monkeypatch.setattr(batch_log, "MAX_ENTRIES", 2)
+    """Make a few batches enough for logs and parts to be merged."""
+    monkeypatch.setattr(appends, "FAN_IN", 2)
 
 
 def shuffled_with_repeat(rows):
@@ -92,23 +94,108 @@ def test_the_mart_catches_up_after_a_stop_between_fact_and_mart(sources, target,
 
 def test_history_is_repaired_by_late_changes_and_keeps_its_tag(sources, target, awkward_dir):
     for batch in shuffled_with_repeat(sources.read("customer_updates")):
-        snapshot.update_history(target, batch, buckets=3)
-    history = target.read(snapshot.TABLE).drop(BUCKET)
+        snapshot.update_history(target, batch)
+    history = target.read(snapshot.TABLE)
     assert_matches_sql(history, sql.CUSTOMER_HISTORY_SQL, awkward_dir)
     tags = target.version(snapshot.TABLE).annotations.tags
     assert tags == {"customer_name": Tag(LEVEL_1, MASK_HASH)}
 
     snapshot.update_history(target, sources.read("customer_updates").where("c_custkey = 1"))
-    assert len(last_changed_partitions(target, snapshot.TABLE)) == 1
+    table = snapshot.history_table(target)
+    assert target.read(table.log).where("batch >= 3").isEmpty()
+    table.compact()
+    assert_matches_sql(table.read(), sql.CUSTOMER_HISTORY_SQL, awkward_dir)
+    assert target.version(table.log).annotations.tags == tags
 
 
 def test_address_upserts_keep_tags_and_quarantine_each_row_once(sources, target, awkward_dir):
     source = sources.read("address")
     for batch in shuffled_with_repeat(source):
-        addresses.upsert_addresses(target, batch, buckets=3)
-    seen = mask_for_role(target.read(addresses.TABLE).drop(BUCKET), UNCLEARED_ROLE)
+        addresses.upsert_addresses(target, batch)
+    seen = mask_for_role(target.read(addresses.TABLE), UNCLEARED_ROLE)
     assert_matches_sql(seen, sql.CURRENT_MASKED_ADDRESSES_SQL, awkward_dir)
     for path in target.read(addresses.TABLE).inputFiles():
         assert Annotations.of(target.spark.read.parquet(path).schema).tags == ADDRESS.tags
-    quarantined = target.area("quarantine").read(addresses.REJECTS).drop("batch")
+    quarantined = target.area("quarantine").read(addresses.REJECTS).drop(appends.PART)
     assert bag(quarantined) == bag(source.where("account_id IS NULL")) != {}
+
+
+def test_the_fact_misses_nothing_when_a_source_lags_or_a_load_comes_in_parts(
+    sources, target, tmp_path, awkward_dir
+):
+    paths = {name: str(tmp_path / f"new {name}") for name in ("customer", "orders", "lineitem")}
+    growing = sources.relocated(**paths)
+
+    def deliver(name, condition, mode="append"):
+        sources.read(name).where(condition).write.parquet(paths[name], mode)
+
+    deliver("customer", "true")
+    deliver("orders", "loaded_at < '2024-01-01'")
+    deliver("lineitem", "l_linenumber <=> 1")
+    assert refresh_fact(growing, target)
+    deliver("orders", "loaded_at >= '2024-01-01'")
+    deliver("lineitem", "NOT l_linenumber <=> 1")
+    assert refresh_fact(growing, target)
+    assert_matches_sql(target.read(FACT.relation), FCT_ORDERS_SQL, awkward_dir)
+
+    deliver("lineitem", "l_orderkey > 20", mode="overwrite")
+    assert refresh_fact(growing, target)
+    assert bag(target.read(FACT.relation)) == bag(ComputedModels(growing.relocated())[FACT.name])
+
+
+def test_a_small_batch_reads_little_of_what_the_fact_has_taken_in(spark, sources, target, tmp_path):
+    paths = {name: str(tmp_path / name) for name in ("customer", "orders", "lineitem")}
+    for name, path in paths.items():
+        generated(spark, name, range(300_000)).write.parquet(path)
+    refresh_fact(sources.relocated(**paths), target)
+
+    generated(spark, "lineitem", range(299_900, 300_000)).write.parquet(paths["lineitem"], "append")
+    with measured(spark) as rows:
+        refresh_fact(sources.relocated(**paths), target)
+    assert rows["read"] < 100_000
+    rebuilt = ComputedModels(sources.relocated(**paths))[FACT.name]
+    summary = F.count("*"), F.sum(F.hash("*"))
+    assert target.read(FACT.relation).agg(*summary).first() == rebuilt.agg(*summary).first()
+
+
+@pytest.mark.parametrize(
+    ("source", "upsert", "table_of", "rows_after"),
+    [
+        ("address", addresses.upsert_addresses, addresses.current_addresses, 100_000),
+        ("customer_updates", snapshot.update_history, snapshot.history_table, 100_100),
+    ],
+)
+def test_an_upsert_writes_in_proportion_to_its_batch(
+    spark, target, source, upsert, table_of, rows_after
+):
+    upsert(target, generated(spark, source, range(100_000)))
+    with measured(spark) as rows:
+        upsert(target, generated(spark, source, range(0, 100_000, 1000), version=2))
+    assert 100 <= rows["written"] <= 1000
+    assert rows["shuffled"] <= 5000
+
+    table = table_of(target)
+    summary = F.count("*"), F.bit_xor(F.xxhash64("*"))
+    before = table.read().agg(*summary).first()
+    table.compact()
+    assert table.read().agg(*summary).first() == before
+    assert before[0] == target.read(table.log).count() == rows_after
+
+
+def test_a_table_that_was_replaced_whole_takes_no_upserts(sources, target):
+    target.write_table(addresses.TABLE, sources.read("address"), ADDRESS)
+    with pytest.raises(PublishError, match="no log"):
+        addresses.upsert_addresses(target, sources.read("address"))
+
+
+def test_parts_and_rewrites_grow_with_the_logarithm_of_the_batches(monkeypatch):
+    monkeypatch.setattr(appends, "FAN_IN", 8)
+    parts, rewritten = {}, 0
+    for batch in range(4000):
+        merged = sum(parts.pop(part, 0) for part in appends.due_for_merging(batch - 1))
+        parts |= {batch - 1: merged} if merged else {}
+        parts[batch] = 1
+        rewritten += merged
+        assert len(parts) <= 30
+    assert sum(parts.values()) == 4000
+    assert rewritten <= 3 * 4000

@@ -47,6 +47,8 @@ DEFINITIONS = {
     governance.unused_clearance: governance_sql.UNUSED_CLEARANCE_SQL,
     governance.model_impact: governance_sql.MODEL_IMPACT_SQL,
     governance.documentation_coverage: governance_sql.DOCUMENTATION_COVERAGE_SQL,
+    governance.account_erasure: governance_sql.ROWS_AFTER_ERASURE_SQL,
+    governance.tag_propagation: governance_sql.PROPAGATED_TAGS_SQL,
     incremental.orders_merge: incremental_sql.MERGED_ORDERS_SQL,
     incremental.fct_orders_incremental: models_sql.FCT_ORDERS_SQL,
     incremental.mart_incremental_refresh: incremental_sql.CORRECTED_SALES_BY_REGION_SQL,
@@ -67,6 +69,8 @@ DEFINITIONS = {
     masking.masked_column_visibility: masking_sql.COLUMN_VISIBILITY_SQL,
     masking.masked_group_sizes: masking_sql.GROUP_SIZES_SQL,
     masking.hash_exposure_audit: masking_sql.HASH_EXPOSURE_SQL,
+    masking.retag_published_views: masking_sql.RETAGGED_ADDRESSES_SQL,
+    masking.publish_by_grants: governance_sql.RECEIVED_BY_ROLE_SQL,
     models.stg_customers: models_sql.STG_CUSTOMERS_SQL,
     models.stg_orders: models_sql.STG_ORDERS_SQL,
     models.stg_lineitems: models_sql.STG_LINEITEMS_SQL,
@@ -82,6 +86,7 @@ DEFINITIONS = {
     plans.target_fact_diff: plans_sql.FACT_DIFF_SQL,
     plans.masked_dev_sample: plans_sql.SAMPLE_COUNTS_SQL,
     plans.mart_sales_screened: plans_sql.SCREENED_SALES_BY_REGION_SQL,
+    plans.build_declared_tags: plans_sql.SEEN_TAGGED_VALUES_SQL,
     quality.dq_suite: quality_sql.CHECK_REPORT_SQL,
     quality.dq_unique: quality_sql.REPEATED_KEYS_SQL,
     quality.dq_not_null: quality_sql.ROWS_WITHOUT_KEY_SQL,

@@ -13,7 +13,7 @@ from tallyveil.learning import jobs, return_risk
 from tallyveil.learning.forecast import forecast_sales
 from tallyveil.learning.segments import SegmentModel, fit_segments
 from tallyveil.learning.tag_suggestions import suggest_tags
-from tallyveil.masking.declared import masking_tags
+from tallyveil.masking.declared import declaration_problems, masking_tags, tag_settings
 from tallyveil.models.sql import ORDERS_WITH_ITEMS_SQL
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.sources.tables import Sources
@@ -205,3 +205,24 @@ def test_suggestions_recover_tags_that_were_held_out(spark, larger_sample_dir):
 )
 def test_empty_sources_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("data", ["larger_sample_dir", "awkward_dir"])
+def test_every_suggested_tag_can_be_declared(spark, request, data):
+    suggestions = jobs.masking_tag_suggestions(spark, request.getfixturevalue(data))
+    tag = F.col("suggested_tag_name"), F.col("suggested_tag_value")
+    declared = suggestions.where(tag[0].isNotNull()).select("*", tag_settings(*tag))
+    assert declaration_problems(declared).isEmpty()
+    assert declared.count() == suggestions.where("coalesce(data_type, 'string') = 'string'").count()
+
+
+def test_return_model_fits_thousands_of_modes_and_separable_lines(spark):
+    examples = spark.range(20_000).selectExpr(
+        "string(id % 5000) AS ship_mode",
+        "CAST(0 AS decimal(12,2)) AS discount",
+        "CAST(id div 5000 AS decimal(12,2)) AS quantity",
+        "id div 5000 > id % 5000 % 3 AS returned",
+        "true AS is_training",
+    )
+    scored = return_risk.score_lines(examples, return_risk.fit_return_model(examples))
+    assert return_risk.log_loss(scored).first().log_loss < 0.001

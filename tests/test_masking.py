@@ -1,5 +1,6 @@
 """Masking by tag and role. The addresses and phone numbers are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -21,13 +22,23 @@ from tallyveil.masking.policies import (
     PHONE_POLICIES,
     STANDARD_POLICIES,
 )
-from tallyveil.masking.publish import publish_copies, publish_views, role_area
+from tallyveil.masking.publish import (
+    open_published,
+    publish_copies,
+    publish_to_granted_roles,
+    publish_views,
+    role_area,
+)
 from tallyveil.masking.reads import mask_by_clearance, mask_for_role
+from tallyveil.masking.sql import MASKED_FACT_SQL
 from tallyveil.models.address import ADDRESS, address_table
+from tallyveil.models.project import SALES_MODELS
 from tallyveil.operators.frames import literal_frame as frame
+from tallyveil.plans.build import build
 from tallyveil.sources.tables import LOADED_TABLES
 from tallyveil.storage.annotations import Annotations, Tag
-from tests.support import bag, tuples
+from tallyveil.storage.target import Target
+from tests.support import assert_matches_sql, bag, forget_catalog, tuples
 
 VALUES = ["Aru", "\U00020bb7\u91ce", " ", "***", "", None]
 HASHED = [value and sha256(value.encode()).hexdigest() for value in VALUES]
@@ -63,13 +74,17 @@ def test_tag_name_decides_who_sees_and_value_what_the_rest_see(spark, role, clea
             assert column(seen) == (VALUES if name in cleared_for else masked)
 
 
-@pytest.mark.parametrize(("role", "expected"), [("lead", VALUES), ("former", HASHED)])
-def test_a_teams_own_role_sees_what_it_still_inherits(spark, role, expected):
-    grants = spark.sql(
+@pytest.fixture
+def grants(spark):
+    return spark.sql(
         """SELECT *, 'ROLE' AS grantee_type, TIMESTAMP_NTZ '2020' AS granted_at FROM VALUES
         ('secure_level_1', 'Analyst', NULL), ('ANALYST', 'LEAD', NULL),
         ('LEAD', 'FORMER', TIMESTAMP_NTZ '2021') AS grants(role_name, grantee_name, revoked_at)"""
     )
+
+
+@pytest.mark.parametrize(("role", "expected"), [("lead", VALUES), ("former", HASHED)])
+def test_a_teams_own_role_sees_what_it_still_inherits(spark, grants, role, expected):
     rows = tagged(spark, Tag(LEVEL_1, MASK_HASH))
     assert column(mask_for_granted_role(rows, role, grants)) == expected
 
@@ -170,3 +185,55 @@ def test_declared_tags_are_on_the_rebuilt_table_its_files_and_its_view(spark, aw
             "prefecture": Tag(LEVEL_1, MASK_ANONYMOUS),
             "city": Tag(LEVEL_1, MASK_HASH),
         }
+
+
+def test_added_tags_and_policies_outlast_a_plain_rebuild(spark, sources, target, awkward_dir):
+    columns = jobs.mask_numbers_and_dates(spark, awkward_dir, target).columns
+    reopened = Target(spark, target.name, target.root)
+    build(sources, reopened, SALES_MODELS)
+    published = publish_copies(reopened, "fct_orders", CLEARANCE_ROLES)["SECURE_LEVEL_0"]
+    assert_matches_sql(published.select(columns), MASKED_FACT_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("publish", [publish_copies, publish_views])
+def test_what_was_published_follows_the_tags(spark, target, publish):
+    def seen():
+        return bag(spark.table(role_area(target, "SECURE_LEVEL_0").qualified("secrets")))
+
+    plain = frame(spark, [(value,) for value in VALUES], "`the value` string")
+    target.write_table("secrets", plain, Annotations("Secrets."))
+    publish(target, "secrets", ["SECURE_LEVEL_0"])
+    forget_catalog(target)
+
+    reopened = Target(spark, target.name, target.root)
+    reopened.write_table("secrets", tagged(spark, Tag(LEVEL_1, MASK_HASH)), Annotations("Secrets."))
+    assert seen() == Counter(zip(HASHED))
+    files = reopened.read("secrets").inputFiles()
+    reopened.set_tags("secrets", {"the value": Tag(LEVEL_2, MASK_ANONYMOUS)})
+    for invalid in ({"the value": Tag(LEVEL_1, "hash")}, {"the value": None, "other": None}):
+        with pytest.raises(MaskingError):
+            reopened.set_tags("secrets", invalid)
+    assert seen() == Counter(zip(REDACTED))
+    reopened.set_tags("secrets", {"the value": None})
+    assert seen() == bag(plain)
+    assert reopened.read("secrets").inputFiles() == files
+    assert reopened.version("secrets").annotations == Annotations("Secrets.", {"the value": "Secret."})
+
+
+@pytest.mark.parametrize("publish", [publish_copies, publish_views])
+def test_publishing_honours_inherited_clearance(spark, target, grants, publish):
+    target.write_table("secrets", tagged(spark, Tag(LEVEL_1, MASK_HASH)), Annotations())
+    published = publish(target, "secrets", ["lead", "former"], grants)
+    assert (column(published["lead"]), column(published["former"])) == (VALUES, HASHED)
+
+
+def test_a_role_opens_what_its_grants_give_it_until_they_are_revoked(spark, target, grants):
+    target.write_table("secrets", tagged(spark, Tag(LEVEL_1, MASK_HASH)), Annotations())
+    publish_to_granted_roles(target, "secrets", grants)
+    assert column(open_published(target, "secrets", "Lead")) == VALUES
+
+    publish_to_granted_roles(target, "secrets", grants.where("grantee_name <> 'LEAD'"))
+    assert column(open_published(target, "secrets", "analyst")) == VALUES
+    for role in ("lead", "former", "unknown"):
+        with pytest.raises(MaskingError, match="no clearance"):
+            open_published(target, "secrets", role)

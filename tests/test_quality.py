@@ -15,7 +15,7 @@ from tallyveil.quality.checks import (
     run_checks,
 )
 from tallyveil.quality.suite import STAGING_CHECKS, run_suite
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 @pytest.mark.parametrize(
@@ -24,6 +24,7 @@ from tests.support import bag
         (NotNull("child", "key"), 2, 1),
         (Unique("child", "key"), 1, 1),
         (Relationship("child", "key", "parent"), 4, 2),
+        (Relationship("child", "key", "parent", field="other"), 1, 1),
         (InRange("child", "key", 1, 2), 3, 1),
         (AcceptedValues("child", "key", ["1", "9"]), 1, 1),
     ],
@@ -31,7 +32,7 @@ from tests.support import bag
 def test_a_checks_report_agrees_with_its_violations(spark, check, failures, bad_values):
     models = {
         "child": frame(spark, [(1,), (2,), (9,), (9,), (9,), (None,), (None,)], "key int"),
-        "parent": frame(spark, [(1,), (1,), (None,)], "key int"),
+        "parent": frame(spark, [(1, 9), (1, 2), (None, 9)], "key int, other int"),
     }
     (row,) = run_checks(models, [check]).collect()
     assert (row.checked_rows, row.failures, row.bad_values) == (5, failures, bad_values)
@@ -60,3 +61,11 @@ def test_nothing_is_published_if_the_accepted_rows_fail(sources, target, monkeyp
     with pytest.raises(QualityError, match="unique on stg_customers.customer_key"):
         quarantine.screen_sources(sources, target)
     assert target.relations() == []
+
+
+def test_columns_that_need_only_be_present_are_counted_with_the_key(sources):
+    models = ComputedModels(sources)
+    checks = [Unique("stg_orders", "order_key"), NotNull("stg_orders", "order_date")]
+    together = run_checks(models, checks)
+    assert plan_of(together).count("FileScan") == 1
+    assert bag(together) == bag(run_checks(models, checks[:1])) + bag(run_checks(models, checks[1:]))

@@ -1,6 +1,7 @@
 """Reading declared sources, and loading CSV seeds. All CSV content is made up for the tests."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyveil.errors import SourceError
 from tallyveil.models import staging
 from tallyveil.models.address import ADDRESS_SEED, load_archived_seed
+from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.sources.csv_files import read_lines
 from tallyveil.sources.loads import load_batches, loaded_between, read_loads
-from tallyveil.sources.seed import Seed, infer_seed, load_seed, seed_rejects
+from tallyveil.sources.seed import Seed, infer_seed, load_seed, seed_rejects, seed_rows
 from tallyveil.sources.tables import Sources
 from tests.support import bag, plan_of, tuples
 
@@ -101,5 +103,37 @@ def test_loading_through_files_quarantines_what_the_archive_check_finds(sources,
     load_archived_seed(sources, target)
     through_files = target.area("quarantine").read("raw_address_rejects")
     direct = seed_rejects(sources.read("address_csv_lines"), ADDRESS_SEED)
-    columns = "reason", "line_text"
-    assert bag(through_files.select(*columns)) == bag(direct.select(*columns)) != {}
+    assert bag(through_files) == bag(direct.withColumn("file_id", F.expr("string(file_id)"))) != {}
+
+
+@pytest.mark.parametrize(
+    ("kind", "fitting", "refused"),
+    [
+        (
+            "decimal(4,2)",
+            {"-0.5": Decimal("-0.5"), '"0099.990"': Decimal("99.99"), "7": Decimal(7), "": None},
+            ["100", "1.005", "1e1", ".", "1.", "-", " 1", "NaN"],
+        ),
+        ("boolean", {"true": True, '"FALSE"': False, '""': None}, ["unknown", "1", "t", "true "]),
+        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2024-2-9", "2024", "2024-01-01 00:00"]),
+    ],
+)
+def test_a_declared_type_takes_only_what_fits_it_exactly(spark, kind, fitting, refused):
+    seed = Seed("typed", {"code": "string", "value": kind})
+    rows = [(1, n, f"007,{field}") for n, field in enumerate([*fitting, *refused], 2)]
+    lines = frame(spark, rows, "file_id long, line_no long, line_text string")
+    assert tuples(seed_rows(lines, seed)) == [("007", value) for value in fitting.values()]
+    assert bag(seed_rejects(lines, seed).select("reason")) == {("bad_value",): len(refused)}
+
+
+def test_a_seed_date_must_be_in_the_calendar(spark):
+    text = "format_string('%04d-%02d-%02d', year, id div 33, id % 33)"
+    lines = (
+        spark.range(14 * 33)
+        .withColumn("year", F.explode(F.lit([1900, 2000, 2023, 2024])))
+        .selectExpr("2 AS line_no", f"{text} AS line_text")
+    )
+    real = lines.selectExpr("try_cast(line_text AS date)").dropna()
+    assert bag(seed_rows(lines, Seed("days", {"day": "date"}))) == bag(real)
+    with pytest.raises(SourceError, match="double"):
+        seed_rows(lines, Seed("days", {"day": "double"}))

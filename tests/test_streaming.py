@@ -1,23 +1,30 @@
 """Streams across crashes, restarts and disorder."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tallyveil.errors import LateDataError, PublishError
-from tallyveil.incremental.tables import BUCKET
+from tallyveil.errors import PublishError
+from tallyveil.incremental import appends
+from tallyveil.masking.policies import UNCLEARED_ROLE
+from tallyveil.models import sales, staging
+from tallyveil.models.address import ADDRESS, uncleared_addresses
 from tallyveil.models.project import DIMENSION, MART, ComputedModels
 from tallyveil.models.sql import SALES_BY_REGION_SQL
 from tallyveil.operators.frames import literal_frame as frame
 from tallyveil.sources.loads import load_batches
 from tallyveil.sources.tables import LOADED_TABLES
+from tallyveil.storage import catalog
+from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
-from tallyveil.streaming import customers, jobs, lines, matching, monitor, sql
+from tallyveil.streaming import customers, jobs, lines, masking, matching, monitor, sql
 from tallyveil.streaming.feeds import Feed, catch_up
-from tallyveil.streaming.sales import maintain_sales_mart
-from tallyveil.streaming.state import stateful_session
-from tests.support import assert_matches_sql, tuples
+from tallyveil.streaming.sales import add_sales, maintain_sales_mart
+from tests.generated import generated
+from tests.support import assert_matches_sql, bag, measured, plan_of, tuples
 
 
 @pytest.fixture
@@ -68,13 +75,13 @@ def test_the_daily_report_survives_a_crash(run_with_crash, models, target, awkwa
 
 
 def test_the_dimension_survives_a_crash(spark, run_with_crash, models, target, awkward_dir):
-    customers.create_dimension(target, models[DIMENSION.name], buckets=3)
+    customers.create_dimension(target, models[DIMENSION.name])
     places = models["stg_nations"], models["stg_regions"]
     run_with_crash(
         "customer_updates", lambda rows: customers.maintain_dimension(rows, *places, target)
     )
     for rows in target.read(DIMENSION.relation), spark.table(target.qualified(DIMENSION.relation)):
-        assert_matches_sql(rows.drop(BUCKET), sql.CHANGED_DIMENSION_SQL, awkward_dir)
+        assert_matches_sql(rows, sql.CHANGED_DIMENSION_SQL, awkward_dir)
 
 
 def test_a_target_is_backfilled_only_once(spark, awkward_dir, target):
@@ -83,31 +90,126 @@ def test_a_target_is_backfilled_only_once(spark, awkward_dir, target):
         jobs.stream_masked_addresses(spark, awkward_dir, target)
 
 
-def test_state_goes_to_disk_unless_it_is_known_to_be_small(spark):
-    def store(session):
-        return session.conf.get("spark.sql.streaming.stateStore.providerClass")
+def test_masked_addresses_survive_a_crash_within_a_batch(spark, sources, target, tmp_path):
+    feed = Feed(spark, LOADED_TABLES["address"], str(tmp_path))
+    feed.deliver(sources.read("address").repartition(4))
 
-    assert "RocksDB" in store(stateful_session(spark))
-    assert "RocksDB" in store(stateful_session(spark, partitions=2, most_rows=10**9))
-    assert "RocksDB" not in store(stateful_session(spark, most_rows=1_000))
-    assert "RocksDB" not in store(spark)
+    def run(rows):
+        catch_up(masking.append_masked(ADDRESS.apply(rows), target, "arrivals", UNCLEARED_ROLE))
 
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        run(feed.stream().where("if(tel = '9-3', raise_error('planned failure'), true)"))
+    run(feed.stream())
+    written = spark.read.parquet(masking.masked_folder(target, "arrivals", UNCLEARED_ROLE))
+    assert bag(written) == bag(uncleared_addresses(sources.read("address")))
 
-def test_lines_wait_for_their_header_only_as_long_as_it_can_come(spark, target, tmp_path):
-    names, session = ("lineitem", "orders"), stateful_session(spark, partitions=2)
-    feeds = [Feed(session, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
 
-    def arrive(day, line_keys, order_keys, hot_orders=()):
+def test_staging_lines_and_adding_sales_shuffle_in_proportion_to_the_batch(spark, models, target):
+    def staged(model, keys, version=1):
+        return model.stage(generated(spark, model.source, keys, version))
+
+    everything, scattered = range(100_000), range(0, 100_000, 1000)
+    places = models["stg_nations"], models["stg_regions"]
+    orders = materialize(staged(staging.ORDERS, everything), "orders")
+    dimension = sales.customer_dimension(staged(staging.CUSTOMERS, everything), *places)
+    dimension = materialize(dimension, "dimension")
+
+    def add(batch):
+        lines.add_lines(target, batch)
+        add_sales(target, batch, orders, dimension)
+
+    add(staged(staging.LINES, everything))
+    with measured(spark) as rows:
+        add(staged(staging.LINES, scattered).union(staged(staging.LINES, scattered, version=2)))
+    assert rows["shuffled"] < 5000
+    assert rows["written"] < 2000
+    assert target.read(lines.TABLE).count() == 100_100
+    assert target.read(MART.relation).agg(F.sum("order_count")).first()[0] == dimension.count()
+
+
+def test_many_batches_leave_few_folders_and_never_take_the_name_away(spark, target, monkeypatch):
+    def add(key):
+        lines.add_lines(target, staging.LINES.stage(generated(spark, "lineitem", range(key + 1))))
+
+    monkeypatch.setattr(appends, "FAN_IN", 2)
+    add(0)
+    monkeypatch.setattr(catalog, "forget", lambda _spark, name: pytest.fail(f"{name} was dropped"))
+    for key in range(1, 6):
+        add(key)
+    assert len(target.version(lines.TABLE).folders) == 3
+    named = spark.table(target.qualified(lines.TABLE))
+    assert sorted(tuples(named.select("order_key"))) == [(key,) for key in range(6)]
+
+
+@pytest.fixture
+def arrive(spark, target, tmp_path):
+    """Deliver lines and headers with the given keys, and count the (key, header's day) so far."""
+    names = ("lineitem", "orders")
+    feeds = [Feed(spark, LOADED_TABLES[name], str(tmp_path / name)) for name in names]
+
+    def deliver(day, line_keys, order_keys):
+        moment = datetime(2024, 1, day) if isinstance(day, int) else day
         for feed, keys in zip(feeds, (line_keys, order_keys)):
-            blanks = [None] * (len(feed.source.columns) - 2)
-            rows = [(key, *blanks, datetime(2024, 1, day)) for key in keys]
-            feed.deliver(frame(spark, rows, feed.source.schema))
-        catch_up(matching.match_lines(*(feed.stream() for feed in feeds), target, hot_orders))
-        matches = spark.read.parquet(matching.matches_folder(target))
-        return sorted(tuples(matches.selectExpr("order_key", "day(order_loaded_at)")))
-
-    assert arrive(10, [1, 2, 3], [1], hot_orders=[2]) == [(1, 10)]
-    assert arrive(12, [1], [2], hot_orders=[1]) == [(1, 10), (1, 10), (2, 12)]
-    assert arrive(20, [4], [3]) == [(1, 10), (1, 10), (2, 12), (3, None)]
-    with pytest.raises(LateDataError):
-        arrive(1, [5], [5])
+            blanks = [None] * (len(feed.source.columns) - 3)
+            rows = [(key, number * 7919, *blanks, moment) for number, key in enumerate(keys)]
+            feed.deliver(frame(spark, rows, feed.source.schema).repartition(1 + len(rows) // 5000))
+        catch_up(matching.match_lines(*(feed.stream() for feed in feeds), target))
+        return matches(target)
+
+    return deliver
+
+
+def matches(target):
+    return bag(matching.matched_lines(target).selectExpr("order_key", "day(order_loaded_at)"))
+
+
+def test_lines_wait_for_their_header_only_as_long_as_it_can_come(arrive, target):
+    assert arrive(10, [1, 2, 3], [1]) == {(1, 10): 1}
+    assert arrive(12, [1], [2]) == {(1, 10): 2, (2, 12): 1}
+    settled = Counter({(1, 10): 2, (2, 12): 1, (3, None): 1})
+    assert arrive(20, [4], [3]) == settled
+
+    with pytest.raises(StreamingQueryException, match="LateDataError: 1 headers"):
+        arrive(9, [1, 6], [5])
+    late = target.area("quarantine").read(matching.LATE_HEADERS)
+    assert tuples(late.select("order_key")) == [(5,)]
+    settled += {(1, 10): 1, (6, None): 1}
+    assert arrive(datetime(9999, 12, 31, 23), [7], []) == settled
+
+    for _ in range(2):
+        matching.release_waiting_lines(target)
+        assert matches(target) == settled + Counter({(4, None): 1, (7, None): 1})
+
+
+def test_the_match_survives_a_crash_within_a_batch(arrive, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("planned failure")
+
+    arrive(10, [1, 2], [1])
+    with monkeypatch.context() as patch:
+        patch.setattr(Target, "publish", crash)
+        with pytest.raises(StreamingQueryException, match="planned failure"):
+            arrive(11, [1, 3], [2])
+    assert arrive(20, [4], [4]) == {(1, 10): 2, (2, 11): 1, (3, None): 1, (4, 20): 1}
+
+
+def test_a_key_that_turns_hot_later_is_split_on_either_side(spark, arrive, configure, monkeypatch):
+    def append_and_keep_plan(target, table, rows, *rest):
+        rows.collect()
+        plans.append(plan_of(rows))
+        appends.append_rows(target, table, rows, *rest)
+
+    plans = []
+    monkeypatch.setattr(matching, "append_rows", append_and_keep_plan)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    arrive(10, [2], [1])
+    assert arrive(11, [1] * 20_000, []) == {(1, 10): 20_000}
+    assert arrive(12, [], [2] * 20_000) == {(1, 10): 20_000, (2, 12): 20_000}
+    split = [any("skew=true" in step and "Inner" in step for step in p.split("\n")) for p in plans]
+    assert split == [False, True, True]
