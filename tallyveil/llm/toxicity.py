@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import punctuation
 
 import numpy as np
@@ -24,18 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.llm.fitting import descend, sample_rows, sigmoid
-from tallyveil.llm.tasks import lists_of, map_texts
+from tallyveil.llm.tasks import lists_of, map_texts, slices, supply_workers, text_or_empty
 from tallyveil.llm.words import Words
 from tallyveil.storage.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 # A term is a candidate if its excess in toxic documents has this log-likelihood ratio, and if this
-# share of the documents that use it appears to be toxic.
+# share of its uses appears to be in toxic documents.
 MIN_EVIDENCE = 5.0
-MIN_PRECISION = 0.4
+MIN_PRECISION = 0.3
 # A term's density is counted per this many words.
 DENSITY_WORDS = 100
-WEIGHT_DECAY = 2e-6
+# The penalty on squared weights is this, divided by the number of confirmed examples.
+WEIGHT_DECAY = 0.005
 STEPS = 300
 LEARNING_RATE = 0.1
 
@@ -128,12 +129,24 @@ def _term_counts(words: Words, codes: np.ndarray, size: int) -> tuple[np.ndarray
     return keys // size, keys % size, counts
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    coded = pa.concat_arrays(list(_term_columns(words))).dictionary_encode()
-    codes = coded.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-    owners, terms, _ = _term_counts(words, codes, len(coded.dictionary))
-    return lists_of(coded.dictionary.take(terms), np.bincount(owners, minlength=len(texts)))
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each term is used in the toxic and the unlabelled texts of each slice.
+
+    A word counts once per text. So a stem under many endings stands out even in a few examples,
+    while a word that one text repeats does not.
+    """
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            words = Words.of(batch["text"][rows])
+            coded = pa.concat_arrays(list(_term_columns(words))).dictionary_encode()
+            codes = coded.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+            size = len(coded.dictionary)
+            _, firsts = np.unique(words.owners * size + codes[0, words.ids], return_index=True)
+            once = replace(words, ids=words.ids[firsts], owners=words.owners[firsts])
+            owners, terms, counts = _term_counts(once, codes, size)
+            toxic = np.asarray(batch["toxic"][rows])[owners]
+            uses = (np.bincount(terms, counts * side, size).astype(int) for side in (toxic, ~toxic))
+            yield pa.record_batch([coded.dictionary, *uses], ["term", "toxic", "unlabelled"])
 
 
 def _features(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, ...]:
@@ -156,11 +169,12 @@ def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> tuple[s
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ()
-    terms = map_texts(examples.sparkSession, _distinct_terms, "array<string>", "text")
+    supply_workers(examples.sparkSession)
     uses = (
-        examples.select("toxic", F.explode_outer(terms).alias("term"))
+        examples.select("toxic", text_or_empty("text").alias("text"))
+        .mapInArrow(_term_uses, "term string, toxic long, unlabelled long")
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("unlabelled"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     )
     pooled = (F.col("toxic") + F.col("unlabelled")) / sum(sizes.values())
 
@@ -170,7 +184,7 @@ def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> tuple[s
     evidence = surprise("toxic", sizes[True]) + surprise("unlabelled", sizes[False])
     lift = max(1.0, MIN_PRECISION / prior)
     precise = F.col("toxic") / sizes[True] >= lift * F.col("unlabelled") / sizes[False]
-    best = uses.where(F.col("term").isNotNull() & precise & (evidence >= MIN_EVIDENCE))
+    best = uses.where(precise & (evidence >= MIN_EVIDENCE))
     return tuple(row.term for row in best.orderBy(evidence.desc(), "term").take(max_terms))
 
 
@@ -183,6 +197,7 @@ def _minimise_risk(examples: pa.Table, width: int, prior: float) -> np.ndarray:
     # Each risk is a weighted sum of the examples' scores.
     toxic_mass = prior * toxic / toxic.sum()
     clean_mass = ~toxic / (~toxic).sum() - toxic_mass
+    decay = WEIGHT_DECAY / toxic.sum()
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
@@ -190,7 +205,7 @@ def _minimise_risk(examples: pa.Table, width: int, prior: float) -> np.ndarray:
         # A clean risk below zero can only be overfitting, so it earns nothing.
         mass = clean_mass * (clean_mass @ scores > 0) - toxic_mass
         slopes = mass * scores * (1 - scores)
-        by_weight = np.bincount(features, slopes[owners] * values, width) + WEIGHT_DECAY * weights
+        by_weight = np.bincount(features, slopes[owners] * values, width) + decay * weights
         return np.append(by_weight, slopes.sum())
 
     start = np.append(np.zeros(width), math.log(prior / (1 - prior)))

@@ -41,11 +41,11 @@ def test_a_stem_is_known_under_a_new_ending_and_at_the_end_of_a_long_text(spark,
     assert sorted(tuples(scored.select("doc_id", "predicted"))) == [(0, 1), (1, 1), (2, 0)]
 
 
-def test_odd_rows_get_the_lowest_score(odd_docs, model):
+def test_odd_rows_are_clean_and_blank_ones_get_the_lowest_score(odd_docs, model):
     scored = score_toxicity(with_clashing(odd_docs, "score", "predicted", "toxic"), model)
-    ((score, predicted, theirs),) = counts = bag(scored.select("score", "predicted", "toxic"))
-    assert 0 < score < 0.1
-    assert (predicted, theirs, counts.total()) == (0, "theirs", odd_docs.count())
+    assert bag(scored.select("predicted", "toxic")) == {(0, "theirs"): odd_docs.count()}
+    scores = dict(tuples(scored.select("text", "score")))
+    assert 0 < scores[None] == scores[""] == min(scores.values()) < 0.1
 
 
 def test_without_telling_examples_every_text_gets_the_prior(odd_docs):
