@@ -45,7 +45,8 @@ def fit_line_model(docs: DataFrame, max_documents: int = 2000, max_runs: int = 4
     )
     features = matrix_of(runs, len(FEATURES))
     lengths = pc.list_value_length(runs).to_numpy() // len(FEATURES)
-    return ChainField.fit(features, seed_labels(dict(zip(FEATURES, features.T))), lengths)
+    lines = dict(zip(FEATURES, features.T))
+    return ChainField.fit(_evidence(lines), seed_labels(lines), lengths)
 
 
 def seed_labels(line: dict[str, np.ndarray]) -> np.ndarray:
@@ -81,7 +82,7 @@ def judge_quality(
 
     def measure(texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)
-        content = model.decode(np.column_stack(list(lines.features().values())), lines.first)
+        content = model.decode(_evidence(lines.features()), lines.first)
 
         def total(per_line: np.ndarray) -> np.ndarray:
             return np.bincount(lines.owners, per_line, len(texts)).astype(np.int64)
@@ -101,6 +102,14 @@ def judge_quality(
     )
 
 
+def _evidence(line: dict[str, np.ndarray]) -> np.ndarray:
+    """The features, growing with the logarithm of a line's words.
+
+    A paragraph says more about itself than the short lines around it do.
+    """
+    return np.column_stack(list(line.values())) * (1 - np.log1p(-line["length"]))[:, None]
+
+
 def _feature_runs(texts: pa.Array) -> pa.Array:
     """For each text, its runs of lines, each as the features of its lines end to end."""
     lines = Lines.of(texts)

@@ -94,3 +94,11 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, larger_sampl
     outcomes = Counter((labels.get(row["doc_id"]), row["kept"]) for row in rows)
     assert outcomes[1, True] >= 50 * outcomes[1, False]
     assert outcomes[0, False] > 10 * outcomes[0, True]
+
+
+def test_short_neighbours_do_not_overrule_a_paragraph(spark, model):
+    slogan, noise = prose(1, 7), prose(2, 90).replace("\n", " ").replace(" ", "### ")
+    paragraph = prose(3, 90).replace("\n", " ")
+    texts = [f"{slogan}\n{paragraph}\n{slogan}", f"{prose(4, 9)}\n{noise}\n{prose(5, 9)}"]
+    judged = judge_quality(documents(spark, texts), model).sort("doc_id")
+    assert [row["kept"] for row in records(judged)] == [True, False]
