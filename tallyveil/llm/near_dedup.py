@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyveil.llm.likeness import Likeness
 from tallyveil.llm.shingles import Shingles
 from tallyveil.llm.tasks import map_texts, rows_of, text_or_empty
-from tallyveil.llm.verification import Likeness, verified_links
+from tallyveil.llm.verification import verified_links
 from tallyveil.operators.graph import connected_components
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize

@@ -112,8 +112,7 @@ class Shingles:
     def similarity_limits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each left and right text, a value that their similarity cannot exceed.
 
-        If they have the shares a and b of their weight in common, it is 1 / (1/a + 1/b - 1), which
-        is exact where no shingle repeats. The shares come from two matrix products.
+        The shares of their weights that they have in common come from two matrix products.
         """
         codes = dense_codes(self.hashes)
         shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
@@ -125,4 +124,12 @@ class Shingles:
             shares[self.owners[entries], placed] = self.shares[entries]
             a += shares[left] @ np.ceil(shares[right]).T
             b += np.ceil(shares[left]) @ shares[right].T
-        return a * b / np.maximum(a + b - a * b, 1e-300)
+        return similarity_limit(a, b)
+
+
+def similarity_limit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The greatest similarity of texts that have the shares a and b of their weights in common.
+
+    It is 1 / (1/a + 1/b - 1), and is reached where no shingle repeats.
+    """
+    return a * b / np.maximum(a + b - a * b, 1e-300)

@@ -4,8 +4,8 @@
    party of a group of near copies however large it is.
 2. Buckets that still hold several parties are pooled by their largest party, the host. Only pairs
    with a guest in them remain open.
-3. A crowd of guests is mostly strangers that quote one passage. Those that have too much text of
-   their own to match anyone leave.
+3. A crowd of guests is mostly strangers that quote one passage, or copies edited too heavily.
+   Those that have too much text of their own to match anyone leave, again in linear work.
 4. The rest are compared block against block, each task passing on only a spanning forest.
 
 No step loses a link that would join two classes, and none gathers a bucket in one task.
@@ -13,15 +13,12 @@ No step loses a link that would join two classes, and none gathers a bucket in o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.llm.shingles import Shingles
-from tallyveil.llm.tasks import lists_of, map_texts
+from tallyveil.llm.likeness import Likeness
+from tallyveil.llm.tasks import map_texts
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 
@@ -30,50 +27,6 @@ BLOCK_TEXTS = 128
 BLOCK_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are alike if their shingles of ``width`` words are at least ``threshold`` similar."""
-
-    width: int = 5
-    threshold: float = 0.8
-
-    @property
-    def least(self) -> float:
-        """The threshold less a rounding error, so that a pair exactly on it counts."""
-        return self.threshold - 1e-9
-
-    def pairwise(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        """Whether each first text is like its second."""
-        coded = pa.concat_arrays([firsts, seconds]).dictionary_encode()
-        shingles = Shingles.of(coded.dictionary, self.width)
-        pairs = coded.indices.to_numpy().reshape(2, -1).T
-        return pa.array([shingles.similarity(*pair) >= self.least for pair in pairs], pa.bool_())
-
-    def shingle_shares(self, texts: pa.Array) -> pa.Array:
-        shingles = Shingles.of(texts, self.width)
-        columns = [shingles.hashes.view(np.int64), shingles.shares]
-        entries = pa.StructArray.from_arrays(columns, ["shingle", "share"])
-        return lists_of(entries, np.diff(shingles.bounds))
-
-    def spanning_links(self, tile: pa.Table) -> pa.Table:
-        """Links between the parties of two blocks, leaving out those that others imply."""
-        shingles = Shingles.of(tile["text"].combine_chunks(), self.width)
-        blocks, parties = tile["block"].to_numpy(), tile["party"].to_numpy().copy()
-        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-        possible = shingles.similarity_limits(left, right) >= self.least
-        possible &= (blocks[left, None] != blocks[right]) | (left[:, None] < right)
-        links = []
-        for text, row in zip(left, possible):
-            partners = right[row]
-            while len(partners := partners[parties[partners] != parties[text]]):
-                partner, partners = partners[0], partners[1:]
-                if shingles.similarity(text, partner) >= self.least:
-                    links.append((parties[text], parties[partner]))
-                    parties[parties == max(links[-1])] = min(links[-1])
-        sources, sinks = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"source": sources, "sink": sinks})
-
-
 def verified_links(suspects: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges (source, sink) that connect exactly what the alike pairs among ``suspects`` connect.
 
@@ -137,54 +90,64 @@ def _open_seats(suspects: DataFrame, followers: DataFrame) -> DataFrame:
 def _without_loners(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Unseat those in a crowd who cannot be like anyone else in it.
 
-    Similarity is at most the share of a text's weight that lies in shingles the other has too.
+    Each block reports its shingles, and is told which of them the crowd has more than once.
     """
-    crowds = _blocks_needed(seats).where("guest_blocks > 1").select("host")
-    shares = map_texts(
-        seats.sparkSession,
-        likeness.shingle_shares,
-        "array<struct<shingle: long, share: double>>",
-        "text",
+
+    def report(key: tuple, block: pa.Table) -> pa.Table:
+        found = likeness.vocabulary(block)
+        return pa.table([*(pa.repeat(part, len(found)) for part in key), *found.columns], names)
+
+    def unseat(block: pa.Table, shared: pa.Table) -> pa.Table:
+        return block.select(["host", "node"]).filter(likeness.hopeless(block, shared))
+
+    crowded = materialize(_in_blocks(seats).where("guest_blocks > 1"), "crowds")
+    if crowded.isEmpty():
+        return seats
+    names = ["host", "block", "shingle", "users", "top"]
+    blocks = crowded.join(texts, "node").groupBy("host", "block")
+    reported = materialize(
+        blocks.applyInArrow(report, "host long, block long, shingle long, users long, top double"),
+        "shingles",
     )
-    loners = (
-        skew_join(seats, crowds, "host", "left_semi")
-        .join(texts, "node")
-        .select("host", "node", F.inline_outer(shares))
-        .groupBy("host", "shingle")
-        .agg(F.count("*").alias("users"), F.min("node").alias("node"), F.min("share").alias("share"))
-        .where("users = 1")
-        .groupBy("host", "node")
-        .agg(F.sum("share").alias("own"))
-        .where(1 - F.col("own") < likeness.least)
+    shared = (
+        reported.groupBy("host", "shingle")
+        .agg(F.sum("users").alias("users"), F.max("top").alias("top"))
+        .where("users > 1")
+    )
+    answers = skew_join(reported.select(names[:3]), shared, ["host", "shingle"])
+    loners = blocks.cogroup(answers.groupBy("host", "block")).applyInArrow(
+        unseat, "host long, node long"
     )
     return materialize(seats.join(loners, ["host", "node"], "left_anti"), "seats")
 
 
-def _blocks_needed(seats: DataFrame) -> DataFrame:
-    def blocks(seated: str) -> Column:
+def _in_blocks(seats: DataFrame) -> DataFrame:
+    """Add each seat's ``block``. Its host's ``guest_blocks`` come before its ``home_blocks``."""
+
+    def needed(seated: str) -> Column:
         return F.ceil(F.expr(f"sum(if({seated}, least(load, 1), 0))"))
 
-    return seats.groupBy("host").agg(
-        blocks("party <> host").alias("guest_blocks"), blocks("party = host").alias("home_blocks")
+    sizes = seats.groupBy("host").agg(
+        needed("party <> host").alias("guest_blocks"), needed("party = host").alias("home_blocks")
+    )
+    return skew_join(seats, sizes, "host").selectExpr(
+        "*",
+        "if(party = host, guest_blocks + pmod(xxhash64(node), home_blocks),"
+        " pmod(xxhash64(node), guest_blocks)) AS block",
     )
 
 
 def _tiles(seats: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text, once for each pair of blocks (low, high) in which it must be compared.
 
-    The guests' blocks come first and meet all blocks. The host's own blocks do not meet each other.
+    The guests' blocks meet all blocks. The host's own blocks do not meet each other.
     """
-    placed = skew_join(seats, _blocks_needed(seats).where("guest_blocks > 0"), "host").selectExpr(
-        "host",
-        "node",
-        "party",
-        "if(party = host, guest_blocks + pmod(xxhash64(node), home_blocks),"
-        " pmod(xxhash64(node), guest_blocks)) AS block",
-        "guest_blocks + if(party = host, 0, home_blocks) AS partners",
-    )
+    others = "explode(sequence(0L, guest_blocks + if(party = host, 0, home_blocks) - 1))"
     return (
-        placed.join(texts, "node")
-        .withColumn("other", F.expr("explode(sequence(0L, partners - 1))"))
+        _in_blocks(seats)
+        .where("guest_blocks > 0")
+        .join(texts, "node")
+        .withColumn("other", F.expr(others))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("host", "low", "high", "block", "party", "text")
     )

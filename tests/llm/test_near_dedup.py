@@ -90,14 +90,22 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_text
     assert dict(tuples(duplicate_classes(documents(spark, texts)))) == expected
 
 
-def test_large_groups_and_a_common_passage_are_settled_without_tiles(spark, monkeypatch):
+@pytest.fixture
+def tiled(monkeypatch):
+    """A list that receives the number of rows sent to block-against-block comparison."""
+
     def counting_tiles(seats, texts, tiles=verification._tiles):
-        tiled.append(tiles(seats, texts).count())
+        counts.append(tiles(seats, texts).count())
         return tiles(seats, texts)
 
-    tiled, draw, original, passage = [], random.Random(1), prose(0, 200), prose(1, 100)
+    counts = []
     monkeypatch.setattr(verification, "_tiles", counting_tiles)
     monkeypatch.setattr(verification, "BLOCK_TEXTS", 8)
+    return counts
+
+
+def test_large_groups_and_a_common_passage_are_settled_without_tiles(spark, tiled):
+    draw, original, passage = random.Random(1), prose(0, 200), prose(1, 100)
     texts = [
         *(edited(original, draw.sample(range(200), 3), n) for n in range(1000)),
         *[original] * 1000,
@@ -108,6 +116,13 @@ def test_large_groups_and_a_common_passage_are_settled_without_tiles(spark, monk
     assert tiled[0] < 500
 
 
+def test_a_crowd_just_under_the_threshold_takes_linear_work(spark, tiled):
+    draw, original = random.Random(2), prose(0, 200)
+    texts = [original, *(edited(original, draw.sample(range(5, 195, 5), 5), n) for n in range(1000))]
+    assert duplicate_classes(documents(spark, texts)).where("doc_id <> class_id").isEmpty()
+    assert tiled[0] < len(texts)
+
+
 def test_odd_rows_have_a_class_and_one_of_each_stays(odd_docs):
     docs = with_clashing(odd_docs, "class_id", "digest", "row", "node")
     blank = {0: 0, 1: 0, 2: 0, 3: 0}
