@@ -112,7 +112,8 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     smoothed = dict.fromkeys(paths, 0.0) | scores
     for path in reversed(below):
         # A table cell, or a section of the page itself, may hold a whole region.
-        is_region = path.tag == "td" or path.tag == "section" and path.parent.tag in ("body", "main")
+        on_page = path.parent.tag in ("body", "main")
+        is_region = path.tag == "td" or path.tag == "section" and on_page
         share = min(FAR, passes[path]) if is_region and not in_article[path] else passes[path]
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * share)
     for path in below:

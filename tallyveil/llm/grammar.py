@@ -60,8 +60,8 @@ class Grammar:
         while len(symbols):
             ids[positions] = symbols
             unfinished = np.flatnonzero(symbols >= self.first_rule)
-            rules, positions = symbols[unfinished] - np.int64(self.first_rule), positions[unfinished]
-            left = lefts[rules]
+            rules = symbols[unfinished] - np.int64(self.first_rule)
+            left, positions = lefts[rules], positions[unfinished]
             symbols = np.concatenate([left, rights[rules]])
             positions = np.concatenate([positions, positions + self._sizes.take(left)])
         return ids[start - origin : stop - origin]

@@ -115,9 +115,10 @@ def fit_languages(
     telling = features.any(axis=1)
     features, languages = features[telling], table["lang"].to_numpy()[telling]
     kin = np.array([families.get(language, language) for language in languages], object)
+    members = {name: kin == name for name in set(kin)}
     return LanguageModel(
         OneVersusOne.fit(features, kin),
-        {name: OneVersusOne.fit(features[kin == name], languages[kin == name]) for name in set(kin)},
+        {name: OneVersusOne.fit(features[own], languages[own]) for name, own in members.items()},
     )
 
 

@@ -31,7 +31,7 @@ class Likeness:
         return pa.array([shingles.similarity(*pair) >= self.least for pair in pairs], pa.bool_())
 
     def vocabulary(self, block: pa.Table) -> pa.Table:
-        """Each ``shingle`` of some texts, how many ``users`` it has, and its ``top`` share of one."""
+        """Each ``shingle`` of some texts, its number of ``users``, and its ``top`` share of one."""
         shingles = self._shingles(block)
         uses = pa.table({"shingle": shingles.hashes.view(np.int64), "share": shingles.shares})
         summary = uses.group_by("shingle", use_threads=False).aggregate(

@@ -29,7 +29,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Shingles:
-        """Runs of ``width`` lower-cased words. A shorter text, even an empty one, is one shingle."""
+        """Runs of ``width`` lower-cased words. A shorter text, even a blank one, is one shingle."""
         words = Words.of(texts)
         slots = np.maximum(words.counts, width)
         ends, padding = np.cumsum(slots), slots - words.counts

@@ -57,7 +57,8 @@ class Encoder:
         learned = self._encode_pieces(pieces.take(new))
         if room := MAX_REMEMBERED - len(self._remembered):
             pairs = zip(keys[new], learned.to_numpy(zero_copy_only=False))
-            self._remembered.update(islice((p for p in pairs if len(p[0]) <= MAX_PIECE_BYTES), room))
+            short = (pair for pair in pairs if len(pair[0]) <= MAX_PIECE_BYTES)
+            self._remembered.update(islice(short, room))
         order = np.arange(len(keys))
         order[new] = len(keys) + np.arange(len(new))
         return pa.concat_arrays([known, learned]).take(order)

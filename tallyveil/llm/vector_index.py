@@ -68,7 +68,8 @@ def build_index(
     shows how many lists a query must probe to find the share ``recall`` of its neighbours.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
-    count, dimension = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
+    count, dimension = vectors.agg(F.count("*"), longest).first()
     vectors = padded(vectors, dimension)
     drawn = sample_rows(vectors, "vec_id", max_sample).withColumn("draw", F.xxhash64("vec_id"))
     sample = matrix_of(drawn.toArrow().sort_by("draw")["vector"], dimension)

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "12 34 ### 56",
-    "a b c\x1cd\x85e\x00f",
-    "\U00020bb7野 İSTANBUL straße é",
+    "a\u00a0b\u2003c\x1cd\x85e\x00f",
+    "\U00020bb7野 İSTANBUL straße e\u0301",
     "x y z\r\nx y z\r\n x y z\n\nx y z\r",
     "it's <|endoftext|>  twice ,. spaced \n",
 ]

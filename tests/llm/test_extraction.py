@@ -67,7 +67,7 @@ def test_references_are_decoded_and_white_space_is_collapsed():
         (LINKS, ""),
         ("<div class='a'>Same, text.</div><div class='b'>Same, text.</div>", "Same, text.\n" * 2),
         ("<div>" * 20_000 + "Deep.", "Deep."),
-        ("<![unknown]>Text &#" + "9" * 5000 + ";", "Text �"),
+        ("<![unknown]>Text &#" + "9" * 5000 + ";", "Text \ufffd"),
     ],
     ids=["furniture only", "one letter", "links only", "tie", "deep", "refused by parsers"],
 )
@@ -75,14 +75,14 @@ def test_extreme_pages(page, expected):
     assert main_text(page) == expected.strip()
 
 
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|.", LAYOUTS["table"][-200:] + "<!&#;'\"=/[-"))))
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>|.", LAYOUTS["table"][-200:] + "<!&#;'\"=/[-"))))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert text == "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def test_null_repeated_and_very_long_pages(spark):
-    rows = [(None, None), (1, ""), (2, "<p>\U00020bb7.</p>"), (2, "<p>\U00020bb7.</p>"), (3, BODY * 900)]
+    rows = [(None, None), (1, ""), *[(2, "<p>\U00020bb7.</p>")] * 2, (3, BODY * 900)]
     pages = with_clashing(frame(spark, rows, "page_id long, html string"), "text", "n_chars")
     long = "\n".join([ARTICLE] * 900)
     assert bag(extract_main_text(pages).select("page_id", "text", "n_chars")) == {
@@ -100,4 +100,5 @@ def test_the_sample_pages_give_their_articles(spark, larger_sample_dir):
         return "\n".join(filter(None, blocks))
 
     expected = {p["page_id"]: article(p["html"]) for p in read_records(larger_sample_dir, "pages")}
-    assert dict(tuples(jobs.main_text(spark, larger_sample_dir).select("page_id", "text"))) == expected
+    found = jobs.main_text(spark, larger_sample_dir)
+    assert dict(tuples(found.select("page_id", "text"))) == expected

@@ -39,7 +39,7 @@ def test_job_takes_odd_and_empty_tables(spark, odd_corpus_dir, empty_corpus_dir,
     assert not any(odd[name].null_count for name in odd.schema.names if name != "url")
 
 
-@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85 abé"), min_size=1))
+@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0abé"), min_size=1))
 def test_words_are_the_runs_between_ascii_white_space(texts):
     words = Words.of(pa.array(["skipped", *texts])[1:])
     found = list(zip(words.owners.tolist(), words.distinct.take(words.ids).to_pylist()))
@@ -64,7 +64,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # A deliberately corrupted text.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert tuples(broken.select(map_texts(spark, lambda texts: texts, "string", "text"))) == [
-        ("a�b",)
+        ("a\ufffdb",)
     ]
 
 

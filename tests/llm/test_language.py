@@ -79,6 +79,9 @@ def test_held_out_languages_are_predicted_and_never_used(spark, larger_sample_di
     held_out = {row["doc_id"]: row["lang_pred"] for row in records(predicted) if row["held_out"]}
     assert sum(held_out.get(doc["doc_id"]) == doc["lang"] for doc in docs) >= 0.98 * len(held_out)
 
-    relabelled = [(d["doc_id"], d["text"], "xx" if d["doc_id"] in held_out else d["lang"]) for d in docs]
+    relabelled = [
+        (doc["doc_id"], doc["text"], "xx" if doc["doc_id"] in held_out else doc["lang"])
+        for doc in docs
+    ]
     write_table(tmp_path, larger_sample_dir, "documents", relabelled)
     assert bag(jobs.language_id(spark, str(tmp_path))) == bag(predicted)

@@ -19,7 +19,7 @@ def test_keys_ignore_outer_white_space_and_ascii_case_only(spark):
         "Menu\n\nfirst\nÉté\ntwo": ("\nfirst\nÉté\ntwo", 5, 1),
         " \tMENU\r\n\nété\nmenu\x0b\ntwo": ("\nété\ntwo", 5, 2),
         "menu": ("", 1, 1),
-        "me nu\n\nété\nmenu \n": ("me nu\n\nété\nmenu \n", 5, 0),
+        "me nu\n\nété\nmenu\u00a0\n": ("me nu\n\nété\nmenu\u00a0\n", 5, 0),
         "own\nown\nown": ("own\nown\nown", 3, 0),
         "": ("", 1, 0),
         None: (None, 1, 0),

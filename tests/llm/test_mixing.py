@@ -55,7 +55,8 @@ def test_every_source_comes_near_its_target(spark, larger_sample_dir):
     assert taken == pytest.approx(targets, rel=0.01)
     for row in plan:
         source = docs[row["doc_id"]]["source"]
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
 
 
 def test_rates_are_an_exponential_tilt_that_meets_each_constraint(spark, monkeypatch):

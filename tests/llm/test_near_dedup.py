@@ -56,7 +56,8 @@ def test_similarity_is_exact_and_within_its_limit(first, second, width):
 
 
 @pytest.mark.parametrize(
-    "texts", [["a a a a a a b c", "a b b b c d"], ["a b", "a a b b"], [prose(1, 900), prose(2, 500)]]
+    "texts",
+    [["a a a a a a b c", "a b b b c d"], ["a b", "a a b b"], [prose(1, 900), prose(2, 500)]],
 )
 def test_registers_agree_as_often_as_the_probability_jaccard(texts):
     shingles = Shingles.of(pa.array(texts), 1)
@@ -118,7 +119,8 @@ def test_large_groups_and_a_common_passage_are_settled_without_tiles(spark, tile
 
 def test_a_crowd_just_under_the_threshold_takes_linear_work(spark, tiled):
     draw, original = random.Random(2), prose(0, 200)
-    texts = [original, *(edited(original, draw.sample(range(5, 195, 5), 5), n) for n in range(1000))]
+    copies = [edited(original, draw.sample(range(5, 195, 5), 5), n) for n in range(1000)]
+    texts = [original, *copies]
     assert duplicate_classes(documents(spark, texts)).where("doc_id <> class_id").isEmpty()
     assert tiled[0] < len(texts)
 

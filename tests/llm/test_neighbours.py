@@ -80,7 +80,8 @@ def test_a_third_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark,
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {-100: [3.0, 4.0], 1: [3.0, 0.0], 2: [0.0, 4.0], 3: [-3.0, 4.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [*usable.items(), (1, [3.0]), (2, usable[2]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
+    repeated = [(1, [3.0]), (2, usable[2])]
+    rows = [*usable.items(), *repeated, (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     embeddings = with_clashing(frame(spark, rows, EMBEDDINGS), "vector", "list", "score", "rank")
     found = search(build_index(embeddings), embeddings)
     assert sorted(tuples(found)) == [pytest.approx(row) for row in brute_force(usable, usable)]

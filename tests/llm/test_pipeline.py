@@ -8,7 +8,7 @@ import corpus_pipeline
 from tallyveil.llm.jobs import read_table
 from tallyveil.llm.words import word_count
 from tallyveil.storage.scratch import materialize
-from tests.llm.corpus import edited, prose, read_records, records, with_clashing, write_table
+from tests.llm.corpus import edited, prose, records, with_clashing, write_table
 from tests.support import bag
 
 BANNER = "Follow us for more of the same."
@@ -16,7 +16,7 @@ BANNER = "Follow us for more of the same."
 
 @pytest.fixture
 def planted_dir(sample_dir, tmp_path):
-    """300 clean documents, 100 toxic ones of which half are labelled, and copies of the first two."""
+    """300 clean documents, 100 toxic ones, half of all labelled, and copies of the first two."""
     clean = [prose(n, 100 + n) + f"\n{BANNER}" * (n % 10 == 9) for n in range(300)]
     toxic = [f"{prose(n, 80)} grox zwick" for n in range(300, 400)]
     texts = [*clean, *toxic, clean[0], edited(clean[0], [50]), edited(clean[1], [0])]
@@ -49,7 +49,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, planted_dir):
         for row in rows:
             words[row["source"]] += len(row["text"].split())
     rest = 1.5 * before.total() - 2 * before["a"]
-    assert after == pytest.approx({"a": 2 * before["a"], "b": rest / 3, "c": rest * 2 / 3}, rel=0.01)
+    targets = {"a": 2 * before["a"], "b": rest / 3, "c": rest * 2 / 3}
+    assert after == pytest.approx(targets, rel=0.01)
     sizes = filtered[-1].select("doc_id", word_count().alias("length"))
     assert bag(packed.groupBy("doc_id").sum("length")) == bag(sizes.groupBy("doc_id").sum("length"))
     assert bag(corpus_pipeline.run(spark, planted_dir)) == bag(packed)

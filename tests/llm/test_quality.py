@@ -20,7 +20,8 @@ def counted_by_hand(text):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeated = {n + step for n, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    starts = [number for number, triple in enumerate(triples) if seen[triple] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)]
 
@@ -50,7 +51,8 @@ def test_decoding_and_expectations_agree_with_trying_every_labelling(seed):
 
     labellings, chances = np.array(list(scores[0])), np.exp(list(scores[0].values()))
     potentials = np.stack([np.ones(5), np.exp(sequences[0] @ field.weights)])
-    ones, moves = expectations(potentials, np.exp(field.transitions), list(np.arange(1, 5)[:, None]))
+    steps = list(np.arange(1, 5)[:, None])
+    ones, moves = expectations(potentials, np.exp(field.transitions), steps)
     assert ones == pytest.approx(np.average(labellings, axis=0, weights=chances))
     rises = (np.diff(labellings) == 1).sum(axis=1)
     assert (moves[0, 1], moves.sum()) == pytest.approx((np.average(rises, weights=chances), 4))
@@ -79,7 +81,8 @@ def test_counts_are_exact_for_sample_and_odd_rows(spark, sample_dir, odd_docs, m
 def test_the_share_of_content_decides(spark, model):
     menus = [" | ".join(prose(n, 30).replace(".", "").split()) for n in range(10, 14)]
     texts = [f"{menus[0]}\n\n{prose(1, 108)}\n{menus[1]}", "\n".join([*menus, prose(2, 36)])]
-    mostly_prose, mostly_menu = records(judge_quality(documents(spark, texts), model).sort("doc_id"))
+    judged = judge_quality(documents(spark, texts), model)
+    mostly_prose, mostly_menu = records(judged.sort("doc_id"))
     assert (mostly_prose["boilerplate_lines"], mostly_prose["kept"]) == ([0, 5], True)
     assert (mostly_menu["boilerplate_lines"], mostly_menu["kept"]) == ([0, 1, 2, 3], False)
     assert not mostly_menu["base_failed"]

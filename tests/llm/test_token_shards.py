@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -14,13 +15,13 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tallyveil.llm import jobs, tokens
-from tallyveil.llm.grammar import Grammar
+from tallyveil.llm.grammar import MIN_USES, Grammar
 from tallyveil.llm.token_shards import read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, read_records, with_clashing
 from tests.support import tuples
 
 FRAGMENTS = [
-    *"  \n\n\t\r.,'s1aZé× \x85　中\U0001f600",
+    *"  \n\n\t\r.,'s1aZé×\u00a0\x85\u3000中\U0001f600",
     *("the", "'ll", "<|endoftext|>", "<|", "|>"),
 ]
 
@@ -83,7 +84,20 @@ def test_repeats_shrink_and_rules_stop_where_symbols_run_out():
     assert (grammar.decode(0, len(ids)) == ids).all()
 
 
-def test_odd_rows_come_back_from_the_files_in_order(spark, odd_docs, tmp_path, tokenizer_file, ids_of):
+def test_passes_compress_almost_as_well_as_one_pair_at_a_time(ids_of):
+    sequence, rules = ids_of(prose(0, 3000)), 0
+    grammar = Grammar.compress(np.array(sequence, "<u4"))
+    while (commonest := Counter(pairwise(sequence)).most_common(1)[0])[1] >= MIN_USES:
+        rules, shorter = rules + 1, []
+        for symbol in sequence:
+            shorter.append(symbol)
+            if tuple(shorter[-2:]) == commonest[0]:
+                shorter[-2:] = [-rules]
+        sequence = shorter
+    assert len(grammar.sequence) + 4 * len(grammar.rules) <= 1.1 * (len(sequence) + 4 * rules)
+
+
+def test_odd_rows_come_back_in_order(spark, odd_docs, tmp_path, tokenizer_file, ids_of):
     folder = str(tmp_path / "shards")
     write_token_shards(with_clashing(odd_docs, "part", "ids"), folder, tokenizer_file, end_id=9)
     in_order = sorted(odd_rows(), key=lambda row: (-1 if row[0] is None else row[0], row[1] or ""))
@@ -103,8 +117,8 @@ def test_single_documents_are_read_from_compressed_shards(spark, tmp_path, token
     wanted = read_token_shards(spark, str(folder), [0, 345, 599, 9999])
     assert sorted(tuples(wanted)) == [everything[number] for number in (0, 345, 599)]
     assert read_token_shards(spark, str(folder), []).isEmpty()
-    two_bytes_each = 2 * sum(n_tokens for _, _, n_tokens, _ in everything)
-    assert sum(path.stat().st_size for path in folder.glob("*.parquet")) < 0.6 * two_bytes_each
+    stored = sum(path.stat().st_size for path in folder.glob("*.parquet"))
+    assert stored < sum(len(ids) for *_, ids in everything) / 3
 
 
 def test_the_job_reports_what_the_tokenizer_gives(spark, sample_dir, ids_of):
