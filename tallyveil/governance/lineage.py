@@ -33,7 +33,8 @@ def tag_gaps(model_columns: DataFrame, policies: Policies = STANDARD_POLICIES) -
     links to it. Both directions are searched at once: columns are numbered, and the negated
     numbers form a second copy of the graph with its edges reversed.
     """
-    columns, links = _numbered_graph(model_columns, declared_level(policies).alias("declared_level"))
+    level = declared_level(policies).alias("declared_level")
+    columns, links = _numbered_graph(model_columns, level)
     edges = links.selectExpr("stack(2, source, sink, -sink, -source) AS (source, sink)")
     seeds = columns.where("declared_level > 0").selectExpr(
         "explode(array(id, -id)) AS node", "declared_level AS label"
@@ -64,13 +65,14 @@ def propagate_tags(model_columns: DataFrame, policies: Policies = STANDARD_POLIC
         F.expr("coalesce(data_type, 'string') = 'string' AS storable"),
     )
     seeds = columns.where("own_level > 0").selectExpr(
-        "id AS node", f"explode(array(own_level, if(own_redaction, {_REDACTS}, own_level))) AS label"
+        "id AS node",
+        f"explode(array(own_level, if(own_redaction, {_REDACTS}, own_level))) AS label",
     )
     names = F.coalesce(*(F.when(F.col("level") == n, tag) for tag, n in policies.levels.items()))
     return (
         spread_labels(seeds, edges)
         .groupBy(F.col("node").alias("id"))
-        .agg(F.max("label").alias("level"), F.bool_or(F.col("label") == _REDACTS).alias("redaction"))
+        .agg(F.max("label").alias("level"), (F.min("label") == _REDACTS).alias("redaction"))
         .join(columns, "id")
         .select(
             *COLUMN_KEY,
@@ -115,9 +117,10 @@ def documentation_gaps(model_columns: DataFrame) -> DataFrame:
 
 
 def _numbered_graph(model_columns: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame]:
-    """The columns with some ``facts`` and an ``id`` from 1, and the edges to each from its sources."""
+    """The columns with some ``facts`` and an ``id`` from 1, and the edges from their sources."""
     number = (F.monotonically_increasing_id() + 1).alias("id")
-    columns = materialize(model_columns.select(*COLUMN_KEY, "derived_from", *facts, number), "columns")
+    numbered = model_columns.select(*COLUMN_KEY, "derived_from", *facts, number)
+    columns = materialize(numbered, "columns")
     derivations = columns.select(F.inline("derived_from"), F.col("id").alias("sink"))
     origins = columns.select(*COLUMN_KEY, F.col("id").alias("source"))
     return columns, skew_join(derivations, origins, COLUMN_KEY).select("source", "sink")

@@ -99,7 +99,7 @@ def _audit(reads: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFra
 def _user_holdings(asked: DataFrame, grants: DataFrame, inherited: DataFrame) -> DataFrame:
     """(user_name, role, valid_from, valid_to): when the user held the role, for ``asked`` pairs.
 
-    A chain of grants is looked up by both its ends, so no role that was not asked about is expanded.
+    A chain of grants is looked up by both its ends, so only roles that were asked about appear.
     """
     direct = (
         grant_edges(grants, "USER")

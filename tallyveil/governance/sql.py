@@ -224,7 +224,8 @@ GROUP BY ALL
 RECEIVED_BY_ROLE_SQL = f"""
 WITH {_GRANTS},
 roles AS (
-    SELECT role AS role_name FROM grants UNION SELECT grantee FROM grants WHERE grantee_type = 'ROLE'
+    SELECT role AS role_name FROM grants
+    UNION SELECT grantee FROM grants WHERE grantee_type = 'ROLE'
 ),
 cleared AS (
     SELECT role_name, max({_LEVEL}) AS clearance

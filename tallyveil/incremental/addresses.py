@@ -59,5 +59,6 @@ def _quarantine(area: Target, rows: DataFrame) -> None:
     """Append the rows that are not there yet, so that a repeated batch adds nothing."""
     if area.has(REJECTS):
         loads = materialize(rows.select(LOADED_AT).distinct(), "loads")
-        rows = rows.exceptAll(skew_join(area.read(REJECTS).drop(PART), loads, LOADED_AT, "left_semi"))
+        known = skew_join(area.read(REJECTS).drop(PART), loads, LOADED_AT, "left_semi")
+        rows = rows.exceptAll(known)
     append_rows(area, REJECTS, rows, _REJECTED)

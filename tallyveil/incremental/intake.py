@@ -65,12 +65,10 @@ class Intake:
             if file.source == name:
                 by_mark[mark].append(file.path)
         count = sum(file.source == name for file in self._present)
-        parts = [
-            read_loads(
-                self._sources, name, mark or None, self._until, paths if len(paths) < count else None
-            )
-            for mark, paths in by_mark.items()
-        ]
+        parts = []
+        for mark, paths in by_mark.items():
+            only = paths if len(paths) < count else None
+            parts.append(read_loads(self._sources, name, mark or None, self._until, only))
         return union_all(parts) if parts else self._sources.read(name).limit(0)
 
     def record(self) -> dict[str, Any]:

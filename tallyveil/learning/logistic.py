@@ -29,13 +29,14 @@ _STRETCHES = [16.0**power for power in range(1, 10)]
 def fit_logistic(
     examples: DataFrame, group: str, inputs: Sequence[str]
 ) -> tuple[DataFrame, list[float]]:
-    """(``group``, count, intercept) and the slopes, for rows with a boolean ``label`` and a ``count``.
+    """(``group``, count, intercept) and the slopes, for rows with a ``label`` and a ``count``.
 
     The ``inputs`` should be centred on typical values. Groups must not be null.
     """
     ones = F.sum(F.col("label").cast("int") * F.col("count")) / F.sum("count")
     intercepts = examples.groupBy(group).agg(
-        F.sum("count").alias("examples"), F.log((ones + 1e-6) / (1 - ones + 1e-6)).alias("intercept")
+        F.sum("count").alias("examples"),
+        F.log((ones + 1e-6) / (1 - ones + 1e-6)).alias("intercept"),
     )
     slopes, idle = np.zeros(len(inputs)), 0
     for _ in range(MAX_STEPS):
@@ -58,7 +59,11 @@ def fit_logistic(
 
 
 def _derivatives(
-    examples: DataFrame, intercepts: DataFrame, group: str, inputs: Sequence[str], slopes: np.ndarray
+    examples: DataFrame,
+    intercepts: DataFrame,
+    group: str,
+    inputs: Sequence[str],
+    slopes: np.ndarray,
 ) -> DataFrame:
     """Per group, the loss's first and second derivatives by its intercept and by the slopes."""
     values = [F.col(name) for name in inputs]

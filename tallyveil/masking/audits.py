@@ -140,7 +140,7 @@ def hash_exposure(
 
 
 def seen_values(target: Target, role: str) -> DataFrame:
-    """Each value that ``role`` reads in a tagged column of the target, with its tag and its rows."""
+    """Each value that ``role`` reads in a tagged column of the target, with its tag and count."""
     schema = (
         "relation_name string, column_name string, tag_name string, tag_value string, "
         "seen_value string"

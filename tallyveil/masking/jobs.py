@@ -195,7 +195,7 @@ def retag_published_views(
 def publish_by_grants(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
-    """Publish the addresses to every role at the clearance it inherits, and report what each got."""
+    """Publish the addresses to every role at its inherited clearance, and report what each got."""
     target = target or Target.scratch(spark)
     sources, table = Sources(spark, source_dir), ADDRESS_MODEL.relation
     target.write_table(table, address_table(sources.read("address")), ADDRESS)

@@ -165,8 +165,8 @@ GROUP BY ALL
 
 RETAGGED_ADDRESSES_SQL = f"""
 SELECT 'SECURE_LEVEL_' || level AS reader_role, account_id,
-       if(level >= 1, country, {redacted("country")}) AS country, {hashed("zip")} AS zip, prefecture,
-       {hashed("city")} AS city, {redacted("address")} AS address, {redacted("tel")} AS tel,
-       {redacted("fax")} AS fax
+       if(level >= 1, country, {redacted("country")}) AS country, {hashed("zip")} AS zip,
+       prefecture, {hashed("city")} AS city, {redacted("address")} AS address,
+       {redacted("tel")} AS tel, {redacted("fax")} AS fax
 FROM (SELECT *, unnest([0, 1]) AS level FROM src_address)
 """

@@ -97,7 +97,7 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Every value occurs in the ``parent`` model's column ``field``, by default of the same name."""
+    """Every value occurs in the ``parent`` model's column ``field``, by default its namesake."""
 
     name = "relationships"
     parent: str

@@ -33,9 +33,9 @@ def write_lines(lines: DataFrame, folder: str, header: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str, header: str) -> DataFrame:
-    """The lines of a folder made by ``write_lines``, less the headers, in one pass and unnumbered."""
+    """The lines of a folder made by ``write_lines``, less the headers, unnumbered, in one pass."""
     text = spark.read.text(folder, lineSep=LINE_END).where(F.col("value") != header)
-    return text.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line_text"))
+    return text.selectExpr("bigint(NULL) AS line_no", "value AS line_text")
 
 
 @contextmanager

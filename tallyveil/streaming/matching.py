@@ -101,7 +101,7 @@ def match_lines(
             progress,
         )
         if late and stop_if_late:
-            raise LateDataError(f"{late} headers came too far out of load order; see {LATE_HEADERS}")
+            raise LateDataError(f"{late} headers came too far out of order; see {LATE_HEADERS}")
 
     both = labelled(arriving_lines, is_line=True).unionByName(
         labelled(arriving_headers, is_line=False), allowMissingColumns=True
@@ -145,7 +145,7 @@ def _advance(
 
     lines = old_and_new(waiting, new_lines, "new_line")
     headers = old_and_new(recent, new_headers, "new_header")
-    in_time = F.col("header_time").between(F.col("line_time") - _BEFORE, F.col("line_time") + _AFTER)
+    in_time = (F.col("header_time") - F.col("line_time")).between(-_BEFORE, _AFTER)
     unseen = in_time & (F.col("new_line") | F.col("new_header"))
     pairs = skew_join(lines, headers, "order_key", condition=unseen).select(*_LINE, *_HEADER[1:])
     alone = skew_join(due, headers, "order_key", "left_anti", in_time).select(*_LINE)

@@ -8,7 +8,7 @@ from tallyveil.sources.tables import LOADED_TABLES
 
 
 def generated(spark: SparkSession, source: str, keys: range, version: int = 1) -> DataFrame:
-    """A row per key, 200 to a day. A later ``version`` has later times and other texts and amounts."""
+    """A row per key, 200 to a day. A later ``version`` has later times and other values."""
     by_type = {
         "bigint": "id",
         "int": str(version),

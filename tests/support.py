@@ -66,7 +66,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends: the rows that its Spark jobs have ``read``, ``shuffled`` and ``written``."""
+    """Once the block ends: the rows that its jobs have ``read``, ``shuffled`` and ``written``."""
     context, group, rows = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

@@ -158,7 +158,8 @@ def test_a_models_rows_do_not_depend_on_how_it_is_kept(spark, sources, target):
         assert {name: (built[name].dtypes, bag(built[name])) for name in chosen} == expected
         for name in target.relations():
             entry = spark.catalog.getTable(target.qualified(name))
-            assert (entry.tableType == "VIEW", bool(entry.description)) == (chosen[name] == "view", 1)
+            assert (entry.tableType == "VIEW") == (chosen[name] == "view")
+            assert entry.description
     with pytest.raises(UnknownModelError, match="snapshot"):
         build(sources, target, SALES_MODELS, materializations={TABLES[0]: "snapshot"})
 

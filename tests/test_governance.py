@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, bag, failing, measured, tuples
 
 
 def accounts_in_files(target):
-    """The accounts in any Parquet file of the target or its areas, but for the list of the erased."""
+    """The accounts in any Parquet file of the target or its areas, but for the erased list."""
     found = set()
     for path in Path(urlparse(target.root).path).rglob("*.parquet"):
         if "erased_accounts" not in path.parts:

@@ -217,7 +217,8 @@ def test_what_was_published_follows_the_tags(spark, target, publish):
     reopened.set_tags("secrets", {"the value": None})
     assert seen() == bag(plain)
     assert reopened.read("secrets").inputFiles() == files
-    assert reopened.version("secrets").annotations == Annotations("Secrets.", {"the value": "Secret."})
+    described = Annotations("Secrets.", {"the value": "Secret."})
+    assert reopened.version("secrets").annotations == described
 
 
 @pytest.mark.parametrize("publish", [publish_copies, publish_views])

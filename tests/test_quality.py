@@ -68,4 +68,5 @@ def test_columns_that_need_only_be_present_are_counted_with_the_key(sources):
     checks = [Unique("stg_orders", "order_key"), NotNull("stg_orders", "order_date")]
     together = run_checks(models, checks)
     assert plan_of(together).count("FileScan") == 1
-    assert bag(together) == bag(run_checks(models, checks[:1])) + bag(run_checks(models, checks[1:]))
+    first, second = (bag(run_checks(models, [check])) for check in checks)
+    assert bag(together) == first + second
