@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyveil.llm.html_blocks import TEXT_TAGS, Block, Page
-from tallyveil.llm.tag_paths import TagPath, tag_paths
+from tallyveil.llm.html_blocks import Block, Page
+from tallyveil.llm.tag_paths import TagPath, is_chapter, tag_paths
 from tallyveil.llm.tasks import map_texts
 
 # Sentence punctuation: Latin, then Chinese and Japanese, Arabic and Devanagari.
@@ -79,7 +79,8 @@ def _fused_ratios(blocks: list[Block]) -> float:
     joined = "".join(block.text for block in blocks)
     text = sum(block.unlinked for block in blocks)
     marks = 1 + sum(map(joined.count, PUNCTUATION))
-    nodes, parents = len(blocks), len({block.element.parent for block in blocks})
+    above = {block.element.parent for block in blocks}
+    nodes, parents = len(blocks), len({one.parent if is_chapter(one) else one for one in above})
     return (text / nodes * marks / nodes * (text / parents * marks / parents) ** 2) ** (1 / 6)
 
 
@@ -106,15 +107,18 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     in_article, passes = {root: False}, {}
     for path in below:
         in_article[path] = in_article[path.parent] or path.parent.tag == "article"
-        near = in_article[path] or path.tag in TEXT_TAGS
-        passes[path] = FURNITURE_WEIGHT if path.furniture else NEAR if near else FAR
+        passes[path] = FAR if path.region and not in_article[path] else NEAR
+        if path.furniture:
+            passes[path] = FURNITURE_WEIGHT
 
     smoothed = dict.fromkeys(paths, 0.0) | scores
     for path in reversed(below):
-        # A table cell, or a section of the page itself, may hold a whole region.
-        on_page = path.parent.tag in ("body", "main")
-        is_region = path.tag == "td" or path.tag == "section" and on_page
-        share = min(FAR, passes[path]) if is_region and not in_article[path] else passes[path]
+        share = passes[path]
+        if path.parent.featured and not path.furniture:
+            # However deeply its paragraphs are wrapped, they vouch for the article's headline.
+            share = NEAR
+        elif path.tag == "td":
+            share = min(share, FAR)
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * share)
     for path in below:
         smoothed[path] = max(smoothed[path], smoothed[path.parent] * passes[path])

@@ -26,11 +26,12 @@ BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS | FURNITURE_TAGS
 
 # Words with which authors name furniture in a class, id or role.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related replies reply respond responses "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "trending widget".split()
 )
 # A name such as "has-sidebar" or "comments-open" describes the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"\S*\b(?:has|no|with|without|open|enabled|layout)\b\S*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,17 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, caution: float =
     return _ranked(nearby.drop("rank").unionByName(_scan_lists(index, others, scan, k)), k)
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+    """The share of the queries' true ``k`` nearest that are in ``found``; 1 if there are none.
+
+    The truth comes from scanning every list, abandoning only what is certain to be too far.
+    """
+    exact = search(replace(index, probes=len(index.centroids)), queries, k, caution=math.inf)
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    return marked.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+
+
 def _scan_lists(index: VectorIndex, probes: DataFrame, scan: DimensionScan, k: int) -> DataFrame:
     """The best of each block of a list for each block of the queries that probe it.
 

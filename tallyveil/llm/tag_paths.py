@@ -15,14 +15,23 @@ HEADLINED_SHARE = 0.2
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """``furniture`` is what the last tag is marked as; ``featured`` holds from an article down."""
+    """A path, and what its last tag is: ``furniture``, or a ``region`` of the page's layout.
+
+    ``featured`` holds from the page's marked article down.
+    """
 
     parent: TagPath | None
     tag: str
     furniture: bool = False
+    region: bool = False
     featured: bool = False
 
 
+def is_chapter(element: Element | None) -> bool:
+    """Whether this is a section that merely divides a text: nameless, and below the top level."""
+    return bool(element and element.tag == "section" and not element.name and element.parent.parent)
+
+
 def tag_paths(page: Page) -> dict[Element, TagPath]:
     """The path of each element, parents first.
 
@@ -42,13 +51,15 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
     paths, known = {root: TagPath(None, root.tag)}, {}
     for element in below:
         tag, parent, share = element.tag, paths[element.parent], text[element] / max(text[root], 1)
-        wraps_page = element in headlined and share > WRAPPER_SHARE
-        furniture = element.furniture and (tag in FURNITURE_TAGS - {"form"} or not wraps_page)
+        wraps_page = share > WRAPPER_SHARE and tag not in FURNITURE_TAGS - {"form"}
+        heads_article = element in headlined and parent.featured
         featured = tag in ("article", "main") or element in titled and share >= HEADLINED_SHARE
+        region = tag in LAYOUT_TAGS or tag == "section" and not is_chapter(element)
         label = None
-        if tag in LAYOUT_TAGS or tag in ("section", "td"):
+        if region or tag == "td":
             label = element.name or (element if element.children > 1 else None)
-        key = (parent, tag, furniture, featured or parent.featured)
+        furniture = element.furniture and not (heads_article or wraps_page and element in headlined)
+        key = (parent, tag, furniture, region and not heads_article, featured or parent.featured)
         if (key, label) not in known:
             known[key, label] = TagPath(*key)
         paths[element] = known[key, label]

@@ -36,6 +36,10 @@ LAYOUTS = {
     "misleading wrapper": f"""<div class="content-sidebar-wrap"><article class="tag-social">{BODY}
         </article><div class="sidebar">{BLURB}</div></div><div>{BLURB}</div>""",
     "teasers": f"<div class='x'>{BODY}</div><div>{f'<article>{BLURB}</article>' * 4}</div>",
+    "paragraphs as layout": f"<div>{BODY.replace('p>', 'div>')}</div><div class='y'>{BLURB}</div>",
+    "sections": f"""<main><div class="post-header"><h1>A title</h1></div>
+        {"".join(f"<section><p>{text}<p></section>" for text in PARAGRAPHS)}
+        <section class="c7">{THREAD}</section></main>""",
     "unclosed": f"<head><title>Site</title><nav>{LINKS}</nav><div>{BODY.replace('</p>', '<b>')}",
 }
 

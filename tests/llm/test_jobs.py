@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyveil.errors import TallyveilError
+from tallyveil.llm import __main__ as command_line
 from tallyveil.llm import jobs
 from tallyveil.llm.fitting import collect_at_most, sample_rows
 from tallyveil.llm.tasks import map_texts, slices
@@ -81,3 +82,11 @@ def test_too_many_rows_to_collect_are_an_error(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(TallyveilError, match="more than 2 things"):
         collect_at_most(spark.range(3), 2, "things")
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "start_session", lambda: spark)
+    output = str(tmp_path / "texts")
+    command_line.main(["main_text", "--sources", odd_corpus_dir, "--output", output])
+    assert spark.read.parquet(output).count() == ROWS_FROM_THE_ODD_CORPUS[jobs.main_text]
+    assert set(command_line.JOBS) == ROWS_FROM_THE_ODD_CORPUS.keys()

@@ -1,13 +1,14 @@
 """Nearest neighbours against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tallyveil.llm import jobs, neighbours
 from tallyveil.llm.dimension_scan import DimensionScan
-from tallyveil.llm.neighbours import search
+from tallyveil.llm.neighbours import measure_recall, search
 from tallyveil.llm.vector_index import build_index
 from tallyveil.operators.frames import literal_frame as frame
 from tests.llm.corpus import read_records, with_clashing
@@ -54,6 +55,16 @@ def test_clustered_vectors_need_few_probes_and_only_a_sample_to_fit(spark):
     assert_recall(search(index, embeddings.where("vec_id % 40 = 0")), vectors, range(0, 4000, 40))
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).standard_normal((600, 40)).tolist()))
+    embeddings = frame(spark, list(vectors.items()), EMBEDDINGS)
+    index, queries = build_index(embeddings), embeddings.where("vec_id < 20")
+    hasty = search(replace(index, probes=2), queries)
+    exact = brute_force(vectors, range(20))
+    hits = {row[::2] for row in tuples(hasty)} & {row[::2] for row in exact}
+    assert measure_recall(index, queries, hasty) == len(hits) / 200 < 0.9
+
+
 def test_far_candidates_are_abandoned_early_and_near_ones_are_not():
     draw = np.random.default_rng(1)
     scan = DimensionScan(np.linalg.qr(draw.standard_normal((128, 128))).Q)
