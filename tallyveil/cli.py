@@ -15,7 +15,7 @@ from tallyveil.errors import TallyveilError
 from tallyveil.governance.erasure import erase_accounts
 from tallyveil.incremental.tables import KeyedTable
 from tallyveil.masking.policies import CLEARANCE_ROLES
-from tallyveil.masking.publish import publish_copies, publish_views, role_area
+from tallyveil.masking.publish import publish_copies, publish_views, role_area, set_tags
 from tallyveil.models.address import ADDRESS_SEED, load_archived_seed
 from tallyveil.plans.build import build, built_models, resume
 from tallyveil.plans.jobs import project_build
@@ -121,7 +121,7 @@ def _publish(target: Target, options: argparse.Namespace) -> None:
 def _tag(target: Target, options: argparse.Namespace) -> None:
     """Set or remove masking tags. What was published of the relation follows at once."""
     tags = {column: Tag(name, value) for column, name, value in options.set}
-    target.set_tags(options.relation, dict.fromkeys(options.remove) | tags)
+    set_tags(target, options.relation, dict.fromkeys(options.remove) | tags)
 
 
 def _erase(target: Target, options: argparse.Namespace) -> None:

@@ -28,6 +28,7 @@ from tallyveil.masking.publish import (
     publish_to_granted_roles,
     publish_views,
     role_area,
+    set_tags,
     write_with_view,
 )
 from tallyveil.masking.reads import mask_for_each_role, mask_for_role
@@ -185,7 +186,7 @@ def retag_published_views(
     table = ADDRESS_MODEL.relation
     target.write_table(table, address_table(_addresses(spark, source_dir)), ADDRESS)
     publish_views(target, table, LOWER_ROLES)
-    target.set_tags(table, changes)
+    set_tags(target, table, changes)
     return union_all(
         labelled(spark.table(role_area(target, role).qualified(table)), reader_role=role)
         for role in LOWER_ROLES

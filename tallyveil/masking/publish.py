@@ -7,7 +7,8 @@ there is masked anew whenever the relation's tags change.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tallyveil.functions.text import ascii_upper_text
 from tallyveil.governance.roles import all_role_clearances, clearances_of
 from tallyveil.masking.editions import Edition, issue
 from tallyveil.masking.policies import CLEARANCE_ROLES
-from tallyveil.storage.annotations import Annotations
-from tallyveil.storage.target import Target
+from tallyveil.storage.annotations import Annotations, Tag
+from tallyveil.storage.target import Draft, Target
 
 _READERS = Annotations(
     "The clearance at which each role receives a published relation.",
@@ -39,6 +40,26 @@ def write_with_view(target: Target, name: str, rows: DataFrame, annotations: Ann
     target.publish_view(f"{name}_view", f"SELECT * FROM {target.qualified(name)}", view)
 
 
+def set_tags(target: Target, name: str, changes: Mapping[str, Tag | None]) -> None:
+    """Set, change or, given None, remove the tags of a relation's columns. Its files stay.
+
+    If any change is invalid, none is made.
+    """
+    current, rows = target.version(name), target.read(name)
+    if stray := sorted(set(changes) - set(rows.columns)):
+        raise MaskingError(f"{name} has no columns {stray}")
+    tags = {column: tag for column, tag in {**current.annotations.tags, **changes}.items() if tag}
+    schema = Annotations(tags=tags, all_tags=True).apply(rows).schema
+    target.policies.validate(schema)
+    retagged = replace(
+        current,
+        number=current.number + 1,
+        annotations=replace(current.annotations, tags=tags),
+        schema=current.schema and schema.toNullable().jsonValue(),
+    )
+    target.publish(Draft(name, retagged))
+
+
 def publish_copies(
     target: Target, name: str, roles: Iterable[str], grants: DataFrame | None = None
 ) -> dict[str, DataFrame]:

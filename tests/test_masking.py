@@ -28,6 +28,7 @@ from tallyveil.masking.publish import (
     publish_to_granted_roles,
     publish_views,
     role_area,
+    set_tags,
 )
 from tallyveil.masking.reads import mask_by_clearance, mask_for_role
 from tallyveil.masking.sql import MASKED_FACT_SQL
@@ -209,12 +210,12 @@ def test_what_was_published_follows_the_tags(spark, target, publish):
     reopened.write_table("secrets", tagged(spark, Tag(LEVEL_1, MASK_HASH)), Annotations("Secrets."))
     assert seen() == Counter(zip(HASHED))
     files = reopened.read("secrets").inputFiles()
-    reopened.set_tags("secrets", {"the value": Tag(LEVEL_2, MASK_ANONYMOUS)})
+    set_tags(reopened, "secrets", {"the value": Tag(LEVEL_2, MASK_ANONYMOUS)})
     for invalid in ({"the value": Tag(LEVEL_1, "hash")}, {"the value": None, "other": None}):
         with pytest.raises(MaskingError):
-            reopened.set_tags("secrets", invalid)
+            set_tags(reopened, "secrets", invalid)
     assert seen() == Counter(zip(REDACTED))
-    reopened.set_tags("secrets", {"the value": None})
+    set_tags(reopened, "secrets", {"the value": None})
     assert seen() == bag(plain)
     assert reopened.read("secrets").inputFiles() == files
     described = Annotations("Secrets.", {"the value": "Secret."})
