@@ -85,7 +85,7 @@ def declared_annotations(
             descriptions[name] = description
         if settings:
             tags[name] = Tag(settings[0].tag_name, settings[0].tag_value)
-    return Annotations(f"Model {model}, annotated as declared.", descriptions, tags)
+    return Annotations(f"Model {model}, annotated as declared.", descriptions, tags, all_tags=True)
 
 
 def declaration_problems(

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType, Struc
 from tallyveil.errors import MaskingError
 from tallyveil.functions import masks
 from tallyveil.functions.text import ascii_upper_text, identifier
-from tallyveil.storage.annotations import tag_of
+from tallyveil.storage.annotations import Tag, tag_of
 
 # Tag names and the values that they allow.
 LEVEL_1 = "masking_policy_secure_level_1"
@@ -73,6 +73,11 @@ class Policies:
         }
         return Policies({**self.levels, **other.levels}, methods)
 
+    def stricter(self, old: Tag, new: Tag) -> Tag:
+        """``new``, but at no lower level than ``old``, and a mere hash only if both are."""
+        name = max(new.name, old.name, key=self.levels.get)
+        return Tag(name, old.value if new.value == MASK_HASH else new.value)
+
     def rule_for(self, column: StructField) -> Rule | None:
         """The rule for a tagged column. A tag that cannot be honoured is an error."""
         tag = tag_of(column)

@@ -42,7 +42,7 @@ class Annotations:
     """What is stored beside a relation: its description and those and the tags of its columns.
 
     Tags are added to those that the rows, or the relation they replace, already have. So no tag is
-    lost by oversight. Only with ``all_tags`` does every other column become untagged.
+    lost or weakened by oversight. Only with ``all_tags`` are the tags exactly those given.
     """
 
     description: str = ""

@@ -262,14 +262,19 @@ class Target:
         return sorted(ever_used - set(self._locations(name, current).values()))
 
     def _annotated(self, name: str, rows: DataFrame, annotations: Annotations) -> DataFrame:
-        """``rows`` with their new annotations over the tags that the relation had, all valid."""
-        last = self._versions(name).latest()
-        if last and not annotations.all_tags:
-            earlier = self._numbered(name, last).annotations.tags
-            kept = {column: tag for column, tag in earlier.items() if column in rows.columns}
-            annotations = replace(annotations, tags={**kept, **annotations.tags})
-        rows = annotations.apply(rows)
-        self.policies.validate(rows.schema)
+        """``rows`` with valid annotations, masking no less than the relation has so far."""
+        rows, policies, last = annotations.apply(rows), self.policies, self._versions(name).latest()
+        policies.validate(rows.schema)
+        earlier = self._numbered(name, last).annotations.tags if last else {}
+        if earlier and not annotations.all_tags:
+            given = Annotations.of(rows.schema).tags
+            kept = {
+                column: policies.stricter(tag, given.get(column, tag))
+                for column, tag in earlier.items()
+                if column in rows.columns
+            }
+            rows = Annotations(tags=kept).apply(rows)
+            policies.validate(rows.schema)
         return rows
 
     def _write(

@@ -239,3 +239,13 @@ def test_a_role_opens_what_its_grants_give_it_until_they_are_revoked(spark, targ
     for role in ("lead", "former", "unknown"):
         with pytest.raises(MaskingError, match="no clearance"):
             open_published(target, "secrets", role)
+
+
+def test_a_rebuild_can_tighten_a_tag_but_not_weaken_it(spark, target):
+    def rebuilt_with(*tag):
+        target.write_table("secrets", tagged(spark, Tag(*tag)), Annotations())
+        return target.version("secrets").annotations.tags["the value"]
+
+    assert rebuilt_with(LEVEL_1, MASK_ANONYMOUS) == (LEVEL_1, MASK_ANONYMOUS)
+    assert rebuilt_with(LEVEL_2, MASK_HASH) == (LEVEL_2, MASK_ANONYMOUS)
+    assert rebuilt_with(LEVEL_1, MASK_HASH) == (LEVEL_2, MASK_ANONYMOUS)
