@@ -112,14 +112,16 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open[tag]:
             return
-        while True:
-            closed = self._stack[-1].tag
-            if closed in BLOCK_TAGS:
-                self._end_block()
-            self._stack.pop()
-            self._open[closed] -= 1
-            if closed == tag:
-                return
+        depth = next(n for n in reversed(range(len(self._stack))) if self._stack[n].tag == tag)
+        stop = None
+        if tag in BLOCK_TAGS:
+            self._end_block()
+        elif self._stack[depth].element is not self._stack[-1].element:
+            # A misplaced inline end tag leaves the blocks inside it open.
+            stop = depth + 1
+        for closed in self._stack[depth:stop]:
+            self._open[closed.tag] -= 1
+        del self._stack[depth:stop]
 
     def handle_data(self, data: str) -> None:
         inside = self._stack[-1]

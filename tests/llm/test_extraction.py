@@ -69,11 +69,12 @@ def test_references_are_decoded_and_white_space_is_collapsed():
         (f"<nav>{LINKS}</nav><article></article><footer>{BLURB}</footer>", ""),
         (f"<div class='ad'>{BLURB}</div><article><p>A</p></article><footer>{BLURB}", "A"),
         (LINKS, ""),
+        ("<b><p>One</b> block.</p>", "One block."),
         ("<div class='a'>Same, text.</div><div class='b'>Same, text.</div>", "Same, text.\n" * 2),
         ("<div>" * 20_000 + "Deep.", "Deep."),
         ("<![unknown]>Text &#" + "9" * 5000 + ";", "Text \ufffd"),
     ],
-    ids=["furniture only", "one letter", "links only", "tie", "deep", "refused by parsers"],
+    ids=["furniture only", "one letter", "links only", "misnested", "tie", "deep", "illegal"],
 )
 def test_extreme_pages(page, expected):
     assert main_text(page) == expected.strip()
