@@ -22,6 +22,9 @@ from tallyveil.storage.scratch import scratch_path
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
+# Spark's default of 64 MB is held several times over, outside the heap and in the Python worker.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -31,7 +34,10 @@ def supply_workers(spark: SparkSession) -> None:
     """Make this library importable on the executors, by way of the shared folder.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
+    Unless the session has chosen a size for batches sent to Python, it also gets ``BATCH_SIZE``.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     context = spark.sparkContext
     with _supplying:
         if context in _supplied or not _PACKAGE.is_dir():
