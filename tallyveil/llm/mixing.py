@@ -33,7 +33,7 @@ MAX_SOURCES = 200_000
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-4
 # Rates are rounded within random groups of about this many documents of one source.
-ROUNDING_GROUP = 1024
+ROUNDING_GROUP = 256
 
 ADDED_COLUMNS = ("size", "source_size", "target", "rate", "copies")
 
