@@ -105,6 +105,6 @@ def _number_within_buckets(sequences: DataFrame) -> DataFrame:
         sharded.groupBy("bucket", "shard").count().select("bucket", "shard", earlier.alias("first"))
     )
     shard = Window.partitionBy("bucket", "shard").orderBy("draw", "doc_id", "start", "length")
-    # There are at most ``SHARDS`` offsets for each bucket.
-    placed = sharded.join(F.broadcast(offsets), ["bucket", "shard"])
+    # The join and the numbering share one shuffle.
+    placed = sharded.join(offsets.hint("merge"), ["bucket", "shard"])
     return placed.withColumn("number", F.col("first") + F.row_number().over(shard) - 1)
