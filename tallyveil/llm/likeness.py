@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyveil.llm.shingles import Shingles, similarity_limit
+from tallyveil.llm.shingles import Shingles
 
 
 @dataclass(frozen=True)
@@ -30,31 +29,9 @@ class Likeness:
         pairs = coded.indices.to_numpy().reshape(2, -1).T
         return pa.array([shingles.similarity(*pair) >= self.least for pair in pairs], pa.bool_())
 
-    def vocabulary(self, block: pa.Table) -> pa.Table:
-        """Each ``shingle`` of some texts, its number of ``users``, and its ``top`` share of one."""
-        shingles = self._shingles(block)
-        uses = pa.table({"shingle": shingles.hashes.view(np.int64), "share": shingles.shares})
-        summary = uses.group_by("shingle", use_threads=False).aggregate(
-            [("share", "count"), ("share", "max")]
-        )
-        return summary.rename_columns({"share_count": "users", "share_max": "top"})
-
-    def hopeless(self, block: pa.Table, shared: pa.Table) -> np.ndarray:
-        """Which texts cannot be like any other, given their shingles that have several users.
-
-        A text has at most those shingles in common with another, and there each weighs at most its
-        ``top`` share.
-        """
-        shingles = self._shingles(block)
-        found = pc.index_in(shingles.hashes.view(np.int64), shared["shingle"].combine_chunks())
-        tops = shared["top"].take(found).fill_null(0).to_numpy()
-        ours = np.bincount(shingles.owners, shingles.shares * (tops > 0))
-        theirs = np.minimum(1, np.bincount(shingles.owners, tops))
-        return similarity_limit(ours, theirs) < self.least
-
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Links between the parties of the blocks ``low`` and ``high``, less those others imply."""
-        shingles = self._shingles(tile)
+        shingles = self.shingles(tile)
         blocks, parties = tile["block"].to_numpy(), tile["party"].to_numpy().copy()
         left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
         possible = shingles.similarity_limits(left, right) >= self.least
@@ -70,5 +47,5 @@ class Likeness:
         sources, sinks = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"source": sources, "sink": sinks})
 
-    def _shingles(self, texts: pa.Table) -> Shingles:
-        return Shingles.of(texts["text"].combine_chunks(), self.width)
+    def shingles(self, rows: pa.Table) -> Shingles:
+        return Shingles.of(rows["text"].combine_chunks(), self.width)

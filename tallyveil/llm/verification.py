@@ -13,11 +13,11 @@ No step loses a link that would join two classes, and none gathers a bucket in o
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyveil.llm.likeness import Likeness
+from tallyveil.llm.loners import find_loners
 from tallyveil.llm.tasks import map_texts
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
@@ -88,36 +88,12 @@ def _open_seats(suspects: DataFrame, followers: DataFrame) -> DataFrame:
 
 
 def _without_loners(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Unseat those in a crowd who cannot be like anyone else in it.
-
-    Each block reports its shingles, and is told which of them the crowd has more than once.
-    """
-
-    def report(key: tuple, block: pa.Table) -> pa.Table:
-        found = likeness.vocabulary(block)
-        return pa.table([*(pa.repeat(part, len(found)) for part in key), *found.columns], names)
-
-    def unseat(block: pa.Table, shared: pa.Table) -> pa.Table:
-        return block.select(["host", "node"]).filter(likeness.hopeless(block, shared))
-
-    crowded = materialize(_in_blocks(seats).where("guest_blocks > 1"), "crowds")
-    if crowded.isEmpty():
+    """Unseat those who cannot be like anyone else, where the guests fill more than a block."""
+    crowds = materialize(_in_blocks(seats).where("guest_blocks > 1"), "crowds")
+    if crowds.isEmpty():
         return seats
-    names = ["host", "block", "shingle", "users", "top"]
-    blocks = crowded.join(texts, "node").groupBy("host", "block")
-    reported = materialize(
-        blocks.applyInArrow(report, "host long, block long, shingle long, users long, top double"),
-        "shingles",
-    )
-    shared = (
-        reported.groupBy("host", "shingle")
-        .agg(F.sum("users").alias("users"), F.max("top").alias("top"))
-        .where("users > 1")
-    )
-    answers = skew_join(reported.select(names[:3]), shared, ["host", "shingle"])
-    loners = blocks.cogroup(answers.groupBy("host", "block")).applyInArrow(
-        unseat, "host long, node long"
-    )
+    blocked = crowds.selectExpr("host", "block", "guest_blocks + home_blocks AS blocks", "node")
+    loners = find_loners(blocked.join(texts, "node"), likeness)
     return materialize(seats.join(loners, ["host", "node"], "left_anti"), "seats")
 
 

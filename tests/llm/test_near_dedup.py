@@ -122,7 +122,8 @@ def test_a_crowd_just_under_the_threshold_takes_linear_work(spark, tiled):
     copies = [edited(original, draw.sample(range(5, 195, 5), 5), n) for n in range(1000)]
     texts = [original, *copies]
     assert duplicate_classes(documents(spark, texts)).where("doc_id <> class_id").isEmpty()
-    assert tiled[0] < len(texts)
+    # Block against block, each text would be sent 125 times. Only its few small buckets remain.
+    assert tiled[0] < 2 * len(texts)
 
 
 def test_odd_rows_have_a_class_and_one_of_each_stays(odd_docs):
