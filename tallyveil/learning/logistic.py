@@ -1,6 +1,6 @@
 """Logistic regression with a few slopes and an intercept for each of any number of groups.
 
-One-hot encoding would bring every group to the driver. The Hessian is diagonal in the intercepts,
+One-hot encoding would collect the name of every group. The Hessian is diagonal in the intercepts,
 so here Newton's method eliminates them group by group, and only the slopes' system is collected.
 """
 

@@ -75,7 +75,7 @@ def leading_value(partition: str) -> str:
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that ``rows`` fall into: one value for each month or bucket."""
+    """The partitions that ``rows`` fall into: one value for each month."""
     return {row[0] for row in rows.select(column).distinct().select(_folder_name(column)).collect()}
 
 
