@@ -93,8 +93,10 @@ def _markup_weights(paths: list[TagPath]) -> dict[TagPath, float]:
     weights = {None: 1.0}
     for path in paths:
         weights[path] = weights[path.parent] * (FURNITURE_WEIGHT if path.furniture else 1)
-    outside = OUTSIDE_WEIGHT if any(path.featured and weights[path] == 1 for path in paths) else 1
-    return {path: weights[path] * (1 if path.featured else outside) for path in paths}
+    clearest = max(path.featured for path in paths if weights[path] == 1)
+    return {
+        path: weights[path] * (OUTSIDE_WEIGHT if path.featured < clearest else 1) for path in paths
+    }
 
 
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tallyveil.llm.markup_hints import (
+    HEADING_TAGS,
+    NO_HINTS,
+    Hints,
+    announces_furniture,
+    is_custom_furniture,
+    read_hints,
+)
+
 # HTML elements: those that structure running text, those that lay out a page, those that mark its
 # furniture, those whose content is not text to read, and those that have no content.
 TEXT_TAGS = frozenset(
@@ -24,18 +32,6 @@ UNREAD_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS | FURNITURE_TAGS
 
-# Words with which authors name furniture in a class, id or role.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
-    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related replies reply respond responses "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "trending widget".split()
-)
-# A name such as "has-sidebar" or "comments-open" describes the page, not the element.
-_DESCRIBES_PAGE = re.compile(r"\S*\b(?:has|no|with|without|open|enabled|layout)\b\S*")
-
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -51,12 +47,14 @@ _ROOT_TAGS = frozenset({"html", "head", "body"})
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Its ``name`` is its class, or else its id or role."""
+    """A block-level element, with its hints. ``first_block`` counts the blocks before it."""
 
     parent: Element | None
     tag: str
     name: str = ""
     furniture: bool = False
+    article: bool = False
+    first_block: int = 0
     children: int = 0
 
 
@@ -85,7 +83,7 @@ class Page(HTMLParser):
         self.blocks: list[Block] = []
         self.elements = [Element(None, "body")]
         self._stack = [_Open("", self.elements[0], False, False)]
-        self._open = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
         self.feed(_harmless(html))
@@ -97,78 +95,75 @@ class Page(HTMLParser):
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        name, furniture, hidden = _read_attributes(dict(attrs)) if attrs else ("", False, False)
+        hints = read_hints(tag, dict(attrs)) if attrs else NO_HINTS
         if tag in BLOCK_TAGS:
-            self._start_block(tag, name, furniture, hidden)
+            self._start_block(tag, hints)
+        elif is_custom_furniture(tag):
+            self._start_block(tag, hints._replace(furniture=True))
         else:
             _, element, unread, linked = self._stack[-1]
             # Highlighted source code has spans of class "comment".
-            furniture = furniture and not (self._open["pre"] or self._open["code"])
-            unread = unread or hidden or furniture or tag in UNREAD_TAGS
+            furniture = hints.furniture and not (self._depths["pre"] or self._depths["code"])
+            unread = unread or hints.hidden or furniture or tag in UNREAD_TAGS
             linked = linked or tag == "a" and any(key == "href" for key, _ in attrs)
             self._stack.append(_Open(tag, element, unread, linked))
-        self._open[tag] += 1
+        self._depths[tag].append(len(self._stack) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
+        if not self._depths[tag]:
             return
-        depth = next(n for n in reversed(range(len(self._stack))) if self._stack[n].tag == tag)
-        stop = None
-        if tag in BLOCK_TAGS:
+        depth = self._depths[tag][-1]
+        if tag in BLOCK_TAGS or is_custom_furniture(tag):
             self._end_block()
         elif self._stack[depth].element is not self._stack[-1].element:
             # A misplaced inline end tag leaves the blocks inside it open.
-            stop = depth + 1
-        for closed in self._stack[depth:stop]:
-            self._open[closed.tag] -= 1
-        del self._stack[depth:stop]
+            self._stack[self._depths[tag].pop()] = self._stack[depth - 1]._replace(tag="")
+            return
+        for closed in self._stack[depth:]:
+            if closed.tag:
+                self._depths[closed.tag].pop()
+        del self._stack[depth:]
 
     def handle_data(self, data: str) -> None:
         inside = self._stack[-1]
         if not inside.unread:
             self._parts.append(data)
-            if inside.linked:
+            # A headline often links to its own page.
+            if inside.linked and inside.element.tag != "h1":
                 self._link_chars += len(data.strip())
 
-    def _start_block(self, tag: str, name: str, furniture: bool, hidden: bool) -> None:
+    def _start_block(self, tag: str, hints: Hints) -> None:
         self._end_block()
         ended = _IMPLIED_ENDS.get(tag, ())
         while (around := self._stack[-1].element.tag) == "p" or around in ended:
             self.handle_endtag(around)
-        if tag == "header" and self._open["article"]:
-            furniture = False
-        elif tag in FURNITURE_TAGS:
-            furniture = True
+        furniture = hints.furniture or tag in FURNITURE_TAGS
+        if tag in ("article", "header") and self._depths["article"]:
+            # Within an article, a header is its own and a further article is a comment on it.
+            furniture = tag == "article"
         outer = self._stack[-1]
         outer.element.children += 1
-        self.elements.append(Element(outer.element, tag, name, furniture))
-        self._stack.append(_Open(tag, self.elements[-1], outer.unread or hidden, outer.linked))
+        opened = Element(outer.element, tag, hints.name, furniture, hints.article, len(self.blocks))
+        self.elements.append(opened)
+        self._stack.append(_Open(tag, opened, outer.unread or hints.hidden, outer.linked))
 
     def _end_block(self) -> None:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            unlinked = max(0, len(text) - self._link_chars)
-            self.blocks.append(Block(self._stack[-1].element, text, unlinked))
+            element = self._stack[-1].element
+            if announces_furniture(element.tag, text):
+                self._mark_announced(element)
+            self.blocks.append(Block(element, text, max(0, len(text) - self._link_chars)))
         self._parts, self._link_chars = [], 0
 
+    def _mark_announced(self, element: Element) -> None:
+        """Make furniture of what the current block opens: its element, and a heading's parent."""
+        for opened in (element, element.parent) if element.tag in HEADING_TAGS else (element,):
+            opened.furniture |= opened.first_block == len(self.blocks)
+
 
 def _harmless(html: str) -> str:
     """Rewrite what the parser would refuse: marked sections, and numbers beyond any character."""
     html = html.replace("<![", "<!-[")
     return re.sub(r"&#(\d{9,})", lambda found: "&#" + found[1].lstrip("0")[:8].zfill(1), html)
-
-
-def _read_attributes(attributes: dict[str, str | None]) -> tuple[str, bool, bool]:
-    """An element's name, whether its names mark it as furniture, and whether it is hidden."""
-    names = [attributes[key] for key in ("class", "id", "role") if attributes.get(key)]
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-    return (names[0], _names_furniture(" ".join(names)), hidden) if names else ("", False, hidden)
-
-
-@lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
-    dashed = re.sub(r"_|(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    own = (name for name in dashed.split() if not _DESCRIBES_PAGE.match(name))
-    return not FURNITURE_NAMES.isdisjoint(re.findall(r"\b([a-z]+)\d*\b", " ".join(own)))

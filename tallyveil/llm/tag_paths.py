@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Hashable
 from dataclasses import dataclass
 
 from tallyveil.llm.html_blocks import FURNITURE_TAGS, LAYOUT_TAGS, Element, Page
@@ -12,19 +13,22 @@ from tallyveil.llm.html_blocks import FURNITURE_TAGS, LAYOUT_TAGS, Element, Page
 WRAPPER_SHARE = 0.5
 HEADLINED_SHARE = 0.2
 
+# How clearly the markup features a path as part of the main text.
+UNMARKED, MARKED, HEADLINED_ARTICLE = range(3)
+
 
 @dataclass(eq=False, slots=True)
 class TagPath:
     """A path, and what its last tag is: ``furniture``, or a ``region`` of the page's layout.
 
-    ``featured`` holds from the page's marked article down.
+    ``featured`` is the clearest mark of any tag in it.
     """
 
     parent: TagPath | None
     tag: str
     furniture: bool = False
     region: bool = False
-    featured: bool = False
+    featured: int = UNMARKED
 
 
 def is_chapter(element: Element | None) -> bool:
@@ -33,17 +37,15 @@ def is_chapter(element: Element | None) -> bool:
 
 
 def tag_paths(page: Page) -> dict[Element, TagPath]:
-    """The path of each element, parents first.
-
-    Layout tags say little by themselves. So they are told apart by name, and the nameless ones that
-    hold several blocks by their place.
-    """
+    """The path of each element, parents first."""
     root, *below = page.elements
-    text, headlined = Counter(), set()
+    text, linked, headlined = Counter(), Counter(), set()
     for block in page.blocks:
         text[block.element] += block.unlinked
+        linked[block.element] += len(block.text) - block.unlinked
     for element in reversed(below):
         text[element.parent] += text[element]
+        linked[element.parent] += linked[element]
         if element.tag in ("h1", "main") or element in headlined:
             headlined.add(element.parent)
     titled = {element.parent for element in below if element.tag == "h1"}
@@ -53,14 +55,33 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
         tag, parent, share = element.tag, paths[element.parent], text[element] / max(text[root], 1)
         wraps_page = share > WRAPPER_SHARE and tag not in FURNITURE_TAGS - {"form"}
         heads_article = element in headlined and parent.featured
-        featured = tag in ("article", "main") or element in titled and share >= HEADLINED_SHARE
-        region = tag in LAYOUT_TAGS or tag == "section" and not is_chapter(element)
-        label = None
-        if region or tag == "td":
-            label = element.name or (element if element.children > 1 else None)
         furniture = element.furniture and not (heads_article or wraps_page and element in headlined)
-        key = (parent, tag, furniture, region and not heads_article, featured or parent.featured)
+        if tag == "article" and element in headlined:
+            featured = HEADLINED_ARTICLE
+        elif tag in ("article", "main") or element.article:
+            featured = MARKED
+        else:
+            featured = MARKED if element in titled and share >= HEADLINED_SHARE else UNMARKED
+        continues_article = heads_article or element.article and parent.featured
+        region = _is_region(element) and not continues_article
+        key = (parent, tag, furniture, region, max(featured, parent.featured))
+        label = _label(element, mostly_links=linked[element] > text[element])
         if (key, label) not in known:
             known[key, label] = TagPath(*key)
         paths[element] = known[key, label]
     return paths
+
+
+def _is_region(element: Element) -> bool:
+    return element.tag in LAYOUT_TAGS or element.tag == "section" and not is_chapter(element)
+
+
+def _label(element: Element, mostly_links: bool) -> Hashable:
+    """What tells an element from its siblings of the same tag.
+
+    Layout tags say little by themselves. So they are told apart by name, and the nameless ones that
+    hold several blocks by their place. Lists of links are told from lists of text.
+    """
+    if _is_region(element) or element.tag == "td":
+        return element.name or (element if element.children > 1 else None)
+    return mostly_links if element.tag in ("ol", "ul") else None

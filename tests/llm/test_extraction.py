@@ -19,6 +19,7 @@ ARTICLE = "\n".join(["A title", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a>' for n in range(12)) + "</ul>"
 BLURB = f"<p>{prose(50, 25)}</p>"
 THREAD = "".join(f"<div><b>user{n}</b><p>{prose(60 + n, 50)}</p></div>" for n in range(8))
+ESSAY = "".join(f"<p>{prose(70 + n, 80)}</p>" for n in range(8))
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{BLURB}</header><nav>{LINKS}</nav>
@@ -41,6 +42,23 @@ LAYOUTS = {
         {"".join(f"<section><p>{text}<p></section>" for text in PARAGRAPHS)}
         <section class="c7">{THREAD}</section></main>""",
     "unclosed": f"<head><title>Site</title><nav>{LINKS}</nav><div>{BODY.replace('</p>', '<b>')}",
+    "announced comments": f"<article>{BODY}<div><h3>8 Comments</h3>{ESSAY}</div></article>",
+    "nested articles": f"<article>{BODY}{THREAD.replace('div>', 'article>')}</article>",
+    "compound names": f"""<article>{BODY}<div class="adbox">{BLURB}</div>
+        <div class="commentlist">{THREAD}</div></article>""",
+    "labelled advert": f"<article>{BODY}<div class='k3'>Advertisement{BLURB}</div></article>",
+    "hidden from readers": f"<article>{BODY}<div aria-hidden='true'>{BLURB}</div></article>",
+    "role": f"<div role='main'>{BODY.replace('h1>', 'h2>')}</div><div class='y'>{ESSAY}</div>",
+    "microdata": f"""<div itemprop="articleBody">{BODY.replace("h1>", "h2>")}</div>
+        <div class="y">{ESSAY}</div>""",
+    "article beside more text": f"<main><article>{BODY}</article><div>{ESSAY}</div></main>",
+    "custom tags": f"""<site-header>{BLURB}</site-header><app-post>{BODY}</app-post>
+        <cookie-banner>{BLURB}</cookie-banner>""",
+    "linked headline": f"<div>{BODY.replace('<h1>', '<h1><a href=/a>')}</div>{LINKS}",
+    "id from the headline": f"<article>{BODY.replace('<h1>', '<h1 id=binary-search>')}</article>",
+    "serial ids": f"""<div class="x"><h1>A title</h1>
+        {"".join(f"<div id=p{n}>{text}</div>" for n, text in enumerate(PARAGRAPHS))}</div>
+        <div class="y">{BLURB}</div>""",
 }
 
 
@@ -56,6 +74,16 @@ def test_headings_lists_tables_and_code_join_the_paragraphs_around_them():
     assert main_text(f"<div class='x'>{BODY}{more}</div><div class='y'>{BLURB}</div>") == expected
 
 
+def test_a_list_of_text_stays_beside_a_list_of_links():
+    page = f"<article>{BODY}<ul><li>one<li>two</ul>{LINKS}</article>"
+    assert main_text(page) == f"{ARTICLE}\none\ntwo"
+
+
+def test_a_heading_in_the_middle_of_an_article_does_not_make_it_furniture():
+    page = f"<div class='x'>{BODY}<h2>Comments</h2></div><div class='y'>{BLURB}</div>"
+    assert main_text(page) == ARTICLE
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = """<P title="a > b">  Caf&eacute; &amp;amp; &#x4E2D;&#25991; &lt;b&gt;,\n\t<i>ha</i>lf
         <a href=x>way</a><!-- <p>no</p> --><script>let p = "</p>";</script><span hidden>no</span>
@@ -72,9 +100,10 @@ def test_references_are_decoded_and_white_space_is_collapsed():
         ("<b><p>One</b> block.</p>", "One block."),
         ("<div class='a'>Same, text.</div><div class='b'>Same, text.</div>", "Same, text.\n" * 2),
         ("<div>" * 20_000 + "Deep.", "Deep."),
+        ("<b>" * 40_000 + "<div>" * 40_000 + "</b>" * 40_000 + "Deep.", "Deep."),
         ("<![unknown]>Text &#" + "9" * 5000 + ";", "Text \ufffd"),
     ],
-    ids=["furniture only", "one letter", "links only", "misnested", "tie", "deep", "illegal"],
+    ids=["furniture", "one letter", "links", "misnested", "tie", "deep", "tangled", "illegal"],
 )
 def test_extreme_pages(page, expected):
     assert main_text(page) == expected.strip()
