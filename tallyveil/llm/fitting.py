@@ -22,6 +22,11 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return found
 
 
+def uniform_draw(key: str, purpose: str) -> Column:
+    """A repeatable number from 0 to 1 for each key. Those of different purposes are independent."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(purpose)), 11) / float(1 << 53)
+
+
 def sample_rows(rows: DataFrame, key: str, size: int, classes: str | None = None) -> DataFrame:
     """At most ``size`` rows: those whose keys hash lowest, whatever the partitioning.
 
@@ -29,7 +34,7 @@ def sample_rows(rows: DataFrame, key: str, size: int, classes: str | None = None
     are read to find the cut-offs, and the result is a filter on ``rows``, so no text is shuffled.
     """
     label = F.col(classes) if classes else F.lit("all")
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 11) / float(1 << 53)
+    draw = uniform_draw(key, "sample")
     draws = rows.select(label.alias("label"), draw.alias("draw"))
     totals = dict(collect_at_most(draws.groupBy("label").count(), MAX_CLASSES, "classes"))
     quota = size // max(1, len(totals))

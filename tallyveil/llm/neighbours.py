@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyveil.llm.centroids import with_nearest_lists
 from tallyveil.llm.dimension_scan import DimensionScan
 from tallyveil.llm.tasks import matrix_of
-from tallyveil.llm.vector_index import VectorIndex, nearest_lists, padded, usable_vectors
+from tallyveil.llm.vector_index import VectorIndex, list_sizes, padded, usable_vectors
 from tallyveil.operators.frames import literal_frame
+from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 
 # A task meets at most about this many vectors, and this many queries, at a time.
@@ -32,18 +34,14 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, caution: float =
     Each query first scans its nearest list. The k-th distance there is the radius against which
     candidates in its other lists are abandoned, so those can all be scanned side by side.
     """
-    spark = queries.sparkSession
+    index = _without_outranked_copies(index, k)
     random = np.random.default_rng(0).standard_normal((index.dimension, index.dimension))
     scan = DimensionScan(np.linalg.qr(random).Q, caution=caution)
     # Even the smallest lists must together hold k vectors besides the query.
     sizes = sorted(index.sizes.get(number, 0) for number in range(len(index.centroids)))
     probes = max(index.probes, int(np.searchsorted(np.cumsum(sizes), k + 1)) + 1)
-    routed = materialize(
-        padded(usable_vectors(queries), index.dimension)
-        .withColumnRenamed("vec_id", "query_id")
-        .withColumn("lists", nearest_lists(spark, index.centroids, probes)),
-        "queries",
-    )
+    asked = padded(usable_vectors(queries), index.dimension).withColumnRenamed("vec_id", "query_id")
+    routed = materialize(with_nearest_lists(asked, index.centroids, probes), "queries")
 
     first = routed.withColumns({"list": F.col("lists")[0], "radius": F.lit(math.inf)})
     nearby = materialize(_ranked(_scan_lists(index, first, scan, k), k), "first-neighbours")
@@ -67,6 +65,29 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     return marked.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
 
 
+def _without_outranked_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """The index less entries that are in no result, since k + 1 equal vectors have smaller ids.
+
+    So a vector that fills a third of the table is scanned about k times for a query. Its copies are
+    dealt into a few lots, and the least ids of k + 1 lots outrank all greater ones.
+    """
+    entries = index.entries.withColumn("digest", F.xxhash64("vector"))
+    limits = materialize(
+        entries.groupBy("list", "digest", F.pmod(F.xxhash64("vec_id"), F.lit(4 * (k + 1))))
+        .agg(F.min("vec_id").alias("least"))
+        .groupBy("list", "digest")
+        .agg(F.get(F.sort_array(F.collect_list("least")), k).alias("last_needed"))
+        .where("last_needed IS NOT NULL"),
+        "common-vectors",
+    )
+    if limits.isEmpty():
+        return index
+    limited = skew_join(entries, limits, ["list", "digest"], "left")
+    needed = limited.where("last_needed IS NULL OR vec_id <= last_needed")
+    needed = materialize(needed.select(index.entries.columns), "candidates")
+    return replace(index, entries=needed, sizes=list_sizes(needed))
+
+
 def _scan_lists(index: VectorIndex, probes: DataFrame, scan: DimensionScan, k: int) -> DataFrame:
     """The best of each block of a list for each block of the queries that probe it.
 

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyveil.llm.centroids import DISTANCES_AT_ONCE, fit_centroids, nearest, with_nearest_lists
 from tallyveil.llm.fitting import sample_rows
-from tallyveil.llm.tasks import matrix_of, rows_of, supply_workers
+from tallyveil.llm.tasks import matrix_of
 from tallyveil.storage.scratch import materialize
 
-SAMPLE_PER_LIST = 32
-K_MEANS_STEPS = 10
+# Every task that files or routes vectors holds all centroids.
+MAX_CENTROID_BYTES = 64 << 20
 TRIAL_QUERIES = 400
 TRIAL_NEIGHBOURS = 10
-_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,14 @@ def padded(vectors: DataFrame, dimension: int) -> DataFrame:
 
 
 def build_index(
-    embeddings: DataFrame, max_sample: int = 20_000, recall: float = 0.97
+    embeddings: DataFrame, max_sample: int = 20_000, recall: float = 0.98
 ) -> VectorIndex:
     """Index all usable rows of ``embeddings`` (vec_id, embedding).
 
-    At most ``max_sample`` vectors are collected. Half of them place the centroids: as many as the
-    root of the row count, if the sample supports that. On the other half, a brute-force search
-    shows how many lists a query must probe to find the share ``recall`` of its neighbours.
+    There are about as many lists as the root of the row count, as far as their centroids fit into
+    ``MAX_CENTROID_BYTES``. At most ``max_sample`` vectors are collected, to start the clustering
+    and to give the trial queries. A brute-force search for those among all rows shows how many
+    lists a query must probe to find the share ``recall`` of its neighbours.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
     longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
@@ -73,52 +75,52 @@ def build_index(
     vectors = padded(vectors, dimension)
     drawn = sample_rows(vectors, "vec_id", max_sample).withColumn("draw", F.xxhash64("vec_id"))
     sample = matrix_of(drawn.toArrow().sort_by("draw")["vector"], dimension)
-    lists = min(math.isqrt(count), len(sample) // SAMPLE_PER_LIST)
-    if lists > 1:
-        centroids = _k_means(sample[::2], lists)
-        probes = _probes_needed(sample[1::2], centroids, recall)
-    else:
-        centroids, probes = np.zeros((1, dimension)), 1
-    home = nearest_lists(embeddings.sparkSession, centroids, 1)[0]
-    entries = materialize(vectors.withColumn("list", home), "vector-index")
-    return VectorIndex(centroids, probes, entries, dict(entries.groupBy("list").count().collect()))
-
-
-def nearest_lists(spark: SparkSession, centroids: np.ndarray, count: int) -> Column:
-    """The ``count`` lists whose centroids are nearest to the column ``vector``, nearest first."""
-    supply_workers(spark)
-
-    def choose(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest(matrix_of(vectors, centroids.shape[1]), centroids, count)
-        return rows_of(nearest.astype(np.int32))
-
-    return F.arrow_udf(choose, "array<int>")("vector")
-
-
-def _nearest(vectors: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    halves, found = np.square(targets).sum(axis=1) / 2, []
-    for some in np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1):
-        farness = halves - some @ targets.T
-        ranked = farness.argmin(axis=1)[:, None] if count == 1 else farness.argsort(kind="stable")
-        found.append(ranked[:, :count].copy())
-    return np.concatenate(found)
-
-
-def _k_means(sample: np.ndarray, lists: int) -> np.ndarray:
-    centroids = np.unique(sample[:lists], axis=0)
-    for _ in range(K_MEANS_STEPS):
-        homes = _nearest(sample, centroids, 1)[:, 0]
-        sizes = np.bincount(homes)
-        sums = np.column_stack([np.bincount(homes, column) for column in sample.T])
-        centroids = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
-
-
-def _probes_needed(sample: np.ndarray, centroids: np.ndarray, recall: float) -> int:
-    """Neighbours are nearer in the whole table than in a sample, so this errs on the safe side."""
-    queries = sample[:TRIAL_QUERIES]
-    neighbours = _nearest(queries, sample, TRIAL_NEIGHBOURS + 1)[:, 1:]
-    homes = _nearest(sample, centroids, 1)[:, 0]
-    turns = _nearest(queries, centroids, len(centroids)).argsort(axis=1)
-    reached = np.take_along_axis(turns, homes[neighbours], axis=1)
-    return int(np.quantile(reached, recall, method="higher")) + 1
+    lists = min(math.isqrt(count), MAX_CENTROID_BYTES // (sample.itemsize * dimension))
+    centroids = fit_centroids(vectors, count, sample, lists)
+    filed = with_nearest_lists(vectors, centroids, 1)
+    entries = materialize(filed.selectExpr("vec_id", "vector", "lists[0] AS list"), "vector-index")
+    probes = _probes_needed(entries, sample[-TRIAL_QUERIES:], centroids, recall)
+    return VectorIndex(centroids, probes, entries, list_sizes(entries))
+
+
+def list_sizes(entries: DataFrame) -> dict[int, int]:
+    """One number for each centroid at most."""
+    return dict(entries.groupBy("list").count().collect())
+
+
+def _probes_needed(
+    entries: DataFrame, trials: np.ndarray, centroids: np.ndarray, recall: float
+) -> int:
+    if len(centroids) == 1:
+        return 1
+    turns = []
+    for trial, homes in _true_neighbours(entries, trials).collect():
+        order = nearest(trials[trial, None], centroids, len(centroids))[0]
+        turns.extend(order.argsort()[homes])
+    return int(np.quantile(turns, recall, method="higher")) + 1
+
+
+def _true_neighbours(entries: DataFrame, trials: np.ndarray) -> DataFrame:
+    """For each trial query, the lists of its nearest entries besides itself, from one pass."""
+    wanted, step = TRIAL_NEIGHBOURS + 1, max(1, DISTANCES_AT_ONCE // len(trials))
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        farness, homes = np.zeros((len(trials), 0)), np.zeros((len(trials), 0), np.int32)
+        for some in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
+            vectors = matrix_of(some["vector"], trials.shape[1])
+            farness = np.hstack([farness, np.square(vectors).sum(axis=1) / 2 - trials @ vectors.T])
+            homes = np.hstack([homes, np.tile(some["list"].to_numpy(), (len(trials), 1))])
+            best = farness.argpartition(min(wanted, farness.shape[1]) - 1)[:, :wanted]
+            farness, homes = (np.take_along_axis(side, best, axis=1) for side in (farness, homes))
+        numbers = np.repeat(np.arange(len(trials)), farness.shape[1])
+        yield pa.record_batch({"trial": numbers, "farness": farness.ravel(), "list": homes.ravel()})
+
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy("farness", "list"))
+    return (
+        entries.select("vector", "list")
+        .mapInArrow(leaders, "trial long, farness double, list int")
+        .withColumn("rank", rank)
+        .where(F.col("rank").between(2, wanted))
+        .groupBy("trial")
+        .agg(F.collect_list("list"))
+    )

@@ -6,13 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallyveil.llm import jobs, neighbours
+from tallyveil.llm import centroids, jobs, neighbours
 from tallyveil.llm.dimension_scan import DimensionScan
 from tallyveil.llm.neighbours import measure_recall, search
 from tallyveil.llm.vector_index import build_index
 from tallyveil.operators.frames import literal_frame as frame
 from tests.llm.corpus import read_records, with_clashing
-from tests.support import tuples
+from tests.support import bag, tuples
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -55,6 +55,31 @@ def test_clustered_vectors_need_few_probes_and_only_a_sample_to_fit(spark):
     assert_recall(search(index, embeddings.where("vec_id % 40 = 0")), vectors, range(0, 4000, 40))
 
 
+def test_lists_grow_with_the_table_however_small_the_collected_sample(spark, monkeypatch):
+    monkeypatch.setattr(centroids, "EXAMPLES_PER_GROUP", 200)
+    vectors = dict(enumerate(np.random.default_rng(4).standard_normal((10_000, 6)).tolist()))
+    embeddings = frame(spark, list(vectors.items()), EMBEDDINGS)
+    index = build_index(embeddings, max_sample=200)
+    assert len(index.centroids) == pytest.approx(100, rel=0.1)
+    assert max(index.sizes.values()) < 400 and index.probes < 20
+    queries = embeddings.where("vec_id % 250 = 0")
+    assert_recall(search(index, queries), vectors, range(0, 10_000, 250))
+
+    again = build_index(embeddings.repartition(5), max_sample=200)
+    assert (again.probes, again.sizes) == (index.probes, index.sizes)
+
+
+def test_a_common_vector_is_indexed_whole_but_scanned_only_a_few_times(spark):
+    embeddings = spark.range(3000).selectExpr(
+        "id AS vec_id", "array(1, if(id % 3 = 0, 0, id)) AS embedding"
+    )
+    index = build_index(embeddings)
+    assert sum(index.sizes.values()) == 3000
+    scanned = bag(neighbours._without_outranked_copies(index, 10).entries.select("vec_id"))
+    assert {(n,) for n in range(3000) if n % 3 or n <= 30} <= scanned.keys()
+    assert scanned.total() < 2030
+
+
 def test_measured_recall_is_that_against_brute_force(spark):
     vectors = dict(enumerate(np.random.default_rng(3).standard_normal((600, 40)).tolist()))
     embeddings = frame(spark, list(vectors.items()), EMBEDDINGS)
