@@ -14,9 +14,11 @@ from tallyveil.operators.graph import connected_components
 from tallyveil.operators.joins import skew_join
 from tallyveil.storage.scratch import materialize
 
+BANDS, BAND_ROWS = 24, 5
+
 
 def duplicate_classes(
-    docs: DataFrame, likeness: Likeness = Likeness(), bands: int = 24, rows: int = 5
+    docs: DataFrame, likeness: Likeness = Likeness(), bands: int = BANDS, rows: int = BAND_ROWS
 ) -> DataFrame:
     """(doc_id, class_id) for each document, the class being named by its least ``doc_id``.
 
@@ -30,6 +32,35 @@ def duplicate_classes(
     Rows that share an id are one document, judged by one of their texts. Rows without an id are not
     listed. Other columns are not read.
     """
+    return _classified(docs, likeness, bands, rows).drop("repeated")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), bands: int = BANDS, rows: int = BAND_ROWS
+) -> DataFrame:
+    """The rows of the least ``doc_id`` of each class, with all their columns.
+
+    Of rows equal in id and text, one stays. Rows without an id are compared in no other way. Only
+    rows whose id is null or repeated are grouped for that, and by their text too, so no task
+    gathers all rows of one id.
+    """
+    special = materialize(
+        _classified(docs, likeness, bands, rows).where("doc_id <> class_id OR repeated"), "copies"
+    )
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    sole = skew_join(whole.dropna(subset="doc_id"), special.select("doc_id"), "doc_id", "left_anti")
+    repeated = special.where("doc_id = class_id").select("doc_id")
+    others = (
+        skew_join(whole, repeated, "doc_id", "left_semi")
+        .unionByName(whole.where("doc_id IS NULL"))
+        .withColumn("digest", _digest("row.text"))
+        .dropDuplicates(["doc_id", "digest"])
+    )
+    return sole.select("row.*").union(others.select("row.*"))
+
+
+def _classified(docs: DataFrame, likeness: Likeness, bands: int, rows: int) -> DataFrame:
+    """(doc_id, class_id, repeated), the last saying whether the id has several rows."""
 
     def band_keys(texts: pa.Array) -> pa.Array:
         return rows_of(Shingles.of(texts, likeness.width).band_keys(bands, rows))
@@ -39,8 +70,8 @@ def duplicate_classes(
     signed = materialize(
         docs.select("doc_id", F.struct(_digest().alias("digest"), buckets).alias("signature"))
         .groupBy("doc_id")
-        .agg(F.min("signature").alias("signature"))
-        .select("doc_id", "signature.*"),
+        .agg(F.min("signature").alias("signature"), (F.count("*") > 1).alias("repeated"))
+        .select("doc_id", "repeated", "signature.*"),
         "signatures",
     )
     originals = materialize(
@@ -53,21 +84,7 @@ def duplicate_classes(
     classes = originals.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("class_id")
     )
-    return skew_join(signed.select("doc_id", "digest"), classes, "digest").drop("digest")
-
-
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows of the least ``doc_id`` of each class, with all their columns.
-
-    Of rows equal in id and text, one stays. Rows without an id are compared in no other way.
-    """
-    copies = duplicate_classes(docs, likeness).where("doc_id <> class_id").select("doc_id")
-    return (
-        docs.select("doc_id", _digest().alias("digest"), F.struct("*").alias("row"))
-        .join(materialize(copies, "copies"), "doc_id", "left_anti")
-        .dropDuplicates(["doc_id", "digest"])
-        .select("row.*")
-    )
+    return skew_join(signed, classes, "digest").select("doc_id", "class_id", "repeated")
 
 
 def _suspects(docs: DataFrame, originals: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ def _suspects(docs: DataFrame, originals: DataFrame) -> DataFrame:
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
     with_texts = (
-        suspects.join(docs.withColumnRenamed("doc_id", "node"), "node")
+        skew_join(docs.withColumnRenamed("doc_id", "node"), suspects, "node")
         .groupBy("node", "company")
         .agg(
             F.first("buckets").alias("buckets"),
@@ -90,6 +107,6 @@ def _suspects(docs: DataFrame, originals: DataFrame) -> DataFrame:
     return materialize(with_texts.withColumn("bytes", F.octet_length("text")), "suspects")
 
 
-def _digest() -> Column:
+def _digest(column: str = "text") -> Column:
     """128 bits of the text's SHA-256."""
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).substr(1, 16)
+    return F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256)).substr(1, 16)

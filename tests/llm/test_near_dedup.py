@@ -11,13 +11,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyveil.llm import verification
 from tallyveil.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from tallyveil.llm.shingles import Shingles
 from tallyveil.llm.words import WORD
+from tallyveil.operators.frames import union_all
+from tallyveil.storage.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing
-from tests.support import bag, tuples
+from tests.support import bag, measured, tuples
 
 FEW_WORDS = st.lists(st.sampled_from("aAbc"), max_size=14).map(" ".join)
 
@@ -134,3 +137,15 @@ def test_odd_rows_have_a_class_and_one_of_each_stays(odd_docs):
     assert kept.columns == docs.columns
     survivors = {row for row in odd_rows() if row[0] not in (1, 2, 3)}
     assert bag(kept.select(odd_docs.columns)) == Counter(survivors)
+
+
+def test_only_rows_with_a_null_or_repeated_id_are_grouped_to_drop_copies(spark):
+    docs = documents(spark, [*(prose(n, 30) for n in range(300)), prose(0, 30)])
+    unnamed = docs.where("doc_id < 5").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = drop_near_duplicates(
+        materialize(union_all([docs, docs.where("doc_id IN (7, 300)"), unnamed, unnamed]), "docs")
+    )
+    with measured(spark) as rows:
+        ids = Counter(row[0] for row in tuples(kept))
+    assert ids == Counter([*range(300), *[None] * 5])
+    assert rows["shuffled"] <= 12
