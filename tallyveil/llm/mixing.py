@@ -109,7 +109,8 @@ def plan_mix(
     balances = _starting_balances(histogram, weights, epochs, max_copies)
     _solve_dual(histogram, balances, max_copies)
 
-    group = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("documents") / ROUNDING_GROUP))
+    # The size spreads rows whose ids are null or all the same.
+    group = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("documents") / ROUNDING_GROUP))
     rated = (
         _with_rates(rows, balances, max_copies)
         .withColumn("group", F.xxhash64("source", F.isnull("source"), group))

@@ -65,7 +65,7 @@ def pack_batches(
     sequences = (
         sizes.where("size > 0")
         .withColumn("start", F.explode(starts))
-        .select("doc_id", "start", length.alias("length"))
+        .select("doc_id", "size", "start", length.alias("length"))
     )
     histogram = dict(sequences.groupBy("length").count().collect())
     layout = literal_frame(
@@ -98,7 +98,8 @@ def _layout(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: i
 
 def _number_within_buckets(sequences: DataFrame) -> DataFrame:
     """Add ``number``, from 0 in each bucket, without bringing a bucket into one task."""
-    drawn = sequences.withColumn("draw", F.xxhash64("doc_id", "start"))
+    # The size spreads rows whose ids are null or all the same.
+    drawn = sequences.withColumn("draw", F.xxhash64("doc_id", "size", "start"))
     sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(SHARDS)))
     earlier = F.sum("count").over(Window.partitionBy("bucket").orderBy("shard")) - F.col("count")
     offsets = (
