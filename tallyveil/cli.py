@@ -12,7 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tallyveil.errors import TallyveilError
-from tallyveil.governance.erasure import erase_accounts
+from tallyveil.governance.erasure import erase_accounts, erasure_traces
 from tallyveil.incremental.tables import KeyedTable
 from tallyveil.masking.policies import CLEARANCE_ROLES
 from tallyveil.masking.publish import publish_copies, publish_views, role_area, set_tags
@@ -131,6 +131,17 @@ def _erase(target: Target, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _traces(target: Target, options: argparse.Namespace) -> int:
+    """List the tables and retained folders that still hold rows of erased accounts."""
+    places = erasure_traces(target).groupBy("relation_name", "area", "folder").sum("row_count")
+    lines = [
+        f"{folder or (target.area(area) if area else target).qualified(name)}: {rows} rows"
+        for name, area, folder, rows in places.collect()
+    ]
+    print("\n".join(sorted(lines)) or "no traces")
+    return CHECKS_FAILED if lines else 0
+
+
 def _compact(target: Target, options: argparse.Namespace) -> None:
     """Fold the appended batches of an upserted relation into its base."""
     KeyedTable(target, options.relation).compact()
@@ -201,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     tag.add_argument("--remove", nargs="+", default=[], metavar="COLUMN", help="untag columns")
 
     command("erase", _erase, reads_sources=True)
+    command("traces", _traces)
     command("compact", _compact).add_argument("relation")
     command("describe", _describe)
 

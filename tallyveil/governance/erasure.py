@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyveil.incremental import addresses, snapshot
 from tallyveil.masking.editions import editions, issue
 from tallyveil.models.address import ADDRESS_SEED
 from tallyveil.models.project import ADDRESS_MODEL
+from tallyveil.operators.frames import labelled, literal_frame, union_all
+from tallyveil.operators.joins import skew_join
 from tallyveil.session import concurrently
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.suppression import ERASED_ACCOUNTS, GUARDED, without_erased
 from tallyveil.storage.target import WRITE_PREFIX, Target
 
 PERSONAL_RELATIONS = (ADDRESS_SEED.name, ADDRESS_MODEL.relation, addresses.TABLE, snapshot.TABLE)
+ACCOUNT_COLUMNS = ("account_id", "customer_key")
 
+_PLACES = "relation_name string, area string, folder string, account_id bigint"
 _ERASED = Annotations(
     "Accounts that were erased, and that later loads must leave out.",
     {"account_id": "The account, or customer key."},
@@ -53,6 +58,44 @@ def erase_accounts(target: Target, requests: DataFrame) -> list[str]:
     return [folder for folder in outdated if not target.files.remove_if_own(folder)]
 
 
+def erasure_traces(target: Target) -> DataFrame:
+    """Where erased accounts still have rows: (relation_name, area, folder, account_id, row_count).
+
+    Every table of the target with one of the ``ACCOUNT_COLUMNS`` is searched, whether or not
+    erasure covers it, and so are its masked copies, whose ``area`` is then named. ``folder`` is
+    null for current rows; otherwise it holds files of an earlier version or an unpublished write.
+    Only the account column is read. The logs that incremental jobs keep beside a table are not.
+    """
+    erased = target.read(ERASED_ACCOUNTS)
+    places = [literal_frame(target.spark, [], _PLACES)]
+    for name in set(target.relations()) - {ERASED_ACCOUNTS}:
+        for area in (None, *editions(target, name)):
+            found = _stored_accounts(target.area(area) if area else target, name)
+            places += [labelled(rows, relation_name=name, area=area) for rows in found]
+    columns = places[0].columns
+    counts = union_all(places).groupBy(columns).agg(F.count("*").alias("row_count"))
+    return skew_join(counts, erased, "account_id", "left_semi")
+
+
+def _stored_accounts(target: Target, name: str) -> list[DataFrame]:
+    """(folder, account_id) of a relation's current rows, if it stores any, and of older ones."""
+    if not target.has(name):
+        return []
+    current = target.read(name)
+    key = next((column for column in ACCOUNT_COLUMNS if column in current.columns), None)
+    if key is None:
+        return []
+    account, found = F.col(key).try_cast("bigint").alias("account_id"), []
+    if target.version(name).query is None:
+        found.append(labelled(current.select(account), folder=None))
+    if folders := _unused_writes(target, name):
+        reader = target.spark.read.schema(current.select(key).schema)
+        folder = F.regexp_extract("_metadata.file_path", f"^.*/{WRITE_PREFIX}[^/]+", 0)
+        retained = reader.parquet(*folders, recursiveFileLookup=True)
+        found.append(retained.select(folder.alias("folder"), account))
+    return found
+
+
 def _rewrite(target: Target, name: str) -> None:
     if name == snapshot.TABLE:
         history, log = snapshot.history_table(target), snapshot.change_log(target)

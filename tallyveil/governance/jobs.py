@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from tallyveil.errors import MaskingError
 from tallyveil.governance import lineage, past_reads, roles
 from tallyveil.governance.accounts import account_groups
-from tallyveil.governance.erasure import erase_accounts
+from tallyveil.governance.erasure import erase_accounts, erasure_traces
 from tallyveil.incremental import snapshot
 from tallyveil.masking.declared import declaration_problems, tag_settings
 from tallyveil.masking.policies import LOWER_ROLES
 from tallyveil.masking.publish import publish_copies, role_area
 from tallyveil.masking.reads import mask_by_clearance
 from tallyveil.models.address import ADDRESS, ADDRESS_SEED, address_table
-from tallyveil.models.project import ADDRESS_MODEL
+from tallyveil.models.project import ADDRESS_MODEL, DIMENSION, FACT, ComputedModels
 from tallyveil.operators.frames import labelled, union_all
 from tallyveil.operators.joins import skew_join
 from tallyveil.session import side_by_side
-from tallyveil.sources.tables import Sources
+from tallyveil.sources.tables import SALES_SOURCE_KEYS, Sources
 from tallyveil.storage.annotations import Annotations
 from tallyveil.storage.scratch import materialize
 from tallyveil.storage.target import Target
@@ -146,3 +146,21 @@ def account_erasure(
     ]
     renamed = (rows.withColumnRenamed(snapshot.KEY, "account_id") for rows in remaining)
     return union_all(renamed, pad=True)
+
+
+def erasure_audit(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Store the addresses and sales tables, erase the accounts that ask, and find what is left.
+
+    Erasure leaves the sales records alone, so the result is the list to review for retention.
+    """
+    target = target or Target.scratch(spark)
+    sources = Sources(spark, source_dir).require(*SALES_SOURCE_KEYS, "address", "erasure_requests")
+    plain_addresses = address_table(sources.read("address"))
+    side_by_side(
+        spark,
+        lambda: target.write_table(ADDRESS_MODEL.relation, plain_addresses, ADDRESS),
+        lambda: DIMENSION.write(target, ComputedModels(sources)),
+        lambda: FACT.write(target, ComputedModels(sources)),
+    )
+    erase_accounts(target, sources.read("erasure_requests"))
+    return erasure_traces(target)

@@ -4,6 +4,7 @@ import string
 
 from tallyveil.incremental.sql import CUSTOMER_HISTORY_SQL
 from tallyveil.masking.sql import DECLARED_TAGS_SQL, address_as_seen, hashed
+from tallyveil.models.sql import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 
 
 def _upper(column: str) -> str:
@@ -264,3 +265,14 @@ FROM (
 )
 ANTI JOIN erasure_requests USING (account_id)
 """
+
+ERASURE_TRACES_SQL = f"""
+SELECT relation_name, NULL::VARCHAR AS area, NULL::VARCHAR AS folder, account_id,
+       count(*) AS row_count
+FROM (
+    SELECT 'dim_customers' AS relation_name, customer_key AS account_id FROM ({DIM_CUSTOMERS_SQL})
+    UNION ALL SELECT 'fct_orders', customer_key FROM ({FCT_ORDERS_SQL})
+)
+SEMI JOIN erasure_requests USING (account_id)
+GROUP BY relation_name, account_id
+"""

@@ -67,6 +67,8 @@ def test_tags_are_changed_accounts_erased_and_a_table_compacted(command, target,
     tags = target.version("current_address").annotations.tags
     assert (tags["country"], "fax" in tags) == (tag, False)
     assert target.read("current_address").where("account_id = 1").isEmpty()
+    status, output = command("traces")
+    assert status == 0 and "no traces" in output
 
 
 def test_a_build_takes_materializations_and_declared_tags(command, target, awkward_dir):

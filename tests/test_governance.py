@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyveil.governance import jobs, lineage, sql
-from tallyveil.governance.erasure import erase_accounts
+from tallyveil.governance.erasure import erase_accounts, erasure_traces
 from tallyveil.incremental import addresses, snapshot
+from tallyveil.masking.publish import publish_copies
 from tallyveil.models.address import ADDRESS, address_table
 from tallyveil.storage import files
 from tests.support import assert_matches_sql, bag, failing, measured, tuples
@@ -53,6 +54,18 @@ def test_folders_of_earlier_processes_are_listed_and_left(sources, target, monke
     assert earlier.count() > target.read("address").count()
 
 
+def test_traces_lead_to_the_retained_folders_of_a_table_and_its_copy(sources, target, monkeypatch):
+    earlier = target.store("address", address_table(sources.read("address")), ADDRESS)
+    publish_copies(target, "address", ["SECURE_LEVEL_0"])
+    monkeypatch.setattr(files, "_own_folders", set())
+    requests = sources.read("erasure_requests")
+    left = erase_accounts(target, requests)
+    erased = tuples(earlier.join(requests, "account_id", "left_semi").groupBy("account_id").count())
+    traces = erasure_traces(target).select("folder", "account_id", "row_count")
+    assert len(left) == 2 and erased
+    assert sorted(tuples(traces)) == sorted((folder, *row) for folder in left for row in erased)
+
+
 def test_propagating_again_changes_no_tag(spark, target, sources, awkward_dir):
     first = jobs.tag_propagation(spark, awkward_dir, target)
     stored = target.read("propagated_tags")

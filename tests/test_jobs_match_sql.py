@@ -48,6 +48,7 @@ DEFINITIONS = {
     governance.model_impact: governance_sql.MODEL_IMPACT_SQL,
     governance.documentation_coverage: governance_sql.DOCUMENTATION_COVERAGE_SQL,
     governance.account_erasure: governance_sql.ROWS_AFTER_ERASURE_SQL,
+    governance.erasure_audit: governance_sql.ERASURE_TRACES_SQL,
     governance.tag_propagation: governance_sql.PROPAGATED_TAGS_SQL,
     incremental.orders_merge: incremental_sql.MERGED_ORDERS_SQL,
     incremental.fct_orders_incremental: models_sql.FCT_ORDERS_SQL,
