@@ -116,12 +116,14 @@ class Page(HTMLParser):
         if tag in BLOCK_TAGS or is_custom_furniture(tag):
             self._end_block()
         elif self._stack[depth].element is not self._stack[-1].element:
-            # A misplaced inline end tag leaves the blocks inside it open.
-            self._stack[self._depths[tag].pop()] = self._stack[depth - 1]._replace(tag="")
+            # A misplaced inline end tag leaves the blocks inside it open, and goes with them.
+            self._stack[self._depths[tag].pop()] = self._stack[depth]._replace(tag="")
             return
         for closed in self._stack[depth:]:
             if closed.tag:
                 self._depths[closed.tag].pop()
+        while depth > 1 and not self._stack[depth - 1].tag:
+            depth -= 1
         del self._stack[depth:]
 
     def handle_data(self, data: str) -> None:

@@ -84,6 +84,10 @@ def test_a_heading_in_the_middle_of_an_article_does_not_make_it_furniture():
     assert main_text(page) == ARTICLE
 
 
+def test_a_link_closed_in_the_wrong_place_does_not_run_on():
+    assert main_text(f"<a href=x><b><div>Home</b></a></div>{BODY}") == ARTICLE
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = """<P title="a > b">  Caf&eacute; &amp;amp; &#x4E2D;&#25991; &lt;b&gt;,\n\t<i>ha</i>lf
         <a href=x>way</a><!-- <p>no</p> --><script>let p = "</p>";</script><span hidden>no</span>
