@@ -54,6 +54,7 @@ class Element:
     name: str = ""
     furniture: bool = False
     article: bool = False
+    opening: bool = False
     first_block: int = 0
     children: int = 0
 
@@ -145,7 +146,8 @@ class Page(HTMLParser):
             furniture = tag == "article"
         outer = self._stack[-1]
         outer.element.children += 1
-        opened = Element(outer.element, tag, hints.name, furniture, hints.article, len(self.blocks))
+        opened = Element(outer.element, tag, hints.name, furniture, hints.article, hints.opening)
+        opened.first_block = len(self.blocks)
         self.elements.append(opened)
         self._stack.append(_Open(tag, opened, outer.unread or hints.hidden, outer.linked))
 

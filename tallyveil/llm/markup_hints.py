@@ -24,6 +24,10 @@ _FURNITURE_NAME = re.compile(
     rf"\b(?:{'|'.join(FURNITURE_NAMES)})(?:{'|'.join(NAME_ENDINGS)})?\d*\b"
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)-(?:body|content|text)")
+# Names of the boxes that open an article: its headline and its lead paragraph.
+_OPENING_NAME = re.compile(
+    r"(?:(?:article|entry|post|story)-)?(?:dek|headline|intro|lead|lede|standfirst|subtitle|title)"
+)
 # A name such as "has-sidebar" or "comments-open" describes the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"\b(?:has|no|with|without|open|enabled|layout)\b")
 
@@ -42,6 +46,7 @@ class Hints(NamedTuple):
     name: str = ""
     furniture: bool = False
     article: bool = False
+    opening: bool = False
     hidden: bool = False
 
 
@@ -53,19 +58,20 @@ def read_hints(tag: str, attributes: dict[str, str | None]) -> Hints:
     if tag in HEADING_TAGS:
         # A heading's id spells out its text, as in "binary-search".
         own_id = ""
-    furniture, article = _read_names(f"{classes} {own_id} {role} {attributes.get('itemprop', '')}")
+    named = _read_names(f"{classes} {own_id} {role} {attributes.get('itemprop', '')}")
     style = (attributes.get("style") or "").replace(" ", "").lower()
     return Hints(
         name=classes or (role if not own_id or own_id[-1].isdigit() else own_id),
-        furniture=furniture or attributes.get("aria-hidden") == "true",
-        article=article or role in ("article", "main"),
+        furniture=named.furniture or attributes.get("aria-hidden") == "true",
+        article=named.article or role in ("article", "main"),
+        opening=named.opening,
         hidden="hidden" in attributes or "display:none" in style or "visibility:hidden" in style,
     )
 
 
 def is_custom_furniture(tag: str) -> bool:
     """Whether a tag is of the page's own making and names furniture, as "cookie-banner" does."""
-    return "-" in tag and _read_names(tag)[0]
+    return "-" in tag and _read_names(tag).furniture
 
 
 def announces_furniture(tag: str, text: str) -> bool:
@@ -76,8 +82,12 @@ def announces_furniture(tag: str, text: str) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _read_names(names: str) -> tuple[bool, bool]:
-    """Whether any of the names marks furniture, and whether any marks an article."""
+def _read_names(names: str) -> Hints:
+    """Whether any of the names marks furniture, an article, or an article's opening."""
     dashed = re.sub(r"_+|(?<=[a-z])(?=[A-Z])", "-", names).lower()
     own = [name for name in dashed.split() if not _DESCRIBES_PAGE.search(name)]
-    return any(map(_FURNITURE_NAME.search, own)), any(map(_ARTICLE_NAME.fullmatch, own))
+    return Hints(
+        furniture=any(map(_FURNITURE_NAME.search, own)),
+        article=any(map(_ARTICLE_NAME.fullmatch, own)),
+        opening=any(map(_OPENING_NAME.fullmatch, own)),
+    )

@@ -48,7 +48,7 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
         linked[element.parent] += linked[element]
         if element.tag in ("h1", "main") or element in headlined:
             headlined.add(element.parent)
-    titled = {element.parent for element in below if element.tag == "h1"}
+    titled = _titled(below)
 
     paths, known = {root: TagPath(None, root.tag)}, {}
     for element in below:
@@ -62,8 +62,8 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
             featured = MARKED
         else:
             featured = MARKED if element in titled and share >= HEADLINED_SHARE else UNMARKED
-        continues_article = heads_article or element.article and parent.featured
-        region = _is_region(element) and not continues_article
+        in_article = heads_article or parent.featured and (element.article or element.opening)
+        region = _is_region(element) and not in_article
         key = (parent, tag, furniture, region, max(featured, parent.featured))
         label = _label(element, mostly_links=linked[element] > text[element])
         if (key, label) not in known:
@@ -72,6 +72,19 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
     return paths
 
 
+def _titled(elements: list[Element]) -> set[Element]:
+    """The elements that hold a headline, directly or in a box that is named as one.
+
+    A site's own name may stand in such a box too, before the real headline or a marked article. So
+    only the box of the last headline counts, and only on a page that marks no article.
+    """
+    holders = [element.parent for element in elements if element.tag == "h1"]
+    marked = any(element.article or element.tag in ("article", "main") for element in elements)
+    if holders and holders[-1].opening and not marked:
+        holders.append(holders[-1].parent)
+    return set(holders)
+
+
 def _is_region(element: Element) -> bool:
     return element.tag in LAYOUT_TAGS or element.tag == "section" and not is_chapter(element)
 

@@ -20,6 +20,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a>' for n in range(
 BLURB = f"<p>{prose(50, 25)}</p>"
 THREAD = "".join(f"<div><b>user{n}</b><p>{prose(60 + n, 50)}</p></div>" for n in range(8))
 ESSAY = "".join(f"<p>{prose(70 + n, 80)}</p>" for n in range(8))
+AFTER_LEAD = "".join(f"<p>{text}</p>" for text in PARAGRAPHS[1:])
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{BLURB}</header><nav>{LINKS}</nav>
@@ -56,6 +57,13 @@ LAYOUTS = {
         <cookie-banner>{BLURB}</cookie-banner>""",
     "linked headline": f"<div>{BODY.replace('<h1>', '<h1><a href=/a>')}</div>{LINKS}",
     "id from the headline": f"<article>{BODY.replace('<h1>', '<h1 id=binary-search>')}</article>",
+    "boxed headline and lead": f"""<div class="x"><div class="entry-title"><h1>A title</h1></div>
+        <div class="standfirst">{PARAGRAPHS[0]}</div><div class="k">{AFTER_LEAD}</div>
+        <div class="y">{BLURB}</div></div><div class="intro">{BLURB}</div>""",
+    "boxed site name": f"""<div class="x"><div class="title"><h1>Site</h1></div>
+        <div class="k">{BODY}</div><div class="y">{BLURB}</div></div>""",
+    "boxed site name above an article": f"""<div class="x"><div class="title"><h1>Site</h1></div>
+        <div class="intro">{BLURB}</div><article>{BODY.replace("h1>", "h2>")}</article></div>""",
     "serial ids": f"""<div class="x"><h1>A title</h1>
         {"".join(f"<div id=p{n}>{text}</div>" for n, text in enumerate(PARAGRAPHS))}</div>
         <div class="y">{BLURB}</div>""",
@@ -74,6 +82,11 @@ def test_headings_lists_tables_and_code_join_the_paragraphs_around_them():
     assert main_text(f"<div class='x'>{BODY}{more}</div><div class='y'>{BLURB}</div>") == expected
 
 
+def test_a_short_lead_in_its_own_box_joins_a_long_article():
+    page = f"<main><h1>A title</h1><div class='lead'>In short.</div><div>{ESSAY}</div></main>"
+    assert main_text(page) == f"A title\nIn short.\n{main_text(ESSAY)}"
+
+
 def test_a_list_of_text_stays_beside_a_list_of_links():
     page = f"<article>{BODY}<ul><li>one<li>two</ul>{LINKS}</article>"
     assert main_text(page) == f"{ARTICLE}\none\ntwo"
